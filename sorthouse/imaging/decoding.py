@@ -1,0 +1,49 @@
+"""Reading pictures from a column of bytes.
+
+Spark's image source decodes only files, and fills in what a cut-off JPEG lacks. Uploads and
+packed tables hold bytes, and an incomplete picture has to be refused.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from types import ModuleType
+
+import numpy as np
+
+from sorthouse.imaging import jpeg, png
+
+# A small file can claim a size that would exhaust an executor; such a file counts as undecodable.
+MAX_PIXELS = 100_000_000
+
+# What malformed bytes make the decoders raise.
+_MALFORMED = (ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
+
+
+def _codec(data: bytes | None) -> ModuleType:
+    for codec in (png, jpeg):
+        if data and data.startswith(codec.SIGNATURE):
+            return codec
+    raise ValueError("The file is neither a PNG nor a JPEG.")
+
+
+def stated_size(data: bytes | None) -> tuple[int, int] | None:
+    """The width and height in a file's header, whether or not the pixels follow."""
+    try:
+        size = _codec(data).stated_size(data)
+    except _MALFORMED:
+        return None
+    return size if max(size) < 2**31 else None
+
+
+def decode_rgb(data: bytes | None) -> np.ndarray | None:
+    """The picture in a complete PNG or JPEG, else None. Grey is repeated and alpha dropped."""
+    size = stated_size(data)
+    if size is None or not 0 < size[0] * size[1] <= MAX_PIXELS:
+        return None
+    try:
+        samples = _codec(data).decode(data)
+        return np.broadcast_to(samples, (3, *samples.shape[1:])).astype(np.float32, order="C")
+    except _MALFORMED:
+        return None

@@ -1,0 +1,218 @@
+"""Decoding of 8-bit Huffman-coded JPEG files, sequential or progressive (ITU-T T.81)."""
+
+from __future__ import annotations
+
+import re
+import struct
+from array import array
+from collections.abc import Iterator
+from math import ceil
+from typing import NamedTuple
+
+import numpy as np
+
+from sorthouse.imaging.geometry import resize_bilinear
+
+SIGNATURE = b"\xff\xd8"
+
+# Segment markers.
+_FRAMES = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
+_HUFFMAN_FRAMES = {0xC0, 0xC1, 0xC2}
+_CODES, _END, _SCAN, _STEPS, _RESTART_INTERVAL, _ADOBE = 0xC4, 0xD9, 0xDA, 0xDB, 0xDD, 0xEE
+
+_MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
+_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+
+# Red, green and blue from luma and chroma, all centred on 0.
+_TO_RGB = np.float32([[1, 0, 1.402], [1, -0.344136, -0.714136], [1, 1.772, 0]])
+
+# The 8x8 pattern of each coefficient, in the zigzag order in which they are stored.
+_WAVES = np.cos(np.outer(range(8), np.arange(8) + 0.5) * np.pi / 8) / np.sqrt([[8]] + [[4]] * 7)
+_ZIGZAG = sorted(np.ndindex(8, 8), key=lambda yx: (sum(yx), yx[1 - sum(yx) % 2]))
+_PATTERNS = np.float32([np.outer(_WAVES[y], _WAVES[x]).ravel() for y, x in _ZIGZAG])
+
+
+class _Channel(NamedTuple):
+    """``starts`` locates each block in ``coefficients``: (unit row, row, unit column, column)."""
+
+    height: int
+    width: int
+    step_table: int
+    starts: np.ndarray
+    coefficients: array
+
+
+def _segments(data: bytes) -> Iterator[tuple[int, bytes, bytes]]:
+    """Each segment's marker, content and the coded bytes after it, up to the end marker."""
+    found = _MARKER.search(data, len(SIGNATURE))
+    while found:
+        marker, start = found[1][0], found.end()
+        if marker == _END:
+            return
+        end = start + struct.unpack_from(">H", data, start)[0]
+        found = _MARKER.search(data, end)
+        yield marker, data[start + 2 : end], data[end : found.start() if found else end]
+    raise ValueError("The file is cut off.")
+
+
+def stated_size(data: bytes) -> tuple[int, int]:
+    for marker, content, _ in _segments(data):
+        if marker in _FRAMES:
+            return struct.unpack_from(">HH", content, 1)[::-1]
+    raise ValueError("The frame header is missing.")
+
+
+def decode(data: bytes) -> np.ndarray:
+    """The grey or the red, green and blue samples, with shape (channel, y, x)."""
+    channels, codes, steps, interval, has_chroma = {}, {}, {}, 0, None
+    for marker, content, coded in _segments(data):
+        if marker in _FRAMES:
+            if channels or marker not in _HUFFMAN_FRAMES or content[0] != 8:
+                raise ValueError("Only files with one 8-bit Huffman-coded frame are supported.")
+            channels = dict(_read_frame(content))
+        elif marker == _CODES:
+            codes.update(_read_codes(content))
+        elif marker == _STEPS:
+            steps.update(_read_steps(content))
+        elif marker == _RESTART_INTERVAL:
+            interval = int.from_bytes(content)
+        elif marker == _ADOBE and content.startswith(b"Adobe"):
+            has_chroma = bool(content[11])
+        elif marker == _SCAN:
+            _read_scan(content, coded, channels, codes, interval)
+
+    width, height = stated_size(data)
+    planes = np.stack([_to_plane(c, steps[c.step_table], height, width) for c in channels.values()])
+    if has_chroma is None:
+        has_chroma = len(channels) == 3 and bytes(channels) != b"RGB"
+    if has_chroma and len(planes) > 1:
+        planes[:3] = np.tensordot(_TO_RGB if len(planes) == 3 else -_TO_RGB, planes[:3], 1)
+    samples = (planes + 128).clip(0, 255)
+    # Four channels are inks, stored inverted.
+    return np.rint(samples[:3] * samples[3] / 255 if len(samples) == 4 else samples)
+
+
+def _read_frame(content: bytes) -> Iterator[tuple[int, _Channel]]:
+    height, width, count = struct.unpack_from(">HHB", content, 1)
+    listed = list(struct.iter_unpack("BBB", content[6:]))
+    if count not in (1, 3, 4) or count != len(listed):
+        raise ValueError("Only grey, colour and CMYK files are supported.")
+    most_across, most_down = map(max, zip(*(divmod(blocks, 16) for _, blocks, _ in listed)))
+    for name, blocks, step_table in listed:
+        across, down = divmod(blocks, 16)
+        shape = (ceil(height / 8 / most_down), down, ceil(width / 8 / most_across), across)
+        starts = 64 * np.arange(np.prod(shape)).reshape(shape)
+        size = ceil(height * down / most_down), ceil(width * across / most_across)
+        yield name, _Channel(*size, step_table, starts, array("i", [0]) * (64 * starts.size))
+
+
+def _read_codes(content: bytes) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Huffman tables that give the symbol and code length for every 16 bits that start a code."""
+    while content:
+        lengths = [length for length in range(1, 17) for _ in range(content[length])]
+        table = []
+        for symbol, length in zip(content[17:], lengths):
+            table += [(symbol, length)] * min(2 ** (16 - length), 2**16 - len(table))
+        yield content[0], table
+        content = content[17 + len(lengths) :]
+
+
+def _read_steps(content: bytes) -> Iterator[tuple[int, np.ndarray]]:
+    while content:
+        is_wide, number = divmod(content[0], 16)
+        steps = np.frombuffer(content, ">u2" if is_wide else "u1", 64, 1)
+        yield number, steps.astype(np.float32)
+        content = content[1 + steps.nbytes :]
+
+
+def _read_scan(header: bytes, coded: bytes, channels: dict, codes: dict, interval: int) -> None:
+    first, last, (refines, shift) = header[-3], header[-2], divmod(header[-1], 16)
+    members = []
+    for name, tables in struct.iter_unpack("BB", header[1:-3]):
+        channel = channels[name]
+        rows, down, columns, across = channel.starts.shape
+        if header[0] > 1:
+            units = channel.starts.transpose(0, 2, 1, 3).reshape(-1, down * across)
+        else:
+            grid = channel.starts.reshape(rows * down, columns * across)
+            units = grid[: ceil(channel.height / 8), : ceil(channel.width / 8)].reshape(-1, 1)
+        own_codes = codes.get(tables // 16, []), codes.get(16 + tables % 16, [])
+        members.append((channel.coefficients, units.tolist(), *own_codes))
+
+    total, pieces = len(members[0][1]), _RESTART.split(coded)
+    for piece, start in enumerate(range(0, total, interval or total)):
+        reader, levels = _Reader(pieces[piece], shift), [0] * len(members)
+        read_details = reader.refine_details if refines else reader.read_details
+        for unit in range(start, min(start + (interval or total), total)):
+            for member, (values, units, level_codes, detail_codes) in enumerate(members):
+                for block in units[unit]:
+                    if first == 0 and refines:
+                        values[block] |= reader.bits(1) << shift
+                    elif first == 0:
+                        levels[member] += reader.signed(reader.symbol(level_codes))
+                        values[block] = levels[member]
+                    if last:
+                        read_details(values, block + (first or 1), block + last, detail_codes)
+
+
+class _Reader:
+    """The coded bits between two restart markers."""
+
+    def __init__(self, coded: bytes, shift: int) -> None:
+        padded = np.frombuffer(coded.replace(b"\xff\x00", b"\xff") + bytes(3), np.uint8).astype(int)
+        self._windows = (padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]).tolist()
+        self._position = self._empty_blocks = 0
+        self._shift = shift
+
+    def bits(self, count: int) -> int:
+        position = self._position
+        self._position += count
+        return self._windows[position >> 3] >> (24 - count - (position & 7)) & ((1 << count) - 1)
+
+    def symbol(self, table: list[tuple[int, int]]) -> int:
+        symbol, length = table[self.bits(16)]
+        self._position -= 16 - length
+        return symbol
+
+    def signed(self, size: int) -> int:
+        value = self.bits(size)
+        return (value if 2 * value >> size else value + 1 - (1 << size)) << self._shift
+
+    def _run(self, table: list[tuple[int, int]]) -> tuple[int, int]:
+        """How many zeros to pass and the value that follows; 64 zeros if the block has no more."""
+        if not self._empty_blocks:
+            zeros, size = divmod(self.symbol(table), 16)
+            if size or zeros == 15:
+                return zeros, self.signed(size)
+            self._empty_blocks = (1 << zeros) + self.bits(zeros)
+        self._empty_blocks -= 1
+        return 64, 0
+
+    def read_details(self, values: array, index: int, last: int, table: list) -> None:
+        while index <= last:
+            zeros, value = self._run(table)
+            index += zeros + 1
+            if value:
+                values[index - 1] = value
+
+    def refine_details(self, values: array, first: int, last: int, table: list) -> None:
+        """Read one more bit of each known coefficient, and place the ones that now appear."""
+        zeros = -1
+        for index in range(first, last + 1):
+            if zeros < 0:
+                zeros, value = self._run(table)
+            if values[index]:
+                values[index] += (self.bits(1) if values[index] > 0 else -self.bits(1)) << self._shift
+            else:
+                values[index], zeros = (0 if zeros else value), zeros - 1
+
+
+def _to_plane(channel: _Channel, steps: np.ndarray, height: int, width: int) -> np.ndarray:
+    """A channel's samples, centred on 0 and stretched to the size of the picture."""
+    rows, down, columns, across = channel.starts.shape
+    blocks = np.float32(channel.coefficients).reshape(-1, 64) @ (steps[:, None] * _PATTERNS)
+    tiles = np.rint(blocks).clip(-128, 127).reshape(rows * down, columns * across, 8, 8)
+    plane = tiles.transpose(0, 2, 1, 3).reshape(1, 8 * rows * down, -1)
+    own = channel.height, channel.width
+    stretched = [size * ceil(full / size) for size, full in zip(own, (height, width))]
+    return resize_bilinear(plane[:, : own[0], : own[1]], *stretched)[0, :height, :width]

@@ -1,0 +1,113 @@
+"""PNG decoding with zlib and NumPy."""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from collections import defaultdict
+from functools import cache
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Samples per pixel by colour type: grey, colour, palette, grey with alpha, colour with alpha.
+_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
+
+# The passes of an interlaced picture: first row, first column, row step, column step.
+_INTERLACED = (
+    (0, 0, 8, 8),
+    (0, 4, 8, 8),
+    (4, 0, 8, 4),
+    (0, 2, 4, 4),
+    (2, 0, 4, 2),
+    (0, 1, 2, 2),
+    (1, 0, 2, 1),
+)
+
+
+def stated_size(data: bytes) -> tuple[int, int]:
+    name, width, height = struct.unpack_from(">4sII", data, 12)
+    if name != b"IHDR":
+        raise ValueError("The header chunk is missing.")
+    return width, height
+
+
+def decode(data: bytes) -> np.ndarray:
+    """The grey or the red, green and blue samples, with shape (channel, y, x)."""
+    chunks = _chunks(data)
+    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if depth not in (1, 2, 4, 8, 16):
+        raise ValueError(f"Unknown bit depth {depth}.")
+    samples = np.empty((height, width, _SAMPLES[colour]), dtype=np.uint8)
+    pixel_bits = depth * samples.shape[2]
+
+    stream, compressed = zlib.decompressobj(), chunks[b"IDAT"]
+    for top, left, down, across in _INTERLACED if interlaced else [(0, 0, 1, 1)]:
+        part = samples[top::down, left::across]
+        if part.size:
+            rows, row_bytes = len(part), 1 + (part.shape[1] * pixel_bits + 7) // 8
+            lines = np.frombuffer(stream.decompress(compressed, rows * row_bytes), np.uint8)
+            compressed = stream.unconsumed_tail
+            raw = _unfilter(lines.reshape(rows, row_bytes), max(pixel_bits // 8, 1))
+            part[:] = _to_samples(raw, depth)[:, : part[0].size].reshape(part.shape)
+
+    if colour == _PALETTE:
+        samples = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]]
+    elif depth < 8:
+        samples *= 255 // (2**depth - 1)
+    return samples.transpose(2, 0, 1)[: 3 if samples.shape[2] >= 3 else 1]
+
+
+def _chunks(data: bytes) -> dict[bytes, bytearray]:
+    """The joined contents of each kind of chunk. Fails unless the end chunk is reached."""
+    chunks, start = defaultdict(bytearray), len(SIGNATURE)
+    while b"IEND" not in chunks:
+        length, name = struct.unpack_from(">I4s", data, start)
+        end = start + 8 + length
+        (checksum,) = struct.unpack_from(">I", data, end)
+        if name[:1].isupper() and checksum != zlib.crc32(data[start + 4 : end]):
+            raise ValueError("A chunk that the pixels depend on is damaged.")
+        chunks[name] += data[start + 8 : end]
+        start = end + 4
+    return chunks
+
+
+def _to_samples(raw: np.ndarray, depth: int) -> np.ndarray:
+    if depth >= 8:
+        return raw[:, :: depth // 8]
+    shifts = np.arange(8 - depth, -1, -depth).astype(np.uint8)
+    return ((raw[..., None] >> shifts) & (2**depth - 1)).reshape(len(raw), -1)
+
+
+@cache
+def _predictions() -> np.ndarray:
+    """What filters 1 to 4 predict for each left and upper byte, all relative to the corner byte."""
+    left, up = np.mgrid[-255:256, -255:256]
+    nearest = np.abs([up, left, left + up]).argmin(axis=0)
+    return np.array([left, up, (left + up) // 2, nearest.choose([left, up, 0])], np.int16).ravel()
+
+
+def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
+    """Undo the row filters. Pixels on one rising diagonal are independent and go together."""
+    filters, raw = lines[:, 0].astype(np.intp), lines[:, 1:]
+    if not filters.any():
+        return raw
+    height, width = len(raw), raw.shape[1] // pixel_bytes
+    framed = np.zeros((height + 1, width + 1, pixel_bytes), dtype=np.intp)
+    framed[1:, 1:] = raw.reshape(height, width, pixel_bytes)
+    # An unfiltered row becomes its differences, as if it had filter 1.
+    plain = 1 + np.flatnonzero(filters == 0)
+    framed[plain, 1:] = np.diff(framed[plain], axis=1)
+    origins = (np.maximum(filters - 1, 0) * 511 * 511 + 255 * 512)[:, None]
+
+    flat, predictions = framed.reshape(-1, pixel_bytes), _predictions()
+    corners, ups, lefts, pixels = flat, flat[1:], flat[width + 1 :], flat[width + 2 :]
+    for diagonal in range(height + width - 1):
+        first, end = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        along = slice(first * width + diagonal, (end - 1) * width + diagonal + 1, width)
+        corner = corners[along]
+        entry = origins[first:end] + 511 * lefts[along] + ups[along] - 512 * corner
+        pixels[along] = (pixels[along] + corner + predictions[entry]) & 255
+    return framed[1:, 1:].astype(np.uint8).reshape(height, -1)

@@ -1,0 +1,152 @@
+"""What a boosting task does with a block of binned profiles: route them and sum their gradients."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from sorthouse.arrays import softmax
+from sorthouse.learning.binning import Cuts
+from sorthouse.learning.examples import split_counts
+from sorthouse.learning.tallies import tally
+from sorthouse.learning.trees import Split, Step
+
+# A bundle has at most this many cells, and this many profiles per cell on average.
+_MAX_CELLS = 1024
+_PROFILES_PER_CELL = 24
+
+
+class Bundle(NamedTuple):
+    """Neighbouring features that are summed in one pass, by the combination of their bins.
+
+    ``cells`` gives each profile's combination. ``below`` has a row per combination and a column
+    per cut of these features, and says whether the combination lies below the cut.
+    """
+
+    cells: np.ndarray
+    below: np.ndarray
+
+
+class Block(NamedTuple):
+    """Profiles as bins (feature, profile) and row counts (fold, class, profile)."""
+
+    bins: np.ndarray
+    counts: np.ndarray
+    bundles: list[Bundle]
+
+    @classmethod
+    def build(cls, bins: np.ndarray, counts: np.ndarray, cuts: Cuts) -> Block:
+        compact = counts.astype(np.min_scalar_type(int(counts.max())))
+        return cls(bins, compact, list(_bundle_features(bins, cuts)))
+
+
+def _bundle_features(bins: np.ndarray, cuts: Cuts) -> Iterator[Bundle]:
+    features, profiles = bins.shape
+    limit = min(_MAX_CELLS, max(profiles // _PROFILES_PER_CELL, 64))
+
+    def bundle(first: int, end: int, cells: np.ndarray) -> Bundle:
+        example = np.zeros(cells.max() + 1, dtype=np.intp)
+        example[cells] = np.arange(profiles)
+        own = (cuts.feature >= first) & (cuts.feature < end)
+        return Bundle(cells.astype(np.uint16), bins.T[example][:, cuts.feature[own]] < cuts.bin[own])
+
+    def renumber(codes: np.ndarray) -> np.ndarray:
+        return (np.cumsum(np.bincount(codes) > 0) - 1)[codes]
+
+    first, cells = 0, renumber(bins[0])
+    for feature in range(1, features):
+        joint = renumber(cells * (int(bins[feature].max()) + 1) + bins[feature])
+        if joint.max() >= limit:
+            yield bundle(first, feature, cells)
+            first, joint = feature, renumber(bins[feature])
+        cells = joint
+    yield bundle(first, features, cells)
+
+
+class BlockScores:
+    """One model's class scores on one block, kept up to date as its trees grow."""
+
+    def __init__(
+        self, block: Block, cuts: Cuts, held_out: int | None, scores: np.ndarray | None = None
+    ) -> None:
+        self._block, self._cuts = block, cuts
+        self._train, self._held_out = split_counts(block.counts, held_out)
+        self._rows = self._train.sum(axis=0)
+        self._bundles = [(b.cells.astype(np.intp), b.below.astype(float)) for b in block.bundles]
+        self.scores = np.zeros(self._train.shape) if scores is None else scores.copy()
+        self._start_step()
+
+    def _start_step(self) -> None:
+        classes, profiles = self.scores.shape
+        roots = np.arange(classes, dtype=np.min_scalar_type(classes))
+        self._slots = np.repeat(roots[:, None], profiles, axis=1)
+        self._routed_levels = 0
+        self._derivatives: tuple[np.ndarray, np.ndarray] | None = None
+
+    def _route(self, step: Step) -> list[np.ndarray]:
+        """Apply the levels not seen yet, and return the profiles that each last split moved."""
+        moved = []
+        for level in step.levels[self._routed_levels :]:
+            self._slots = self._slots.astype(np.min_scalar_type(level[-1].new_slot), copy=False)
+            moved = [self._move(split) for split in level]
+        self._routed_levels = len(step.levels)
+        return moved
+
+    def _move(self, split: Split) -> np.ndarray:
+        slots = self._slots[split.class_index]
+        bins, bound = self._block.bins[self._cuts.feature[split.cut]], self._cuts.bin[split.cut]
+        moving = bins < bound if split.moves_below else bins >= bound
+        moving &= slots == split.slot
+        profiles = moving.nonzero()[0]
+        slots[profiles] = split.new_slot
+        return profiles
+
+    def _gradient_and_hessian(self) -> tuple[np.ndarray, np.ndarray]:
+        if self._derivatives is None:
+            # Adding and removing 1 puts values on a grid of 2**-23. Their sums are then exact, so
+            # the trees do not depend on how the rows are partitioned.
+            chances = softmax(self.scores.astype(np.float32)) + 1 - 1
+            curvature = 2 * chances * (1 - chances) + 1 - 1
+            self._derivatives = chances * self._rows - self._train, curvature * self._rows
+        return self._derivatives
+
+    def sums(self, step: Step) -> np.ndarray:
+        """What ``Grower.grow`` needs next for the step being grown."""
+        gradient, hessian = self._gradient_and_hessian()
+        moved = self._route(step)
+        if not step.levels:
+            histograms = [
+                np.array([np.bincount(cells, values) for values in (*gradient, *hessian)])
+                for cells, _ in self._bundles
+            ]
+            return self._below_cuts(histograms)
+
+        sizes = [len(profiles) for profiles in moved]
+        profiles = np.concatenate(moved)
+        starts = [split.class_index * gradient.shape[1] for split in step.levels[-1]]
+        entries = profiles + np.repeat(starts, sizes)
+        derivatives = gradient.take(entries), hessian.take(entries)
+        split_of = np.repeat(np.arange(len(moved)), sizes)
+        histograms = []
+        for cells, below in self._bundles:
+            index, size = split_of * len(below) + cells.take(profiles), len(moved) * len(below)
+            both = np.concatenate([np.bincount(index, values, size) for values in derivatives])
+            histograms.append(both.reshape(-1, len(below)))
+        return self._below_cuts(histograms)
+
+    def _below_cuts(self, histograms: Sequence[np.ndarray]) -> np.ndarray:
+        parts = [by_cell @ below for by_cell, (_, below) in zip(histograms, self._bundles)]
+        sums = np.concatenate([*parts, histograms[0].sum(axis=1, keepdims=True)], axis=1)
+        return sums.reshape(2, -1, sums.shape[1])
+
+    def add(self, step: Step) -> None:
+        """Add the leaves of a finished step to the scores."""
+        self._route(step)
+        self.scores += step.leaves.take(self._slots, mode="wrap")
+        self._start_step()
+
+    def tally(self) -> np.ndarray:
+        """Tallies of the current scores on the training rows and on the held-out rows."""
+        return tally(self.scores, [self._train, self._held_out])

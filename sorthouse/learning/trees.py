@@ -1,0 +1,134 @@
+"""Growing the trees of one boosting step from summed gradients.
+
+The method is that of Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (KDD 2016).
+Rows are tracked by *slot*: each class's tree starts as the slot with the class's number, and a
+split moves its lighter side to a new slot while the heavier side keeps the old one. Only the rows
+that moved need to be summed again; the sums of the others follow by subtraction.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+
+from sorthouse.learning.binning import MIN_GAIN, Cuts
+from sorthouse.learning.models import LEAF, NODE
+
+
+@dataclass(frozen=True)
+class BoostingParams:
+    """``n_estimators`` steps each add one tree per class.
+
+    ``min_child_weight`` bounds a child's summed Hessian, not its row count. ``reg_alpha`` and
+    ``reg_lambda`` are the L1 and L2 penalties on leaf values.
+    """
+
+    max_depth: int = 3
+    min_child_weight: float = 1.0
+    learning_rate: float = 0.3
+    n_estimators: int = 100
+    reg_alpha: float = 0.0
+    reg_lambda: float = 1.0
+
+    def __post_init__(self) -> None:
+        if min(self.max_depth, self.n_estimators) < 1 or self.learning_rate <= 0:
+            raise ValueError("max_depth, n_estimators and learning_rate must be positive.")
+        if min(self.min_child_weight, self.reg_alpha, self.reg_lambda) < 0:
+            raise ValueError("min_child_weight, reg_alpha and reg_lambda must not be negative.")
+
+
+class Split(NamedTuple):
+    class_index: int
+    slot: int
+    cut: int
+    moves_below: bool
+    new_slot: int
+
+
+@dataclass
+class Step:
+    """The splits of one tree per class, level by level, and at the end a leaf value per slot."""
+
+    levels: list[list[Split]] = field(default_factory=list)
+    leaves: np.ndarray | None = None
+
+    def to_trees(self, classes: int, cuts: Cuts) -> list[np.ndarray]:
+        """The finished trees as arrays of nodes, by class."""
+
+        def leaf(slot: int) -> tuple:
+            return LEAF, 0.0, LEAF, LEAF, self.leaves[slot]
+
+        trees = [[leaf(slot)] for slot in range(classes)]
+        node_of = dict.fromkeys(range(classes), 0)
+        for level in self.levels:
+            for class_index, slot, cut, moves_below, new_slot in level:
+                nodes = trees[class_index]
+                kept, moved = len(nodes), len(nodes) + 1
+                sides = (moved, kept) if moves_below else (kept, moved)
+                nodes[node_of[slot]] = (cuts.feature[cut], cuts.threshold[cut], *sides, 0.0)
+                nodes += [leaf(slot), leaf(new_slot)]
+                node_of[slot], node_of[new_slot] = kept, moved
+        return [np.array(nodes, dtype=NODE) for nodes in trees]
+
+
+class Grower:
+    """Chooses the splits of a ``Step``, one level per call."""
+
+    def __init__(self, params: BoostingParams, classes: int) -> None:
+        self.step = Step()
+        self._params = params
+        self._totals = np.empty((2, classes))
+        self._open_slots = self._open_classes = np.arange(classes)
+        self._parent_sums: np.ndarray | None = None
+
+    def grow(self, sums: np.ndarray) -> None:
+        """Split the open slots, given the sums of the newest ones.
+
+        ``sums`` has shape (2, slot, cut + 1): gradient and Hessian below each cut, then in total.
+        """
+        params = self._params
+        if self._parent_sums is None:
+            self._totals[:] = sums[..., -1]
+        else:
+            sums = np.concatenate([self._parent_sums - sums, sums], axis=1)
+        rest = sums[..., -1:] - sums
+        quality = self._quality(sums)
+        gains = quality + self._quality(rest) - quality[:, -1:]
+        gains *= np.minimum(sums[1], rest[1]) >= params.min_child_weight
+
+        chosen = np.flatnonzero(gains.max(axis=1) > MIN_GAIN)
+        if len(chosen):
+            cuts = gains[chosen].argmax(axis=1)
+            self._split(chosen, cuts, sums[:, chosen, cuts], rest[:, chosen, cuts])
+            self._parent_sums = sums[:, chosen]
+        if not len(chosen) or len(self.step.levels) == params.max_depth:
+            gradient, hessian = self._penalised(self._totals)
+            self.step.leaves = -params.learning_rate * gradient / hessian
+
+    def _split(
+        self, chosen: np.ndarray, cuts: np.ndarray, below: np.ndarray, rest: np.ndarray
+    ) -> None:
+        classes, slots = self._open_classes[chosen], self._open_slots[chosen]
+        new_slots = self._totals.shape[1] + np.arange(len(chosen))
+        moves_below = below[1] < rest[1]
+        self._totals[:, slots] = np.where(moves_below, rest, below)
+        self._totals = np.concatenate([self._totals, np.where(moves_below, below, rest)], axis=1)
+        self._open_classes = np.concatenate([classes, classes])
+        self._open_slots = np.concatenate([slots, new_slots])
+        columns = (column.tolist() for column in (classes, slots, cuts, moves_below, new_slots))
+        self.step.levels.append(list(map(Split, *columns)))
+
+    def _penalised(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gradient, hessian = sums
+        alpha = self._params.reg_alpha
+        if alpha:
+            gradient = gradient - gradient.clip(-alpha, alpha)
+        if self._params.reg_lambda:
+            return gradient, hessian + self._params.reg_lambda
+        return gradient, np.where(hessian > 0, hessian, np.inf)
+
+    def _quality(self, sums: np.ndarray) -> np.ndarray:
+        gradient, hessian = self._penalised(sums)
+        return gradient * gradient / hessian

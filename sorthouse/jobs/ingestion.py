@@ -15,15 +15,15 @@ from sorthouse.operators.sizing import deliveries_once, spread
 from sorthouse.operators.uploads import map_uploads
 from sorthouse.sources import csv_exports, registry
 from sorthouse.sources.file_tree import FileTree
-from sorthouse.sources.tables import write_accepted_and_rejected, write_table
+from sorthouse.sources.tables import Screened, write_screened, write_table
 
 
-def import_csv_exports(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, DataFrame]:
+def import_csv_exports(spark: SparkSession, path: str, output: str) -> Screened:
     """Load a folder of customer exports. A record with too many cells is rejected with its text."""
     records = csv_exports.parse_records(csv_exports.read_records(spark, path))
     malformed = F.col("is_malformed")
     rows = records.where("record IS NOT NULL").withColumn("record", F.when(malformed, F.col("record")))
-    return write_accepted_and_rejected(rows.drop("header"), output, ~malformed)
+    return write_screened(rows.drop("header"), output, ~malformed)
 
 
 def import_file_tree(spark: SparkSession, root: str, output: str) -> DataFrame:
@@ -41,37 +41,37 @@ def import_file_tree(spark: SparkSession, root: str, output: str) -> DataFrame:
 
 def index_pictures(
     files: DataFrame, classes: Sequence[str], output: str
-) -> tuple[DataFrame, DataFrame]:
+) -> Screened:
     """List the dataset's pictures with their split, class and size, rejecting undecodable ones."""
     sized = pictures.map_pictures(spread(dataset_files(files), "file_path"), [], pictures.SIZE_ONLY)
     index = label_index("class_name", classes).alias("label_index")
     rows = sized.select("file_path", "split_name", "class_name", index, "width", "height")
-    return write_accepted_and_rejected(rows, output, pictures.is_decoded())
+    return write_screened(rows, output, pictures.is_decoded())
 
 
-def index_picture_folder(spark: SparkSession, root: str, output: str) -> tuple[DataFrame, DataFrame]:
+def index_picture_folder(spark: SparkSession, root: str, output: str) -> Screened:
     """``index_pictures`` for a folder tree, with the classes found under its ``train`` folder."""
     tree = FileTree.walk(spark, root)
     return index_pictures(tree.read(is_dataset_file()), list(train_classes(tree.listing)), output)
 
 
-def decode_pictures(files: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+def decode_pictures(files: DataFrame, output: str) -> Screened:
     """Store each picture as an RGB ``tensor`` of its own size, rejecting undecodable files."""
     decoded = pictures.map_pictures(spread(files, "file_path"), [], pictures.TENSOR)
-    return write_accepted_and_rejected(decoded, output, pictures.is_decoded())
+    return write_screened(decoded, output, pictures.is_decoded())
 
 
 def screen_requests(
     requests: DataFrame, artifacts: DataFrame, output: str
-) -> tuple[DataFrame, DataFrame]:
+) -> Screened:
     """Sort scoring requests by whether the registry's models can answer them."""
     keys = registry.current_names(artifacts)
     validated = validate_requests(deliveries_once(requests, "request_id"), keys)
-    return write_accepted_and_rejected(validated.drop("records"), output, F.col("outcome") == OK)
+    return write_screened(validated.drop("records"), output, F.col("outcome") == OK)
 
 
-def screen_uploads(uploads: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+def screen_uploads(uploads: DataFrame, output: str) -> Screened:
     """Sort picture uploads by whether they can be classified. Both tables keep the bytes."""
     once = deliveries_once(uploads, "upload_id").withColumn("_content", F.col("file_bytes"))
     checked = map_uploads(once, [], pictures.SIZE_ONLY).withColumnRenamed("_content", "file_bytes")
-    return write_accepted_and_rejected(checked, output, F.col("outcome") == OK)
+    return write_screened(checked, output, F.col("outcome") == OK)

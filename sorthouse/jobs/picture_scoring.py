@@ -16,19 +16,19 @@ from sorthouse.session import scratch_path
 from sorthouse.sources.batch_table import ScreenedTables
 from sorthouse.sources.file_tree import FileTree
 from sorthouse.sources.picture_models import load_onnx_network
-from sorthouse.sources.tables import write_accepted_and_rejected, write_table
+from sorthouse.sources.tables import Screened, write_screened, write_table
 
 PIXEL_DIVISORS = (1, 255)
 
 
 def score_folder(
     spark: SparkSession, root: str, model: PictureModel, output: str, k: int = 3
-) -> tuple[DataFrame, DataFrame]:
+) -> Screened:
     """Write the ``k`` most probable classes of each file in a tree, rejecting undecodable files."""
     ranking.check_top_k(k)
     classified = model.classify(FileTree.walk(spark, root).read())
     ranked = ranking.top_classes(classified.drop("width", "height"), k)
-    return write_accepted_and_rejected(ranked, output, F.isnotnull("place"))
+    return write_screened(ranked, output, F.isnotnull("place"))
 
 
 def score_photos(photos: DataFrame, model: PictureModel, output: str, k: int = 3) -> DataFrame:
@@ -39,18 +39,18 @@ def score_photos(photos: DataFrame, model: PictureModel, output: str, k: int = 3
 
 def answer_uploads(
     uploads: DataFrame, model: PictureModel, output: str, k: int = 3
-) -> tuple[DataFrame, DataFrame]:
+) -> Screened:
     """Write a ranked JSON ``response`` for each good upload, and the reason for each bad one."""
     classified = model.classify_uploads(deliveries_once(uploads, "upload_id"))
     answers = ranking.ranked_responses(classified, k)
-    return write_accepted_and_rejected(answers, output, F.col("outcome") == OK)
+    return write_screened(answers, output, F.col("outcome") == OK)
 
 
 def evaluate_model(files: DataFrame, model: PictureModel, output: str) -> DataFrame:
     """Write graded predictions for validation and test, and return the scores per split and class."""
     held_out = spread(dataset_files(files, VALIDATION, TEST), "file_path")
     graded = grade_by_folder(model.classify(held_out))
-    accepted, _ = write_accepted_and_rejected(graded, output, pictures.is_decoded())
+    accepted = write_screened(graded, output, pictures.is_decoded()).accepted
     return metrics.class_scores(accepted, ["split_name"])
 
 
@@ -61,12 +61,12 @@ def embed_pictures(
     *,
     image_size: int = pictures.IMAGE_SIZE,
     pixel_divisor: float = 1.0,
-) -> tuple[DataFrame, DataFrame]:
+) -> Screened:
     """Write each picture's pooled ``features`` under a pretrained network in an ONNX file."""
     network = load_onnx_network(files.sparkSession, model_file)
     steps = [pictures.resize(image_size), pictures.divide(pixel_divisor)]
     pooled = pictures.map_pictures(spread(files), steps, pictures.pooled_features(network))
-    return write_accepted_and_rejected(pooled, output, pictures.is_decoded())
+    return write_screened(pooled, output, pictures.is_decoded())
 
 
 def update_pooled_features(files: DataFrame, model: PictureModel, folder: str) -> DataFrame:

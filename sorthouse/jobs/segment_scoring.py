@@ -19,7 +19,7 @@ from sorthouse.operators.scoring import score
 from sorthouse.operators.sizing import collect_bounded, deliveries_once, spread
 from sorthouse.sources import registry
 from sorthouse.sources.batch_table import KeyedTable
-from sorthouse.sources.tables import write_accepted_and_rejected, write_table
+from sorthouse.sources.tables import Screened, write_screened, write_table
 
 # A comparison scans the rows once for this many models.
 _MODELS_PER_SCAN = 16
@@ -34,12 +34,12 @@ def score_table(customers: DataFrame, artifacts: DataFrame, model_key: str, outp
 
 def answer_requests(
     requests: DataFrame, artifacts: DataFrame, output: str
-) -> tuple[DataFrame, DataFrame]:
+) -> Screened:
     """Write a JSON ``response`` for each good request, and the body and reason for each bad one."""
     models = registry.load_current(artifacts)
     once = deliveries_once(requests.select("request_id", "body"), "request_id")
     answers = build_responses(score_records(once, models))
-    return write_accepted_and_rejected(answers, output, F.col("outcome") == OK)
+    return write_screened(answers, output, F.col("outcome") == OK)
 
 
 def refresh_predictions(

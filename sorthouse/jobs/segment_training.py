@@ -31,7 +31,7 @@ from sorthouse.operators.labels import class_labels
 from sorthouse.operators.scoring import score
 from sorthouse.sources import csv_exports, registry
 from sorthouse.sources.storage import join_path
-from sorthouse.sources.tables import write_accepted_and_rejected, write_table
+from sorthouse.sources.tables import write_screened, write_table
 
 LOGISTIC_SEED, BOOSTED_SEED = 45, 23
 
@@ -159,7 +159,7 @@ def _labelled_records(spark: SparkSession, csv_path: str, output: str) -> DataFr
         .withColumns({"reason": reason, "record": F.when(reason.isNotNull(), F.col("record"))})
         .drop("header", "is_malformed")
     )
-    accepted, _ = write_accepted_and_rejected(rows, output, F.isnull("reason"))
+    accepted = write_screened(rows, output, F.isnull("reason")).accepted
     absent = [name for name, seen in headers_seen.get.items() if not seen]
     if TARGET in absent:
         raise ValueError(f"No file at {csv_path} has the target column {TARGET_HEADER!r}.")

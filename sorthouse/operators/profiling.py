@@ -69,6 +69,8 @@ def feature_correlations(frame: DataFrame, roles: FieldRoles) -> DataFrame:
     fields = sorted(set(roles.fields) - set(roles.categories))
     pairs = list(combinations(fields, 2))
     numbers = frame.select(*(finite(roles.parsed(f)).cast("double").alias(f) for f in fields))
+    # A row of nulls counts for nothing, but lists every pair even for an empty table.
+    numbers = numbers.union(frame.sparkSession.sql(f"SELECT {', '.join(['NULL'] * len(fields))}"))
     cells = ", ".join(f"{i}, {name_sql(a)}, {name_sql(b)}" for i, (a, b) in enumerate(pairs))
     names = ", ".join(f"array({text_sql(a)}, {text_sql(b)})" for a, b in pairs)
     both = numbers.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)").selectExpr(

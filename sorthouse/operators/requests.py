@@ -77,6 +77,7 @@ def parse_requests(requests: DataFrame, headers: Sequence[str] = CUSTOMER_HEADER
     may_quote_json = r"""(contains(body, '"{') OR contains(body, '"[') OR contains(body, r'"\u'))"""
     record = ", ".join(f"{name_sql(header)}: string" for header in headers)
     listed = f"""CASE
+        WHEN left(_data, 1) NOT IN ('{{', '[') THEN NULL
         WHEN {may_quote_json} AND {_is_string_sql("data")} THEN NULL
         ELSE from_json(_data, 'array<struct<{record}>>', {_STRICT}) END"""
     records = f"""IF(exists(_listed, record -> record IS NULL), NULL,

@@ -61,12 +61,12 @@ def score_camera_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_image_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per upload: its three most probable classes, or why it was refused."""
-    accepted, rejected = picture_scoring.answer_uploads(
+    screened = picture_scoring.answer_uploads(
         load_table(spark, data_dir, "image_uploads"),
         current_model(spark, data_dir),
         scratch_path(spark, "upload-responses"),
     )
-    return accepted.union(rejected).select(
+    return screened.all_rows().select(
         "upload_id", "outcome", "top_class", "top_probability", "classes", "probabilities"
     )
 

@@ -24,12 +24,12 @@ def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's outcome: ``ok`` with its model and size, or the first reason to reject it."""
-    accepted, rejected = screen_requests(
+    screened = screen_requests(
         load_table(spark, data_dir, "score_requests"),
         load_table(spark, data_dir, "model_artifacts"),
         scratch_path(spark, "requests"),
     )
-    return accepted.union(rejected).select("request_id", "outcome", "model_key", "record_count")
+    return screened.all_rows().select("request_id", "outcome", "model_key", "record_count")
 
 
 def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,12 @@ def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per request: its records scored in order by the model that it names."""
-    accepted, rejected = answer_requests(
+    screened = answer_requests(
         load_table(spark, data_dir, "score_requests"),
         load_table(spark, data_dir, "model_artifacts"),
         scratch_path(spark, "responses"),
     )
-    return accepted.union(rejected).drop("body", "response")
+    return screened.all_rows().drop("body", "response")
 
 
 def request_outcomes_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:

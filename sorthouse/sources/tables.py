@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,15 +88,25 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return _read_like(frame, path)
 
 
-def write_accepted_and_rejected(
+class Screened(NamedTuple):
+    """The rows that a job could use, and those that it set aside."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+    def all_rows(self) -> DataFrame:
+        return self.accepted.union(self.rejected)
+
+
+def write_screened(
     frame: DataFrame, folder: str, is_accepted: Column, partition_by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
+) -> Screened:
     """Sort rows into the new tables ``folder/accepted`` and ``folder/rejected``, and return both."""
     paths = [join_path(folder, name) for name in VERDICTS]
     taken = any(map(Storage(frame.sparkSession).exists, paths))
     if taken or not commit_by_verdict(frame, folder, is_accepted, paths, partition_by):
         raise FileExistsError(f"{folder} already holds the results of another run.")
-    return _read_like(frame, paths[0]), _read_like(frame, paths[1])
+    return Screened(*(_read_like(frame, path) for path in paths))
 
 
 def commit_by_verdict(

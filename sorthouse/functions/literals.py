@@ -7,6 +7,7 @@ calls to the JVM for each term.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +31,9 @@ def text_sql(text: str) -> str:
 def nested_literal(value: object, data_type: str) -> Column:
     """A list or dictionary as a constant of the given type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def position_in(texts: Sequence[str], text: Column) -> Column:
+    """The position of a text in a constant list, from 0; null if it is not there."""
+    positions = {entry: position for position, entry in enumerate(texts)}
+    return F.try_element_at(nested_literal(positions, "map<string,int>"), text)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sorthouse.functions.literals import position_in
+
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -24,8 +26,9 @@ def token(text: Column) -> Column:
 
 def token_code(text: Column, tokens: Sequence[str]) -> Column:
     """The position of the text's token among ``tokens``, or null if it is none of them."""
-    entries = [F.lit(part) for code, word in enumerate(tokens) for part in (word, code)]
-    return F.try_element_at(F.create_map(*entries), token(text))
+    # Most texts are spelled the usual way, and looking those up first saves the costly trimming.
+    usual = [word.capitalize() if word.isascii() else word for word in tokens]
+    return F.coalesce(position_in(usual, text), position_in(tokens, token(text)))
 
 
 def number(text: Column) -> Column:

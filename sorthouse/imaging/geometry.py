@@ -22,7 +22,8 @@ def _bands(sources: np.ndarray, weights: np.ndarray) -> Bands:
         own = sources[start : start + _BAND]
         first = own.min()
         matrix = np.zeros((len(own), own.max() - first + 1), dtype=np.float32)
-        np.add.at(matrix, (np.arange(len(own))[:, None], own - first), weights[start : start + _BAND])
+        outputs = np.arange(len(own))[:, None]
+        np.add.at(matrix, (outputs, own - first), weights[start : start + _BAND])
         bands.append((first, matrix))
     return bands
 

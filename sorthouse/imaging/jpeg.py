@@ -202,7 +202,8 @@ class _Reader:
             if zeros < 0:
                 zeros, value = self._run(table)
             if values[index]:
-                values[index] += (self.bits(1) if values[index] > 0 else -self.bits(1)) << self._shift
+                correction = self.bits(1) << self._shift
+                values[index] += correction if values[index] > 0 else -correction
             else:
                 values[index], zeros = (0 if zeros else value), zeros - 1
 

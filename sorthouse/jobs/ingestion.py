@@ -22,7 +22,8 @@ def import_csv_exports(spark: SparkSession, path: str, output: str) -> Screened:
     """Load a folder of customer exports. A record with too many cells is rejected with its text."""
     records = csv_exports.parse_records(csv_exports.read_records(spark, path))
     malformed = F.col("is_malformed")
-    rows = records.where("record IS NOT NULL").withColumn("record", F.when(malformed, F.col("record")))
+    rejected_text = F.when(malformed, F.col("record"))
+    rows = records.where("record IS NOT NULL").withColumn("record", rejected_text)
     return write_screened(rows.drop("header"), output, ~malformed)
 
 

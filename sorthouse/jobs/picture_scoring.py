@@ -47,7 +47,7 @@ def answer_uploads(
 
 
 def evaluate_model(files: DataFrame, model: PictureModel, output: str) -> DataFrame:
-    """Write graded predictions for validation and test, and return the scores per split and class."""
+    """Write graded predictions for validation and test; return the scores per split and class."""
     held_out = spread(dataset_files(files, VALIDATION, TEST), "file_path")
     graded = grade_by_folder(model.classify(held_out))
     accepted = write_screened(graded, output, pictures.is_decoded()).accepted
@@ -93,7 +93,7 @@ def update_pooled_features(files: DataFrame, model: PictureModel, folder: str) -
 
 
 def preprocessing_gap(files: DataFrame, model: PictureModel) -> DataFrame:
-    """Test accuracy for each way to resize and scale, and its agreement with the model's own way."""
+    """Test accuracy for each way to resize and scale, and its agreement with the model's way."""
     ways = [(name, divisor) for name in RESIZE_FILTERS for divisor in PIXEL_DIVISORS]
     own = ways.index((model.resize_filter, model.pixel_divisor))
     listed = ", ".join(f"{way}, '{name}', {divisor}" for way, (name, divisor) in enumerate(ways))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sorthouse.learning.artifact import Artifact
+from sorthouse.operators import metrics
 from sorthouse.operators.labels import labelled
-from sorthouse.operators.monitoring import evaluate_artifacts
+from sorthouse.operators.monitoring import grade_artifacts
 from sorthouse.operators.requests import OK, build_responses, score_records
 from sorthouse.operators.scoring import score
-from sorthouse.operators.sizing import collect_bounded, deliveries_once, spread
+from sorthouse.operators.sizing import collect_bounded, spread
 from sorthouse.sources import registry
 from sorthouse.sources.batch_table import KeyedTable
 from sorthouse.sources.tables import Screened, write_screened, write_table
@@ -26,7 +27,9 @@ _MODELS_PER_SCAN = 16
 _MAX_COMPARED_MODELS = 10_000
 
 
-def score_table(customers: DataFrame, artifacts: DataFrame, model_key: str, output: str) -> DataFrame:
+def score_table(
+    customers: DataFrame, artifacts: DataFrame, model_key: str, output: str
+) -> DataFrame:
     """Score every row with a key's current artifact, and write the predictions as a new table."""
     artifact = registry.load_current(artifacts, [model_key])[model_key]
     return write_table(score(customers, artifact).drop(*artifact.state.roles.fields), output)
@@ -37,8 +40,8 @@ def answer_requests(
 ) -> Screened:
     """Write a JSON ``response`` for each good request, and the body and reason for each bad one."""
     models = registry.load_current(artifacts)
-    once = deliveries_once(requests.select("request_id", "body"), "request_id")
-    answers = build_responses(score_records(once, models))
+    deliveries = spread(requests.select("request_id", "body"))
+    answers = build_responses(score_records(deliveries, models))
     return write_screened(answers, output, F.col("outcome") == OK)
 
 
@@ -70,11 +73,10 @@ def compare_models(customers: DataFrame, artifacts: DataFrame, label: str) -> Da
     versions = registry.versions(artifacts).select("file_name", "model_key")
     listed = collect_bounded(versions, _MAX_COMPARED_MODELS, "artifacts to compare")
     rows = spread(labelled(customers, label))
-    evaluations = [
-        evaluate_artifacts(rows, registry.load_artifacts(artifacts, names), label)
-        for names in list(batched(sorted(row.file_name for row in listed), _MODELS_PER_SCAN)) or [()]
-    ]
-    scores = reduce(DataFrame.union, evaluations).withColumnRenamed("artifact", "file_name")
+    groups = list(batched([row.file_name for row in listed], _MODELS_PER_SCAN)) or [()]
+    graded = [grade_artifacts(rows, registry.load_artifacts(artifacts, g), label) for g in groups]
+    summary = metrics.summarize(reduce(DataFrame.union, graded), ["artifact"])
+    scores = summary.withColumnRenamed("artifact", "file_name")
     return versions.join(scores, "file_name", "left").selectExpr(
         "file_name",
         "model_key",

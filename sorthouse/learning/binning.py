@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from sorthouse.functions.literals import double_sql, nested_literal
 from sorthouse.learning.examples import Examples
 from sorthouse.operators.features import FeatureState
-from sorthouse.operators.fields import parse_fields
 from sorthouse.operators.labels import class_sizes
 from sorthouse.operators.ordering import number_rows, running_total
 
@@ -42,14 +41,9 @@ class Cuts:
 
 
 def find_cuts(examples: Examples) -> Cuts:
-    """Every value of a feature starts a bin; past 256 values, bins hold equal shares of the rows."""
-    rows = F.expr("aggregate(counts, 0L, (total, entry) -> total + entry.weight)")
-    values = (
-        examples.profiles.select("features", rows.alias("rows"))
-        .select(F.posexplode("features").alias("feature", "value"), "rows")
-        .groupBy("feature", "value")
-        .agg(F.sum("rows").alias("rows"))
-    )
+    """Every value of a feature starts a bin; past 256 values, bins hold equal shares of rows."""
+    counts = examples.state.value_counts(examples.rows)
+    values = counts.groupBy("feature", "value").agg(F.sum("row_count").alias("rows"))
     ranked = running_total(
         number_rows(values, ["feature"], ["value"]), ["feature"], ["value"], F.col("rows")
     )
@@ -81,13 +75,10 @@ def root_splits(
     Every value is tried, without binning. ``is_root`` marks the cut that the tree would take.
     """
     sizes = class_sizes(frame, label)
-    fields = state.roles.fields
-    profiles = parse_fields(frame, state.roles).groupBy(*fields, label).count()
     values = (
-        state.vectorize(profiles)
-        .select(F.posexplode("features").alias("feature", "threshold"), label, "count")
-        .groupBy("feature", "threshold", F.col(label).cast("string").alias("label"))
-        .agg(F.sum("count").alias("rows"))
+        state.value_counts(frame.withColumn("label", F.col(label).cast("string")), ["label"])
+        .groupBy("feature", F.col("value").alias("threshold"), "label")
+        .agg(F.sum("row_count").alias("rows"))
         .groupBy("feature", "threshold")
         .agg(
             F.sum("rows").alias("rows"),

@@ -237,7 +237,7 @@ class _ClusterRows:
         return [part.reshape(shape) for part, shape in zip(np.split(total, ends), shapes)]
 
     def sums(self, growing: Mapping[int, Step]) -> list[np.ndarray]:
-        slots = [len(step.levels[-1]) if step.levels else self._classes for step in growing.values()]
+        slots = [len(own.levels[-1]) if own.levels else self._classes for own in growing.values()]
         shapes = [(2, count, len(self._cuts.feature) + 1) for count in slots]
         return self._sum(list(growing), shapes, lambda index, scores: scores.sums(growing[index]))
 

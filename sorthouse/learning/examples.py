@@ -26,12 +26,13 @@ from sorthouse.operators.sizing import is_small, persisted
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached profiles with their row counts.
+    """Labelled ``rows``, and their cached profiles with row counts.
 
     ``profiles`` has the columns ``features`` and ``counts``; the latter lists a ``fold``,
     ``label_index`` and ``weight`` for each combination that occurs.
     """
 
+    rows: DataFrame
     profiles: DataFrame
     partitions: int
     state: FeatureState
@@ -78,7 +79,7 @@ def training_examples(
         .agg(F.expr("collect_list(struct(fold, label_index, weight)) AS counts"))
     )
     with persisted(state.vectorize(counted)) as profiles:
-        yield Examples(profiles, partitions, state, labels, folds)
+        yield Examples(frame, profiles, partitions, state, labels, folds)
 
 
 def unpack(batch: pa.RecordBatch, folds: int, classes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -50,7 +50,8 @@ def _bundle_features(bins: np.ndarray, cuts: Cuts) -> Iterator[Bundle]:
         example = np.zeros(cells.max() + 1, dtype=np.intp)
         example[cells] = np.arange(profiles)
         own = (cuts.feature >= first) & (cuts.feature < end)
-        return Bundle(cells.astype(np.uint16), bins.T[example][:, cuts.feature[own]] < cuts.bin[own])
+        below = bins.T[example][:, cuts.feature[own]] < cuts.bin[own]
+        return Bundle(cells.astype(np.uint16), below)
 
     def renumber(codes: np.ndarray) -> np.ndarray:
         return (np.cumsum(np.bincount(codes) > 0) - 1)[codes]

@@ -24,6 +24,9 @@ PENALTIES = ("l2", "l1", "none")
 
 _CONCURRENT_FITS = 8
 
+# With fewer rows than this, starting a task in each of the many iterations outweighs its work.
+_MIN_ROWS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class LogisticOptions:
@@ -77,8 +80,9 @@ def _fit_with_mllib(
     rows = examples.weighted_rows().withColumn("features", array_to_vector("features"))
     if held_out is not None:
         rows = rows.where(F.col("fold") != held_out)
+    row_count, entries = rows.agg(F.sum("weight"), F.count("*")).first()
+    rows = rows.coalesce(1 + entries // _MIN_ROWS_PER_TASK)
     # MLlib weighs the penalty against the mean loss rather than the sum.
-    row_count = rows.agg(F.sum("weight")).first()[0]
     estimator = LogisticRegression(
         weightCol="weight",
         family="binomial" if options.one_vs_rest else "multinomial",

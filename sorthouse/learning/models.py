@@ -11,8 +11,6 @@ from functools import cache
 
 import numpy as np
 
-from sorthouse.functions.literals import double_sql
-
 LEAF = -1
 
 # A node sends rows whose feature is less than the threshold to the node at index ``below``.
@@ -40,16 +38,6 @@ class LinearModel:
         margins = self.margins(features)
         return -np.logaddexp(0, -margins) if self.one_vs_rest else margins
 
-    def margin_sql(self, features: Sequence[str]) -> list[str]:
-        """The margins as one SQL expression per class, given the names of the feature columns."""
-        return [
-            " + ".join(
-                [double_sql(intercept)]
-                + [f"{double_sql(w)} * {name}" for w, name in zip(row, features, strict=True) if w]
-            )
-            for intercept, row in zip(self.intercepts, self.weights, strict=True)
-        ]
-
 
 @dataclass(frozen=True, eq=False)
 class Forest:

@@ -41,7 +41,8 @@ def fit_together(
             break
         trials = np.stack([descent.trial for descent in active])
         held_out = [descent.held_out for descent in active]
-        for descent, sums in zip(active, _summed_derivatives(examples, trials, held_out, one_vs_rest)):
+        derivatives = _summed_derivatives(examples, trials, held_out, one_vs_rest)
+        for descent, sums in zip(active, derivatives):
             descent.advance(*_unflatten(sums, *shape))
 
     models = []
@@ -82,7 +83,7 @@ class _Descent:
 def class_losses(
     margins: np.ndarray, counts: np.ndarray, one_vs_rest: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The summed loss per class and the probabilities, for inputs of shape (..., class, profile)."""
+    """The summed loss per class and the probabilities; inputs are (..., class, profile)."""
     if one_vs_rest:
         normalizer = np.logaddexp(0, margins)
         losses = counts.sum(axis=-2, keepdims=True) * normalizer - counts * margins

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,8 @@ from sorthouse.session import ship_package
 _FAN_IN = 16
 MAX_COLLECTED_BYTES = 64 * 2**20
 
-_SCHEMA = "part bigint, total binary"
+# A partial sum is the bytes of a float64 array.
+SUM_SCHEMA = "part bigint, total binary"
 
 
 def sum_partials(
@@ -37,18 +38,22 @@ def sum_partials(
         total = sum(map(compute, batches), np.zeros(shape))
         yield pa.record_batch({"total": [total.tobytes()]})
 
+    sums = frame.mapInArrow(sum_partition, "total binary")
+    return merge_sums(sums.selectExpr("spark_partition_id() AS part", "total"), partitions, shape)
+
+
+def merge_sums(sums: DataFrame, parts: int, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up a frame of ``SUM_SCHEMA``, whose ``part`` runs from 0 to below ``parts``."""
+
+    def add(totals: Iterable[bytes]) -> np.ndarray:
+        return sum((np.frombuffer(total).reshape(shape) for total in totals), np.zeros(shape))
+
     def merge(group: pa.Table) -> pa.Table:
-        total = _add(group["total"].to_pylist(), shape)
+        total = add(total.as_py() for total in group["total"])
         return pa.table({"part": group["part"][:1], "total": [total.tobytes()]})
 
-    sums = frame.mapInArrow(sum_partition, "total binary")
-    sums = sums.selectExpr("spark_partition_id() AS part", "total")
-    while partitions > 1 and partitions * math.prod(shape) * 8 > MAX_COLLECTED_BYTES:
+    while parts > 1 and parts * math.prod(shape) * 8 > MAX_COLLECTED_BYTES:
         regrouped = sums.withColumn("part", F.expr(f"part DIV {_FAN_IN}"))
-        sums = regrouped.groupBy("part").applyInArrow(merge, _SCHEMA)
-        partitions = math.ceil(partitions / _FAN_IN)
-    return _add([row.total for row in sums.collect()], shape)
-
-
-def _add(totals: list[bytes], shape: tuple[int, ...]) -> np.ndarray:
-    return sum((np.frombuffer(total).reshape(shape) for total in totals), np.zeros(shape))
+        sums = regrouped.groupBy("part").applyInArrow(merge, SUM_SCHEMA)
+        parts = math.ceil(parts / _FAN_IN)
+    return add(total for _, total in sorted(sums.collect()))

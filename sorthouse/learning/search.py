@@ -187,3 +187,18 @@ def cross_validate_boosted(
         fitted = booster.fit_all([Fit(params, fold, [steps]) for fold in range(examples.folds)])
     scores = Candidate.from_tallies(asdict(params), [fit.tallies[steps] for fit in fitted], metric)
     return scores, [fit.forest for fit in fitted]
+
+
+def boosting_curve(
+    examples: Examples,
+    step_counts: Sequence[int],
+    params: BoostingParams = BoostingParams(),
+    *,
+    metric: str = "accuracy",
+) -> list[Candidate]:
+    """Cross-validate one parameter set at several numbers of steps, with one fit per fold."""
+    tallies.check_metric(metric)
+    grid = [replace(params, n_estimators=steps) for steps in step_counts]
+    with Booster(examples) as booster:
+        by_params = _tally_folds(booster, grid)
+    return [Candidate.from_tallies(asdict(own), by_params[own], metric) for own in grid]

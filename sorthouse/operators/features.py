@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from sorthouse.functions.literals import double_sql, name_sql, text_sql
 from sorthouse.operators import field_stats
-from sorthouse.operators.fields import CUSTOMER_ROLES, FieldRoles, parse_fields
-from sorthouse.operators.sizing import collect_bounded
+from sorthouse.operators.fields import CUSTOMER_ROLES, FieldRoles, parse_fields, value_counts
+from sorthouse.operators.sizing import collect_bounded, gather_if_small
 from sorthouse.sources.storage import Storage
 
 # Vectors are dense, with an entry per level. A category wider than this should not be one-hot.
@@ -130,17 +131,40 @@ class FeatureState:
         """Replace the role columns by one ``features`` array. No row depends on another."""
         return self.vectorize(parse_fields(frame, self.roles))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the state as a new JSON file."""
-        Storage(spark).write_bytes(path, json.dumps(asdict(self), indent=2).encode())
+    def value_counts(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Partial ``row_count``s for each ``value`` of each ``feature``, given by its index.
+
+        Features are computed per distinct text of their field, so no vectors are built.
+        """
+        by_field = defaultdict(list)
+        for index, feature in enumerate(self.listed_features(frame.columns)):
+            if feature:
+                entry = f"struct({index} AS feature, {feature.sql()} AS value)"
+                by_field[feature.field].append(entry)
+        texts = {name: F.when(F.col("field") == name, F.col("raw_value")) for name in by_field}
+        counts = gather_if_small(value_counts(frame, list(by_field), by)).withColumns(texts)
+        cases = [f"WHEN {text_sql(f)} THEN array({', '.join(own)})" for f, own in by_field.items()]
+        own_features = F.expr(f"inline(CASE field {' '.join(cases)} END)")
+        return parse_fields(counts, self.roles).select(*by, "row_count", own_features)
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=2)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> FeatureState:
-        saved = json.loads(spark.read.text(path, wholetext=True).first().value)
+    def from_json(cls, text: str) -> FeatureState:
+        saved = json.loads(text)
         saved["num_stats"] = {name: NumericStats(*s) for name, s in saved["num_stats"].items()}
         saved["roles"] = FieldRoles(**saved["roles"])
         return cls(**saved)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the state as a new JSON file."""
+        Storage(spark).write_bytes(path, self.to_json().encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeatureState:
+        return cls.from_json(spark.read.text(path, wholetext=True).first().value)
+
 
 def fit_features(
     train: DataFrame,

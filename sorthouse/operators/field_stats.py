@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from sorthouse.functions.literals import nested_literal
 from sorthouse.functions.text import number, token
-from sorthouse.operators.fields import FieldRoles, value_counts
+from sorthouse.operators.fields import FieldRoles, field_values, value_counts
 from sorthouse.operators.ordering import number_rows, quantile, running_total
+from sorthouse.operators.sizing import gather_if_small
 
 
-def _counts_with_null(frame: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Value counts plus a null of count 0 per field, so that an empty table loses no field."""
-    placeholders = frame.sparkSession.range(0, 1, 1, 1).select(
+def _with_every_field(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add a null of count 0 per field, so that an empty table loses no field."""
+    placeholders = counts.sparkSession.range(0, 1, 1, 1).select(
         F.explode(nested_literal(list(fields), "array<string>")).alias("field"),
-        F.lit(None).alias("raw_value"),
         F.lit(0).alias("row_count"),
     )
-    return value_counts(frame, fields).unionByName(placeholders)
+    return gather_if_small(counts.unionByName(placeholders, allowMissingColumns=True))
+
+
+def _counts_with_null(frame: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return _with_every_field(value_counts(frame, fields), fields)
 
 
 def flag_modes(frame: DataFrame, roles: FieldRoles) -> DataFrame:
@@ -64,25 +68,28 @@ def numeric_stats(
     given; a sketch then finds it to within one part in ``median_accuracy`` of the rows.
     """
     if median_accuracy is None:
-        values = _counts_with_null(frame, roles.numerics).select(
-            "field", number(F.col("raw_value")).alias("value"), "row_count"
-        )
-        numbers = values.where("value IS NOT NULL")
-        ranked = running_total(numbers, ["field"], ["value"], F.col("row_count"))
-        medians = ranked.groupBy("field").agg(quantile("value", "row_count", 0.5).alias("median"))
+        values, medians = _exact_medians(frame, roles.numerics)
     else:
-        cells = [part for name in roles.numerics for part in (F.lit(name), roles.parsed(name))]
-        values = frame.select(
-            F.stack(F.lit(len(roles.numerics)), *cells).alias("field", "value"),
-            F.lit(1).alias("row_count"),
-        ).unionByName(
-            _counts_with_null(frame.limit(0), roles.numerics).drop("raw_value"),
-            allowMissingColumns=True,
-        )
-        median = F.percentile_approx("value", 0.5, median_accuracy)
-        medians = values.groupBy("field").agg(median.alias("median"))
-    # One row per field is broadcast.
-    return _filled_moments(values.join(F.broadcast(medians), "field", "left"))
+        values, medians = _sketched_medians(frame, roles.numerics, median_accuracy)
+    # One row per field is broadcast. A null-safe join adds no filter, so both sides share a scan.
+    medians = medians.toDF("median_of", "median")
+    same_field = F.col("field").eqNullSafe(F.col("median_of"))
+    return _filled_moments(values.join(F.broadcast(medians), same_field))
+
+
+def _exact_medians(frame: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    values = _counts_with_null(frame, fields).withColumn("value", number(F.col("raw_value")))
+    numbers = values.selectExpr("field", "value", "IF(value IS NULL, 0, row_count) AS numbers")
+    ranked = running_total(numbers, ["field"], ["value"], F.col("numbers"))
+    return values, ranked.groupBy("field").agg(quantile("value", "numbers", 0.5))
+
+
+def _sketched_medians(
+    frame: DataFrame, fields: Sequence[str], accuracy: int
+) -> tuple[DataFrame, DataFrame]:
+    cells = field_values(frame, fields).select("field", number(F.col("raw_value")).alias("value"))
+    values = _with_every_field(cells.withColumn("row_count", F.lit(1)), fields)
+    return values, values.groupBy("field").agg(F.percentile_approx("value", 0.5, accuracy))
 
 
 def _filled_moments(values: DataFrame) -> DataFrame:

@@ -101,12 +101,17 @@ def parse_fields(frame: DataFrame, roles: FieldRoles) -> DataFrame:
     return frame.withColumns({name: present.parsed(name) for name in present.fields})
 
 
+def field_values(frame: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per cell, with its ``field`` and ``raw_value``."""
+    cells = ", ".join(f"{text_sql(name)}, CAST({name_sql(name)} AS STRING)" for name in fields)
+    return frame.select(*by, F.expr(f"stack({len(fields)}, {cells}) AS (field, raw_value)"))
+
+
 def value_counts(frame: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of each ``raw_value`` of each ``field``, from one scan.
 
     Statistics start from this table: a frequent value shrinks to one row before the shuffle, and
     each distinct text is parsed only once.
     """
-    cells = ", ".join(f"{text_sql(name)}, CAST({name_sql(name)} AS STRING)" for name in fields)
-    stacked = frame.select(*by, F.expr(f"stack({len(fields)}, {cells}) AS (field, raw_value)"))
-    return stacked.groupBy(*by, "field", "raw_value").agg(F.count("*").alias("row_count"))
+    cells = field_values(frame, fields, by)
+    return cells.groupBy(*by, "field", "raw_value").agg(F.count("*").alias("row_count"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sorthouse.functions.literals import nested_literal
+from sorthouse.functions.literals import position_in
 from sorthouse.operators.ordering import number_rows
 from sorthouse.operators.sizing import collect_bounded
 
@@ -25,7 +25,14 @@ def labelled(frame: DataFrame, label: str) -> DataFrame:
 def encode_labels(frame: DataFrame, label: str) -> DataFrame:
     """The labelled rows, with their ``label_index`` and the dictionary's ``class_count``."""
     rows = labelled(frame, label)
-    dictionary = number_rows(rows.select(label).distinct(), [], [label]).select(
+    distinct = rows.select(label).distinct()
+    labels = sorted(row[0] for row in distinct.take(MAX_CLASSES + 1))
+    if len(labels) <= MAX_CLASSES:
+        index = label_index(label, labels)
+        return rows.withColumns({"label_index": index, "class_count": F.lit(len(labels))})
+
+    # A dictionary too large to be a constant is numbered and joined on the cluster.
+    dictionary = number_rows(distinct, [], [label]).select(
         label,
         F.col("position").cast("int").alias("label_index"),
         F.col("group_size").cast("int").alias("class_count"),
@@ -46,5 +53,4 @@ def class_labels(frame: DataFrame, label: str) -> list[str]:
 
 def label_index(label: str, labels: Sequence[str]) -> Column:
     """The position of a row's label in ``labels``, or null if it is not among them."""
-    positions = nested_literal({name: i for i, name in enumerate(labels)}, "map<string,int>")
-    return F.try_element_at(positions, F.col(label).cast("string"))
+    return position_in(labels, F.col(label).cast("string"))

@@ -82,11 +82,11 @@ def fallback_rates(
     )
 
 
-def evaluate_artifacts(rows: DataFrame, artifacts: Sequence[Artifact], label: str) -> DataFrame:
-    """Score labelled rows with every artifact in one scan, and summarise per ``artifact``."""
-    repeated = rows.withColumn("_model", F.expr(f"explode(sequence(0, {len(artifacts) - 1}))"))
-    graded = metrics.grade_predictions(score_routed(repeated, artifacts, F.col("_model")), label)
-    return metrics.summarize(graded, ["artifact"])
+def grade_artifacts(rows: DataFrame, artifacts: Sequence[Artifact], label: str) -> DataFrame:
+    """Grade every artifact on every labelled row, in one scan, for the functions in ``metrics``."""
+    indexes = nested_literal(list(range(len(artifacts))), "array<int>")
+    repeated = rows.withColumn("_model", F.explode(indexes))
+    return metrics.grade_predictions(score_routed(repeated, artifacts, F.col("_model")), label)
 
 
 def agreement(rows: DataFrame, artifacts: Mapping[str, Artifact]) -> DataFrame:

@@ -111,7 +111,7 @@ def map_pictures(pictures: DataFrame, steps: Sequence[Step], output: Output) ->
     added = StructType.fromDDL(", ".join(filter(None, ["width int, height int", output.schema])))
     kept = pictures.drop(source, *added.names).schema
     settings = [
-        F.struct(*(value.alias(f"_{i}") for i, value in enumerate(step.settings))).alias(f"_step{n}")
+        F.struct(*(own.alias(f"_{i}") for i, own in enumerate(step.settings))).alias(f"_step{n}")
         for n, step in enumerate(steps)
     ]
     mapper = _PictureMapper(source, [step.change for step in steps], output, to_arrow_schema(added))
@@ -169,7 +169,9 @@ class _PictureMapper:
 
 
 def _array_bytes(value: object) -> int:
-    return sum(map(_array_bytes, value)) if isinstance(value, tuple) else getattr(value, "nbytes", 8)
+    if isinstance(value, tuple):
+        return sum(map(_array_bytes, value))
+    return getattr(value, "nbytes", 8)
 
 
 def is_decoded() -> Column:
@@ -215,7 +217,7 @@ def size_histogram(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     @F.arrow_udf("struct<width:int,height:int>")
     def stated_size(contents: pa.Array) -> pa.Array:
         size_type = pa.struct([("width", pa.int32()), ("height", pa.int32())])
-        return pa.array([decoding.stated_size(content) for content in contents.to_pylist()], size_type)
+        return pa.array(map(decoding.stated_size, contents.to_pylist()), size_type)
 
     # A PNG states its size in its first 24 bytes; the rest need not leave the JVM.
     header = F.expr("IF(startswith(file_bytes, X'89'), substr(file_bytes, 1, 24), file_bytes)")

@@ -12,6 +12,7 @@ from sorthouse.functions.literals import name_sql, text_sql
 from sorthouse.functions.text import finite, number
 from sorthouse.operators.fields import FieldRoles, value_counts
 from sorthouse.operators.ordering import quantile, running_total
+from sorthouse.operators.sizing import gather_if_small
 
 QUARTILES = {"minimum": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "maximum": 1.0}
 
@@ -23,13 +24,15 @@ def _scoped_counts(frame: DataFrame, fields: Sequence[str], label: str) -> DataF
     """Value counts by class, each listed under the scope ``all`` and under its class's scope."""
     counts = value_counts(frame.withColumn("_label", F.col(label)), fields, by=["_label"])
     scope = F.expr("explode(array_compact(array('all', 'segment ' || _label))) AS scope")
-    return counts.select(scope, "field", "raw_value", "row_count")
+    return gather_if_small(counts).select(scope, "field", "raw_value", "row_count")
 
 
 def value_frequencies(frame: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
     """The count and share of every raw value, null included, overall and per class."""
     scoped = _scoped_counts(frame, fields, label)
-    values = scoped.groupBy("scope", "field", "raw_value").agg(F.sum("row_count").alias("row_count"))
+    values = scoped.groupBy("scope", "field", "raw_value").agg(
+        F.sum("row_count").alias("row_count")
+    )
     totals = values.groupBy("scope", "field").agg(F.sum("row_count").alias("scope_rows"))
     return values.join(totals, ["scope", "field"]).selectExpr(
         *values.columns, "row_count / scope_rows AS share"

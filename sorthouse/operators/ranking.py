@@ -75,7 +75,7 @@ def format_probabilities(outputs: DataFrame) -> DataFrame:
 def ranked_responses(outputs: DataFrame, k: int = 3) -> DataFrame:
     """Keep the ``k`` best ``classes`` and their ``probabilities``, and add a JSON ``response``."""
     others = outputs.drop("probabilities", "class_names").columns
-    entries = "transform(_ranked, e -> named_struct('class', e.class_name, 'probability', e.probability))"
+    entries = "transform(_ranked, e -> struct(e.class_name AS class, e.probability AS probability))"
     response = "to_json(named_struct('top_prediction', get(_entries, 0), 'predictions', _entries))"
     return (
         outputs.withColumn("_ranked", ranking(k))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sorthouse.functions.literals import name_sql, nested_literal
@@ -25,29 +25,47 @@ _STRICT = (
     " 'columnNameOfCorruptRecord', 'corrupt')"
 )
 
-# Spark's JSON reader ignores whatever follows the first value. Inside this wrapper, a body is
-# only accepted if the end marker comes straight after it.
-_WRAPPED = """concat('{"request body":[', body, ',{"end of request body":""}]}')"""
+# Spark's JSON reader ignores whatever follows the first value. A member of this name is added
+# after the body, which counts as one value only if the reader gets that far.
+_END = "end of request body"
 
 
-def _only_value_sql(data_type: str, marker_test: str) -> str:
-    """A list of the body's one strict JSON value, read as ``data_type``; else null."""
-    parsed = f"from_json({_WRAPPED}, '`request body` array<{data_type}>, corrupt string', {_STRICT})"
-    values = "parsed.`request body`"
-    complete = f"parsed.corrupt IS NULL AND size({values}) = 2"
-    marked = f"{marker_test}({values}[1], 'end of request body')"
-    only = f"IF({complete} AND {marked}, slice({values}, 1, 1), NULL)"
-    return f"transform(array({parsed}), parsed -> {only})[0]"
+def _good_body_sql(record: str) -> str:
+    """The ``model`` and the list of ``data`` records, from one parse; null unless all is well."""
+    # Of repeated members the last one counts, so the body's own model replaces the default.
+    inner = "string(substr(binary(body), 2, octet_length(body) - 2))"
+    framed = f"""concat('{{"model":"{BOOSTED_KEY}",', {inner}, ',"{_END}":true}}')"""
+
+    def read_as(data_type: str, as_list: str) -> str:
+        schema = f"model string, data {data_type}, `{_END}` boolean, corrupt string"
+        return f"""transform(array(from_json({framed}, '{schema}', {_STRICT})), p ->
+            IF(p.corrupt IS NULL AND p.`{_END}` AND p.data IS NOT NULL,
+                named_struct('model', p.model, 'data', {as_list}), NULL))[0]"""
+
+    return rf"""CASE
+        WHEN NOT (startswith(body, '{{') AND endswith(body, '}}')) THEN NULL
+        WHEN regexp_extract(body, r'"data"\s*:\s*(.)') = '['
+            THEN {read_as(f"array<{record}>", "p.data")}
+        ELSE {read_as(record, "array(p.data)")} END"""
+
+
+def _any_body_sql(data_type: str) -> str:
+    """The body's one strict JSON value, read as ``data_type``; null if it is anything else."""
+    framed = f"""concat('{{"request body":[', body, ',{{"{_END}":true}}]}}')"""
+    schema, values = f"`request body` array<{data_type}>, corrupt string", "p.`request body`"
+    return f"""transform(array(from_json({framed}, '{schema}', {_STRICT})), p ->
+        IF(p.corrupt IS NULL AND size({values}) = 2 AND contains(string({values}[1]), '{_END}'),
+            {values}[0], NULL))[0]"""
 
 
 def _member_sql(name: str) -> str:
-    """A member's text. Of repeated members the last one counts, as in most JSON readers."""
-    from_end = f"CAST(array_position(reverse(map_keys(_members)), '{name}') AS INT)"
+    """The text of the last member with a name."""
+    from_end = f"int(array_position(reverse(map_keys(_members)), '{name}'))"
     return f"get(map_values(_members), size(_members) - {from_end})"
 
 
 def _is_string_sql(name: str) -> str:
-    """Whether a member is a JSON string. This reads the body again, so it is asked only in doubt."""
+    """Whether a member is a JSON string. Its text does not show that: a string may hold JSON."""
     return f"schema_of_variant(from_json(body, '{name} variant').{name}) <=> 'STRING'"
 
 
@@ -62,31 +80,32 @@ def parse_requests(requests: DataFrame, headers: Sequence[str] = CUSTOMER_HEADER
     Adds ``body_error`` (null, or why the body holds no data), ``model_key`` (null if the model is
     not a string) and ``records`` (null unless the data is an object or a list of only objects).
     Record fields are text, under the lower-case form of ``headers``.
+
+    A good body is parsed once. Only the others are taken apart member by member.
     """
-    members = _only_value_sql("map<string,string>", "map_contains_key") + "[0]"
-    any_value = _only_value_sql("string", "contains") + "[0]"
-    body_error = f"""CASE
-        WHEN _members IS NULL THEN IF({any_value} IS NULL, 'invalid_json', 'not_object')
-        WHEN _data IS NULL THEN 'missing_data' END"""
-
-    # Read as text, a string that holds JSON looks like that JSON.
-    model = f"""CASE
-        WHEN NOT map_contains_key(_members, 'model') THEN '{BOOSTED_KEY}'
-        WHEN NOT _model RLIKE r'^([-0-9{{\\["]|true$|false$)' THEN _model
-        WHEN {_is_string_sql("model")} THEN _model END"""
-    may_quote_json = r"""(contains(body, '"{') OR contains(body, '"[') OR contains(body, r'"\u'))"""
-    record = ", ".join(f"{name_sql(header)}: string" for header in headers)
+    record = f"struct<{', '.join(f'{name_sql(header)}: string' for header in headers)}>"
+    members = f"IF(_good IS NULL, {_any_body_sql('map<string,string>')}, NULL)"
+    model_text = f"""CASE
+        WHEN _good IS NOT NULL THEN _good.model
+        WHEN map_contains_key(_members, 'model') THEN {_member_sql("model")}
+        ELSE '{BOOSTED_KEY}' END"""
+    data = _member_sql("data")
     listed = f"""CASE
-        WHEN left(_data, 1) NOT IN ('{{', '[') THEN NULL
-        WHEN {may_quote_json} AND {_is_string_sql("data")} THEN NULL
-        ELSE from_json(_data, 'array<struct<{record}>>', {_STRICT}) END"""
-    records = f"""IF(exists(_listed, record -> record IS NULL), NULL,
-        CAST(_listed AS array<struct<{record.lower()}>>))"""
-
-    opened = _once(requests, "_members", members).selectExpr(
-        "*", f"{_member_sql('model')} AS _model", f"{_member_sql('data')} AS _data"
-    )
-    return _once(opened, "_listed", listed).select(
+        WHEN _good IS NOT NULL THEN _good.data
+        WHEN left({data}, 1) IN ('{{', '[') AND NOT {_is_string_sql("data")}
+            THEN from_json({data}, 'array<{record}>') END"""
+    opened = _once(_once(requests, "_good", _good_body_sql(record)), "_members", members)
+    opened = _once(opened, "_listed", listed).selectExpr("*", f"{model_text} AS _model")
+
+    body_error = f"""CASE
+        WHEN _good IS NOT NULL THEN NULL
+        WHEN _members IS NOT NULL THEN IF({data} IS NULL, 'missing_data', NULL)
+        WHEN {_any_body_sql("string")} IS NULL THEN 'invalid_json'
+        ELSE 'not_object' END"""
+    may_be_other = r"""_model RLIKE r'\A([-0-9{\["]|true\z|false\z)'"""
+    model = f"IF({may_be_other} AND NOT {_is_string_sql('model')}, NULL, _model)"
+    records = f"IF(exists(_listed, r -> r IS NULL), NULL, CAST(_listed AS array<{record.lower()}>))"
+    return opened.select(
         *requests.columns,
         F.expr(body_error).alias("body_error"),
         token(F.expr(model)).alias("model_key"),
@@ -123,10 +142,16 @@ def explode_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, a request without records keeps one row in which these are null.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    others = [name for name in requests.columns if name != "records"]
-    exploded = requests.select(*others, explode("records").alias("record_index", "record"))
-    return exploded.select(*others, "record_index", "record.*")
+    explode = "posexplode_outer" if keep_empty else "posexplode"
+    others = [name_sql(name) for name in requests.columns if name != "records"]
+    exploded = requests.selectExpr(*others, f"{explode}(records) AS (record_index, record)")
+    # The reader gives a number too large for a double as "Infinity", quotes included.
+    fields = [
+        f"""CASE record.{name} WHEN '"Infinity"' THEN 'Infinity' WHEN '"-Infinity"' THEN '-Infinity'
+            ELSE record.{name} END AS {name}"""
+        for name in map(name_sql, exploded.schema["record"].dataType.names)
+    ]
+    return exploded.selectExpr(*others, "record_index", *fields)
 
 
 def score_records(
@@ -151,19 +176,26 @@ def score_records(
 def build_responses(scored: DataFrame) -> DataFrame:
     """Gather the output of ``score_records`` into one row per request, with a JSON ``response``.
 
-    A group is one request, which arrived as a single value, so it is known to fit in a task.
+    The same shuffle drops repeated deliveries, so accepted bodies are never shuffled at all. A
+    group is one request, which arrived as a single value and so is known to fit in a task.
     """
     request = ["request_id", "outcome", "model_key", "artifact", "body"]
-    # Maps cannot be sorted, so their keys and values go through the sort as two arrays.
+    # Maps cannot be compared, so their keys and values travel as two arrays.
     answer = """IF(record_index IS NULL, NULL, struct(record_index, prediction,
         map_keys(probabilities) AS labels, map_values(probabilities) AS chances))"""
-    gathered = scored.groupBy(*request).agg(F.expr(f"sort_array(collect_list({answer})) AS answers"))
-    answered = gathered.withColumn("answers", F.expr(f"IF(outcome = '{OK}', answers, NULL)"))
+    # Copies of a record that were scored in different batches can differ in the last bit.
+    one_each = "filter(answers, (a, i) -> i = 0 OR a.record_index > answers[i - 1].record_index)"
     response = """to_json(struct(model_key AS model, artifact AS version, record_count AS count,
         predictions, probabilities))"""
-    return answered.selectExpr(
-        *request,
-        "array_size(answers) AS record_count",
-        "answers.prediction AS predictions",
-        "transform(answers, a -> map_from_arrays(a.labels, a.chances)) AS probabilities",
-    ).selectExpr("*", f"IF(outcome = '{OK}', {response}, NULL) AS response")
+    return (
+        scored.groupBy(*request)
+        .agg(F.expr(f"sort_array(collect_set({answer})) AS answers"))
+        .selectExpr(*request, f"IF(outcome = '{OK}', {one_each}, NULL) AS answers")
+        .selectExpr(
+            *request,
+            "array_size(answers) AS record_count",
+            "answers.prediction AS predictions",
+            "transform(answers, a -> map_from_arrays(a.labels, a.chances)) AS probabilities",
+        )
+        .selectExpr("*", f"IF(outcome = '{OK}', {response}, NULL) AS response")
+    )

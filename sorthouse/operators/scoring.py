@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sorthouse.arrays import softmax, to_lists
-from sorthouse.functions.literals import nested_literal
+from sorthouse.functions.literals import double_sql, name_sql, nested_literal
 from sorthouse.functions.probabilities import first_maximum
 from sorthouse.learning.artifact import LOGISTIC, Artifact
+from sorthouse.operators.features import Indicator
 from sorthouse.operators.fields import FieldRoles, parse_fields
 from sorthouse.session import ship_package
 
@@ -27,25 +29,41 @@ def score(frame: DataFrame, artifact: Artifact) -> DataFrame:
     if artifact.model_kind != LOGISTIC:
         return score_routed(frame, [artifact], F.lit(0))
 
-    state, classes = artifact.state, range(len(artifact.class_labels))
-    features = {f"_feature_{i}": sql for i, sql in enumerate(state.feature_sql(frame.columns))}
-    margins = artifact.model.margin_sql(list(features))
-    odds = ", ".join(f"exp(_scores[{k}] - array_max(_scores))" for k in classes)
-    total = " + ".join(f"_odds[{k}]" for k in classes)
-    chances = ", ".join(f"_odds[{k}] / _total" for k in classes)
+    # Separate steps keep each generated method small enough for the JVM to compile it.
     scored = (
-        parse_fields(frame.withColumn("_input", F.struct("*")), state.roles)
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in features.items()))
-        .selectExpr("*", f"array({', '.join(margins)}) AS _scores")
-        .selectExpr("*", f"array({odds}) AS _odds")
-        .selectExpr("*", f"{total} AS _total")
-    )
-    result = _named(
-        [artifact], F.lit(0), first_maximum(F.col("_scores")), F.expr(f"array({chances})")
+        _with_linear_scores(frame.withColumn("_input", F.struct("*")), artifact)
+        .selectExpr("*", "transform(_scores, score -> exp(score - array_max(_scores))) AS _odds")
+        .selectExpr("*", "aggregate(_odds, 0D, (total, odds) -> total + odds) AS _total")
     )
+    chances = F.expr("transform(_odds, odds -> odds / _total)")
+    result = _named([artifact], F.lit(0), first_maximum(F.col("_scores")), chances)
     return scored.select("_input.*", *result)
 
 
+def _with_linear_scores(frame: DataFrame, artifact: Artifact) -> DataFrame:
+    """Add ``_scores``. A category costs one lookup of its level's weights, however wide it is."""
+    model = artifact.model
+    terms = [[double_sql(intercept)] for intercept in model.intercepts]
+    inputs, by_level = {}, defaultdict(dict)
+    features = artifact.state.listed_features(frame.columns)
+    for feature, weights in zip(features, model.weights.T, strict=True):
+        if isinstance(feature, Indicator):
+            levels = by_level[feature.field]
+            levels[feature.level] = (weights + levels.get(feature.level, 0)).tolist()
+        elif feature:
+            inputs[name := f"_value{len(inputs)}"] = F.expr(feature.sql())
+            for own, weight in zip(terms, weights):
+                own.append(f"{double_sql(weight)} * {name}")
+    for field, levels in by_level.items():
+        table = nested_literal(levels, "map<string,array<double>>")
+        inputs[name := f"_weights{len(inputs)}"] = F.try_element_at(table, name_sql(field))
+        for index, own in enumerate(terms):
+            own.append(f"coalesce(get({name}, {index}), 0D)")
+    scores = F.expr(f"array({', '.join(map(' + '.join, terms))})")
+    parsed = parse_fields(frame, artifact.state.roles)
+    return parsed.withColumns(inputs).withColumn("_scores", scores)
+
+
 def score_routed(frame: DataFrame, artifacts: Sequence[Artifact], choice: Column) -> DataFrame:
     """Like ``score``, with each row going to the artifact at index ``choice``.
 

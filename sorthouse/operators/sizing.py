@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row
 
-# Up to this estimated size, one task can sort a whole frame faster than a cluster can share it.
-SMALL_BYTES = 32 * 2**20
+# Spark reads an input of this size in a single task anyway.
+SMALL_BYTES = 4 * 2**20
+
+# The kinds of input whose size Spark knows rather than guesses.
+_MEASURED_INPUTS = {"LogicalRelation", "LocalRelation", "OneRowRelation", "Range"}
+
+
+def input_bytes(frame: DataFrame) -> float:
+    """The stored size of all that a frame reads; infinite if any of it has no known size."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = [leaves.apply(index) for index in range(leaves.size())]
+    if any(source.nodeName() not in _MEASURED_INPUTS for source in inputs):
+        return math.inf
+    return sum(int(str(source.computeStats().sizeInBytes())) for source in inputs)
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate, the one it uses to choose broadcasts, calls a frame small."""
-    if frame.isStreaming:
-        return False
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= SMALL_BYTES
+    """Whether a frame's input is so small that sharing the work would only add stages."""
+    return input_bytes(frame) <= SMALL_BYTES
+
+
+def gather_if_small(summary: DataFrame) -> DataFrame:
+    """Put a small input's aggregate in one partition, so that later steps need no shuffle."""
+    return summary.coalesce(1) if is_small(summary) else summary
 
 
 def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Deal a small frame over all cores by a unique key, ahead of costly work on each row.
+    """Deal rows over all cores, ahead of costly work on each, if the scan would leave some idle.
 
-    Spark would read it in one or two tasks. A large frame already has enough partitions and is
-    not shuffled.
+    A larger input already has enough partitions and is not shuffled.
     """
-    if not is_small(frame):
-        return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *key)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *key) if input_bytes(frame) < cores * SMALL_BYTES else frame
 
 
 def deliveries_once(frame: DataFrame, key: str) -> DataFrame:

@@ -14,12 +14,12 @@ from sorthouse.functions.draws import draw
 from sorthouse.functions.literals import nested_literal
 from sorthouse.operators.labels import class_sizes, labelled
 from sorthouse.operators.ordering import number_rows
-from sorthouse.operators.sizing import is_small
 
 TRAIN, VALIDATION, TEST = SPLIT_NAMES = ("train", "validation", "test")
 
-# Draws are counted in 2**16 buckets per class: a few million rows each in a trillion-row table.
-_BUCKET_BITS = 16
+# The r-th smallest of n uniform draws lies within this many times 1/sqrt(n) of r/n, in all but
+# 3 of 10**14 cases (the Dvoretzky-Kiefer-Wolfowitz inequality).
+_MARGIN = 4
 
 ClassSizes = Mapping[str, int]
 Quotas = dict[str, list[int]]
@@ -105,37 +105,42 @@ def _deal(
     needs no shuffle, so the rows themselves are never moved or sorted.
     """
     name = F.col(label).cast("string")
-    draws = rows.select(name.alias("label"), order.alias("draw"))
     sizes = class_sizes(rows, label)
-    start_ranks = {c: list(accumulate(counts[:-1])) for c, counts in quotas(sizes).items()}
-    found = _draws_at_ranks(draws, start_ranks)
-    # A part that starts past a class's last row has no draw, and no row reaches it.
-    start_draws = {c: [found.get((c, rank)) for rank in ranks] for c, ranks in start_ranks.items()}
-    starts = F.try_element_at(nested_literal(start_draws, "map<string,array<bigint>>"), name)
-    return sum(F.when(order >= F.get(starts, i), 1).otherwise(0) for i in range(parts - 1))
-
-
-def _draws_at_ranks(draws: DataFrame, ranks: Quotas) -> dict[tuple[str, int], int]:
-    """Find, for each label, the draws at the given ranks."""
-    wanted = F.try_element_at(nested_literal(ranks, "map<string,array<bigint>>"), F.col("label"))
-    if is_small(draws):
-        candidates = draws.withColumns({"bucket": F.lit(0), "first_rank": F.lit(0)})
-    else:
-        bucketed = draws.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
-        rows_so_far = F.sum("count").over(Window.partitionBy("label").orderBy("bucket"))
-        # At most one bucket per wanted rank is left to broadcast.
-        buckets = (
-            bucketed.groupBy("label", "bucket")
-            .count()
-            .withColumns({"first_rank": rows_so_far - F.col("count"), "wanted": wanted})
-            .where("exists(wanted, rank -> rank >= first_rank AND rank < first_rank + count)")
-            .select("label", "bucket", "first_rank")
-        )
-        candidates = bucketed.join(F.broadcast(buckets), ["label", "bucket"])
-    place = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("draw"))
-    ranked = candidates.withColumn("rank", F.col("first_rank") + place - 1)
-    found = ranked.where(F.array_contains(wanted, F.col("rank"))).select("label", "rank", "draw")
-    return {(row.label, row.rank): row.draw for row in found.collect()}
+    # A part that would start past a class's last row is empty and needs no start.
+    start_ranks = {
+        own: [rank for rank in accumulate(counts) if rank < sizes[own]]
+        for own, counts in quotas(sizes).items()
+    }
+
+    def count_reached(start_of: Callable[[str, int], int]) -> Column:
+        by_class = {own: [start_of(own, r) for r in ranks] for own, ranks in start_ranks.items()}
+        starts = F.try_element_at(nested_literal(by_class, "map<string,array<bigint>>"), name)
+        return sum(F.when(order >= F.get(starts, i), 1).otherwise(0) for i in range(parts - 1))
+
+    # Draws near a start stay apart. Each stretch between them is counted as one row before the
+    # shuffle, which leaves a few times the square root of a class's rows to be sorted.
+    opened = count_reached(lambda own, rank: _draw_bound(rank, sizes[own], -_MARGIN))
+    closed = count_reached(lambda own, rank: _draw_bound(rank, sizes[own], _MARGIN))
+    stretches = rows.groupBy(name.alias("label"), closed, F.when(opened > closed, order)).agg(
+        F.min(order).alias("draw"), F.count("*").alias("rows")
+    )
+    found = _draws_at_ranks(stretches, start_ranks)
+    return count_reached(lambda own, rank: found[own, rank])
+
+
+def _draw_bound(rank: int, size: int, margin: int) -> int:
+    share = (rank + 0.5) / size + margin / math.sqrt(size)
+    return min(max(int(share * 2**64), 0), 2**64 - 1) - 2**63
+
+
+def _draws_at_ranks(stretches: DataFrame, ranks: Quotas) -> dict[tuple[str, int], int]:
+    so_far = F.sum("rows").over(Window.partitionBy("label").orderBy("draw"))
+    wanted = nested_literal(ranks, "map<string,array<bigint>>")[F.col("label")]
+    ranked = stretches.select("label", "draw", (so_far - F.col("rows")).alias("rank"))
+    chosen = ranked.where(F.array_contains(wanted, F.col("rank"))).collect()
+    if len(chosen) < sum(len(set(own)) for own in ranks.values()):
+        raise ValueError("The identity columns do not tell the rows apart.")
+    return {(row.label, row.rank): row.draw for row in chosen}
 
 
 def assign_batches(

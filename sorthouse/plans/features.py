@@ -137,3 +137,10 @@ def split_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = load_table(spark, data_dir, "segment_customers")
     output = scratch_path(spark, "split-features")
     return build_split_tables(customers, output, seed=LOGISTIC_SEED).rows
+
+
+def refit_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train and validation vectors together, which a chosen model is refitted on."""
+    customers = load_table(spark, data_dir, "segment_customers")
+    output = scratch_path(spark, "split-features")
+    return build_split_tables(customers, output, seed=LOGISTIC_SEED).refit_rows()

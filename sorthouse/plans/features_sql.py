@@ -52,7 +52,8 @@ def encoded_cells(rows: str) -> str:
                 ELSE coalesce(code, fill_value, -1) END AS plain,
             if(field IN {NUMERICS}, {finite_or(f"({filled} - mean) / std", "0")}, plain) AS scaled
         FROM {cells(rows)} LEFT JOIN ({BOOLEAN_MODES}) USING (field)
-            LEFT JOIN ({NUMERIC_STATS}) USING (field) LEFT JOIN ({CATEGORY_LEVELS}) USING (field))"""
+            LEFT JOIN ({NUMERIC_STATS}) USING (field)
+            LEFT JOIN ({CATEGORY_LEVELS}) USING (field))"""
 
 
 _PROSPECTS = encoded_cells("prospects")

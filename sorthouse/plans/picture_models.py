@@ -99,7 +99,9 @@ def fit_softmax_head(spark: SparkSession, data_dir: str) -> DataFrame:
         (index, name, sizes.get(name, 0), head.weights[index], head.intercepts[index])
         for index, name in enumerate(features.classes)
     ]
-    schema = "label_index int, class_name string, image_count bigint, weights array<double>, bias double"
+    schema = (
+        "label_index int, class_name string, image_count bigint, weights array<double>, bias double"
+    )
     return small_table(spark, rows, schema)
 
 

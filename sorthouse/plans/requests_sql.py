@@ -5,9 +5,10 @@ from sorthouse.plans.shared_sql import CATEGORIES, CURRENT, NUMERICS, cells, num
 
 REQUEST_OUTCOMES = f"""(
     SELECT *, json_type(doc, '$.data') AS shape,
-        if(shape = 'OBJECT', [json_extract(doc, '$.data')], json_extract(doc, '$.data[*]')) AS items,
+        if(shape = 'OBJECT', [json_extract(doc, '$.data')], json_extract(doc, '$.data[*]'))
+            AS items,
         shape IN ('OBJECT', 'ARRAY')
-            AND len(list_filter(items, lambda item: item IS NULL OR json_type(item) != 'OBJECT')) = 0
+            AND len(items) = len(list_filter(items, lambda item: json_type(item) = 'OBJECT'))
             AS has_records,
         CASE coalesce(json_type(doc, '$.model'), 'absent') WHEN 'absent' THEN 'xgb'
             WHEN 'VARCHAR' THEN {token("json_extract_string(doc, '$.model')")} END AS wanted,

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sorthouse.jobs import segment_scoring
-from sorthouse.operators import monitoring
+from sorthouse.operators import metrics, monitoring
 from sorthouse.operators.fields import TARGET
+from sorthouse.operators.sizing import spread
+from sorthouse.plans.features import training_rows
 from sorthouse.session import scratch_path
 from sorthouse.sources import registry
 from sorthouse.sources.registry import BOOSTED_KEY, LOGISTIC_KEY
@@ -24,7 +25,8 @@ def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are published twice, as after a restart; the second attempt finds nothing to add.
     """
-    artifacts, folder = load_table(spark, data_dir, "model_artifacts"), scratch_path(spark, "registry")
+    artifacts = load_table(spark, data_dir, "model_artifacts")
+    folder = scratch_path(spark, "registry")
     registry.publish_rows(artifacts, folder)
     registry.publish_rows(artifacts, folder)
     return registry.with_sizes(registry.versions(registry.read_registry(spark, folder))).select(
@@ -68,6 +70,14 @@ def compare_registry_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_scoring.compare_models(customers, artifacts, TARGET)
 
 
+def served_model_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and loss of each served model per segment, to see where it is weak."""
+    served = registry.load_current(load_table(spark, data_dir, "model_artifacts"))
+    rows = spread(training_rows(spark, data_dir), "row_id")
+    graded = monitoring.grade_artifacts(rows, list(served.values()), TARGET)
+    return metrics.class_scores(graded, ["artifact"]).withColumnRenamed("label", TARGET)
+
+
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the served logistic and boosted models agree and differ about the prospects."""
     artifacts = load_table(spark, data_dir, "model_artifacts")

@@ -45,3 +45,19 @@ SELECT file_name, model_key, file_name IN (SELECT file_name FROM {CURRENT}) AS i
     avg(hits / n) AS balanced_accuracy, sum(loss) / sum(n) AS log_loss
 FROM classes JOIN {VERSIONS} USING (file_name) GROUP BY file_name, model_key
 """
+
+_FOR_SERVED_MODELS = f"(FROM {_FOR_EVERY_MODEL} SEMI JOIN {CURRENT} USING (file_name))"
+
+SERVED_MODEL_CLASS_SCORES = f"""
+WITH graded AS MATERIALIZED (FROM {scored(_FOR_SERVED_MODELS)} JOIN {LABELLED} USING (row_id)),
+truly AS (
+    SELECT artifact, segmentation, count(*) AS n,
+        count(*) FILTER (prediction = segmentation) AS hits,
+        avg({loss("probabilities[segmentation]")}) AS log_loss
+    FROM graded GROUP BY ALL),
+predicted AS (SELECT artifact, prediction AS segmentation, count(*) AS m FROM graded GROUP BY ALL)
+SELECT artifact, segmentation, coalesce(n, 0) AS support, coalesce(m, 0) AS predicted_count,
+    coalesce(n - hits, 0) AS wrong_count, coalesce(hits / m, 0) AS "precision",
+    coalesce(hits / n, 0) AS recall, coalesce(2 * hits / (n + m), 0) AS f1, log_loss
+FROM truly FULL JOIN predicted USING (artifact, segmentation)
+"""

@@ -6,7 +6,11 @@ standard tables as views of the same names.
 
 from __future__ import annotations
 
-FLAG_TOKENS = {"gender": ["female", "male"], "ever_married": ["no", "yes"], "graduated": ["no", "yes"]}
+FLAG_TOKENS = {
+    "gender": ["female", "male"],
+    "ever_married": ["no", "yes"],
+    "graduated": ["no", "yes"],
+}
 FIELD_TOKENS = {**FLAG_TOKENS, "spending_score": ["low", "average", "high"]}
 NUMERICS = ["age", "work_experience", "family_size"]
 CATEGORIES = ["profession", "var_1"]
@@ -39,7 +43,7 @@ def loss(probability: str) -> str:
 
 
 def cells(rows: str) -> str:
-    """One row per customer field, with its ``raw`` text read as a ``code``, ``num`` and ``level``."""
+    """One row per field, with its ``raw`` text read as a ``code``, a ``num`` and a ``level``."""
     fields = ", ".join([*FIELD_TOKENS, *NUMERICS, *CATEGORIES])
     tokens = " ".join(f"WHEN '{field}' THEN {words}" for field, words in FIELD_TOKENS.items())
     return f"""(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +122,16 @@ def cross_validate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and held-out accuracy after every fifth boosting step, to spot overfitting."""
+    rows = _folded_rows(spark, data_dir, BOOSTED_SEED)
+    with _examples(rows, standardize=False, folds=FOLDS) as examples:
+        curve = search.boosting_curve(examples, range(5, 101, 5))
+    points = [(at.params["n_estimators"], fmean(at.train_scores), at.mean_score) for at in curve]
+    table = small_table(spark, points, "n_estimators int, train_accuracy double, accuracy double")
+    return table.withColumn("gap", F.expr("train_accuracy - accuracy"))
+
+
 def search_boosted_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of 25 boosted-tree candidates in three greedy stages; the winner is refitted."""
     rows = _folded_rows(spark, data_dir, BOOSTED_SEED)

@@ -23,7 +23,9 @@ _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session for one machine. On a cluster, pass the jobs your own session instead."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -35,6 +37,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
+        .config(map=settings or {})
         .getOrCreate()
     )
 

@@ -29,7 +29,9 @@ def parse_class_names(column: str) -> Column:
 
 def attach_class_names(outputs: DataFrame, models: DataFrame) -> DataFrame:
     """Add the ``class_names`` of each row's ``model_version``; null for an unknown version."""
-    names = models.select("model_version", parse_class_names("class_names_json").alias("class_names"))
+    names = models.select(
+        "model_version", parse_class_names("class_names_json").alias("class_names")
+    )
     return outputs.join(names, "model_version", "left")
 
 
@@ -39,7 +41,7 @@ def write_class_names(spark: SparkSession, names: Sequence[str], path: str) -> N
 
 
 def read_class_names(spark: SparkSession, path: str) -> DataFrame:
-    """Read a class name file, or all in a folder tree: ``file_path``, ``label_index``, ``class_name``."""
+    """The ``label_index`` and ``class_name`` entries of a file, or of all files in a tree."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     names = F.posexplode(parse_class_names("value")).alias("label_index", "class_name")
     return files.select("_metadata.file_path", names)

@@ -55,19 +55,19 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def _cells(record: Column) -> Column:
-    """A record's cells, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    """A record's cells, without their quotes."""
 
+    def unquoted(cell: Column) -> Column:
+        inner = F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
 
-def _unquoted_sql(cell: str) -> str:
-    inner = f"""regexp_replace(substr({cell}, 2), '"("?)', '$1')"""
-    return f"""IF(startswith({cell}, '"'), {inner}, {cell})"""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(plain)
 
 
 def _with_header(frame: DataFrame, line: Column) -> DataFrame:
-    names = f"coalesce(transform(header, cell -> {_unquoted_sql('cell')}), array())"
-    return frame.withColumn("header", _cells(line)).withColumn("header", F.expr(names))
+    return frame.withColumn("header", F.coalesce(_cells(line), F.array()))
 
 
 def split_records(files: DataFrame, text: str) -> DataFrame:
@@ -165,10 +165,7 @@ def parse_records(records: DataFrame, schema: Mapping[str, str] = EXPORT_SCHEMA)
             for header, column in columns.items()
         ),
     )
-    unquoted = picked.selectExpr(
-        *others, "is_malformed", *(f"{_unquoted_sql(c)} AS {c}" for c in columns.values())
-    )
-    return unquoted.selectExpr(
+    return picked.selectExpr(
         *others,
         "is_malformed",
         *(

@@ -61,7 +61,7 @@ def with_sizes(artifacts: DataFrame) -> DataFrame:
 
 
 def current_versions(artifacts: DataFrame) -> DataFrame:
-    """For each ``model_key``, the ``artifact`` in use with its main facts, and its version count."""
+    """For each ``model_key``: the ``artifact`` in use, its main facts, and the version count."""
     facts = (
         "struct(file_name AS artifact, stamp, model_kind, cv_score, scoring,"
         " size(feature_columns) AS feature_count)"

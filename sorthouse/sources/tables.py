@@ -84,7 +84,7 @@ def small_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: str)
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it, so that later steps read what was written."""
-    frame.write.partitionBy(*partition_by).parquet(path)
+    _write_parquet(frame, path, partition_by)
     return _read_like(frame, path)
 
 
@@ -101,7 +101,7 @@ class Screened(NamedTuple):
 def write_screened(
     frame: DataFrame, folder: str, is_accepted: Column, partition_by: Sequence[str] = ()
 ) -> Screened:
-    """Sort rows into the new tables ``folder/accepted`` and ``folder/rejected``, and return both."""
+    """Sort rows into the new tables ``folder/accepted`` and ``folder/rejected``."""
     paths = [join_path(folder, name) for name in VERDICTS]
     taken = any(map(Storage(frame.sparkSession).exists, paths))
     if taken or not commit_by_verdict(frame, folder, is_accepted, paths, partition_by):
@@ -125,7 +125,7 @@ def commit_by_verdict(
     created = []
     with storage.staging(folder) as staging:
         routed = frame.withColumn("verdict", F.when(is_accepted, ACCEPTED).otherwise(REJECTED))
-        routed.write.partitionBy("verdict", *partition_by).parquet(staging)
+        _write_parquet(routed, staging, ["verdict", *partition_by])
         for verdict, path in zip(VERDICTS, paths):
             staged = join_path(staging, f"verdict={verdict}")
             if not storage.exists(staged):
@@ -134,5 +134,11 @@ def commit_by_verdict(
     return all(created)
 
 
+def _write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    # By default Parquet buffers 100 rows before it checks their size; a row here can be many MB.
+    writer = frame.write.option("parquet.page.size.row.check.min", 4)
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def _read_like(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)

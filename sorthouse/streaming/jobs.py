@@ -81,8 +81,10 @@ def count_request_outcomes(
     return _upsert_counts(counts, ["received_date", "received_hour", "outcome"], output, interval)
 
 
-def count_class_errors(outputs: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
-    """Keep the errors and loss per evaluation run, split and true class up to date in ``counts``."""
+def count_class_errors(
+    outputs: DataFrame, output: str, interval: str | None = None
+) -> StreamingJob:
+    """Keep the errors and loss per run, split and true class up to date in ``counts``."""
     by = ["run_id", "split_name"]
     counts = metrics.class_errors(metrics.grade_outputs(outputs), by)
     renamed = counts.withColumnRenamed("label", "label_index")

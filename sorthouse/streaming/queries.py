@@ -11,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sorthouse.sources.storage import join_path
 
-# State lives on disk and is checkpointed as a change log, unless the session chose otherwise.
-_STATE_DEFAULTS = {
+# Unless the session chose otherwise, even a small batch is split among the cores, and state lives
+# on disk and is checkpointed as a change log.
+_DEFAULT_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -50,7 +52,7 @@ def start_query(
     """
     conf = stream.sparkSession.conf
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if not conf.get(key, None)}
+    defaults = {key: value for key, value in _DEFAULT_SETTINGS.items() if not conf.get(key, None)}
     # A query copies the session's settings when it starts.
     for key, value in defaults.items():
         conf.set(key, value)

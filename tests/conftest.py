@@ -20,7 +20,9 @@ from tests.support import random_customers, rows_of
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(cores=4, memory="4g")
+    # The jobs here are too short to repay the JVM's optimising compiler.
+    options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    session = local_session(4, "4g", {"spark.driver.extraJavaOptions": options})
     session.sparkContext.setLogLevel("OFF")
     return session
 

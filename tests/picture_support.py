@@ -26,9 +26,9 @@ def encode_png(samples, colour=2, depth=8, palette=None, interlaced=False) -> by
     height, width, channels = samples.shape
     passes = [list(samples)]
     if interlaced:
+        tiles = np.array([list(row * width) for row in PASSES])
         passes = [
-            [row[[PASSES[y % 8][x % 8] == n for x in range(width)]] for y, row in enumerate(samples)]
-            for n in "1234567"
+            [row[tiles[y % 8, :width] == n] for y, row in enumerate(samples)] for n in "1234567"
         ]
     step = max(depth * channels // 8, 1)
     packed = zlib.compress(b"".join(_filtered(rows, depth, step) for rows in passes))

@@ -40,7 +40,8 @@ def naive_scores(features, labels, params):
     scores, everyone = np.zeros((3, len(labels))), np.ones(len(labels), dtype=bool)
     for _ in range(params.n_estimators):
         for index, p in enumerate(softmax(scores)):
-            scores[index] += leaves(everyone, p - (labels == index), 2 * p * (1 - p), params.max_depth)
+            gradient, hessian = p - (labels == index), 2 * p * (1 - p)
+            scores[index] += leaves(everyone, gradient, hessian, params.max_depth)
     return scores
 
 
@@ -125,7 +126,12 @@ def test_the_fitted_trees_predict_unseen_customers(spark, medium_data):
 
 def test_fold_scores_are_the_accuracy_of_the_returned_predictions(spark, small_data):
     rows = rows_of(training.cross_validate_boosted(spark, small_data))
-    hits = [[r["prediction"] == r["segmentation"] for r in rows if r["fold"] == f] for f in range(5)]
+    by_fold = [[row for row in rows if row["fold"] == fold] for fold in range(5)]
+    hits = [[row["prediction"] == row["segmentation"] for row in own] for own in by_fold]
     accuracies = [np.mean(own) for own in hits]
     assert all(row["fold_score"] == accuracies[row["fold"]] for row in rows)
     assert rows[0]["cv_score"] == pytest.approx(np.mean(accuracies))
+
+    curve = rows_of(training.boosting_curve(spark, small_data))
+    assert (curve[-1]["n_estimators"], curve[-1]["accuracy"]) == (100, rows[0]["cv_score"])
+    assert curve[-1]["gap"] > curve[0]["gap"] > 0

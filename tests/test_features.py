@@ -52,7 +52,8 @@ def test_numeric_stats_fill_gaps_before_measuring(spark, either_size):
 def test_numeric_stats_stay_accurate_for_large_close_values(spark):
     values = 1e12 + np.arange(101.0)
     state = fit_features(customers(spark, age=list(map(str, values))), standardize=True)
-    assert state.num_stats["age"] == pytest.approx((values[50], values[50], values.std()), rel=1e-12)
+    expected = (values[50], values[50], values.std())
+    assert state.num_stats["age"] == pytest.approx(expected, rel=1e-12)
 
 
 def test_approximate_median_is_close_in_rank(spark):
@@ -62,13 +63,15 @@ def test_approximate_median_is_close_in_rank(spark):
     filled = np.append(values, [stats["age"]["median"]] * 500)
     assert abs((values < stats["age"]["median"]).mean() - 0.5) < 0.001
     assert stats["age"]["missing_count"] == 500
-    assert (stats["age"]["mean"], stats["age"]["std"]) == pytest.approx((filled.mean(), filled.std()))
+    assert stats["age"]["mean"] == pytest.approx(filled.mean())
+    assert stats["age"]["std"] == pytest.approx(filled.std())
     assert tuple(stats["family_size"].values()) == ("family_size", 30_500, 0, 0, 1)
 
 
 def test_missing_level_sorts_in_place_only_if_it_occurred(spark, either_size):
     wide, emoji = "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{CARROT}"
-    rows = customers(spark, profession=["Zed", "Art", None, "Missing"], var_1=[emoji, "a", "", wide])
+    professions = ["Zed", "Art", None, "Missing"]
+    rows = customers(spark, profession=professions, var_1=[emoji, "a", "", wide])
     assert fit_features(rows, standardize=False).cat_levels == {
         "profession": ["Art", "Missing", "Zed"],
         "var_1": ["", "a", wide, emoji, "Missing"],
@@ -83,7 +86,7 @@ def test_an_empty_table_gives_the_neutral_state(spark):
 
 
 def test_vectors_fill_gaps_and_stay_finite(spark):
-    # The first level is made up to look like SQL and a variable reference.
+    # The first level is made up to look like SQL with a variable in it.
     odd_level = "a'); `x` ${spark.app.name} \\"
     train = customers(spark, gender=["male"] * 2, age=["10", "30"], profession=[odd_level, "b"])
     roles = CUSTOMER_ROLES.among(["gender", "spending_score", "profession", "age"])

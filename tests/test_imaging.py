@@ -13,6 +13,8 @@ from tests.picture_support import decode_with_spark, encode_jpeg, encode_png
 RANDOM = np.random.default_rng(0)
 SIDES = st.integers(1, 70)
 EXAMPLES = settings(max_examples=40, deadline=None, database=None, derandomize=True)
+PNG_FORMATS = [(0, 1, 8), (2, 3, 8), (3, 1, 8), (4, 2, 8), (6, 4, 8)]
+PNG_FORMATS += [(0, 1, 1), (0, 1, 4), (3, 1, 2), (2, 3, 16)]
 
 
 def interleaved(picture):
@@ -21,11 +23,8 @@ def interleaved(picture):
 
 @pytest.mark.parametrize("interlaced", [False, True])
 @pytest.mark.parametrize("size", [(1, 1), (1, 9), (9, 1), (13, 11)])
-@pytest.mark.parametrize(
-    ("colour", "channels", "depth"),
-    [(0, 1, 1), (0, 1, 4), (0, 1, 8), (2, 3, 8), (2, 3, 16), (3, 1, 2), (3, 1, 8), (4, 2, 8), (6, 4, 8)],
-)
-def test_png_files_decode_to_the_samples_they_were_made_from(colour, channels, depth, size, interlaced):
+@pytest.mark.parametrize(("colour", "channels", "depth"), PNG_FORMATS)
+def test_png_files_decode_to_their_samples(colour, channels, depth, size, interlaced):
     samples = RANDOM.integers(0, 2**depth, (*size, channels))
     palette = RANDOM.integers(0, 256, (256, 3), dtype=np.uint8)
     content = encode_png(samples, colour, depth, colour == 3 and palette.tobytes(), interlaced)
@@ -40,7 +39,8 @@ def test_png_files_decode_to_the_samples_they_were_made_from(colour, channels, d
 def textured(height, width, channels):
     y, x, channel = np.indices((height, width, channels))
     waves = 110 + 90 * np.sin(x / 5 + channel) * np.cos(y / 7)
-    return encode_png(waves.astype(int) + RANDOM.integers(0, 40, y.shape), 2 if channels == 3 else 0)
+    samples = waves.astype(int) + RANDOM.integers(0, 40, y.shape)
+    return encode_png(samples, 2 if channels == 3 else 0)
 
 
 def test_jpeg_files_decode_as_in_the_jvm(spark, tmp_path):

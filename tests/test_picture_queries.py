@@ -174,7 +174,9 @@ def test_evaluation_and_the_preprocessing_gap(spark, small_data, files, model):
     gap = picture_models.serving_preprocess_gap(spark, small_data)
     for way, row in by_key(gap, "resize_filter", "pixel_divisor").items():
         found = predictions(*way)
-        assert tuple(row.values())[2:] == (len(test), (found == truth).mean(), (found == own).mean())
+        assert row["image_count"] == len(test)
+        assert row["accuracy"] == (found == truth).mean()
+        assert row["agreement"] == (found == own).mean()
 
     scores = picture_models.evaluate_image_model(spark, small_data).where("split_name = 'test'")
     counts = {name: tuple(row.values())[2:5] for name, row in by_key(scores, "class_name").items()}
@@ -185,7 +187,8 @@ def test_evaluation_and_the_preprocessing_gap(spark, small_data, files, model):
 
 
 def test_batches_cover_the_pictures_of_the_train_classes(spark, small_data):
-    batches = by_key(pictures.shuffled_batches(spark, small_data), "split_name", "batch_index", "slot")
+    slots = pictures.shuffled_batches(spark, small_data)
+    batches = by_key(slots, "split_name", "batch_index", "slot")
     head = rows_of(picture_models.fit_softmax_head(spark, small_data))
     train = Counter(row["class_name"] for row in batches.values() if row["split_name"] == "train")
     assert train == Counter({row["class_name"]: row["image_count"] for row in head})
@@ -195,6 +198,7 @@ def test_both_learning_curves_end_high(spark, medium_data):
     curve = picture_models.learning_curve(spark, medium_data)
     points = by_key(curve, "run_name", "epoch", "split_name")
     assert len(points) == 40
+    train_count = points["baseline", 1, "train"]["image_count"]
     for run in ("baseline", "augmented"):
         assert points[run, 10, "validation"]["accuracy"] > 0.8
-        assert points[run, 3, "train"]["image_count"] == points["baseline", 1, "train"]["image_count"]
+        assert points[run, 3, "train"]["image_count"] == train_count

@@ -19,7 +19,8 @@ from tests.support import by_key, column, customers, is_close, physical_plan, ro
 STATE = FeatureState({}, {"age": NumericStats(30, 30, 10)}, {}, ["age"])
 STUMP = np.array([(0, 30, 2, 1, 0), (-1, 0, -1, -1, 1), (-1, 0, -1, -1, -1)], dtype=NODE)
 LONE_LEAF = np.array([(-1, 0, -1, -1, 0.5)], dtype=NODE)
-TREES = Artifact("", ["young", "old"], STATE, Forest(np.array([0, 0.5]), [1, 0], [STUMP, LONE_LEAF]))
+FOREST = Forest(np.array([0, 0.5]), [1, 0], [STUMP, LONE_LEAF])
+TREES = Artifact("", ["young", "old"], STATE, FOREST)
 LINEAR = replace(TREES, model=LinearModel(np.array([0.0, -30]), np.array([[0.0], [1]])))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sorthouse.operators import metrics, profiling, ranking, trials
 from sorthouse.operators.fields import CUSTOMER_ROLES
 from sorthouse.sources import class_names
-from sorthouse.sources.tables import small_table
 from tests.support import by_key, column, customers, physical_plan, rows_of, table
 
 

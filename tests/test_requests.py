@@ -71,7 +71,8 @@ KEYS = ["logreg", "xgb", "2"]
 
 
 def requests_with(spark, bodies):
-    return table(spark, "score_requests", [{"request_id": i, "body": b} for i, b in enumerate(bodies)])
+    rows = [{"request_id": index, "body": body} for index, body in enumerate(bodies)]
+    return table(spark, "score_requests", rows)
 
 
 def test_each_request_gets_the_first_outcome_that_applies(spark):
@@ -79,7 +80,8 @@ def test_each_request_gets_the_first_outcome_that_applies(spark):
     validated = validate_requests(requests_with(spark, expected), KEYS)
     assert dict(zip(expected, column(validated, "outcome", "request_id"))) == expected
     accepted = validated.where("model_key IS NOT NULL OR record_count IS NOT NULL")
-    assert column(accepted, "model_key", "request_id") == ["xgb", "xgb", "logreg", "2", "xgb", "xgb"]
+    keys = column(accepted, "model_key", "request_id")
+    assert keys == ["xgb", "xgb", "logreg", "2", "xgb", "xgb"]
     assert column(accepted, "record_count", "request_id") == [1, 2, 1, 1, 1, 1]
 
 
@@ -94,7 +96,8 @@ def test_a_body_is_invalid_wherever_it_is_cut_or_loses_its_structure(spark):
         except ValueError:
             return False
 
-    outcomes = column(validate_requests(requests_with(spark, damaged), KEYS), "outcome", "request_id")
+    validated = validate_requests(requests_with(spark, damaged), KEYS)
+    outcomes = column(validated, "outcome", "request_id")
     assert [outcome != "invalid_json" for outcome in outcomes] == list(map(is_json, damaged))
 
 
@@ -103,7 +106,8 @@ def test_members_keep_their_text(spark):
         "Spending_Score": "", "age": 5, "Work_Experience": 3e0, "Family_Size": -1e999}"""
     parsed = parse_requests(requests_with(spark, [f'{{"model": 9, "data": [{{}}, {record}]}}']))
     records = explode_records(parsed.select("records"))
-    found = by_key(parse_fields(records, CUSTOMER_ROLES.among(CUSTOMER_ROLES.numerics)), "record_index")
+    typed = parse_fields(records, CUSTOMER_ROLES.among(CUSTOMER_ROLES.numerics))
+    found = by_key(typed, "record_index")
     assert set(found[0].values()) == {0, None}
     assert found[1] == {
         "record_index": 1,
@@ -145,7 +149,8 @@ def test_answers_keep_the_order_of_records_and_count_copies_once(spark, small_da
 
 
 def test_an_empty_registry_rejects_requests_without_stopping(spark, tmp_path):
-    requests, nothing = requests_with(spark, ["{}", '{"data": 3}']), table(spark, "model_artifacts", [])
+    requests = requests_with(spark, ["{}", '{"data": 3}'])
+    nothing = table(spark, "model_artifacts", [])
     for job in (screen_requests, answer_requests):
         accepted, rejected = job(requests, nothing, str(tmp_path / job.__name__))
         assert accepted.count() == 0

@@ -46,7 +46,9 @@ def test_quantiles_of_a_frequency_table(spark, either_size):
     assert list(found) == pytest.approx(np.quantile(np.repeat(values, weights), shares))
 
 
-def test_labels_are_numbered_by_code_point(spark, either_size):
+@pytest.mark.parametrize("max_classes", [3, 2])
+def test_labels_are_numbered_by_code_point(spark, large_plans, monkeypatch, max_classes):
+    monkeypatch.setattr("sorthouse.operators.labels.MAX_CLASSES", max_classes)
     rows = customers(spark, segmentation=["b", "B", None, "b", " b"])
     encoded = encode_labels(rows, "segmentation")
     assert column(encoded, "label_index") == [2, 1, 2, 0]
@@ -78,6 +80,11 @@ def test_a_class_with_one_row_at_a_cut_is_refused(spark, size):
         split(with_classes(spark, A=50, B=size))
 
 
+def test_rows_that_share_their_identity_are_refused(spark):
+    with pytest.raises(ValueError, match="identity"):
+        split(with_classes(spark, A=50).withColumn("row_id", F.lit(1)))
+
+
 def test_no_labelled_rows_give_no_split(spark):
     assert split(with_classes(spark)).count() == 0
 

@@ -15,7 +15,7 @@ from tests.support import assert_matches_sql, by_key, column, table
 
 
 def run_in_pieces(spark, data_dir, folder, name, start, redeliver=False):
-    """Deliver a shuffled table in two pieces. The first run dies after writing, before committing."""
+    """Deliver a shuffled table in two pieces; the first run dies between write and commit."""
     rows = pq.read_table(Path(data_dir, f"{name}.parquet"))
     first, second = np.array_split(np.random.default_rng(0).permutation(len(rows)), 2)
     inbox, output = folder / f"{name}.parquet", folder / "output"

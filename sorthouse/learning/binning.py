@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sorthouse.functions.literals import double_sql, nested_literal
 from sorthouse.learning.examples import Examples
 from sorthouse.operators.features import FeatureState
+from sorthouse.operators.fields import parse_fields
 from sorthouse.operators.labels import class_sizes
 from sorthouse.operators.ordering import number_rows, running_total
 
@@ -42,8 +43,8 @@ class Cuts:
 
 def find_cuts(examples: Examples) -> Cuts:
     """Every value of a feature starts a bin; past 256 values, bins hold equal shares of rows."""
-    counts = examples.state.value_counts(examples.rows)
-    values = counts.groupBy("feature", "value").agg(F.sum("row_count").alias("rows"))
+    rows = F.expr("aggregate(counts, 0L, (total, entry) -> total + entry.weight)")
+    values = examples.state.value_counts(examples.profiles.withColumn("_all", rows), F.col("_all"))
     ranked = running_total(
         number_rows(values, ["feature"], ["value"]), ["feature"], ["value"], F.col("rows")
     )
@@ -75,11 +76,10 @@ def root_splits(
     Every value is tried, without binning. ``is_root`` marks the cut that the tree would take.
     """
     sizes = class_sizes(frame, label)
+    parsed = parse_fields(frame, state.roles).withColumn("label", F.col(label).cast("string"))
     values = (
-        state.value_counts(frame.withColumn("label", F.col(label).cast("string")), ["label"])
-        .groupBy("feature", F.col("value").alias("threshold"), "label")
-        .agg(F.sum("row_count").alias("rows"))
-        .groupBy("feature", "threshold")
+        state.value_counts(parsed, F.lit(1), ["label"])
+        .groupBy("feature", F.col("value").alias("threshold"))
         .agg(
             F.sum("rows").alias("rows"),
             F.expr("map_from_entries(collect_list(struct(label, rows))) AS by_class"),

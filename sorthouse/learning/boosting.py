@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sorthouse.arrays import reuse_freed_memory
 from sorthouse.learning.binning import Cuts, find_cuts
-from sorthouse.learning.examples import Examples, unpack
+from sorthouse.learning.examples import Examples
 from sorthouse.learning.histograms import Block, BlockScores
 from sorthouse.learning.models import Forest
 from sorthouse.learning.partials import sum_partials
@@ -127,11 +127,11 @@ def fit_boosted_trees(examples: Examples, params: BoostingParams = BoostingParam
 
 
 def _pack(examples: Examples, cuts: Cuts) -> DataFrame:
-    folds, classes = examples.folds, len(examples.labels)
+    unpack = examples.unpacker()
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, counts = unpack(batch, folds, classes)
+            features, counts = unpack(batch)
             block = Block.build(cuts.to_bins(features), counts, cuts)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 

@@ -16,23 +16,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sorthouse.arrays import to_matrix
 from sorthouse.learning.partials import sum_partials
 from sorthouse.operators.features import FeatureState
 from sorthouse.operators.fields import parse_fields
 from sorthouse.operators.labels import label_index
-from sorthouse.operators.sizing import is_small, persisted
+from sorthouse.operators.sizing import input_bytes, persisted
+
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+_MAX_PARTITIONS_PER_CORE = 8
+
+Unpacked = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled ``rows``, and their cached profiles with row counts.
+    """Cached profiles with their row counts.
 
-    ``profiles`` has the columns ``features`` and ``counts``; the latter lists a ``fold``,
-    ``label_index`` and ``weight`` for each combination that occurs.
+    ``profiles`` has the parsed fields and ``counts``, which lists a ``fold``, ``label_index`` and
+    ``weight`` for each combination that occurs.
     """
 
-    rows: DataFrame
     profiles: DataFrame
     partitions: int
     state: FeatureState
@@ -40,20 +43,27 @@ class Examples:
     folds: int
 
     def weighted_rows(self) -> DataFrame:
-        """One row per profile, fold and class."""
-        return self.profiles.select("features", F.inline("counts"))
+        """One row of ``features`` per profile, fold and class."""
+        return self.state.vectorize(self.profiles).select("features", F.inline("counts"))
+
+    def unpacker(self) -> Callable[[pa.RecordBatch], Unpacked]:
+        """A function for tasks: features (feature, profile) and counts (fold, class, profile)."""
+        state, shape = self.state, (self.folds, len(self.labels))
+
+        def unpack(batch: pa.RecordBatch) -> Unpacked:
+            fold, label, weight = (part.to_numpy() for part in batch["counts"].flatten().flatten())
+            counts = np.zeros((*shape, batch.num_rows))
+            counts[fold, label, batch["counts"].value_parent_indices().to_numpy()] = weight
+            return state.feature_matrix(batch), counts
+
+        return unpack
 
     def sum(
         self, shape: tuple[int, ...], compute: Callable[[np.ndarray, np.ndarray], np.ndarray]
     ) -> np.ndarray:
-        """Add up ``compute(features, counts)`` over the profiles, as ``unpack`` gives them."""
-        folds, classes = self.folds, len(self.labels)
-        return sum_partials(
-            self.profiles,
-            self.partitions,
-            shape,
-            lambda batch: compute(*unpack(batch, folds, classes)),
-        )
+        """Add up ``compute(features, counts)`` over all batches of profiles."""
+        unpack = self.unpacker()
+        return sum_partials(self.profiles, self.partitions, shape, lambda b: compute(*unpack(b)))
 
 
 @contextmanager
@@ -63,10 +73,9 @@ def training_examples(
     """Count and cache the profiles of labelled rows. With several folds, rows need a ``fold``."""
     if len(labels) < 2:
         raise ValueError(f"Training needs at least two classes; found {list(labels)}.")
-    spark = frame.sparkSession
-    partitions = spark.sparkContext.defaultParallelism
-    if not is_small(frame):
-        partitions = max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    by_size = input_bytes(frame) / _INPUT_BYTES_PER_PARTITION
+    partitions = int(np.clip(by_size, cores, _MAX_PARTITIONS_PER_CORE * cores))
 
     fields = state.roles.fields
     fold = F.col("fold") if folds > 1 else F.lit(0)
@@ -78,16 +87,8 @@ def training_examples(
         .groupBy(*fields)
         .agg(F.expr("collect_list(struct(fold, label_index, weight)) AS counts"))
     )
-    with persisted(state.vectorize(counted)) as profiles:
-        yield Examples(frame, profiles, partitions, state, labels, folds)
-
-
-def unpack(batch: pa.RecordBatch, folds: int, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """A batch of profiles as features (feature, profile) and counts (fold, class, profile)."""
-    fold, label, weight = (part.to_numpy() for part in batch["counts"].flatten().flatten())
-    counts = np.zeros((folds, classes, batch.num_rows))
-    counts[fold, label, batch["counts"].value_parent_indices().to_numpy()] = weight
-    return np.ascontiguousarray(to_matrix(batch["features"]).T), counts
+    with persisted(counted) as profiles:
+        yield Examples(profiles, partitions, state, labels, folds)
 
 
 def split_counts(counts: np.ndarray, held_out: int | None) -> tuple[np.ndarray, np.ndarray]:

@@ -12,12 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sorthouse.functions.literals import double_sql, name_sql, text_sql
 from sorthouse.operators import field_stats
-from sorthouse.operators.fields import CUSTOMER_ROLES, FieldRoles, parse_fields, value_counts
+from sorthouse.operators.fields import CUSTOMER_ROLES, FieldRoles, parse_fields
 from sorthouse.operators.sizing import collect_bounded, gather_if_small
 from sorthouse.sources.storage import Storage
 
@@ -131,21 +131,25 @@ class FeatureState:
         """Replace the role columns by one ``features`` array. No row depends on another."""
         return self.vectorize(parse_fields(frame, self.roles))
 
-    def value_counts(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Partial ``row_count``s for each ``value`` of each ``feature``, given by its index.
+    def value_counts(self, parsed: DataFrame, weight: Column, by: Sequence[str] = ()) -> DataFrame:
+        """The summed weight, as ``rows``, of each ``value`` of each ``feature`` index.
 
-        Features are computed per distinct text of their field, so no vectors are built.
+        Each field is counted on its own and features are computed from the distinct values, so no
+        vectors are built.
         """
         by_field = defaultdict(list)
-        for index, feature in enumerate(self.listed_features(frame.columns)):
+        for index, feature in enumerate(self.listed_features(parsed.columns)):
             if feature:
                 entry = f"struct({index} AS feature, {feature.sql()} AS value)"
-                by_field[feature.field].append(entry)
-        texts = {name: F.when(F.col("field") == name, F.col("raw_value")) for name in by_field}
-        counts = gather_if_small(value_counts(frame, list(by_field), by)).withColumns(texts)
-        cases = [f"WHEN {text_sql(f)} THEN array({', '.join(own)})" for f, own in by_field.items()]
-        own_features = F.expr(f"inline(CASE field {' '.join(cases)} END)")
-        return parse_fields(counts, self.roles).select(*by, "row_count", own_features)
+                by_field[name_sql(feature.field)].append(entry)
+        counted = " ".join(f"WHEN grouping({name}) = 0 THEN {i}" for i, name in enumerate(by_field))
+        counts = parsed.groupingSets([[*by, name] for name in by_field], *by, *by_field).agg(
+            F.sum(weight).alias("_rows"), F.expr(f"CASE {counted} END AS _field")
+        )
+        cases = [f"WHEN {i} THEN array({', '.join(by_field[f])})" for i, f in enumerate(by_field)]
+        own_features = F.expr(f"inline(CASE _field {' '.join(cases)} END)")
+        values = gather_if_small(counts).select(*by, "_rows", own_features)
+        return values.groupBy(*by, "feature", "value").agg(F.sum("_rows").alias("rows"))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2)

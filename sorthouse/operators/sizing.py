@@ -37,15 +37,18 @@ def gather_if_small(summary: DataFrame) -> DataFrame:
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Deal rows over all cores, ahead of costly work on each, if the scan would leave some idle.
 
-    A larger input already has enough partitions and is not shuffled.
+    The key, if given, must be unique. A larger input has enough partitions and is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores, *key) if input_bytes(frame) < cores * SMALL_BYTES else frame
 
 
 def deliveries_once(frame: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key, where rows that share a key are copies of each other."""
-    return spread(frame, key).dropDuplicates([key])
+    """Keep one row per key, where rows that share a key are copies of each other.
+
+    Copies collapse before the shuffle, so a flood of them does not land on one task.
+    """
+    return (spread(frame, key) if is_small(frame) else frame).dropDuplicates([key])
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -52,7 +52,7 @@ def answer_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_outcomes_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who sends bad or very large requests. Anonymous calls share one row."""
     keys = registry.current_names(load_table(spark, data_dir, "model_artifacts"))
-    deliveries = spread(load_table(spark, data_dir, "score_requests"), "request_id")
+    deliveries = spread(load_table(spark, data_dir, "score_requests"))
     # Validating first leaves the bodies out of the shuffle that drops the copies.
     outcomes = requests.validate_requests(deliveries, keys).drop("body", "model_key", "records")
     return monitoring.outcomes_by_caller(outcomes.distinct())

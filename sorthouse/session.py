@@ -52,14 +52,23 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(context):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    temporary = tempfile.mkdtemp(prefix="sorthouse-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(Path(temporary).as_uri())
+    context.setCheckpointDir(_process_folder())
     return context.getCheckpointDir()
 
 
+def _is_local(context: SparkContext) -> bool:
+    return context.master.partition("[")[0] == "local"
+
+
+def _process_folder() -> str:
+    """A new temporary folder that is removed when this process ends."""
+    folder = tempfile.mkdtemp(prefix="sorthouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
@@ -86,7 +95,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        path = scratch_path(spark, package.name) + ".zip"
+        # Spark fetches the archive again for each new stream, so it has to outlast them all.
+        folder = _process_folder() if _is_local(context) else scratch_path(spark, "package")
+        path = join_path(folder, f"{package.name}-{uuid.uuid4().hex}.zip")
         storage = Storage(spark)
         storage.write_bytes(path, content.getvalue())
         context.addPyFile(storage.uri(path))

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from sorthouse.functions.literals import name_sql, nested_literal, text_sql
 from sorthouse.operators.fields import CUSTOMER_HEADERS, TARGET_HEADER
-from sorthouse.operators.ordering import running_total
-from sorthouse.session import checkpoint
+from sorthouse.sources.csv_chunks import read_chunks
 from sorthouse.sources.storage import Storage
 
 # The declared schema of an export: header names and their types.
@@ -46,10 +45,11 @@ MISSING_CELLS = (
 )
 
 # A file up to this size is read by one task; a larger one is split among many.
-MAX_WHOLE_FILE_BYTES = 64 * 2**20
+CHUNK_BYTES = 16 * 2**20
 
 # A cell is an optional quoted part, then anything up to a comma or the end of the line.
 _CELL = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_PART = r'(?s)"((?:[^"]++|"")*+)"?(.*)'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -58,18 +58,15 @@ def _cells(record: Column) -> Column:
     """A record's cells, without their quotes."""
 
     def unquoted(cell: Column) -> Column:
-        inner = F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")
-        return F.when(cell.startswith('"'), inner).otherwise(cell)
+        inside, after = (F.regexp_extract(cell, _QUOTED_PART, group) for group in (1, 2))
+        text = F.concat(F.regexp_replace(inside, '""', '"'), after)
+        return F.when(cell.startswith('"'), text).otherwise(cell)
 
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
     plain = F.split(record, ",")
     return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(plain)
 
 
-def _with_header(frame: DataFrame, line: Column) -> DataFrame:
-    return frame.withColumn("header", F.coalesce(_cells(line), F.array()))
-
-
 def split_records(files: DataFrame, text: str) -> DataFrame:
     """Cut whole CSV texts into records.
 
@@ -79,73 +76,36 @@ def split_records(files: DataFrame, text: str) -> DataFrame:
     others = files.drop(text).columns
     content = F.regexp_replace(text, _BYTE_ORDER_MARK, "")
     lines = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
-    headed = _with_header(files.select(*others, lines.alias("_lines")), F.get("_lines", 0))
+    header = F.coalesce(_cells(F.get("_lines", 0)), F.array())
+    headed = files.select(*others, lines.alias("_lines")).withColumn("header", header)
     records = F.expr("posexplode_outer(slice(_lines, 2, size(_lines))) AS (record_index, record)")
     return headed.select(*others, "header", records)
 
 
-def read_records(
-    spark: SparkSession, path: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_records(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``split_records`` for a CSV file or a folder of them.
 
     Each record's ``file_path`` is relative to ``path``, so it stays the same if the folder moves.
+    ``record_index`` rises through a file, with gaps if the file is read in several chunks.
     """
     storage = Storage(spark)
     if not storage.exists(path):
         raise FileNotFoundError(f"There is no CSV file or folder at {path}.")
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    is_large = F.col("length") > max_whole_file_bytes
-    whole = files.where(~is_large).selectExpr("_metadata.file_path", "string(content) AS text")
-    records = split_records(whole, "text")
-    if files.where(is_large).count():
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        large = lines.where(F.col("_metadata.file_size") > max_whole_file_bytes)
-        records = records.unionByName(_join_lines(large))
+    is_large = F.col("length") > chunk_bytes
+    texts = files.where(~is_large).selectExpr(
+        "_metadata.file_path", "0L AS offset", "string(content) AS text"
+    )
+    large = files.where(is_large).select("_metadata.file_path", "length")
+    if large_bytes := large.agg(F.sum("length")).first()[0]:
+        texts = texts.unionByName(read_chunks(large, chunk_bytes, large_bytes // CHUNK_BYTES + 1))
 
     depth = urlparse(storage.uri(path)).path.rstrip("/").count("/")
     below_root = F.regexp_replace("file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/?", "")
     # In a URI path a plus sign stands for itself, but url_decode would read it as a space.
     decoded = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-    return records.withColumn("file_path", decoded)
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Rebuild the records of large files from lines that many tasks read.
-
-    A line ends a record if its file has an even number of quotes up to there. This relies on
-    quotes appearing only in quoted cells, as the CSV standard requires.
-    """
-    file, order = ["file_path"], ["block", "line"]
-    ordered = checkpoint(
-        lines.selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line",
-            "value",
-            """length(value) - length(replace(value, '"')) AS quotes""",
-        )
-    )
-    marked = running_total(ordered, file, order, F.col("quotes")).selectExpr(
-        *file, *order, "value", "(weight_before + quotes) % 2 = 0 AS ends_record"
-    )
-    text = F.expr("array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')")
-    unmarked = F.when(F.expr("number = 0"), F.regexp_replace("record", _BYTE_ORDER_MARK, ""))
-    records = (
-        running_total(marked, file, order, F.col("ends_record"))
-        .groupBy(*file, F.col("weight_before").alias("number"))
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
-        .withColumn("record", unmarked.otherwise(F.col("record")))
-        .where("record != ''")
-    )
-    numbered = running_total(records, file, ["number"], F.lit(1))
-    headers = _with_header(numbered.where("weight_before = 0"), F.col("record"))
-    body = numbered.where("weight_before > 0").selectExpr(
-        *file, "weight_before - 1 AS record_index", "record"
-    )
-    bare = headers.where("group_weight = 1").select(*file, "header")
-    headed = body.join(headers.select(*file, "header"), file)
-    return headed.unionByName(bare, allowMissingColumns=True)
+    origin = {"file_path": decoded, "record_index": F.expr("offset + record_index")}
+    return split_records(texts, "text").withColumns(origin).drop("offset")
 
 
 def parse_records(records: DataFrame, schema: Mapping[str, str] = EXPORT_SCHEMA) -> DataFrame:

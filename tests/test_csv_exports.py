@@ -3,6 +3,7 @@
 import csv
 import io
 
+import numpy as np
 import pytest
 
 from sorthouse.jobs.ingestion import import_csv_exports
@@ -31,12 +32,11 @@ def read_plainly(text):
 
 def expected_rows(name, text):
     header, records = read_plainly(text)
-    for index, cells in enumerate(records):
+    for cells in records:
         given = {key: c for key, c in zip(header, cells) if c not in csv_exports.MISSING_CELLS}
         row = {key.lower(): given.get(key) for key in csv_exports.EXPORT_SCHEMA}
         row["id"] = int(row["id"]) if (row["id"] or "").isdigit() else None
-        origin = {"file_path": name, "record_index": index}
-        yield (name, index), {**origin, "is_malformed": len(cells) > len(header), **row}
+        yield {"file_path": name, "is_malformed": len(cells) > len(header), **row}
 
 
 def write_files(folder, files):
@@ -46,22 +46,23 @@ def write_files(folder, files):
     return str(folder)
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 9_000)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def random_files(count):
+    """Made-up noise from the characters that matter, with stray and unclosed quotes."""
+    random = np.random.default_rng(0)
+    pieces = ["a", "b", ",", ",", '"', '"', "\n", "\r\n"]
+    bodies = ("".join(random.choice(pieces, 150)) for _ in range(count))
+    return {f"noise {index}.csv": f"Age,Var_1\n{body}" for index, body in enumerate(bodies)}
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**20, 0], ids=["whole files", "split files"])
-def test_records_match_the_plain_reader(spark, small_data, tmp_path, tiny_splits, whole_file_bytes):
+@pytest.mark.parametrize("chunk_bytes", [2**20, 1000, 37, 5])
+def test_records_match_the_plain_reader(spark, small_data, tmp_path, chunk_bytes):
     exports = rows_of(load_table(spark, small_data, "customer_exports"))
-    files = ODD_FILES | {row["file_name"]: row["csv_text"] for row in exports}
-    folder = write_files(tmp_path / "my exports", files)
-    records = csv_exports.read_records(spark, folder, whole_file_bytes).where("record IS NOT NULL")
-    found = csv_exports.parse_records(records).drop("header", "record")
-    expected = dict(row for name, text in files.items() for row in expected_rows(name, text))
-    assert by_key(found, "file_path", "record_index") == expected
+    files = ODD_FILES | random_files(30) | {row["file_name"]: row["csv_text"] for row in exports}
+    records = csv_exports.read_records(spark, write_files(tmp_path / "é x", files), chunk_bytes)
+    parsed = csv_exports.parse_records(records.where("record IS NOT NULL"))
+    in_order = parsed.orderBy("file_path", "record_index").drop("header", "record", "record_index")
+    expected = [row for name, text in sorted(files.items()) for row in expected_rows(name, text)]
+    assert rows_of(in_order) == expected
 
 
 def test_long_records_are_quarantined_with_their_text(spark, tmp_path):
@@ -87,7 +88,7 @@ def test_role_check_counts_what_the_plain_reader_counts(spark, small_data, tmp_p
     fields = set(csv_exports.EXPORT_SCHEMA) - {"ID", "Segmentation"}
     for export in rows_of(exports):
         header, _ = read_plainly(export["csv_text"])
-        rows = [row for _, row in expected_rows("", export["csv_text"])]
+        rows = list(expected_rows("", export["csv_text"]))
         assert report[export["file_id"]] == {
             "file_id": export["file_id"],
             "has_target": "Segmentation" in header,

@@ -18,7 +18,7 @@ from sorthouse.imaging import jpeg, png
 MAX_PIXELS = 100_000_000
 
 # What malformed bytes make the decoders raise.
-_MALFORMED = (ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
+_MALFORMED = (ValueError, LookupError, ArithmeticError, OSError, struct.error, zlib.error)
 
 
 def _codec(data: bytes | None) -> ModuleType:

@@ -1,7 +1,11 @@
-"""Decoding of 8-bit Huffman-coded JPEG files, sequential or progressive (ITU-T T.81)."""
+"""JPEG decoding: with Pillow where it is installed, else in Python.
+
+The fallback reads 8-bit Huffman-coded files, sequential or progressive (ITU-T T.81).
+"""
 
 from __future__ import annotations
 
+import io
 import re
 import struct
 from array import array
@@ -13,6 +17,11 @@ import numpy as np
 
 from sorthouse.imaging.geometry import resize_bilinear
 
+try:
+    from PIL import Image
+except ImportError:
+    Image = None
+
 SIGNATURE = b"\xff\xd8"
 
 # Segment markers.
@@ -64,8 +73,12 @@ def stated_size(data: bytes) -> tuple[int, int]:
 
 def decode(data: bytes) -> np.ndarray:
     """The grey or the red, green and blue samples, with shape (channel, y, x)."""
+    segments = list(_segments(data))
+    if Image:
+        return np.asarray(Image.open(io.BytesIO(data)).convert("RGB")).transpose(2, 0, 1)
+
     channels, codes, steps, interval, has_chroma = {}, {}, {}, 0, None
-    for marker, content, coded in _segments(data):
+    for marker, content, coded in segments:
         if marker in _FRAMES:
             if channels or marker not in _HUFFMAN_FRAMES or content[0] != 8:
                 raise ValueError("Only files with one 8-bit Huffman-coded frame are supported.")

@@ -13,7 +13,7 @@ from sorthouse.learning.examples import Examples
 from sorthouse.operators.features import FeatureState
 from sorthouse.operators.fields import parse_fields
 from sorthouse.operators.labels import class_sizes
-from sorthouse.operators.ordering import number_rows, running_total
+from sorthouse.operators.ordering import running_totals
 
 MAX_BINS = 256
 
@@ -45,15 +45,16 @@ def find_cuts(examples: Examples) -> Cuts:
     """Every value of a feature starts a bin; past 256 values, bins hold equal shares of rows."""
     rows = F.expr("aggregate(counts, 0L, (total, entry) -> total + entry.weight)")
     values = examples.state.value_counts(examples.profiles.withColumn("_all", rows), F.col("_all"))
-    ranked = running_total(
-        number_rows(values, ["feature"], ["value"]), ["feature"], ["value"], F.col("rows")
+    ranked = running_totals(
+        values.withColumn("values", F.lit(1)), ["feature"], ["value"], ["values", "rows"]
     )
-    share = f"weight_before * {MAX_BINS} DIV group_weight"
-    starts = ranked.groupBy("feature", F.expr(f"IF(group_size <= {MAX_BINS}, position, {share})"))
+    by_share = f"rows_before * {MAX_BINS} DIV rows_total"
+    own_bin = F.expr(f"IF(values_total <= {MAX_BINS}, values_before, {by_share}) AS bin")
     # At most 255 rows per feature; nothing lies below the start of the first bin.
     found = (
-        starts.agg(F.min("value").alias("threshold"), F.min("position").alias("position"))
-        .where("position > 0")
+        ranked.groupBy("feature", own_bin)
+        .agg(F.min("value").alias("threshold"))
+        .where("bin > 0")
         .select("feature", "threshold")
         .toArrow()
         .sort_by([("feature", "ascending"), ("threshold", "ascending")])
@@ -85,16 +86,12 @@ def root_splits(
             F.expr("map_from_entries(collect_list(struct(label, rows))) AS by_class"),
         )
     )
-    cuts = running_total(values, ["feature"], ["threshold"], F.col("rows")).select(
-        "feature",
-        "threshold",
-        "by_class",
-        F.col("weight_before").alias("below_count"),
-        F.col("group_weight").alias("row_count"),
-        F.explode(nested_literal(list(sizes), "array<string>")).alias("class_label"),
+    per_class = values.withColumn(
+        "class_label", F.explode(nested_literal(list(sizes), "array<string>"))
+    ).withColumn("own", F.expr("coalesce(by_class[class_label], 0)"))
+    cuts = running_totals(
+        per_class.drop("by_class"), ["class_label", "feature"], ["threshold"], ["rows", "own"]
     )
-    own_rows = F.expr("coalesce(by_class[class_label], 0)")
-    cuts = running_total(cuts, ["class_label", "feature"], ["threshold"], own_rows)
 
     # Before the first tree every class has the same probability.
     start = 1 / max(len(sizes), 1)
@@ -104,13 +101,14 @@ def root_splits(
         gradient, hessian = f"{chance} * ({rows}) - ({own})", f"{curvature} * ({rows})"
         return f"try_divide(pow({gradient}, 2), {hessian} + {double_sql(reg_lambda)})"
 
-    below = quality("below_count", "weight_before")
-    rest = quality("row_count - below_count", "group_weight - weight_before")
-    lighter_side = f"{curvature} * least(below_count, row_count - below_count)"
+    below = quality("rows_before", "own_before")
+    rest = quality("rows_total - rows_before", "own_total - own_before")
+    lighter_side = f"{curvature} * least(rows_before, rows_total - rows_before)"
     best = (
         cuts.where(f"{lighter_side} >= {double_sql(min_child_weight)}")
-        .withColumn("gain", F.expr(f"{below} + {rest} - {quality('row_count', 'group_weight')}"))
+        .withColumn("gain", F.expr(f"{below} + {rest} - {quality('rows_total', 'own_total')}"))
         .where(F.col("gain") > MIN_GAIN)
+        .withColumnRenamed("rows_before", "below_count")
         .groupBy("class_label", "feature")
         .agg(F.expr("min_by(struct(threshold, below_count, gain), (-gain, threshold)) AS cut"))
     )

@@ -6,15 +6,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sorthouse.arrays import softmax
+from sorthouse.arrays import softmax, to_lists, to_matrix
 from sorthouse.functions.literals import nested_literal
 from sorthouse.imaging.geometry import BILINEAR
 from sorthouse.imaging.networks import Network
 from sorthouse.learning.models import LinearModel
 from sorthouse.operators import pictures
 from sorthouse.operators.uploads import map_uploads
+from sorthouse.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,20 @@ class PictureModel:
         scored = pictures.map_pictures(files, self.input_steps(), self.probabilities())
         return self.with_class_names(scored)
 
+    def classify_features(self, rows: DataFrame) -> DataFrame:
+        """Like ``classify``, for rows that already hold this network's pooled ``features``."""
+        ship_package(rows.sparkSession)
+        head = self.head
+
+        @F.arrow_udf("array<double>")
+        def probabilities(features: pa.Array) -> pa.Array:
+            # Unlike a matrix product, this adds in the same order wherever a row is in its batch.
+            scores = np.einsum("cf,rf->cr", head.weights, to_matrix(features))
+            return to_lists(softmax(scores + head.intercepts[:, None]).T)
+
+        scored = rows.withColumn("probabilities", probabilities("features")).drop("features")
+        return self.with_class_names(scored)
+
     def classify_uploads(self, uploads: DataFrame) -> DataFrame:
         """Like ``classify``, with the ``outcome`` of each upload."""
         return self.with_class_names(map_uploads(uploads, self.input_steps(), self.probabilities()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sorthouse.functions.literals import nested_literal
 from sorthouse.functions.text import number, token
 from sorthouse.operators.fields import FieldRoles, field_values, value_counts
-from sorthouse.operators.ordering import number_rows, quantile, running_total
+from sorthouse.operators.ordering import number_rows, quantile, running_totals
 from sorthouse.operators.sizing import gather_if_small
 
 
@@ -80,7 +80,7 @@ def numeric_stats(
 def _exact_medians(frame: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     values = _counts_with_null(frame, fields).withColumn("value", number(F.col("raw_value")))
     numbers = values.selectExpr("field", "value", "IF(value IS NULL, 0, row_count) AS numbers")
-    ranked = running_total(numbers, ["field"], ["value"], F.col("numbers"))
+    ranked = running_totals(numbers, ["field"], ["value"], ["numbers"])
     return values, ranked.groupBy("field").agg(quantile("value", "numbers", 0.5))
 
 

@@ -11,66 +11,59 @@ from sorthouse.operators.sizing import is_small
 from sorthouse.session import checkpoint
 
 
-def running_total(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column
+def running_totals(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
-    """Add ``weight_before``, the weight of a group's earlier rows, and ``group_weight``, its total.
+    """For each weight column W, add ``W_before`` (a group's earlier rows) and ``W_total``.
 
     A plain window sorts each group in one task, so only small frames get one. A large frame is
     cut into ranges of similar size; each range is summed on its own and shifted by the weight of
     the ranges before it.
     """
-    weighted = frame.withColumn("_weight", weight.cast("long"))
     if is_small(frame):
-        return _window_totals(weighted, group, order).drop("_weight")
+        return _window_totals(frame, group, order, weights)
 
     # Range bounds come from a sample, so the range numbers are saved before they are used twice.
     ranged = checkpoint(
-        weighted.repartitionByRange(*group, *order).withColumns(
+        frame.repartitionByRange(*group, *order).withColumns(
             {"_group": F.struct(*group), "_range": F.spark_partition_id()}
         )
     )
     piece = ["_group", "_range"]
-    piece_weights = ranged.groupBy(*piece).agg(F.sum("_weight").alias("_weight"))
-    offsets = _window_totals(piece_weights, ["_group"], ["_range"]).select(
-        *piece, F.col("weight_before").alias("_offset"), "group_weight"
-    )
-    return ranged.join(offsets, piece).select(
-        *frame.columns,
-        (F.col("_offset") + _weight_before(piece, order)).alias("weight_before"),
-        "group_weight",
-    )
+    piece_weights = ranged.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in weights))
+    offsets = _window_totals(piece_weights, ["_group"], ["_range"], weights).drop(*weights)
+    before = {f"{w}_before": F.col(f"{w}_before") + _sum_before(piece, order, w) for w in weights}
+    return ranged.join(offsets, piece).withColumns(before).drop(*piece)
 
 
-def _weight_before(group: Sequence[str], order: Sequence[str]) -> Column:
+def _sum_before(group: Sequence[str], order: Sequence[str], weight: str) -> Column:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("_weight").over(so_far) - F.col("_weight")
+    return F.sum(weight).over(so_far) - F.col(weight)
 
 
-def _window_totals(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return frame.withColumns(
-        {
-            "weight_before": _weight_before(group, order),
-            "group_weight": F.sum("_weight").over(Window.partitionBy(*group)),
-        }
-    )
+def _window_totals(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str]
+) -> DataFrame:
+    before = {f"{name}_before": _sum_before(group, order, name) for name in weights}
+    totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*group)) for name in weights}
+    return frame.withColumns(before | totals)
 
 
 def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``."""
-    return running_total(frame, group, order, F.lit(1)).withColumnsRenamed(
-        {"weight_before": "position", "group_weight": "group_size"}
-    )
+    counted = running_totals(frame.withColumn("_row", F.lit(1)), group, order, ["_row"])
+    names = {"_row_before": "position", "_row_total": "group_size"}
+    return counted.withColumnsRenamed(names).drop("_row")
 
 
 def quantile(value: str, weight: str, fraction: float) -> Column:
-    """Aggregate a frequency table that went through ``running_total`` into an exact quantile.
+    """Aggregate a frequency table that went through ``running_totals`` into an exact quantile.
 
     The quantile lies at position ``fraction * (n - 1)`` of the n sorted values and is interpolated
     linearly. Spark's ``percentile`` gives the same, but holds all distinct values in one task.
     """
-    position = f"({float(fraction)!r}D * (group_weight - 1))"
-    lower = f"min(IF(weight_before + {weight} > floor({position}), {value}, NULL))"
-    upper = f"min(IF(weight_before + {weight} > ceil({position}), {value}, NULL))"
+    position = f"({float(fraction)!r}D * ({weight}_total - 1))"
+    lower = f"min(IF({weight}_before + {weight} > floor({position}), {value}, NULL))"
+    upper = f"min(IF({weight}_before + {weight} > ceil({position}), {value}, NULL))"
     share = f"max({position} - floor({position}))"
     return F.expr(f"IF({lower} = {upper}, {lower}, (1 - {share}) * {lower} + {share} * {upper})")

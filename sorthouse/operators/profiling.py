@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sorthouse.functions.literals import name_sql, text_sql
 from sorthouse.functions.text import finite, number
 from sorthouse.operators.fields import FieldRoles, value_counts
-from sorthouse.operators.ordering import quantile, running_total
+from sorthouse.operators.ordering import quantile, running_totals
 from sorthouse.operators.sizing import gather_if_small
 
 QUARTILES = {"minimum": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "maximum": 1.0}
@@ -47,7 +47,7 @@ def numeric_distributions(frame: DataFrame, fields: Sequence[str], label: str) -
         .select(*group, finite(number(F.col("raw_value"))).alias("value"), "row_count")
         .selectExpr("*", "IF(value IS NULL, 0, row_count) AS numbers")
     )
-    ranked = running_total(values, group, ["value"], F.col("numbers"))
+    ranked = running_totals(values, group, ["value"], ["numbers"])
     quartiles = ranked.groupBy(*group).agg(
         *(quantile("value", "numbers", share).alias(name) for name, share in QUARTILES.items())
     )

@@ -30,14 +30,12 @@ def score(frame: DataFrame, artifact: Artifact) -> DataFrame:
         return score_routed(frame, [artifact], F.lit(0))
 
     # Separate steps keep each generated method small enough for the JVM to compile it.
-    scored = (
-        _with_linear_scores(frame.withColumn("_input", F.struct("*")), artifact)
-        .selectExpr("*", "transform(_scores, score -> exp(score - array_max(_scores))) AS _odds")
-        .selectExpr("*", "aggregate(_odds, 0D, (total, odds) -> total + odds) AS _total")
-    )
-    chances = F.expr("transform(_odds, odds -> odds / _total)")
+    odds = F.expr("transform(_scores, score -> exp(score - array_max(_scores)))")
+    scored = _with_linear_scores(frame.withColumn("_input", F.struct("*")), artifact)
+    chances = F.expr("""aggregate(_odds, 0D, (total, odds) -> total + odds,
+        total -> transform(_odds, odds -> odds / total))""")
     result = _named([artifact], F.lit(0), first_maximum(F.col("_scores")), chances)
-    return scored.select("_input.*", *result)
+    return scored.withColumn("_odds", odds).select("_input.*", *result)
 
 
 def _with_linear_scores(frame: DataFrame, artifact: Artifact) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sorthouse.operators import profiling
 from sorthouse.operators.fields import CUSTOMER_ROLES, TARGET
+from sorthouse.operators.sizing import spread
 from sorthouse.sources import csv_exports
 from sorthouse.sources.tables import load_table
 
@@ -37,4 +38,5 @@ def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_csv_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV export is fit for training: its columns and its usable records."""
     exports = load_table(spark, data_dir, "customer_exports").select("file_id", "csv_text")
-    return csv_exports.check_roles(csv_exports.split_records(exports, "csv_text"), "file_id")
+    records = csv_exports.split_records(spread(exports, "file_id"), "csv_text")
+    return csv_exports.check_roles(records, "file_id")

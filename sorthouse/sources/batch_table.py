@@ -2,6 +2,7 @@
 
 A batch is the folder ``batch=N``. It appears by a rename once it is complete and is never changed
 afterwards, so a job that stops leaves the table readable and writing a batch twice is harmless.
+A table has one writer at a time.
 """
 
 from __future__ import annotations

@@ -93,6 +93,13 @@ def test_training_learns_the_colours_and_reports_the_misfiled_picture(spark, run
     assert sorted((row["file_path"], row["reason"]) for row in set_aside) == sorted(reasons.items())
 
 
+def test_the_whole_export_gives_the_reported_predictions(spark, run):
+    files = table(spark, "image_files", list(FILES.items()))
+    served = by_key(run.model.classify(files), "file_path")
+    for path, row in by_key(run.predictions, "file_path").items():
+        assert row["probabilities"] == pytest.approx(served[path]["probabilities"], rel=1e-9)
+
+
 def test_exports_are_versioned_and_keep_their_input_settings(spark, run, folder):
     models = folder / "models"
     assert json.loads((models / "model_version=1/class_names.json").read_text()) == CLASSES

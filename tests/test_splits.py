@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sorthouse.operators.labels import encode_labels
-from sorthouse.operators.ordering import quantile, running_total
+from sorthouse.operators.ordering import quantile, running_totals
 from sorthouse.operators.splits import assign_batches, stratified_folds, stratified_split
 from sorthouse.sources.tables import small_table
 from tests.support import column, customers, physical_plan, rows_of
@@ -29,19 +29,19 @@ def counts(frame, *columns):
 def test_running_totals_with_a_dominant_and_a_null_group(spark, either_size):
     rows = [(i, "hot" if i % 10 else ["rare", None][i % 20 // 10], i % 4) for i in range(500)]
     frame = small_table(spark, rows, "row_id int, kind string, weight int").repartition(3)
-    result = rows_of(running_total(frame, ["kind"], ["row_id"], F.col("weight")))
+    result = rows_of(running_totals(frame, ["kind"], ["row_id"], ["weight"]))
     assert len(result) == len(rows)
     for row in result:
         group = [(i, weight) for i, kind, weight in rows if kind == row["kind"]]
         assert row["weight_before"] == sum(weight for i, weight in group if i < row["row_id"])
-        assert row["group_weight"] == sum(weight for _, weight in group)
+        assert row["weight_total"] == sum(weight for _, weight in group)
 
 
 def test_quantiles_of_a_frequency_table(spark, either_size):
     values, weights = np.random.default_rng(0).normal(size=40), np.arange(40) % 5
     frame = small_table(spark, list(zip(values, weights)), "value double, rows bigint")
     shares = [0, 0.1, 0.25, 0.5, 0.99, 1]
-    ranked = running_total(frame, [], ["value"], F.col("rows"))
+    ranked = running_totals(frame, [], ["value"], ["rows"])
     found = ranked.agg(*(quantile("value", "rows", share) for share in shares)).first()
     assert list(found) == pytest.approx(np.quantile(np.repeat(values, weights), shares))
 

@@ -1,0 +1,66 @@
+"""SQL that reads the ``body`` column of a scoring request as strict JSON.
+
+Spark's JSON reader is lenient in two ways that options cannot turn off. It ignores whatever
+follows the first value, and it gives a string and an object the same text. These expressions make
+up for both.
+"""
+
+from __future__ import annotations
+
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'corrupt')"
+)
+
+# A member of this name is put after the body. If the reader reaches it, nothing lay in between.
+_END = "end of request body"
+
+
+def good_body_sql(record_type: str, default_model: str) -> str:
+    """The ``model`` and the list of ``data`` records, from one parse; null unless all is well."""
+    # Of repeated members the last one counts, so the body's own model replaces the default.
+    inner = "string(substr(binary(body), 2, octet_length(body) - 2))"
+    framed = f"""concat('{{"model":"{default_model}",', {inner}, ',"{_END}":true}}')"""
+
+    def read_as(data_type: str, as_list: str) -> str:
+        schema = f"model string, data {data_type}, `{_END}` boolean, corrupt string"
+        return f"""transform(array(from_json({framed}, '{schema}', {_STRICT})), p ->
+            IF(p.corrupt IS NULL AND p.`{_END}` AND p.data IS NOT NULL,
+                named_struct('model', p.model, 'data', {as_list}), NULL))[0]"""
+
+    return rf"""CASE
+        WHEN NOT (startswith(body, '{{') AND endswith(body, '}}')) THEN NULL
+        WHEN regexp_extract(body, r'"data"\s*:\s*(.)') = '['
+            THEN {read_as(f"array<{record_type}>", "p.data")}
+        ELSE {read_as(record_type, "array(p.data)")} END"""
+
+
+def any_body_sql(data_type: str) -> str:
+    """The body's one JSON value, read as ``data_type``; null if it is anything else."""
+    framed = f"""concat('{{"request body":[', body, ',{{"{_END}":true}}]}}')"""
+    schema, values = f"`request body` array<{data_type}>, corrupt string", "p.`request body`"
+    return f"""transform(array(from_json({framed}, '{schema}', {_STRICT})), p ->
+        IF(p.corrupt IS NULL AND size({values}) = 2 AND contains(string({values}[1]), '{_END}'),
+            {values}[0], NULL))[0]"""
+
+
+def member_sql(members: str, name: str) -> str:
+    """The text of the last member with a name, from a column that maps names to texts."""
+    from_end = f"int(array_position(reverse(map_keys({members})), '{name}'))"
+    return f"get(map_values({members}), size({members}) - {from_end})"
+
+
+def is_string_sql(name: str) -> str:
+    """Whether a member is a JSON string. This parses the body again, so ask only in doubt."""
+    return f"schema_of_variant(from_json(body, '{name} variant').{name}) <=> 'STRING'"
+
+
+def may_be_no_string_sql(text: str) -> str:
+    """Whether a member's text could have come from a number, a boolean, a list or an object."""
+    return rf"""{text} RLIKE r'\A([-0-9{{\["]|true\z|false\z)'"""
+
+
+def value_text_sql(text: str) -> str:
+    """A member's text. The reader wraps a number too large for a double in needless quotes."""
+    return f"""CASE {text} WHEN '"Infinity"' THEN 'Infinity' WHEN '"-Infinity"' THEN '-Infinity'
+        ELSE {text} END"""

@@ -73,7 +73,9 @@ def stated_size(data: bytes) -> tuple[int, int]:
 
 def decode(data: bytes) -> np.ndarray:
     """The grey or the red, green and blue samples, with shape (channel, y, x)."""
-    segments = list(_segments(data))
+    segments, (width, height) = list(_segments(data)), stated_size(data)
+    if width * height // 64 > 8 * len(data):
+        raise ValueError("The file has less than one bit for each block that it claims.")
     if Image:
         return np.asarray(Image.open(io.BytesIO(data)).convert("RGB")).transpose(2, 0, 1)
 
@@ -94,7 +96,6 @@ def decode(data: bytes) -> np.ndarray:
         elif marker == _SCAN:
             _read_scan(content, coded, channels, codes, interval)
 
-    width, height = stated_size(data)
     planes = np.stack([_to_plane(c, steps[c.step_table], height, width) for c in channels.values()])
     if has_chroma is None:
         has_chroma = len(channels) == 3 and bytes(channels) != b"RGB"
@@ -119,15 +120,17 @@ def _read_frame(content: bytes) -> Iterator[tuple[int, _Channel]]:
         yield name, _Channel(*size, step_table, starts, array("i", [0]) * (64 * starts.size))
 
 
-def _read_codes(content: bytes) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+@lru_cache(maxsize=32)
+def _read_codes(content: bytes) -> dict[int, list[tuple[int, int]]]:
     """Huffman tables that give the symbol and code length for every 16 bits that start a code."""
+    tables = {}
     while content:
         lengths = [length for length in range(1, 17) for _ in range(content[length])]
-        table = []
+        table = tables[content[0]] = []
         for symbol, length in zip(content[17:], lengths):
             table += [(symbol, length)] * min(2 ** (16 - length), 2**16 - len(table))
-        yield content[0], table
         content = content[17 + len(lengths) :]
+    return tables
 
 
 def _read_steps(content: bytes) -> Iterator[tuple[int, np.ndarray]]:

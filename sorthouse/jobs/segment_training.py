@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -178,15 +178,5 @@ def _search_and_refit(
     with training_examples(folded, state, TARGET, labels, settings.folds) as examples:
         found = recipe.search(examples)
     with training_examples(splits.refit_rows(split), state, TARGET, labels) as examples:
-        model = recipe.refit(examples, found.best.params)
-    artifact = Artifact(
-        file_name="",
-        class_labels=labels,
-        state=state,
-        model=model,
-        cv_params=found.best.params,
-        cv_score=found.best.mean_score,
-        scoring=found.metric,
-        metadata={"target": TARGET, **asdict(settings), **recipe.metadata},
-    )
-    return artifact, found
+        found = replace(found, model=recipe.refit(examples, found.best.params))
+    return found.to_artifact(examples, target=TARGET, **asdict(settings), **recipe.metadata), found

@@ -86,7 +86,7 @@ class Booster:
         self._resources.close()
 
     def _merge_blocks(self) -> Block:
-        bins, counts, _ = zip(*(pickle.loads(row.block) for row in self._blocks.collect()))
+        bins, counts, _ = zip(*map(pickle.loads, self._blocks.toArrow()["block"].to_pylist()))
         return Block.build(np.concatenate(bins, -1), np.concatenate(counts, -1), self._cuts)
 
     def fit(self, params: BoostingParams) -> Forest:

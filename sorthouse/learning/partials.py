@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,15 +45,15 @@ def sum_partials(
 def merge_sums(sums: DataFrame, parts: int, shape: tuple[int, ...]) -> np.ndarray:
     """Add up a frame of ``SUM_SCHEMA``, whose ``part`` runs from 0 to below ``parts``."""
 
-    def add(totals: Iterable[bytes]) -> np.ndarray:
-        return sum((np.frombuffer(total).reshape(shape) for total in totals), np.zeros(shape))
+    def add(rows: pa.Table) -> np.ndarray:
+        totals = (np.frombuffer(total.as_buffer()) for total in rows.sort_by("part")["total"])
+        return sum((total.reshape(shape) for total in totals), np.zeros(shape))
 
     def merge(group: pa.Table) -> pa.Table:
-        total = add(total.as_py() for total in group["total"])
-        return pa.table({"part": group["part"][:1], "total": [total.tobytes()]})
+        return pa.table({"part": group["part"][:1], "total": [add(group).tobytes()]})
 
     while parts > 1 and parts * math.prod(shape) * 8 > MAX_COLLECTED_BYTES:
         regrouped = sums.withColumn("part", F.expr(f"part DIV {_FAN_IN}"))
         sums = regrouped.groupBy("part").applyInArrow(merge, SUM_SCHEMA)
         parts = math.ceil(parts / _FAN_IN)
-    return add(total for _, total in sorted(sums.collect()))
+    return add(sums.toArrow())

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from sorthouse.learning import tallies
+from sorthouse.learning.artifact import Artifact
 from sorthouse.learning.boosting import Booster, Fit
 from sorthouse.learning.examples import Examples, split_counts
 from sorthouse.learning.logistic import LogisticOptions, fit_logistic_models
@@ -85,6 +86,19 @@ class Search:
     def best(self) -> Candidate:
         return winner(self.stages[-1])
 
+    def to_artifact(self, examples: Examples, **metadata: object) -> Artifact:
+        """The refitted winner with its preprocessing and its result, ready to be published."""
+        return Artifact(
+            file_name="",
+            class_labels=examples.labels,
+            state=examples.state,
+            model=self.model,
+            cv_params=self.best.params,
+            cv_score=self.best.mean_score,
+            scoring=self.metric,
+            metadata=metadata,
+        )
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per stage (from 1), candidate and fold."""
         rows = [

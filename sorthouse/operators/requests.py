@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sorthouse.functions.literals import name_sql, nested_literal
+from sorthouse.functions.request_body import (
+    any_body_sql,
+    good_body_sql,
+    is_string_sql,
+    may_be_no_string_sql,
+    member_sql,
+    value_text_sql,
+)
 from sorthouse.functions.text import token
 from sorthouse.learning.artifact import Artifact
 from sorthouse.operators.fields import CUSTOMER_HEADERS
@@ -20,53 +28,7 @@ from sorthouse.sources.registry import BOOSTED_KEY
 
 OK = "ok"
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'corrupt')"
-)
-
-# Spark's JSON reader ignores whatever follows the first value. A member of this name is added
-# after the body, which counts as one value only if the reader gets that far.
-_END = "end of request body"
-
-
-def _good_body_sql(record: str) -> str:
-    """The ``model`` and the list of ``data`` records, from one parse; null unless all is well."""
-    # Of repeated members the last one counts, so the body's own model replaces the default.
-    inner = "string(substr(binary(body), 2, octet_length(body) - 2))"
-    framed = f"""concat('{{"model":"{BOOSTED_KEY}",', {inner}, ',"{_END}":true}}')"""
-
-    def read_as(data_type: str, as_list: str) -> str:
-        schema = f"model string, data {data_type}, `{_END}` boolean, corrupt string"
-        return f"""transform(array(from_json({framed}, '{schema}', {_STRICT})), p ->
-            IF(p.corrupt IS NULL AND p.`{_END}` AND p.data IS NOT NULL,
-                named_struct('model', p.model, 'data', {as_list}), NULL))[0]"""
-
-    return rf"""CASE
-        WHEN NOT (startswith(body, '{{') AND endswith(body, '}}')) THEN NULL
-        WHEN regexp_extract(body, r'"data"\s*:\s*(.)') = '['
-            THEN {read_as(f"array<{record}>", "p.data")}
-        ELSE {read_as(record, "array(p.data)")} END"""
-
-
-def _any_body_sql(data_type: str) -> str:
-    """The body's one strict JSON value, read as ``data_type``; null if it is anything else."""
-    framed = f"""concat('{{"request body":[', body, ',{{"{_END}":true}}]}}')"""
-    schema, values = f"`request body` array<{data_type}>, corrupt string", "p.`request body`"
-    return f"""transform(array(from_json({framed}, '{schema}', {_STRICT})), p ->
-        IF(p.corrupt IS NULL AND size({values}) = 2 AND contains(string({values}[1]), '{_END}'),
-            {values}[0], NULL))[0]"""
-
-
-def _member_sql(name: str) -> str:
-    """The text of the last member with a name."""
-    from_end = f"int(array_position(reverse(map_keys(_members)), '{name}'))"
-    return f"get(map_values(_members), size(_members) - {from_end})"
-
-
-def _is_string_sql(name: str) -> str:
-    """Whether a member is a JSON string. Its text does not show that: a string may hold JSON."""
-    return f"schema_of_variant(from_json(body, '{name} variant').{name}) <=> 'STRING'"
+_MEMBERS = "map<string,string>"
 
 
 def _once(frame: DataFrame, name: str, sql: str) -> DataFrame:
@@ -84,26 +46,28 @@ def parse_requests(requests: DataFrame, headers: Sequence[str] = CUSTOMER_HEADER
     A good body is parsed once. Only the others are taken apart member by member.
     """
     record = f"struct<{', '.join(f'{name_sql(header)}: string' for header in headers)}>"
-    members = f"IF(_good IS NULL, {_any_body_sql('map<string,string>')}, NULL)"
-    model_text = f"""CASE
-        WHEN _good IS NOT NULL THEN _good.model
-        WHEN map_contains_key(_members, 'model') THEN {_member_sql("model")}
-        ELSE '{BOOSTED_KEY}' END"""
-    data = _member_sql("data")
+    data = member_sql("_members", "data")
     listed = f"""CASE
         WHEN _good IS NOT NULL THEN _good.data
-        WHEN left({data}, 1) IN ('{{', '[') AND NOT {_is_string_sql("data")}
+        WHEN left({data}, 1) IN ('{{', '[') AND NOT {is_string_sql("data")}
             THEN from_json({data}, 'array<{record}>') END"""
-    opened = _once(_once(requests, "_good", _good_body_sql(record)), "_members", members)
-    opened = _once(opened, "_listed", listed).selectExpr("*", f"{model_text} AS _model")
+    model_text = f"""CASE
+        WHEN _good IS NOT NULL THEN _good.model
+        WHEN map_contains_key(_members, 'model') THEN {member_sql("_members", "model")}
+        ELSE '{BOOSTED_KEY}' END"""
+    opened = (
+        requests.transform(_once, "_good", good_body_sql(record, default_model=BOOSTED_KEY))
+        .transform(_once, "_members", f"IF(_good IS NULL, {any_body_sql(_MEMBERS)}, NULL)")
+        .transform(_once, "_listed", listed)
+        .withColumn("_model", F.expr(model_text))
+    )
 
     body_error = f"""CASE
         WHEN _good IS NOT NULL THEN NULL
         WHEN _members IS NOT NULL THEN IF({data} IS NULL, 'missing_data', NULL)
-        WHEN {_any_body_sql("string")} IS NULL THEN 'invalid_json'
+        WHEN {any_body_sql("string")} IS NULL THEN 'invalid_json'
         ELSE 'not_object' END"""
-    may_be_other = r"""_model RLIKE r'\A([-0-9{\["]|true\z|false\z)'"""
-    model = f"IF({may_be_other} AND NOT {_is_string_sql('model')}, NULL, _model)"
+    model = f"IF({may_be_no_string_sql('_model')} AND NOT {is_string_sql('model')}, NULL, _model)"
     records = f"IF(exists(_listed, r -> r IS NULL), NULL, CAST(_listed AS array<{record.lower()}>))"
     return opened.select(
         *requests.columns,
@@ -145,12 +109,8 @@ def explode_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     explode = "posexplode_outer" if keep_empty else "posexplode"
     others = [name_sql(name) for name in requests.columns if name != "records"]
     exploded = requests.selectExpr(*others, f"{explode}(records) AS (record_index, record)")
-    # The reader gives a number too large for a double as "Infinity", quotes included.
-    fields = [
-        f"""CASE record.{name} WHEN '"Infinity"' THEN 'Infinity' WHEN '"-Infinity"' THEN '-Infinity'
-            ELSE record.{name} END AS {name}"""
-        for name in map(name_sql, exploded.schema["record"].dataType.names)
-    ]
+    names = map(name_sql, exploded.schema["record"].dataType.names)
+    fields = [f"{value_text_sql(f'record.{name}')} AS {name}" for name in names]
     return exploded.selectExpr(*others, "record_index", *fields)
 
 

@@ -20,6 +20,8 @@ from sorthouse.operators.fields import TARGET
 from sorthouse.operators.labels import class_labels
 from sorthouse.operators.scoring import score, score_routed
 from sorthouse.plans.features import training_rows
+from sorthouse.session import scratch_path
+from sorthouse.sources import registry
 from sorthouse.sources.tables import small_table
 
 FOLDS = 5
@@ -68,11 +70,18 @@ def fit_logistic_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficients(spark, data_dir, 1.0, logistic.LogisticOptions(one_vs_rest=True))
 
 
-def search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balanced accuracy of twelve penalty strengths on five folds; the winner is refitted."""
+def search_logistic(
+    spark: SparkSession, data_dir: str, registry_folder: str | None = None
+) -> DataFrame:
+    """Balanced accuracy of twelve penalty strengths on five folds.
+
+    The winner is refitted on all rows and published, by default to a registry of its own.
+    """
     rows = _folded_rows(spark, data_dir, LOGISTIC_SEED)
     with _examples(rows, standardize=True, folds=FOLDS) as examples:
         found = search.search_logistic(examples)
+    folder = registry_folder or scratch_path(spark, "registry")
+    registry.publish(spark, found.to_artifact(examples), folder, registry.LOGISTIC_KEY)
     return found.to_frame(spark).selectExpr(
         "candidate",
         "fold",
@@ -132,11 +141,18 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("gap", F.expr("train_accuracy - accuracy"))
 
 
-def search_boosted_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of 25 boosted-tree candidates in three greedy stages; the winner is refitted."""
+def search_boosted_staged(
+    spark: SparkSession, data_dir: str, registry_folder: str | None = None
+) -> DataFrame:
+    """Accuracy of 25 boosted-tree candidates in three greedy stages.
+
+    The winner is refitted on all rows and published, by default to a registry of its own.
+    """
     rows = _folded_rows(spark, data_dir, BOOSTED_SEED)
     with _examples(rows, standardize=False, folds=FOLDS) as examples:
         found = search.search_boosted(examples)
+    folder = registry_folder or scratch_path(spark, "registry")
+    registry.publish(spark, found.to_artifact(examples), folder, registry.BOOSTED_KEY)
     candidates = found.to_frame(spark).where("fold = 0")
     return candidates.selectExpr(
         "stage",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sorthouse.functions.literals import name_sql
+from sorthouse.operators.sizing import is_small
 from sorthouse.sources.storage import Storage
 
 CLASS_NAMES_FILE = "class_names.json"
@@ -32,7 +33,7 @@ def attach_class_names(outputs: DataFrame, models: DataFrame) -> DataFrame:
     names = models.select(
         "model_version", parse_class_names("class_names_json").alias("class_names")
     )
-    return outputs.join(names, "model_version", "left")
+    return outputs.join(F.broadcast(names) if is_small(models) else names, "model_version", "left")
 
 
 def write_class_names(spark: SparkSession, names: Sequence[str], path: str) -> None:

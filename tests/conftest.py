@@ -22,7 +22,9 @@ from tests.support import random_customers, rows_of
 def spark() -> SparkSession:
     # The jobs here are too short to repay the JVM's optimising compiler.
     options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    session = local_session(4, "4g", {"spark.driver.extraJavaOptions": options})
+    # As on a cluster, a failed task is tried again.
+    settings = {"spark.driver.extraJavaOptions": options, "spark.master": "local[4,2]"}
+    session = local_session(4, "4g", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -13,6 +13,7 @@ from sorthouse.learning.logistic import (
 )
 from sorthouse.learning.search import search_logistic
 from sorthouse.plans import training
+from sorthouse.sources import registry
 from tests.support import rows_of
 
 
@@ -107,8 +108,10 @@ def test_coefficient_tables_list_every_feature_for_every_class(spark, small_data
     assert len(rows) == len(names) * len({row["class_label"] for row in rows})
 
 
-def test_the_search_query_finds_a_useful_model(spark, medium_data):
-    rows = rows_of(training.search_logistic(spark, medium_data))
+def test_the_search_query_finds_a_useful_model(spark, medium_data, tmp_path):
+    rows = rows_of(training.search_logistic(spark, medium_data, str(tmp_path)))
     best = [row for row in rows if row["is_best"]]
     assert (len(rows), len(best)) == (60, 5)
     assert best[0]["mean_score"] == max(row["mean_score"] for row in rows) >= 0.5
+    published = registry.load_current(registry.read_registry(spark, str(tmp_path)))
+    assert published["logreg"].cv_params == {"C": best[0]["c"]}

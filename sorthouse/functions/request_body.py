@@ -51,8 +51,10 @@ def member_sql(members: str, name: str) -> str:
 
 
 def is_string_sql(name: str) -> str:
-    """Whether a member is a JSON string. This parses the body again, so ask only in doubt."""
-    return f"schema_of_variant(from_json(body, '{name} variant').{name}) <=> 'STRING'"
+    """Whether a member is a JSON string, found by marking every string and parsing once more."""
+    marked = r"""regexp_replace(body, r'"((?:[^"\\]++|\\.)*+)"', '"~$1"')"""
+    return f"""transform(array(from_json({marked}, 'map<string,string>')),
+        marked -> startswith({member_sql("marked", f"~{name}")}, '~'))[0]"""
 
 
 def may_be_no_string_sql(text: str) -> str:

@@ -7,6 +7,8 @@ from math import ceil, cos, radians, sin
 
 import numpy as np
 
+from sorthouse.arrays import pick
+
 BILINEAR, BICUBIC = RESIZE_FILTERS = ("bilinear", "bicubic")
 
 # Each output sample draws on a few neighbours, so a run of outputs is a small matrix product.
@@ -132,7 +134,7 @@ def rotate(picture: np.ndarray, degrees: float) -> np.ndarray:
         return second
 
     def along_row(flat: np.ndarray) -> np.ndarray:
-        return between(flat.take(corner, mode="wrap"), flat[1:].take(corner, mode="wrap"), x)
+        return between(pick(flat, corner), pick(flat[1:], corner), x)
 
     planes = padded.reshape(len(padded), -1)
     return np.stack([between(along_row(flat), along_row(flat[stride:]), y) for flat in planes])

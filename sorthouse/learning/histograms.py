@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sorthouse.arrays import softmax
+from sorthouse.arrays import pick, softmax
 from sorthouse.learning.binning import Cuts
 from sorthouse.learning.examples import split_counts
 from sorthouse.learning.tallies import tally
@@ -128,11 +128,11 @@ class BlockScores:
         profiles = np.concatenate(moved)
         starts = [split.class_index * gradient.shape[1] for split in step.levels[-1]]
         entries = profiles + np.repeat(starts, sizes)
-        derivatives = gradient.take(entries), hessian.take(entries)
+        derivatives = pick(gradient, entries), pick(hessian, entries)
         split_of = np.repeat(np.arange(len(moved)), sizes)
         histograms = []
         for cells, below in self._bundles:
-            index, size = split_of * len(below) + cells.take(profiles), len(moved) * len(below)
+            index, size = split_of * len(below) + pick(cells, profiles), len(moved) * len(below)
             both = np.concatenate([np.bincount(index, values, size) for values in derivatives])
             histograms.append(both.reshape(-1, len(below)))
         return self._below_cuts(histograms)
@@ -145,7 +145,7 @@ class BlockScores:
     def add(self, step: Step) -> None:
         """Add the leaves of a finished step to the scores."""
         self._route(step)
-        self.scores += step.leaves.take(self._slots, mode="wrap")
+        self.scores += pick(step.leaves, self._slots)
         self._start_step()
 
     def tally(self) -> np.ndarray:

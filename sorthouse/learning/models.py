@@ -11,6 +11,8 @@ from functools import cache
 
 import numpy as np
 
+from sorthouse.arrays import pick
+
 LEAF = -1
 
 # A node sends rows whose feature is less than the threshold to the node at index ``below``.
@@ -64,5 +66,5 @@ class Forest:
 
         scores = np.repeat(self.intercepts[:, None], features.shape[1], axis=1)
         for class_index, tree in zip(self.tree_classes, self.trees):
-            scores[class_index] += tree["leaf"].take(leaf_reached(tree.tolist(), 0), mode="wrap")
+            scores[class_index] += pick(tree["leaf"], leaf_reached(tree.tolist(), 0))
         return scores

@@ -109,12 +109,8 @@ class FeatureState:
         available = {n: f for n, f in self.available_features().items() if f.field in columns}
         return [available.get(name) for name in self.feature_columns]
 
-    def feature_sql(self, columns: Sequence[str]) -> list[str]:
-        """One SQL expression per feature, over the output of ``parse_fields``."""
-        return [feature.sql() if feature else "0D" for feature in self.listed_features(columns)]
-
     def feature_matrix(self, parsed: pa.RecordBatch) -> np.ndarray:
-        """The same features for a batch inside a task, with shape (feature, row)."""
+        """The features of a batch of parsed rows inside a task, with shape (feature, row)."""
         matrix = np.zeros((len(self.feature_columns), parsed.num_rows))
         for index, feature in enumerate(self.listed_features(parsed.schema.names)):
             if feature:
@@ -123,7 +119,8 @@ class FeatureState:
 
     def vectorize(self, parsed: DataFrame) -> DataFrame:
         """Replace already parsed role columns by one ``features`` array."""
-        entries = ", ".join(self.feature_sql(parsed.columns))
+        features = self.listed_features(parsed.columns)
+        entries = ", ".join(feature.sql() if feature else "0D" for feature in features)
         vector = F.expr(f"CAST(array({entries}) AS array<double>)")
         return parsed.withColumn("features", vector).drop(*self.roles.fields)
 

@@ -79,9 +79,9 @@ def numeric_stats(
 
 def _exact_medians(frame: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     values = _counts_with_null(frame, fields).withColumn("value", number(F.col("raw_value")))
-    numbers = values.selectExpr("field", "value", "IF(value IS NULL, 0, row_count) AS numbers")
+    numbers = values.drop("raw_value").selectExpr("*", "IF(value IS NULL, 0, row_count) AS numbers")
     ranked = running_totals(numbers, ["field"], ["value"], ["numbers"])
-    return values, ranked.groupBy("field").agg(quantile("value", "numbers", 0.5))
+    return ranked, ranked.groupBy("field").agg(quantile("value", "numbers", 0.5))
 
 
 def _sketched_medians(

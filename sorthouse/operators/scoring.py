@@ -29,9 +29,9 @@ def score(frame: DataFrame, artifact: Artifact) -> DataFrame:
     if artifact.model_kind != LOGISTIC:
         return score_routed(frame, [artifact], F.lit(0))
 
-    # Separate steps keep each generated method small enough for the JVM to compile it.
-    odds = F.expr("transform(_scores, score -> exp(score - array_max(_scores)))")
     scored = _with_linear_scores(frame.withColumn("_input", F.struct("*")), artifact)
+    # Spelled out per class, the softmax would make the generated method too large to compile.
+    odds = F.expr("transform(_scores, score -> exp(score - array_max(_scores)))")
     chances = F.expr("""aggregate(_odds, 0D, (total, odds) -> total + odds,
         total -> transform(_odds, odds -> odds / total))""")
     result = _named([artifact], F.lit(0), first_maximum(F.col("_scores")), chances)
@@ -49,14 +49,16 @@ def _with_linear_scores(frame: DataFrame, artifact: Artifact) -> DataFrame:
             levels = by_level[feature.field]
             levels[feature.level] = (weights + levels.get(feature.level, 0)).tolist()
         elif feature:
-            inputs[name := f"_value{len(inputs)}"] = F.expr(feature.sql())
-            for own, weight in zip(terms, weights):
-                own.append(f"{double_sql(weight)} * {name}")
+            name = f"_value{len(inputs)}"
+            inputs[name] = F.expr(feature.sql())
+            for class_terms, weight in zip(terms, weights):
+                class_terms.append(f"{double_sql(weight)} * {name}")
     for field, levels in by_level.items():
         table = nested_literal(levels, "map<string,array<double>>")
-        inputs[name := f"_weights{len(inputs)}"] = F.try_element_at(table, name_sql(field))
-        for index, own in enumerate(terms):
-            own.append(f"coalesce(get({name}, {index}), 0D)")
+        name = f"_weights{len(inputs)}"
+        inputs[name] = F.try_element_at(table, name_sql(field))
+        for index, class_terms in enumerate(terms):
+            class_terms.append(f"coalesce(get({name}, {index}), 0D)")
     scores = F.expr(f"array({', '.join(map(' + '.join, terms))})")
     parsed = parse_fields(frame, artifact.state.roles)
     return parsed.withColumns(inputs).withColumn("_scores", scores)
@@ -92,6 +94,7 @@ def confidence(probabilities: str = "probabilities") -> Column:
 def _predict_batch(
     artifacts: Sequence[Artifact], chosen: pa.Array, parsed: pa.RecordBatch
 ) -> pa.Array:
+    """Score each model's rows together, then put the results back in the order of the batch."""
     choices = chosen.fill_null(-1).to_numpy()
     fields = [pa.field("class_index", pa.int32()), pa.field("chances", pa.list_(pa.float64()))]
     parts = [pa.nulls(1, pa.struct(fields))]

@@ -39,12 +39,14 @@ def best_candidates(trials: DataFrame) -> DataFrame:
         F.count("*").alias("candidate_count"),
         F.expr("count_if(failed_count > 0) AS failed_candidates"),
     )
+    # Grouping by a struct unties this from the join's partitioning, so Spark may split a hot stage.
+    stage = F.struct(*_STAGE).alias("key")
     return (
         candidates.join(stages, _STAGE)
         .where(f"failed_count = 0 AND mean_score >= highest - {TIE_MARGIN}")
-        .groupBy(*_STAGE, "candidate_count", "failed_candidates")
+        .groupBy(stage, "candidate_count", "failed_candidates")
         .agg(F.min(F.struct("params", "mean_score", "trial_count")).alias("first"))
-        .selectExpr(*_STAGE, "first.*", "candidate_count", "failed_candidates AS failed_count")
+        .selectExpr("key.*", "first.*", "candidate_count", "failed_candidates AS failed_count")
     )
 
 

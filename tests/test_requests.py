@@ -65,6 +65,7 @@ BODIES = {
         '{"model": "2", "data": {}}',
         '{"Model": "forest", "data": {"model": 1, "data": "x"}}',
         '{"data": 3, "data": {"Age": 1, "Age": 2}}',
+        ' {"data": [{"x": {"a": 1, "a": 2}, "data": ""}]}',
     ],
 }
 KEYS = ["logreg", "xgb", "2"]
@@ -81,8 +82,8 @@ def test_each_request_gets_the_first_outcome_that_applies(spark):
     assert dict(zip(expected, column(validated, "outcome", "request_id"))) == expected
     accepted = validated.where("model_key IS NOT NULL OR record_count IS NOT NULL")
     keys = column(accepted, "model_key", "request_id")
-    assert keys == ["xgb", "xgb", "logreg", "2", "xgb", "xgb"]
-    assert column(accepted, "record_count", "request_id") == [1, 2, 1, 1, 1, 1]
+    assert keys == ["xgb", "xgb", "logreg", "2", "xgb", "xgb", "xgb"]
+    assert column(accepted, "record_count", "request_id") == [1, 2, 1, 1, 1, 1, 1]
 
 
 def test_a_body_is_invalid_wherever_it_is_cut_or_loses_its_structure(spark):

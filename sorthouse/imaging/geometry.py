@@ -14,31 +14,37 @@ BILINEAR, BICUBIC = RESIZE_FILTERS = ("bilinear", "bicubic")
 # Each output sample draws on a few neighbours, so a run of outputs is a small matrix product.
 _BAND = 32
 
-Bands = list[tuple[int, np.ndarray]]
+Bands = list[tuple[slice, slice, np.ndarray]]
 
 
 def _bands(sources: np.ndarray, weights: np.ndarray) -> Bands:
-    """Turn the sources and weights (output, tap) into a first source and matrix per run."""
-    bands = []
-    for start in range(0, len(sources), _BAND):
-        own = sources[start : start + _BAND]
-        first = own.min()
-        matrix = np.zeros((len(own), own.max() - first + 1), dtype=np.float32)
-        outputs = np.arange(len(own))[:, None]
-        np.add.at(matrix, (outputs, own - first), weights[start : start + _BAND])
-        bands.append((first, matrix))
-    return bands
+    """Turn sources and weights (output, tap) into each run's outputs, inputs and matrix."""
+    outputs = np.arange(len(sources))
+    starts = outputs[::_BAND]
+    firsts = np.minimum.reduceat(sources, starts).min(axis=1)
+    ends = np.maximum.reduceat(sources, starts).max(axis=1) + 1
+    matrix = np.zeros((len(outputs), (ends - firsts).max()), dtype=np.float32)
+    np.add.at(matrix, (outputs[:, None], sources - firsts[outputs // _BAND, None]), weights)
+    return [
+        (slice(start, start + _BAND), slice(first, end), matrix[start:][:_BAND, : end - first])
+        for start, first, end in zip(starts.tolist(), firsts.tolist(), ends.tolist())
+    ]
 
 
 def _across(picture: np.ndarray, bands: Bands) -> np.ndarray:
     lines = picture.reshape(-1, picture.shape[2])
-    parts = [lines[:, first : first + matrix.shape[1]] @ matrix.T for first, matrix in bands]
-    return np.concatenate(parts, axis=1).reshape(*picture.shape[:2], -1)
+    result = np.empty((len(lines), sum(len(matrix) for *_, matrix in bands)), dtype=np.float32)
+    for outputs, inputs, matrix in bands:
+        np.matmul(lines[:, inputs], matrix.T, out=result[:, outputs])
+    return result.reshape(*picture.shape[:2], -1)
 
 
 def _down(picture: np.ndarray, bands: Bands) -> np.ndarray:
-    parts = [matrix @ picture[:, first : first + matrix.shape[1]] for first, matrix in bands]
-    return np.concatenate(parts, axis=1)
+    height = sum(len(matrix) for *_, matrix in bands)
+    result = np.empty((len(picture), height, picture.shape[2]), dtype=np.float32)
+    for outputs, inputs, matrix in bands:
+        np.matmul(matrix, picture[:, inputs], out=result[:, outputs])
+    return result
 
 
 def _linear_bands(positions: np.ndarray, size: int) -> Bands:

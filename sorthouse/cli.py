@@ -22,6 +22,9 @@ from sorthouse.sources.tables import write_table
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+# The jobs report unusable input with exactly these errors. Subclasses keep their traceback.
+_MISTAKES = (ValueError, LookupError, FileExistsError, FileNotFoundError)
+
 
 def _gather[T](kind: type[T], args: argparse.Namespace) -> T:
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
@@ -92,15 +95,22 @@ def train_pictures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def score_pictures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Classify every picture in a folder tree with the newest exported model."""
+    """Classify a picture, or all in a folder tree, with the newest exported model."""
     model = picture_models.load_picture_model(picture_models.read_exports(spark, args.models))
     return picture_scoring.score_folder(spark, args.pictures, model, args.output, args.k).accepted
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query, such as evaluation.confusion_matrix, over the standard tables."""
-    module, _, name = f"sorthouse.plans.{args.name}".rpartition(".")
-    return write_table(getattr(import_module(module), name)(spark, args.tables), args.output)
+    return write_table(_named_query(args.name)(spark, args.tables), args.output)
+
+
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = f"sorthouse.plans.{name}".rpartition(".")
+    try:
+        return getattr(import_module(module), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise LookupError(f"There is no query {name!r}; the README lists them.") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -157,10 +167,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run a command and show the first rows of its result."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("sorthouse").setLevel(logging.INFO)
     if spark is None:
         is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
         spark = SparkSession.builder.getOrCreate() if is_submitted else local_session()
-    args.command(spark, args).show(truncate=80)
+    try:
+        result = args.command(spark, args)
+    except _MISTAKES as error:
+        if type(error) not in _MISTAKES:
+            raise
+        parser.exit(1, f"{parser.prog}: {error}\n")
+    result.show(truncate=80)

@@ -23,6 +23,7 @@ from sorthouse.learning.boosting import fit_boosted_trees
 from sorthouse.learning.examples import Examples, training_examples
 from sorthouse.learning.logistic import LogisticOptions, fit_logistic
 from sorthouse.learning.models import Forest, LinearModel
+from sorthouse.learning.tallies import check_metric
 from sorthouse.learning.trees import BoostingParams
 from sorthouse.operators import metrics, splits
 from sorthouse.operators.features import fit_features
@@ -72,6 +73,7 @@ def train_logistic_model(
     options: LogisticOptions = LogisticOptions(),
 ) -> TrainingRun:
     """Choose the penalty strength of a logistic regression, refit it and publish it."""
+    check_metric(metric)
     recipe = _Recipe(
         standardize=True,
         search=lambda examples: search.search_logistic(
@@ -95,6 +97,7 @@ def train_boosted_model(
     grids: search.BoostingGrids = search.BoostingGrids(),
 ) -> TrainingRun:
     """Tune boosted trees in three stages, refit the winner and publish it."""
+    check_metric(metric)
     recipe = _Recipe(
         standardize=False,
         search=lambda examples: search.search_boosted(examples, grids, metric=metric, refit=False),

@@ -19,7 +19,8 @@ MAX_COEFFICIENTS = 600
 # A fit ends when the next step promises less than this share of the objective.
 _TOLERANCE = 1e-9
 
-_PROFILES_PER_PRODUCT = 1024
+# Profiles are taken in slices, so that no temporary matrix has many more entries than this.
+_SLICE_ENTRIES = 2**20
 
 
 def is_narrow(examples: Examples) -> bool:
@@ -119,8 +120,8 @@ def _summed_derivatives(
         return np.column_stack(parts)
 
     def in_slices(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        starts = range(0, features.shape[1], _PROFILES_PER_PRODUCT)
-        slices = [slice(start, start + _PROFILES_PER_PRODUCT) for start in starts]
+        size = max(_SLICE_ENTRIES // max(len(feature_a), models * len(class_a)), 128)
+        slices = [slice(start, start + size) for start in range(0, features.shape[1], size)]
         return sum(derivatives(features[..., part], counts[..., part]) for part in slices)
 
     return examples.sum((models, 1 + classes * width + len(class_a) * len(feature_a)), in_slices)

@@ -34,6 +34,10 @@ class BoostingGrids:
     reg_alpha: Sequence[float] = (0.0, 0.5)
     reg_lambda: Sequence[float] = (1.0, 2.0)
 
+    def __post_init__(self) -> None:
+        # A bad setting should stop the job now rather than when its stage comes.
+        BoostingParams(**{name: min(settings) for name, settings in asdict(self).items()})
+
 
 # The parameters that are tuned together: tree shape, then step size, then leaf penalties.
 BOOSTING_STAGES = (

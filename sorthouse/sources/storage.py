@@ -35,6 +35,10 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isFile()
+
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded URI of a path."""
         system, location = self._locate(path)

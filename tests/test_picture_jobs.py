@@ -45,6 +45,12 @@ def test_walking_finds_every_file_however_the_work_is_shared(spark, tmp_path, en
     assert sorted(map(tuple, tree.read().collect())) == sorted(files.items())
 
 
+def test_a_single_file_is_a_tree_of_its_own(spark, root):
+    path = "train/Leek/more/_DSC 1+2%20.JPG"
+    found = FileTree.walk(spark, f"{root}/{path}").read().collect()
+    assert found == [("_DSC 1+2%20.JPG", FILES[path])]
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         FileTree.walk(spark, str(tmp_path / "absent"))

@@ -1,4 +1,4 @@
-"""Reading tokens and numbers out of text that people typed."""
+"""Reading tokens, levels and numbers out of text that people typed."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sorthouse.functions.literals import position_in
+from sorthouse.functions.literals import nested_literal, position_in
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -31,6 +31,16 @@ def token_code(text: Column, tokens: Sequence[str]) -> Column:
     return F.coalesce(position_in(usual, text), position_in(tokens, token(text)))
 
 
+def one_hot(text: Column, levels: Sequence[str]) -> Column:
+    """An entry for each of the distinct levels: 1 where it equals the text, else 0.
+
+    The result is cut from a constant, so the expression does not grow with the levels.
+    """
+    width = len(levels)
+    template = nested_literal([0] * width + [1] + [0] * width, "array<int>")
+    return F.slice(template, width + 1 - F.coalesce(position_in(levels, text), F.lit(width)), width)
+
+
 def number(text: Column) -> Column:
     """The text as a double, or null if it is not a number. Infinities count; NaN does not."""
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))

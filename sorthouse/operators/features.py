@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sorthouse.functions.literals import double_sql, name_sql, text_sql
+from sorthouse.functions.literals import double_sql, name_sql, nested_literal, text_sql
+from sorthouse.functions.text import one_hot
 from sorthouse.operators import field_stats
 from sorthouse.operators.fields import CUSTOMER_ROLES, FieldRoles, parse_fields
 from sorthouse.operators.sizing import collect_bounded, gather_if_small
@@ -69,6 +71,18 @@ class Measure:
         return np.where(np.isfinite(scaled), scaled, 0.0)
 
 
+def _category_of(feature: Indicator | Measure | None) -> str | None:
+    return feature.field if isinstance(feature, Indicator) else None
+
+
+def _as_array(features: Sequence[Indicator | Measure | None]) -> Column:
+    """The values of features, which are either all of one category or of none."""
+    if _category_of(features[0]) and len(set(features)) == len(features):
+        levels = [feature.level for feature in features]
+        return one_hot(F.col(name_sql(features[0].field)), levels).cast("array<double>")
+    return F.expr(f"array({', '.join(own.sql() if own else '0D' for own in features)})")
+
+
 @dataclass(frozen=True)
 class FeatureState:
     """Everything preprocessing learned from the training rows, and the features it must give."""
@@ -119,9 +133,8 @@ class FeatureState:
 
     def vectorize(self, parsed: DataFrame) -> DataFrame:
         """Replace already parsed role columns by one ``features`` array."""
-        features = self.listed_features(parsed.columns)
-        entries = ", ".join(feature.sql() if feature else "0D" for feature in features)
-        vector = F.expr(f"CAST(array({entries}) AS array<double>)")
+        runs = groupby(self.listed_features(parsed.columns), _category_of)
+        vector = F.concat(F.array().cast("array<double>"), *(_as_array(list(r)) for _, r in runs))
         return parsed.withColumn("features", vector).drop(*self.roles.fields)
 
     def transform(self, frame: DataFrame) -> DataFrame:
@@ -134,19 +147,24 @@ class FeatureState:
         Each field is counted on its own and features are computed from the distinct values, so no
         vectors are built.
         """
-        by_field = defaultdict(list)
+        by_field = defaultdict(dict)
         for index, feature in enumerate(self.listed_features(parsed.columns)):
             if feature:
-                entry = f"struct({index} AS feature, {feature.sql()} AS value)"
-                by_field[name_sql(feature.field)].append(entry)
+                by_field[name_sql(feature.field)][index] = feature
         counted = " ".join(f"WHEN grouping({name}) = 0 THEN {i}" for i, name in enumerate(by_field))
         counts = parsed.groupingSets([[*by, name] for name in by_field], *by, *by_field).agg(
             F.sum(weight).alias("_rows"), F.expr(f"CASE {counted} END AS _field")
         )
-        cases = [f"WHEN {i} THEN array({', '.join(by_field[f])})" for i, f in enumerate(by_field)]
-        own_features = F.expr(f"inline(CASE _field {' '.join(cases)} END)")
-        values = gather_if_small(counts).select(*by, "_rows", own_features)
-        return values.groupBy(*by, "feature", "value").agg(F.sum("_rows").alias("rows"))
+        field_values = [
+            F.when(F.col("_field") == place, _as_array(list(features.values())))
+            for place, features in enumerate(by_field.values())
+        ]
+        values = gather_if_small(counts).select(
+            *by, "_rows", "_field", F.posexplode(F.coalesce(*field_values)).alias("_place", "value")
+        )
+        indexes = nested_literal(list(map(list, by_field.values())), "array<array<int>>")
+        index = indexes[F.col("_field")][F.col("_place")].alias("feature")
+        return values.groupBy(*by, index, "value").agg(F.sum("_rows").alias("rows"))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2)

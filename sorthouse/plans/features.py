@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sorthouse.functions.text import one_hot
 from sorthouse.jobs.feature_tables import build_split_tables
 from sorthouse.jobs.segment_training import LOGISTIC_SEED
 from sorthouse.operators import field_stats, labels, splits
-from sorthouse.operators.features import FeatureState, Indicator, fit_features
+from sorthouse.operators.features import FeatureState, fit_features
 from sorthouse.operators.fields import CUSTOMER_ROLES, TARGET, parse_fields
 from sorthouse.session import scratch_path
 from sorthouse.sources import registry
@@ -77,12 +78,11 @@ def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prospect's categories as a 0 or 1 per training level; an unseen value is all zeros."""
     state, prospects = _fit_and_parse(spark, data_dir, CUSTOMER_ROLES.categories)
-
-    def one_hot(field: str) -> str:
-        entries = ", ".join(Indicator(field, level).sql() for level in state.cat_levels[field])
-        return f"CAST(array({entries}) AS array<int>) AS {field}_onehot"
-
-    return prospects.selectExpr("row_id", *map(one_hot, state.cat_levels))
+    encoded = [
+        one_hot(F.col(field), levels).alias(f"{field}_onehot")
+        for field, levels in state.cat_levels.items()
+    ]
+    return prospects.select("row_id", *encoded)
 
 
 def _prospect_vectors(spark: SparkSession, data_dir: str, standardize: bool) -> DataFrame:

@@ -145,6 +145,14 @@ def test_other_tables_can_have_their_own_roles(spark):
     assert column(state.transform(rows), "features") == [[1, 10], [1, 20], [1, 30]]
 
 
+def test_wide_categories_and_repeated_names_are_encoded(spark):
+    rows = customers(spark, profession=[f"{index:04}" for index in range(600)])
+    state = fit_features(rows, CUSTOMER_ROLES.among(["profession"]), standardize=True)
+    assert (column(state.transform(rows), "features") == np.eye(600, 601)).all()
+    twice = replace(state, feature_columns=["profession_0001", "profession_0000"] * 2)
+    assert column(twice.transform(rows), "features")[:3] == [[0, 1, 0, 1], [1, 0, 1, 0], [0] * 4]
+
+
 def test_a_category_that_is_too_wide_is_refused(spark, monkeypatch):
     monkeypatch.setattr(features, "MAX_FEATURES", 20)
     with pytest.raises(ValueError, match="more than 20"):

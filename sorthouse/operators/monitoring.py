@@ -95,10 +95,9 @@ def agreement(rows: DataFrame, artifacts: Mapping[str, Artifact]) -> DataFrame:
     Each combination gets its ``row_count`` and ``share``, and each model's mean confidence.
     """
     for name, artifact in artifacts.items():
-        scored = score(rows, artifact).withColumns(
+        rows = score(rows, artifact).withColumns(
             {f"{name}_prediction": F.col("prediction"), f"{name}_confidence": confidence()}
         )
-        rows = scored.drop("artifact", "prediction", "probabilities")
     predictions = [f"{name}_prediction" for name in artifacts]
     confidences = [f"{name}_confidence" for name in artifacts]
     cells = rows.groupBy(*predictions).agg(

@@ -18,18 +18,20 @@ from sorthouse.operators.features import Indicator
 from sorthouse.operators.fields import FieldRoles, parse_fields
 from sorthouse.session import ship_package
 
+_RESULT_COLUMNS = ("artifact", "prediction", "probabilities")
 _PREDICTION_TYPE = "struct<class_index:int,chances:array<double>>"
 
 
 def score(frame: DataFrame, artifact: Artifact) -> DataFrame:
-    """Add the ``artifact`` name, its ``prediction`` and its ``probabilities`` by label.
+    """Add or replace the ``artifact`` name, its ``prediction`` and its ``probabilities`` by label.
 
     Ties go to the lower class index. A logistic model runs wholly inside the JVM.
     """
     if artifact.model_kind != LOGISTIC:
         return score_routed(frame, [artifact], F.lit(0))
 
-    scored = _with_linear_scores(frame.withColumn("_input", F.struct("*")), artifact)
+    rows = frame.drop(*_RESULT_COLUMNS).withColumn("_input", F.struct("*"))
+    scored = _with_linear_scores(rows, artifact)
     # Spelled out per class, the softmax would make the generated method too large to compile.
     odds = F.expr("transform(_scores, score -> exp(score - array_max(_scores)))")
     chances = F.expr("""aggregate(_odds, 0D, (total, odds) -> total + odds,
@@ -79,9 +81,8 @@ def score_routed(frame: DataFrame, artifacts: Sequence[Artifact], choice: Column
     def predict(chosen: pa.Array, *parsed: pa.Array) -> pa.Array:
         return _predict_batch(artifacts, chosen, pa.record_batch(list(parsed), names=fields))
 
-    scored = frame.withColumn("_choice", choice.cast("int")).withColumn(
-        "_scored", predict("_choice", *map(roles.parsed, fields))
-    )
+    routed = frame.withColumn("_choice", choice.cast("int")).drop(*_RESULT_COLUMNS)
+    scored = routed.withColumn("_scored", predict("_choice", *map(roles.parsed, fields)))
     result = _named(artifacts, *map(F.col, ["_choice", "_scored.class_index", "_scored.chances"]))
     return scored.select("*", *result).drop("_choice", "_scored")
 

@@ -55,4 +55,4 @@ def customer_segments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "model_artifacts"),
         scratch_path(spark, "customer-segments"),
     )
-    return job.result().drop("updated_at")
+    return job.result().drop("updated_at", "profile")

@@ -102,23 +102,24 @@ def track_customer_segments(
 
     The table orders a customer's rows by ``updated_at`` and ``row_id``, so an older profile that
     arrives late never wins and the query needs no state. Profiles without a ``customer_id`` go to
-    ``rejected``.
+    ``rejected``, whole, as ``profile``.
     """
     spark = profiles.sparkSession
     artifact = registry.load_current(artifacts, [model_key])[model_key]
-    age = ["updated_at", "row_id"]
+    age, is_anonymous = ["updated_at", "row_id"], F.isnull("customer_id")
     tables = ScreenedTables(spark, output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Each anonymous profile is a group of its own, so they neither merge nor pile up.
-        anonymous_row = F.when(F.isnull("customer_id"), F.col("row_id"))
-        newest = batch.groupBy("customer_id", anonymous_row).agg(
-            F.max_by(F.struct(*batch.columns), F.struct(*age)).alias("profile")
+        newest = batch.groupBy("customer_id", F.when(is_anonymous, F.col("row_id"))).agg(
+            F.max_by(F.struct(*batch.columns), F.struct(*age)).alias("newest")
         )
-        segments = score(newest.select("profile.*"), artifact).select(
-            "customer_id", *age, "artifact", "prediction", confidence().alias("confidence")
+        set_aside = F.when(is_anonymous, F.col("newest")).alias("profile")
+        scored = score(newest.select("newest.*", set_aside), artifact)
+        segments = scored.withColumn("confidence", confidence()).select(
+            "customer_id", *age, "artifact", "prediction", "confidence", "profile"
         )
-        tables.write_batch(segments, F.isnotnull("customer_id"), batch_id)
+        tables.write_batch(segments, ~is_anonymous, batch_id)
 
     table = KeyedTable(spark, tables.accepted.path, ["customer_id"], newest=age)
     return StreamingJob(start_query(profiles, write_batch, output, interval), table)

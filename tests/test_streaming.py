@@ -60,7 +60,8 @@ def test_customer_segments_resume(spark, small_data, tmp_path, artifacts):
         return jobs.track_customer_segments(stream, artifacts, output)
 
     result = run_in_pieces(spark, small_data, tmp_path, "prospects", start)
-    assert_matches_sql(result.drop("updated_at"), streams_sql.CUSTOMER_SEGMENTS, small_data)
+    segments = result.drop("updated_at", "profile")
+    assert_matches_sql(segments, streams_sql.CUSTOMER_SEGMENTS, small_data)
 
 
 def test_class_error_counts_resume(spark, small_data, tmp_path):
@@ -95,4 +96,6 @@ def test_a_running_stream_ignores_an_older_profile_that_comes_late(spark, tmp_pa
     finally:
         job.query.stop()
     assert column(job.result(), "row_id", "customer_id") == [1, 0, 8]
-    assert column(spark.read.parquet(str(output / "rejected")), "row_id") == [4, 5]
+    set_aside = spark.read.parquet(str(output / "rejected")).select("profile.*")
+    assert set_aside.columns == stream.columns
+    assert column(set_aside, "row_id") == [4, 5]

@@ -49,7 +49,7 @@ class BatchTable:
         with self._storage.staging(self.path) as staging:
             staged = join_path(staging, "rows")
             written = write_table(rows, staged)
-            if self.batch_ids() and written.isEmpty():
+            if written.isEmpty() and self.batch_ids():
                 return False
             return self._storage.move_if_absent(staged, self.batch_path(batch_id))
 

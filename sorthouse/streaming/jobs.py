@@ -23,6 +23,9 @@ from sorthouse.sources.batch_table import BatchTable, KeyedTable, ScreenedTables
 from sorthouse.sources.storage import join_path
 from sorthouse.streaming.queries import first_deliveries, start_query
 
+# Tables of counts are small, so the jobs compact them as they go to keep reads fast.
+BATCHES_PER_COMPACTION = 100
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -50,7 +53,13 @@ def _upsert_counts(
     counts: DataFrame, key: list[str], output: str, interval: str | None
 ) -> StreamingJob:
     table = KeyedTable(counts.sparkSession, join_path(output, "counts"), key)
-    return StreamingJob(start_query(counts, table.write_batch, output, interval), table)
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        table.write_batch(changed, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            table.compact()
+
+    return StreamingJob(start_query(counts, write_batch, output, interval), table)
 
 
 def score_requests(

@@ -64,9 +64,11 @@ def test_customer_segments_resume(spark, small_data, tmp_path, artifacts):
     assert_matches_sql(segments, streams_sql.CUSTOMER_SEGMENTS, small_data)
 
 
-def test_class_error_counts_resume(spark, small_data, tmp_path):
+def test_class_error_counts_resume_and_are_compacted(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCHES_PER_COMPACTION", 2)
     result = run_in_pieces(spark, small_data, tmp_path, "eval_outputs", jobs.count_class_errors)
     assert_matches_sql(result, streams_sql.ERRORS_BY_CLASS, small_data)
+    assert all("snapshots" in path for path in result.inputFiles())
 
 
 def test_every_upload_is_answered_exactly_once(spark, medium_data, tmp_path):

@@ -141,4 +141,5 @@ def _write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def _read_like(frame: DataFrame, path: str) -> DataFrame:
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    in_order = [f"`{name.replace('`', '``')}`" for name in frame.columns]
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(in_order)

@@ -91,8 +91,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.execute(sql)
         names = [entry[0] for entry in result.description]
         expected = [dict(zip(names, values)) for values in result.fetchall()]

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import atexit
 import io
+import pickle
 import shutil
 import tempfile
 import threading
 import uuid
 import weakref
 import zipfile
+from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from sorthouse.sources.storage import Storage, join_path
@@ -34,6 +36,7 @@ def local_session(
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.artifact.isolation.enabled", "false")
@@ -77,15 +80,32 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
-    spark = frame.sparkSession
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Make sure that Spark's own checkpoints go to the shared folder."""
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
+    use_shared_checkpoints(frame.sparkSession)
     return frame.checkpoint()
 
 
+def publish_archive(spark: SparkSession, content: bytes, ending: str) -> str:
+    """Store code where the executors can fetch it, and return its URI.
+
+    Spark fetches an archive again for each new stream, so it has to outlast them all.
+    """
+    is_local = _is_local(spark.sparkContext)
+    folder = _process_folder() if is_local else scratch_path(spark, "package")
+    path = join_path(folder, f"sorthouse-{uuid.uuid4().hex}.{ending}")
+    storage = Storage(spark)
+    storage.write_bytes(path, content)
+    return storage.uri(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers, once per application."""
     package = Path(__file__).parent
@@ -98,10 +118,18 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        # Spark fetches the archive again for each new stream, so it has to outlast them all.
-        folder = _process_folder() if _is_local(context) else scratch_path(spark, "package")
-        path = join_path(folder, f"{package.name}-{uuid.uuid4().hex}.zip")
-        storage = Storage(spark)
-        storage.write_bytes(path, content.getvalue())
-        context.addPyFile(storage.uri(path))
+        context.addPyFile(publish_archive(spark, content.getvalue(), "zip"))
         _contexts_with_package.add(context)
+
+
+@dataclass(frozen=True)
+class _PickledWithCode:
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_object[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast a value that may hold local functions; each worker unpacks it only once."""
+    return spark.sparkContext.broadcast(_PickledWithCode(value))

@@ -39,6 +39,10 @@ class Storage:
         system, location = self._locate(path)
         return system.getFileStatus(location).isFile()
 
+    def size(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getLen()
+
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded URI of a path."""
         system, location = self._locate(path)
@@ -77,6 +81,11 @@ class Storage:
             raise
         return True
 
+    def remove(self, path: str) -> None:
+        """Remove a file or a folder with all that it holds."""
+        system, location = self._locate(path)
+        system.delete(location, True)
+
     @contextmanager
     def staging(self, folder: str) -> Iterator[str]:
         """A new folder inside ``folder`` that Spark's readers skip; it is removed on exit."""
@@ -84,5 +93,4 @@ class Storage:
         try:
             yield path
         finally:
-            system, location = self._locate(path)
-            system.delete(location, True)
+            self.remove(path)

@@ -11,20 +11,21 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.learning.artifact import Artifact
 from sorthouse.operators import metrics
 from sorthouse.operators.labels import labelled
 from sorthouse.operators.monitoring import grade_artifacts
 from sorthouse.operators.requests import OK, build_responses, score_records
 from sorthouse.operators.scoring import score
-from sorthouse.operators.sizing import collect_bounded, spread
+from sorthouse.operators.sizing import spread
+from sorthouse.session import checkpoint
 from sorthouse.sources import registry
 from sorthouse.sources.batch_table import KeyedTable
 from sorthouse.sources.tables import Screened, write_screened, write_table
 
 # A comparison scans the rows once for this many models.
 _MODELS_PER_SCAN = 16
-_MAX_COMPARED_MODELS = 10_000
 
 
 def score_table(
@@ -71,11 +72,16 @@ def refresh_predictions(
 def compare_models(customers: DataFrame, artifacts: DataFrame, label: str) -> DataFrame:
     """Evaluate every published artifact on labelled rows, and mark the ones being served."""
     versions = registry.versions(artifacts).select("file_name", "model_key")
-    listed = collect_bounded(versions, _MAX_COMPARED_MODELS, "artifacts to compare")
+    listed = limits.MODELS.collect(versions)
     rows = spread(labelled(customers, label))
     groups = list(batched([row.file_name for row in listed], _MODELS_PER_SCAN)) or [()]
-    graded = [grade_artifacts(rows, registry.load_artifacts(artifacts, g), label) for g in groups]
-    summary = metrics.summarize(reduce(DataFrame.union, graded), ["artifact"])
+
+    def summarize(file_names: tuple[str, ...]) -> DataFrame:
+        # Computing a group's scores now lets go of its models before the next are loaded.
+        graded = grade_artifacts(rows, registry.load_artifacts(artifacts, file_names), label)
+        return checkpoint(metrics.summarize(graded, ["artifact"]))
+
+    summary = reduce(DataFrame.union, map(summarize, groups))
     scores = summary.withColumnRenamed("artifact", "file_name")
     return versions.join(scores, "file_name", "left").selectExpr(
         "file_name",

@@ -16,16 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.functions.literals import double_sql, name_sql, nested_literal, text_sql
 from sorthouse.functions.text import one_hot
 from sorthouse.operators import field_stats
 from sorthouse.operators.fields import CUSTOMER_ROLES, FieldRoles, parse_fields
-from sorthouse.operators.sizing import collect_bounded, gather_if_small
+from sorthouse.operators.sizing import gather_if_small
 from sorthouse.sources.storage import Storage
 
-# Vectors are dense, with an entry per level. A category wider than this should not be one-hot.
-MAX_FEATURES = 10_000
-
 UNKNOWN_ORDINAL = -1
 
 
@@ -131,11 +129,14 @@ class FeatureState:
                 matrix[index] = feature.values(parsed[feature.field])
         return matrix
 
+    def vector(self, columns: Sequence[str]) -> Column:
+        """The features of a row with the given, already parsed columns, as one array."""
+        runs = groupby(self.listed_features(columns), _category_of)
+        return F.concat(F.array().cast("array<double>"), *(_as_array(list(r)) for _, r in runs))
+
     def vectorize(self, parsed: DataFrame) -> DataFrame:
         """Replace already parsed role columns by one ``features`` array."""
-        runs = groupby(self.listed_features(parsed.columns), _category_of)
-        vector = F.concat(F.array().cast("array<double>"), *(_as_array(list(r)) for _, r in runs))
-        return parsed.withColumn("features", vector).drop(*self.roles.fields)
+        return parsed.withColumn("features", self.vector(parsed.columns)).drop(*self.roles.fields)
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace the role columns by one ``features`` array. No row depends on another."""
@@ -212,7 +213,7 @@ def fit_features(
     if tables:
         # As one query, the three aggregations run side by side, each over its own columns.
         union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-        for row in collect_bounded(union, MAX_FEATURES, "features; drop the widest category"):
+        for row in limits.FEATURES.collect(union):
             learned[row.field].append(row)
 
     state = FeatureState(

@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.functions.literals import position_in
 from sorthouse.operators.ordering import number_rows
-from sorthouse.operators.sizing import collect_bounded
-
-# A target with more values than this is an identifier rather than a set of classes.
-MAX_CLASSES = 10_000
 
 
 def labelled(frame: DataFrame, label: str) -> DataFrame:
@@ -26,8 +23,9 @@ def encode_labels(frame: DataFrame, label: str) -> DataFrame:
     """The labelled rows, with their ``label_index`` and the dictionary's ``class_count``."""
     rows = labelled(frame, label)
     distinct = rows.select(label).distinct()
-    labels = sorted(row[0] for row in distinct.take(MAX_CLASSES + 1))
-    if len(labels) <= MAX_CLASSES:
+    max_classes = limits.CLASSES.value(frame.sparkSession)
+    labels = sorted(row[0] for row in distinct.take(max_classes + 1))
+    if len(labels) <= max_classes:
         index = label_index(label, labels)
         return rows.withColumns({"label_index": index, "class_count": F.lit(len(labels))})
 
@@ -43,7 +41,7 @@ def encode_labels(frame: DataFrame, label: str) -> DataFrame:
 def class_sizes(frame: DataFrame, label: str) -> dict[str, int]:
     """The number of rows of each class, in label order."""
     counts = labelled(frame, label).groupBy(F.col(label).cast("string")).count()
-    return dict(sorted(collect_bounded(counts, MAX_CLASSES, "classes")))
+    return dict(sorted(limits.CLASSES.collect(counts)))
 
 
 def class_labels(frame: DataFrame, label: str) -> list[str]:

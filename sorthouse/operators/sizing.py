@@ -6,11 +6,17 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sorthouse import limits
+from sorthouse.session import checkpoint
 
 # Spark reads an input of this size in a single task anyway.
 SMALL_BYTES = 4 * 2**20
 
+_BYTES_PER_PARTITION = 64 * 2**20
+
 # The kinds of input whose size Spark knows rather than guesses.
 _MEASURED_INPUTS = {"LogicalRelation", "LocalRelation", "OneRowRelation", "Range"}
 
@@ -29,6 +35,17 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= SMALL_BYTES
 
 
+def partitions_for(frame: DataFrame) -> int:
+    """A partition per core, or more to keep each near 64 MB of input, however large that is.
+
+    An input of unknown size gets the session's number of shuffle partitions.
+    """
+    spark, size = frame.sparkSession, input_bytes(frame)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_size = math.ceil(size / _BYTES_PER_PARTITION) if math.isfinite(size) else configured
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def gather_if_small(summary: DataFrame) -> DataFrame:
     """Put a small input's aggregate in one partition, so that later steps need no shuffle."""
     return summary.coalesce(1) if is_small(summary) else summary
@@ -43,20 +60,28 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     return frame.repartition(cores, *key) if input_bytes(frame) < cores * SMALL_BYTES else frame
 
 
+def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, which stops Catalyst from copying it into filters."""
+    return frame.select("*", F.explode(F.array(value)).alias(name))
+
+
 def deliveries_once(frame: DataFrame, key: str) -> DataFrame:
     """Keep one row per key, where rows that share a key are copies of each other.
 
-    Copies collapse before the shuffle, so a flood of them does not land on one task.
+    The repeated keys are found on the key column alone, and only their rows are shuffled, unless
+    they are too many to broadcast. Copies collapse before the shuffle, so a flood of them does not
+    land on one task.
     """
-    return (spread(frame, key) if is_small(frame) else frame).dropDuplicates([key])
-
-
-def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect rows that become part of a model, and fail rather than fetch more than ``limit``."""
-    rows = frame.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"There are more than {limit:,} {what}.")
-    return rows
+    if is_small(frame):
+        return spread(frame, key).dropDuplicates([key])
+    counts = frame.groupBy(F.col(key).alias("_repeated")).count()
+    repeated = checkpoint(counts.where("count > 1").drop("count"))
+    if repeated.count() > limits.BROADCAST_KEYS.value(frame.sparkSession):
+        return frame.dropDuplicates([key])
+    is_repeated = F.col(key).eqNullSafe(F.col("_repeated"))
+    single = frame.join(F.broadcast(repeated), is_repeated, "left_anti")
+    copies = frame.join(F.broadcast(repeated), is_repeated, "left_semi")
+    return single.union(copies.dropDuplicates([key]))
 
 
 @contextmanager

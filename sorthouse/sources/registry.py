@@ -15,8 +15,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.learning.artifact import Artifact
-from sorthouse.operators.sizing import collect_bounded
 from sorthouse.sources.storage import Storage, join_path
 from sorthouse.sources.tables import TABLE_SCHEMAS, small_table
 
@@ -24,10 +24,6 @@ LOGISTIC_KEY, BOOSTED_KEY = "logreg", "xgb"
 
 REGISTRY_SCHEMA = TABLE_SCHEMAS["model_artifacts"] + ", roles_json string, metadata_json string"
 
-# Loaded models travel to every task, so their number and their total size are checked.
-MAX_MODEL_KEYS = 1_000
-MAX_LOADED_PARAMETERS = 20_000_000
-
 _NAME_PATTERN = r"(?s)\A(.+)_(\d{8}_\d{6})\.pkl\z"
 _WEIGHT_COUNT = "size(flatten(weights))"
 _NODE_COUNT = "aggregate(trees, 0, (total, tree) -> total + size(tree.nodes))"
@@ -80,21 +76,20 @@ def current_names(artifacts: DataFrame, keys: Sequence[str] | None = None) -> di
     if keys is not None:
         named = named.where(F.col("model_key").isin(list(keys)))
     newest = named.groupBy("model_key").agg(F.max("file_name"))
-    names = dict(sorted(collect_bounded(newest, MAX_MODEL_KEYS, "model keys")))
+    names = dict(sorted(limits.MODELS.collect(newest)))
     if absent := [key for key in keys or () if key not in names]:
         raise LookupError(f"The registry has no artifact for the model keys {absent}.")
     return names
 
 
 def load_artifacts(artifacts: DataFrame, file_names: Sequence[str]) -> list[Artifact]:
-    """Load the named artifacts, in that order."""
+    """Load the named artifacts, in that order, once their total size has been checked."""
     if not file_names:
         return []
-    share = MAX_LOADED_PARAMETERS // len(file_names)
-    too_large = f"raise_error(file_name || ' has more than {share} weights and tree nodes')"
-    checked_name = F.expr(f"IF({_WEIGHT_COUNT} + {_NODE_COUNT} > {share}, {too_large}, file_name)")
     chosen = artifacts.where(F.col("file_name").isin(list(file_names)))
-    table = chosen.withColumn("file_name", checked_name).toArrow()
+    (total,) = chosen.selectExpr(f"coalesce(sum({_WEIGHT_COUNT} + {_NODE_COUNT}), 0)").first()
+    limits.MODEL_PARAMETERS.check(artifacts.sparkSession, total)
+    table = chosen.toArrow()
     rows = {name: index for index, name in enumerate(table["file_name"].to_pylist())}
     if absent := [name for name in file_names if name not in rows]:
         raise LookupError(f"The registry has no artifacts named {absent}.")

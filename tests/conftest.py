@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sorthouse.learning.examples import Examples, training_examples
+from sorthouse.limits import Limit
 from sorthouse.operators import sizing
 from sorthouse.operators.features import fit_features
 from sorthouse.operators.fields import TARGET
@@ -29,14 +30,36 @@ def spark() -> SparkSession:
     return session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return _data_folder("sf0.1")
+
+
+@pytest.fixture
+def set_limit(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[Limit, int], None]:
+    """Change one of the library's limits for the length of a test."""
+
+    def change(limit: Limit, value: int) -> None:
+        spark.conf.set(limit.setting, value)
+        request.addfinalizer(lambda: spark.conf.unset(limit.setting))
+
+    return change
 
 
 @pytest.fixture

@@ -67,6 +67,13 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def pairwise_auc(scores: Sequence[float], is_positive: Sequence[bool]) -> float | None:
+    """The area under the ROC curve, from every pair of a positive and a negative."""
+    scores, is_positive = np.asarray(scores), np.asarray(is_positive, bool)
+    signs = np.sign(scores[is_positive][:, None] - scores[~is_positive])
+    return float(signs.mean() + 1) / 2 if signs.size else None
+
+
 def is_close(first: object, second: object) -> bool:
     if isinstance(first, float) and isinstance(second, float | int):
         both_nan = math.isnan(first) and math.isnan(second)

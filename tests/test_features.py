@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.functions.text import number, token_code
 from sorthouse.jobs.feature_tables import STATE_FILE, build_split_tables
-from sorthouse.operators import features, field_stats
+from sorthouse.operators import field_stats
 from sorthouse.operators.features import FeatureState, align_blocks, fit_features
 from sorthouse.operators.fields import CUSTOMER_ROLES, FieldRoles, parse_fields
 from sorthouse.sources.tables import small_table
@@ -153,8 +154,8 @@ def test_wide_categories_and_repeated_names_are_encoded(spark):
     assert column(twice.transform(rows), "features")[:3] == [[0, 1, 0, 1], [1, 0, 1, 0], [0] * 4]
 
 
-def test_a_category_that_is_too_wide_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_FEATURES", 20)
+def test_a_category_that_is_too_wide_is_refused(spark, set_limit):
+    set_limit(limits.FEATURES, 20)
     with pytest.raises(ValueError, match="more than 20"):
         fit_features(customers(spark, profession=list(map(str, range(50)))), standardize=True)
 

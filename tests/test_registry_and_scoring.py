@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.jobs import segment_scoring
 from sorthouse.learning.artifact import Artifact
 from sorthouse.learning.models import NODE, Forest, LinearModel
@@ -98,10 +99,15 @@ def test_a_failed_publication_leaves_nothing_behind(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_model_too_large_to_send_to_tasks_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(registry, "MAX_LOADED_PARAMETERS", 3)
-    with pytest.raises(Exception, match="more than 3"):
-        registry.load_current(named(spark, "xgb_20260101_000000.pkl"))
+def test_models_are_refused_only_if_together_they_are_too_large(spark, set_limit):
+    small = replace(TREES, model=Forest(np.zeros(2), [0], [LONE_LEAF]))
+    row = replace(small, file_name="small_20260101_000000.pkl").to_row()
+    both = named(spark, "xgb_20260101_000000.pkl").union(table(spark, "model_artifacts", [row]))
+    set_limit(limits.MODEL_PARAMETERS, 5)
+    assert list(registry.load_current(both)) == ["small", "xgb"]
+    set_limit(limits.MODEL_PARAMETERS, 4)
+    with pytest.raises(ValueError, match="more than 4 .* spark.sorthouse.maxModelParameters"):
+        registry.load_current(both)
 
 
 def test_refreshing_scores_only_stale_and_missing_rows(spark, tmp_path):

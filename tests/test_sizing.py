@@ -5,10 +5,11 @@ import os
 
 import pytest
 
+from sorthouse import limits
 from sorthouse.operators import sizing
 from sorthouse.session import checkpoint
 from sorthouse.sources.tables import load_table, stream_table
-from tests.support import physical_plan
+from tests.support import by_key, physical_plan, rows_of, table
 
 
 def test_the_size_is_that_of_everything_read_not_of_the_result(spark, small_data):
@@ -24,13 +25,29 @@ def test_inputs_of_unknown_size_count_as_large(spark, small_data):
     assert sizing.spread(computed) is computed
 
 
-def test_copies_in_a_large_table_collapse_before_the_shuffle(spark, small_data, large_plans):
-    once = sizing.deliveries_once(load_table(spark, small_data, "score_requests"), "request_id")
-    _, before_the_shuffle = physical_plan(once).split("Exchange")
-    assert "partial_first" in before_the_shuffle
+def deliveries(spark):
+    ids = [1, 2, 2, 3, *[4] * 20, None, None]
+    return table(spark, "score_requests", [{"request_id": n, "body": f"body {n}"} for n in ids])
+
+
+def test_only_the_repeated_rows_of_a_large_table_are_shuffled(spark, large_plans):
+    once = sizing.deliveries_once(deliveries(spark).repartition(2), "request_id")
+    assert by_key(once, "request_id").keys() == {1, 2, 3, 4, None}
+    assert physical_plan(once).count("BroadcastHashJoin") >= 2
+
+
+@pytest.mark.parametrize("max_keys", [0, 1000])
+def test_copies_collapse_before_the_shuffle(spark, small_data, large_plans, set_limit, max_keys):
+    set_limit(limits.BROADCAST_KEYS, max_keys)
+    requests = load_table(spark, small_data, "score_requests")
+    once = sizing.deliveries_once(requests, "request_id")
+    after, before = physical_plan(once).split("Exchange hashpartitioning")
+    assert "partial_first" in before
+    assert ("LeftAnti" in after) == ("LeftSemi" in before) == (max_keys > 0)
+    assert by_key(once, "request_id") == {row["request_id"]: row for row in rows_of(requests)}
 
 
 def test_collecting_fails_rather_than_dropping_rows(spark):
-    assert len(sizing.collect_bounded(spark.range(3), 3, "rows")) == 3
+    assert len(limits.Limit("maxRows", 3, "rows").collect(spark.range(3))) == 3
     with pytest.raises(ValueError, match="more than 2 rows"):
-        sizing.collect_bounded(spark.range(3), 2, "rows")
+        limits.Limit("maxRows", 2, "rows").collect(spark.range(3))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.operators.labels import encode_labels
 from sorthouse.operators.ordering import quantile, running_totals
 from sorthouse.operators.splits import assign_batches, stratified_folds, stratified_split
@@ -47,8 +48,8 @@ def test_quantiles_of_a_frequency_table(spark, either_size):
 
 
 @pytest.mark.parametrize("max_classes", [3, 2])
-def test_labels_are_numbered_by_code_point(spark, large_plans, monkeypatch, max_classes):
-    monkeypatch.setattr("sorthouse.operators.labels.MAX_CLASSES", max_classes)
+def test_labels_are_numbered_by_code_point(spark, large_plans, set_limit, max_classes):
+    set_limit(limits.CLASSES, max_classes)
     rows = customers(spark, segmentation=["b", "B", None, "b", " b"])
     encoded = encode_labels(rows, "segmentation")
     assert column(encoded, "label_index") == [2, 1, 2, 0]

@@ -7,73 +7,37 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sorthouse.functions.literals import name_sql, nested_literal
-from sorthouse.functions.request_body import (
-    any_body_sql,
-    good_body_sql,
-    is_string_sql,
-    may_be_no_string_sql,
-    member_sql,
-    value_text_sql,
-)
 from sorthouse.functions.text import token
+from sorthouse.jvm import java_steps
 from sorthouse.learning.artifact import Artifact
 from sorthouse.operators.fields import CUSTOMER_HEADERS
 from sorthouse.operators.labels import label_index
 from sorthouse.operators.scoring import score_routed
+from sorthouse.operators.sizing import with_costly_column
 from sorthouse.sources.registry import BOOSTED_KEY
 
 OK = "ok"
 
-_MEMBERS = "map<string,string>"
-
-
-def _once(frame: DataFrame, name: str, sql: str) -> DataFrame:
-    """Add a costly column through a generator, which stops Catalyst copying it into filters."""
-    return frame.selectExpr("*", f"explode(array({sql})) AS {name}")
-
 
 def parse_requests(requests: DataFrame, headers: Sequence[str] = CUSTOMER_HEADERS) -> DataFrame:
     """Read each ``body``.
 
     Adds ``body_error`` (null, or why the body holds no data), ``model_key`` (null if the model is
     not a string) and ``records`` (null unless the data is an object or a list of only objects).
-    Record fields are text, under the lower-case form of ``headers``.
-
-    A good body is parsed once. Only the others are taken apart member by member.
+    Record fields are text, under the lower-case form of ``headers``: a string's content, or any
+    other value as it was written.
     """
-    record = f"struct<{', '.join(f'{name_sql(header)}: string' for header in headers)}>"
-    data = member_sql("_members", "data")
-    listed = f"""CASE
-        WHEN _good IS NOT NULL THEN _good.data
-        WHEN left({data}, 1) IN ('{{', '[') AND NOT {is_string_sql("data")}
-            THEN from_json({data}, 'array<{record}>') END"""
-    model_text = f"""CASE
-        WHEN _good IS NOT NULL THEN _good.model
-        WHEN map_contains_key(_members, 'model') THEN {member_sql("_members", "model")}
-        ELSE '{BOOSTED_KEY}' END"""
-    opened = (
-        requests.transform(_once, "_good", good_body_sql(record, default_model=BOOSTED_KEY))
-        .transform(_once, "_members", f"IF(_good IS NULL, {any_body_sql(_MEMBERS)}, NULL)")
-        .transform(_once, "_listed", listed)
-        .withColumn("_model", F.expr(model_text))
-    )
-
-    body_error = f"""CASE
-        WHEN _good IS NOT NULL THEN NULL
-        WHEN _members IS NOT NULL THEN IF({data} IS NULL, 'missing_data', NULL)
-        WHEN {any_body_sql("string")} IS NULL THEN 'invalid_json'
-        ELSE 'not_object' END"""
-    model = f"IF({may_be_no_string_sql('_model')} AND NOT {is_string_sql('model')}, NULL, _model)"
-    records = f"IF(exists(_listed, r -> r IS NULL), NULL, CAST(_listed AS array<{record.lower()}>))"
-    return opened.select(
-        *requests.columns,
-        F.expr(body_error).alias("body_error"),
-        token(F.expr(model)).alias("model_key"),
-        F.expr(records).alias("records"),
+    steps = java_steps(requests.sparkSession)
+    request = Column(steps.parseRequest(F.col("body")._jc, list(headers), BOOSTED_KEY))
+    return with_costly_column(requests, "_request", request).select(
+        *map(name_sql, requests.columns),
+        "_request.body_error",
+        token(F.col("_request.model")).alias("model_key"),
+        "_request.records",
     )
 
 
@@ -92,7 +56,7 @@ def validate_requests(
         WHEN size(records) = 0 THEN 'empty_data'
         ELSE '{OK}' END)"""
     parsed = parse_requests(requests, headers).withColumn("_is_known", known)
-    return _once(parsed, "outcome", outcome).selectExpr(
+    return with_costly_column(parsed, "outcome", F.expr(outcome)).selectExpr(
         *map(name_sql, requests.columns),
         "outcome",
         f"IF(outcome = '{OK}', model_key, NULL) AS model_key",
@@ -109,9 +73,7 @@ def explode_records(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     explode = "posexplode_outer" if keep_empty else "posexplode"
     others = [name_sql(name) for name in requests.columns if name != "records"]
     exploded = requests.selectExpr(*others, f"{explode}(records) AS (record_index, record)")
-    names = map(name_sql, exploded.schema["record"].dataType.names)
-    fields = [f"{value_text_sql(f'record.{name}')} AS {name}" for name in names]
-    return exploded.selectExpr(*others, "record_index", *fields)
+    return exploded.selectExpr(*others, "record_index", "record.*")
 
 
 def score_records(

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import datetime
 
 from sorthouse.jobs.ingestion import screen_requests
@@ -33,6 +34,10 @@ BODIES = {
         '{"data": {}} // note',
         '{"data": [{}',
         "1 2",
+        '{"data":{},"end of request body":true} trailing }',
+        '{"data":{}},{"end of request body":true}]} junk',
+        '\ufeff{"data": {}}',
+        '{"note": "\\x", "data": {}}',
     ],
     "not_object": ["17", '"xgb"', '""', "true", "[]", '[{"data": {}}]', '"{\\"data\\": {}}"'],
     "missing_data": ["{}", '{"data": null}', '{"Data": {}}', '{"model": "forest"}'],
@@ -66,6 +71,8 @@ BODIES = {
         '{"Model": "forest", "data": {"model": 1, "data": "x"}}',
         '{"data": 3, "data": {"Age": 1, "Age": 2}}',
         ' {"data": [{"x": {"a": 1, "a": 2}, "data": ""}]}',
+        f'{{"data": {{"Age": {"1" * 1200}}}}}',
+        f'{{"note": {"[" * 100_000 + "]" * 100_000}, "data": {{}}}}',
     ],
 }
 KEYS = ["logreg", "xgb", "2"]
@@ -82,8 +89,8 @@ def test_each_request_gets_the_first_outcome_that_applies(spark):
     assert dict(zip(expected, column(validated, "outcome", "request_id"))) == expected
     accepted = validated.where("model_key IS NOT NULL OR record_count IS NOT NULL")
     keys = column(accepted, "model_key", "request_id")
-    assert keys == ["xgb", "xgb", "logreg", "2", "xgb", "xgb", "xgb"]
-    assert column(accepted, "record_count", "request_id") == [1, 2, 1, 1, 1, 1, 1]
+    assert keys == ["xgb", "xgb", "logreg", "2", *["xgb"] * 5]
+    assert column(accepted, "record_count", "request_id") == [1, 2, *[1] * 7]
 
 
 def test_a_body_is_invalid_wherever_it_is_cut_or_loses_its_structure(spark):
@@ -124,10 +131,73 @@ def test_members_keep_their_text(spark):
     }
 
 
+def test_numbers_and_quotes_are_not_respelled(spark):
+    texts = ["12345678.9", "0.0001", "1e2", "1e999", "2.50", "-0", '[1e2,"a \\" b"]']
+    bodies = [f'{{"data": {{"Var_1": {text}}}}}' for text in [*texts, r'"\"Infinity\""']]
+    records = explode_records(parse_requests(requests_with(spark, bodies)))
+    assert column(records, "var_1", "request_id") == [*texts, '"Infinity"']
+
+
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def read_plainly(body):
+    """The outcome and each record's Var_1, by way of Python's JSON reader."""
+
+    def text(value, nested=False):
+        if isinstance(value, list):
+            return f"[{','.join(text(entry, True) for entry in value)}]"
+        if isinstance(value, dict):
+            return "{" + ",".join(f'"{k}":{text(v, True)}' for k, v in value.items()) + "}"
+        is_plain = isinstance(value, Number) or (not nested and not isinstance(value, bool))
+        return value if is_plain else json.dumps(value)
+
+    try:
+        request = json.loads(body, parse_int=Number, parse_float=Number, parse_constant=int)
+    except ValueError:
+        request = None
+    if not isinstance(request, dict):
+        return "invalid_json" if request is None else "not_object", None
+    data, model = request.get("data"), request.get("model", "xgb")
+    records = data if isinstance(data, list) else [data]
+    reasons = {
+        "missing_data": data is None,
+        "unknown_model": type(model) is not str or model.strip().lower() not in KEYS,
+        "bad_payload": not all(isinstance(record, dict) for record in records),
+        "empty_data": not records,
+    }
+    outcome = next((reason for reason, applies in reasons.items() if applies), "ok")
+    return outcome, [text(record.get("Var_1")) for record in records] if outcome == "ok" else None
+
+
+def test_random_bodies_are_read_as_python_reads_them(spark):
+    draw = random.Random(0)
+    scalars = ["null", "true", "2", "1.50", "-1E+400", '"xgb"', '"2"', r'"\u00e9 \"{"', '""']
+
+    def value(depth):
+        kind = draw.choice("soool" if depth else "s")
+        if kind == "l":
+            return f"[{' ,'.join(value(depth - 1) for _ in range(draw.randint(0, 2)))}]"
+        names = draw.sample(["data", "model", "Var_1"], draw.randint(0, 2))
+        members = (f'"{name}":\n{value(depth - 1)}' for name in names)
+        return draw.choice(scalars) if kind == "s" else f"{{{', '.join(members)}}}"
+
+    def damaged(body):
+        place = draw.choice([n for n, sign in enumerate(f"{body},") if sign in ",:]}"])
+        return body[:place] + draw.choice([*",:]}0x'", "NaN", "{}", "\x0b"]) + body[place:]
+
+    bodies = [value(4) for _ in range(3000)] + [damaged(value(3)) for _ in range(1000)]
+    validated = validate_requests(requests_with(spark, bodies), KEYS)
+    found = validated.orderBy("request_id").select("outcome", "records.var_1").collect()
+    assert list(map(tuple, found)) == list(map(read_plainly, bodies))
+    assert {row.outcome for row in found} == set(BODIES)
+
+
 def test_filtering_on_the_outcome_does_not_parse_again(spark, small_data):
     validated = validate_requests(load_table(spark, small_data, "score_requests"), KEYS)
     filtered = validated.where("outcome = 'ok' AND record_count > 1")
-    assert physical_plan(filtered).count("from_json") == physical_plan(validated).count("from_json")
+    assert physical_plan(filtered).count("parse_request") == 1
 
 
 def test_answers_keep_the_order_of_records_and_count_copies_once(spark, small_data, tmp_path):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sorthouse.session import ship_package
-from sorthouse.sources.file_tree import locate
+from sorthouse.sources.file_tree import open_folder
 
 # Text outside quotes, a quote in the middle of a cell, or a closed quoted part.
 _PIECE = rb'[^"%b]++|(?<=[^,\n])"|"(?:[^"]++|"")*+"'
@@ -31,8 +31,8 @@ _PROBE_SCHEMA = (
 _NO_START = -1
 
 
-def read_chunks(files: DataFrame, chunk_bytes: int, tasks: int) -> DataFrame:
-    """The chunks of each file, given its URI as ``file_path`` and its ``length``.
+def read_chunks(root: str, files: DataFrame, chunk_bytes: int, tasks: int) -> DataFrame:
+    """The chunks of each file, given its ``file_path`` below a root URI and its ``byte_count``.
 
     A chunk has its ``offset`` in the file, and a ``text`` that begins with the file's header.
     """
@@ -41,15 +41,16 @@ def read_chunks(files: DataFrame, chunk_bytes: int, tasks: int) -> DataFrame:
     def probe_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pylist()
-            probes = [row | _probe(row["file_path"], row["offset"], chunk_bytes) for row in rows]
+            probes = [r | _probe(root, r["file_path"], r["offset"], chunk_bytes) for r in rows]
             yield pa.RecordBatch.from_pylist(probes)
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([row | {"text": _read(**row)}])
+                yield pa.RecordBatch.from_pylist([row | {"text": _read(root, **row)}])
 
-    ranges = files.selectExpr("*", f"explode(sequence(0, length - 1, {chunk_bytes})) AS offset")
+    offsets = f"explode(sequence(0, byte_count - 1, {chunk_bytes})) AS offset"
+    ranges = files.selectExpr("file_path", "byte_count AS length", offsets)
     dealt = ranges.repartition(tasks, "file_path", "offset")
     probes = dealt.mapInArrow(probe_ranges, _PROBE_SCHEMA)
     chunks = _chain(probes).repartition(tasks, "file_path", "start")
@@ -76,18 +77,17 @@ def _chain(probes: DataFrame) -> DataFrame:
     )
 
 
-def _open(uri: str) -> io.BufferedReader:
+def _open(root: str, file_path: str) -> io.BufferedReader:
     """Open a file, positioned after its byte order mark if it has one."""
-    system, path = locate(uri)
-    file = io.BufferedReader(system.open_input_file(path))
+    file = io.BufferedReader(open_folder(root).open_input_file(file_path))
     if file.read(len(BOM_UTF8)) != BOM_UTF8:
         file.seek(0)
     return file
 
 
-def _probe(uri: str, offset: int, size: int) -> dict[str, int | bool]:
+def _probe(root: str, file_path: str, offset: int, size: int) -> dict[str, int | bool]:
     """Where the first record starts among the lines that begin in a range, and how they end."""
-    with _open(uri) as file:
+    with _open(root, file_path) as file:
         if offset:
             file.seek(offset - 1)
             file.readline()
@@ -104,8 +104,8 @@ def _probe(uri: str, offset: int, size: int) -> dict[str, int | bool]:
     }
 
 
-def _read(file_path: str, start: int, end: int) -> bytes:
-    with _open(file_path) as file:
+def _read(root: str, file_path: str, start: int, end: int) -> bytes:
+    with _open(root, file_path) as file:
         header = b""
         for line in file:
             header += line

@@ -8,7 +8,6 @@ SQL expressions only.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from sorthouse.functions.literals import name_sql, nested_literal, text_sql
 from sorthouse.operators.fields import CUSTOMER_HEADERS, TARGET_HEADER
 from sorthouse.sources.csv_chunks import read_chunks
-from sorthouse.sources.storage import Storage
+from sorthouse.sources.file_tree import FileTree
 
 # The declared schema of an export: header names and their types.
 EXPORT_SCHEMA = {"ID": "bigint", **dict.fromkeys([*CUSTOMER_HEADERS, TARGET_HEADER], "string")}
@@ -83,29 +82,20 @@ def split_records(files: DataFrame, text: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``split_records`` for a CSV file or a folder of them.
+    """``split_records`` for a CSV file, or for all files under a folder, whatever their names.
 
     Each record's ``file_path`` is relative to ``path``, so it stays the same if the folder moves.
     ``record_index`` rises through a file, with gaps if the file is read in several chunks.
     """
-    storage = Storage(spark)
-    if not storage.exists(path):
-        raise FileNotFoundError(f"There is no CSV file or folder at {path}.")
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    is_large = F.col("length") > chunk_bytes
-    texts = files.where(~is_large).selectExpr(
-        "_metadata.file_path", "0L AS offset", "string(content) AS text"
-    )
-    large = files.where(is_large).select("_metadata.file_path", "length")
-    if large_bytes := large.agg(F.sum("length")).first()[0]:
-        texts = texts.unionByName(read_chunks(large, chunk_bytes, large_bytes // CHUNK_BYTES + 1))
-
-    depth = urlparse(storage.uri(path)).path.rstrip("/").count("/")
-    below_root = F.regexp_replace("file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/?", "")
-    # In a URI path a plus sign stands for itself, but url_decode would read it as a space.
-    decoded = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-    origin = {"file_path": decoded, "record_index": F.expr("offset + record_index")}
-    return split_records(texts, "text").withColumns(origin).drop("offset")
+    tree = FileTree.walk(spark, path)
+    is_large = F.col("byte_count") > chunk_bytes
+    small, large = tree.read(~is_large), tree.listing.where(is_large)
+    texts = small.selectExpr("file_path", "0L AS offset", "string(file_bytes) AS text")
+    if large_bytes := large.agg(F.sum("byte_count")).first()[0]:
+        tasks = large_bytes // CHUNK_BYTES + 1
+        texts = texts.unionByName(read_chunks(tree.uri, large, chunk_bytes, tasks))
+    index = F.expr("offset + record_index")
+    return split_records(texts, "text").withColumn("record_index", index).drop("offset")
 
 
 def parse_records(records: DataFrame, schema: Mapping[str, str] = EXPORT_SCHEMA) -> DataFrame:

@@ -19,6 +19,8 @@ ODD_FILES = {
     "a b+c%20.csv": f'{MARK}"ID",Age,Segmentation\r\n\r\n1," 4\r\n\r\n2 ",A\n2,NA,"N/A"\r\nx,7',
     "nested/long.csv": '\n\nSegmentation,ID,Profession\nA,1,"a, ""b"""\nB,2,x,\nC,3,"",y\n ,,\n',
     "lower.csv": 'ID,age,Notes,Gender\n1,30,"""",\tMale \n1,30,"""",\tMale \n',
+    "_b.csv": "ID\n7\n",
+    "_old/.c.csv": "ID\n8\n",
     "header only.csv": "ID,Age\n",
     "empty.csv": "",
     "huge cell.csv": 'ID,Profession\n1,"' + 'x""\n,' * 20_000 + '"\n',
@@ -68,7 +70,7 @@ def test_records_match_the_plain_reader(spark, small_data, tmp_path, chunk_bytes
 def test_long_records_are_quarantined_with_their_text(spark, tmp_path):
     folder = write_files(tmp_path / "in", ODD_FILES)
     accepted, rejected = import_csv_exports(spark, folder, str(tmp_path / "out"))
-    assert accepted.count() == 8
+    assert accepted.count() == 10
     assert {row["record"] for row in rows_of(rejected)} == {"B,2,x,", 'C,3,"",y'}
 
 

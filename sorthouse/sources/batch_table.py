@@ -7,14 +7,16 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sorthouse.sources.storage import Storage, join_path
-from sorthouse.sources.tables import ACCEPTED, REJECTED, commit_by_verdict, write_table
+from sorthouse.sources.tables import ACCEPTED, REJECTED, staged_by_verdict, write_table
+
+BATCHES_PER_COMPACTION = 16
 
 # The dot hides the folder from readers of the whole table.
 _SNAPSHOTS = ".snapshots"
@@ -41,6 +43,10 @@ class BatchTable:
     def batch_path(self, batch_id: int) -> str:
         return join_path(self.path, f"batch={batch_id}")
 
+    def commit(self, staged: str, batch_id: int) -> bool:
+        """Rename a written folder into the given batch unless that exists; say if it moved."""
+        return self._storage.move_if_absent(staged, self.batch_path(batch_id))
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Add rows as the given batch, unless it exists, and say whether they were added.
 
@@ -51,7 +57,7 @@ class BatchTable:
             written = write_table(rows, staged)
             if written.isEmpty() and self.batch_ids():
                 return False
-            return self._storage.move_if_absent(staged, self.batch_path(batch_id))
+            return self.commit(staged, batch_id)
 
     def read(self) -> DataFrame:
         return self._spark.read.parquet(self.path).drop("batch")
@@ -63,29 +69,55 @@ class KeyedTable(BatchTable):
     A batch holds only the changed rows, so an update costs as much as the change and not as the
     table. Readers keep the row that is greatest by the ``newest`` columns, with null as the
     oldest, and then the one written last.
+
+    After every ``compact_after`` batches the writer merges the table into a snapshot, so a read
+    touches one snapshot and fewer batches than that. It then removes what the snapshot before had
+    replaced, which leaves running readers time to finish, but only what it wrote itself.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], newest: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        newest: Sequence[str] = (),
+        compact_after: int = BATCHES_PER_COMPACTION,
     ) -> None:
         super().__init__(spark, path)
-        self._key, self._newest = key, newest
+        self._key, self._newest, self._compact_after = key, newest, compact_after
+        self._own_batches: set[int] = set()
+        self._own_snapshots: set[int] = set()
 
     def _snapshot_path(self, batch_id: int) -> str:
         return join_path(self.path, _SNAPSHOTS, f"batch={batch_id}")
 
+    def _merged_up_to(self) -> int:
+        """The last batch that the newest snapshot holds, or -1."""
+        return max(self._batch_ids_in(join_path(self.path, _SNAPSHOTS)), default=-1)
+
+    def _batches_after(self, base: int) -> list[int]:
+        return [batch_id for batch_id in self.batch_ids() if batch_id > base]
+
+    def commit(self, staged: str, batch_id: int) -> bool:
+        base = self._merged_up_to()
+        is_new = batch_id > base and super().commit(staged, batch_id)
+        if is_new:
+            self._own_batches.add(batch_id)
+        if len(self._batches_after(base)) >= self._compact_after:
+            self.compact()
+        return is_new
+
     def read(self) -> DataFrame:
-        return self._read_up_to(self.batch_ids())
+        base = self._merged_up_to()
+        return self._read(base, self._batches_after(base))
 
-    def _read_up_to(self, batch_ids: Sequence[int]) -> DataFrame:
+    def _read(self, base: int, batch_ids: Sequence[int]) -> DataFrame:
         if not batch_ids:
-            raise FileNotFoundError(f"Nothing has been written to the table {self.path}.")
-        snapshots = self._batch_ids_in(join_path(self.path, _SNAPSHOTS))
-        base = max((batch_id for batch_id in snapshots if batch_id <= batch_ids[-1]), default=-1)
-        paths = [self.batch_path(batch_id) for batch_id in batch_ids if batch_id > base]
-        if not paths:
+            if base < 0:
+                raise FileNotFoundError(f"Nothing has been written to the table {self.path}.")
             return self._spark.read.parquet(self._snapshot_path(base))
-        rows = self._spark.read.option("basePath", self.path).parquet(*paths)
+        reader = self._spark.read.option("basePath", self.path)
+        rows = reader.parquet(*map(self.batch_path, batch_ids))
         if base >= 0:
             snapshot = self._spark.read.parquet(self._snapshot_path(base))
             rows = rows.unionByName(snapshot.withColumn("batch", F.lit(base)))
@@ -95,24 +127,43 @@ class KeyedTable(BatchTable):
 
     def compact(self) -> None:
         """Merge the batches so far into a snapshot, which readers then use in their place."""
-        batch_ids = self.batch_ids()
+        base = self._merged_up_to()
+        if not (batch_ids := self._batches_after(base)):
+            return
         with self._storage.staging(self.path) as staging:
-            self._read_up_to(batch_ids).write.parquet(staging)
-            self._storage.move_if_absent(staging, self._snapshot_path(batch_ids[-1]))
+            self._read(base, batch_ids).write.parquet(staging)
+            if self._storage.move_if_absent(staging, self._snapshot_path(batch_ids[-1])):
+                self._own_snapshots.add(batch_ids[-1])
+        self._retire(self._own_batches, base + 1, self.batch_path)
+        self._retire(self._own_snapshots, base, self._snapshot_path)
+
+    def _retire(self, own: set[int], before: int, path_of: Callable[[int], str]) -> None:
+        for batch_id in [batch_id for batch_id in own if batch_id < before]:
+            self._storage.remove(path_of(batch_id))
+            own.remove(batch_id)
 
 
 class ScreenedTables:
-    """The batch tables ``folder/accepted`` and ``folder/rejected``, written together."""
+    """The batch tables ``folder/accepted`` and ``folder/rejected``, written together.
+
+    ``accepted_as`` opens the first of them, for example as a ``KeyedTable``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        accepted_as: Callable[[SparkSession, str], BatchTable] = BatchTable,
+    ) -> None:
         self._folder = folder
-        self.accepted = BatchTable(spark, join_path(folder, ACCEPTED))
+        self.accepted = accepted_as(spark, join_path(folder, ACCEPTED))
         self.rejected = BatchTable(spark, join_path(folder, REJECTED))
 
     def write_batch(self, rows: DataFrame, is_accepted: Column, batch_id: int) -> None:
         """Sort rows into the given batch of both tables, completing it if one of them has it."""
-        paths = [self.accepted.batch_path(batch_id), self.rejected.batch_path(batch_id)]
-        commit_by_verdict(rows, self._folder, is_accepted, paths)
+        with staged_by_verdict(rows, self._folder, is_accepted) as (accepted, rejected):
+            self.accepted.commit(accepted, batch_id)
+            self.rejected.commit(rejected, batch_id)
 
     def read_all(self) -> DataFrame:
         """The rows of both tables."""

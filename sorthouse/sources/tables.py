@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from sorthouse.functions.literals import name_sql
 from sorthouse.sources.storage import Storage, join_path
 
 ACCEPTED, REJECTED = VERDICTS = ("accepted", "rejected")
@@ -20,6 +22,10 @@ _CUSTOMER_FIELDS = (
     " work_experience string, spending_score string, family_size string, var_1 string"
 )
 _PARAMS = "array<struct<param:string,setting:double>>"
+_MODEL_FILE = (
+    "input_name string, output_name string, resize_filter string, pixel_divisor int,"
+    " model_bytes binary"
+)
 
 TABLE_SCHEMAS = {
     "segment_customers": (
@@ -48,6 +54,9 @@ TABLE_SCHEMAS = {
         " file_bytes binary"
     ),
     "camera_photos": "photo_id bigint, file_name string, file_bytes binary",
+    "field_photos": "photo_id bigint, file_name string, file_bytes binary",
+    "pretrained_networks": f"network_version bigint, {_MODEL_FILE}",
+    "served_classifiers": f"classifier_version bigint, class_names_json string, {_MODEL_FILE}",
     "image_models": (
         "model_version bigint, class_names_json string,"
         " backbone array<struct<patch:int,weights:array<array<float>>,bias:array<float>>>,"
@@ -102,36 +111,31 @@ def write_screened(
     frame: DataFrame, folder: str, is_accepted: Column, partition_by: Sequence[str] = ()
 ) -> Screened:
     """Sort rows into the new tables ``folder/accepted`` and ``folder/rejected``."""
-    paths = [join_path(folder, name) for name in VERDICTS]
-    taken = any(map(Storage(frame.sparkSession).exists, paths))
-    if taken or not commit_by_verdict(frame, folder, is_accepted, paths, partition_by):
-        raise FileExistsError(f"{folder} already holds the results of another run.")
-    return Screened(*(_read_like(frame, path) for path in paths))
-
-
-def commit_by_verdict(
-    frame: DataFrame,
-    folder: str,
-    is_accepted: Column,
-    paths: Sequence[str],
-    partition_by: Sequence[str] = (),
-) -> bool:
-    """Stage rows in ``folder``, then rename the accepted and the rejected ones to the two paths.
-
-    The rows are computed once and never cached. A path that exists is left as it is; the result
-    says whether both were new.
+    storage, paths = Storage(frame.sparkSession), [join_path(folder, name) for name in VERDICTS]
+    if not any(map(storage.exists, paths)):
+        with staged_by_verdict(frame, folder, is_accepted, partition_by) as staged:
+            if all(map(storage.move_if_absent, staged, paths)):
+                return Screened(*(_read_like(frame, path) for path in paths))
+    raise FileExistsError(f"{folder} already holds the results of another run.")
+
+
+@contextmanager
+def staged_by_verdict(
+    frame: DataFrame, folder: str, is_accepted: Column, partition_by: Sequence[str] = ()
+) -> Iterator[list[str]]:
+    """Two folders inside ``folder``, with the accepted and the rejected rows, ready to be renamed.
+
+    The rows are computed once and never cached.
     """
     storage = Storage(frame.sparkSession)
-    created = []
     with storage.staging(folder) as staging:
         routed = frame.withColumn("verdict", F.when(is_accepted, ACCEPTED).otherwise(REJECTED))
         _write_parquet(routed, staging, ["verdict", *partition_by])
-        for verdict, path in zip(VERDICTS, paths):
-            staged = join_path(staging, f"verdict={verdict}")
-            if not storage.exists(staged):
-                frame.limit(0).write.parquet(staged)
-            created.append(storage.move_if_absent(staged, path))
-    return all(created)
+        paths = [join_path(staging, f"verdict={verdict}") for verdict in VERDICTS]
+        for path in paths:
+            if not storage.exists(path):
+                frame.limit(0).write.parquet(path)
+        yield paths
 
 
 def _write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -141,5 +145,5 @@ def _write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def _read_like(frame: DataFrame, path: str) -> DataFrame:
-    in_order = [f"`{name.replace('`', '``')}`" for name in frame.columns]
+    in_order = list(map(name_sql, frame.columns))
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(in_order)

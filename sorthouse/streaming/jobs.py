@@ -8,6 +8,7 @@ start. ``interval`` is how often to look for input; without it a job stops when
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,15 @@ from sorthouse.operators.monitoring import hourly_outcomes
 from sorthouse.operators.requests import OK, score_records, validate_requests
 from sorthouse.operators.scoring import confidence, score
 from sorthouse.sources import registry
-from sorthouse.sources.batch_table import BatchTable, KeyedTable, ScreenedTables
+from sorthouse.sources.batch_table import (
+    BATCHES_PER_COMPACTION,
+    BatchTable,
+    KeyedTable,
+    ScreenedTables,
+)
 from sorthouse.sources.storage import join_path
 from sorthouse.streaming.queries import first_deliveries, start_query
 
-# Tables of counts are small, so the jobs compact them as they go to keep reads fast.
-BATCHES_PER_COMPACTION = 100
-
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -52,31 +55,29 @@ def _append_by_outcome(rows: DataFrame, output: str, interval: str | None) -> St
 def _upsert_counts(
     counts: DataFrame, key: list[str], output: str, interval: str | None
 ) -> StreamingJob:
-    table = KeyedTable(counts.sparkSession, join_path(output, "counts"), key)
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        table.write_batch(changed, batch_id)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            table.compact()
-
-    return StreamingJob(start_query(counts, write_batch, output, interval), table)
+    path = join_path(output, "counts")
+    table = KeyedTable(counts.sparkSession, path, key, compact_after=BATCHES_PER_COMPACTION)
+    return StreamingJob(start_query(counts, table.write_batch, output, interval), table)
 
 
 def score_requests(
     requests: DataFrame, artifacts: DataFrame, output: str, interval: str | None = None
 ) -> StreamingJob:
     """Append each scored record to ``accepted``, and each bad request to ``rejected``."""
-    once = first_deliveries(requests.select("request_id", "body"), "request_id")
-    scored = score_records(once, registry.load_current(artifacts))
-    return _append_by_outcome(scored, output, interval)
+    # Scoring first leaves the accepted bodies out of the shuffle.
+    scored = score_records(requests.select("request_id", "body"), registry.load_current(artifacts))
+    once = first_deliveries(scored, "request_id", "record_index")
+    return _append_by_outcome(once, output, interval)
 
 
 def score_uploads(
     uploads: DataFrame, model: PictureModel, output: str, k: int = 3, interval: str | None = None
 ) -> StreamingJob:
     """Append each picture's ``k`` best classes to ``accepted``, and bad uploads to ``rejected``."""
-    classified = model.classify_uploads(first_deliveries(uploads, "upload_id"))
-    return _append_by_outcome(ranking.top_classes(classified, k), output, interval)
+    # Classifying first leaves the pictures out of the shuffle.
+    classified = model.classify_uploads(uploads).drop("class_names")
+    once = model.with_class_names(first_deliveries(classified, "upload_id"))
+    return _append_by_outcome(ranking.top_classes(once, k), output, interval)
 
 
 def count_request_outcomes(
@@ -106,17 +107,19 @@ def track_customer_segments(
     output: str,
     model_key: str = registry.BOOSTED_KEY,
     interval: str | None = None,
+    compact_after: int = BATCHES_PER_COMPACTION,
 ) -> StreamingJob:
     """Upsert the segment of each customer's newest profile into ``accepted``.
 
     The table orders a customer's rows by ``updated_at`` and ``row_id``, so an older profile that
     arrives late never wins and the query needs no state. Profiles without a ``customer_id`` go to
-    ``rejected``, whole, as ``profile``.
+    ``rejected``, whole, as ``profile``. The table is compacted every ``compact_after`` batches.
     """
     spark = profiles.sparkSession
     artifact = registry.load_current(artifacts, [model_key])[model_key]
     age, is_anonymous = ["updated_at", "row_id"], F.isnull("customer_id")
-    tables = ScreenedTables(spark, output)
+    by_customer = partial(KeyedTable, key=["customer_id"], newest=age, compact_after=compact_after)
+    tables = ScreenedTables(spark, output, by_customer)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Each anonymous profile is a group of its own, so they neither merge nor pile up.
@@ -130,5 +133,4 @@ def track_customer_segments(
         )
         tables.write_batch(segments, ~is_anonymous, batch_id)
 
-    table = KeyedTable(spark, tables.accepted.path, ["customer_id"], newest=age)
-    return StreamingJob(start_query(profiles, write_batch, output, interval), table)
+    return StreamingJob(start_query(profiles, write_batch, output, interval), tables.accepted)

@@ -22,7 +22,7 @@ _DEFAULT_SETTINGS = {
 }
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
     """Let each key through once, however much later its copies arrive.
 
     Copies can come weeks late and late rows must still count, so there is no watermark. The state
@@ -31,12 +31,13 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch[key].to_numpy(zero_copy_only=False)
-            yield batch.take(np.unique(keys, return_index=True)[1])
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
     # A stream drops duplicates only after the shuffle. Thinning them out first keeps a flood of
     # copies of one row from landing on a single task.
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
 
 
 def start_query(

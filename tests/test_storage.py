@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sorthouse.cli import main
 from sorthouse.session import CHECKPOINT_SETTING, scratch_path, shared_folder
 from sorthouse.sources.batch_table import KeyedTable
+from sorthouse.sources.scratch import scratch_tables
+from sorthouse.sources.storage import Storage
 from sorthouse.sources.tables import small_table, write_screened
 from tests.support import column
 
@@ -56,6 +58,48 @@ def test_upserts_survive_repeats_failures_and_compaction(spark, tmp_path):
     assert not any("batch=0" in path for path in table.read().inputFiles())
 
 
+def upsert(spark, table, batch_id):
+    rows = small_table(spark, [(batch_id % 4, batch_id)], "row_id int, value int")
+    return table.write_batch(rows, batch_id)
+
+
+def test_a_long_run_of_upserts_keeps_reads_and_storage_bounded(spark, tmp_path):
+    upsert(spark, KeyedTable(spark, str(tmp_path), ["row_id"]), 0)
+    table = KeyedTable(spark, str(tmp_path), ["row_id"], compact_after=3)
+    assert all(upsert(spark, table, batch_id) for batch_id in range(1, 10))
+    assert not upsert(spark, table, 2)
+    assert column(table.read(), "value") == [8, 9, 6, 7]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=8", "batch=9"}
+    # The batch of the earlier writer stays, as does what a reader of the last snapshot needs.
+    assert table.batch_ids() == [0, 6, 7, 8, 9]
+    assert {path.name for path in tmp_path.glob(".snapshots/*")} == {"batch=5", "batch=8"}
+
+
+def test_a_crash_during_compaction_loses_nothing(spark, tmp_path, monkeypatch):
+    def open_table():
+        return KeyedTable(spark, str(tmp_path), ["row_id"], compact_after=2)
+
+    def move_or_crash(storage, source, target, move=Storage.move_if_absent):
+        if ".snapshots" in target:
+            raise OSError("crashed")
+        return move(storage, source, target)
+
+    upsert(spark, open_table(), 0)
+    with monkeypatch.context() as patches, pytest.raises(OSError, match="crashed"):
+        patches.setattr(Storage, "move_if_absent", move_or_crash)
+        upsert(spark, open_table(), 1)
+    assert column(open_table().read(), "value") == [0, 1]
+    assert not upsert(spark, open_table(), 1)
+    assert all(".snapshots" in path for path in open_table().read().inputFiles())
+
+
+def test_scratch_tables_go_when_their_job_ends(spark):
+    with scratch_tables(spark) as store:
+        (path,) = store(spark.range(3).coalesce(1)).inputFiles()
+        assert Storage(spark).exists(path)
+    assert not Storage(spark).exists(path)
+
+
 def test_a_named_query_can_be_run_from_the_command_line(spark, small_data, tmp_path):
     main(["query", "features.boolean_modes", small_data, str(tmp_path / "modes")], spark)
     assert spark.read.parquet(str(tmp_path / "modes")).count() == 3

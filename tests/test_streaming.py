@@ -57,11 +57,12 @@ def test_outcome_counts_resume(spark, small_data, tmp_path, artifacts):
 
 def test_customer_segments_resume(spark, small_data, tmp_path, artifacts):
     def start(stream, output):
-        return jobs.track_customer_segments(stream, artifacts, output)
+        return jobs.track_customer_segments(stream, artifacts, output, compact_after=2)
 
     result = run_in_pieces(spark, small_data, tmp_path, "prospects", start)
     segments = result.drop("updated_at", "profile")
     assert_matches_sql(segments, streams_sql.CUSTOMER_SEGMENTS, small_data)
+    assert all("snapshots" in path for path in result.inputFiles())
 
 
 def test_class_error_counts_resume_and_are_compacted(spark, small_data, tmp_path, monkeypatch):

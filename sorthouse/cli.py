@@ -15,7 +15,7 @@ from sorthouse.jobs import picture_scoring, picture_training, segment_scoring, s
 from sorthouse.jobs.segment_training import SplitSettings
 from sorthouse.learning.logistic import LogisticOptions
 from sorthouse.learning.search import C_GRID, BoostingGrids
-from sorthouse.operators.pictures import IMAGE_SIZE, PICTURE_SEED
+from sorthouse.operators.pictures import PICTURE_SEED, InputFormat
 from sorthouse.session import local_session
 from sorthouse.sources import picture_models, registry
 from sorthouse.sources.tables import write_table
@@ -87,7 +87,7 @@ def train_pictures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.models,
         args.output,
         augment=args.augment,
-        image_size=args.image_size,
+        input_format=_gather(InputFormat, args),
         epochs=args.epochs,
         seed=args.seed,
     )
@@ -156,9 +156,9 @@ def _parser() -> argparse.ArgumentParser:
         train_pictures,
         "pictures network models output",
         augment=False,
-        image_size=IMAGE_SIZE,
         epochs=picture_training.EPOCHS,
         seed=PICTURE_SEED,
+        **asdict(InputFormat()),
     )
     add(score_pictures, "pictures models output", k=3)
     add(query, "name tables output")

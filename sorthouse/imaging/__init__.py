@@ -1,4 +1,4 @@
 """NumPy helpers that Spark tasks apply to one picture at a time.
 
-A picture is a float32 array of shape (channel, y, x).
+A picture is an array of shape (channel, y, x): of bytes when just decoded, and else of float32.
 """

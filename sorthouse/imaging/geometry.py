@@ -79,7 +79,7 @@ def _bicubic_bands(size: int, new_size: int) -> Bands:
 def resize_bilinear(picture: np.ndarray, height: int, width: int) -> np.ndarray:
     """Stretch with half-pixel centres, without antialiasing and keeping fractions."""
     if picture.shape[1:] == (height, width):
-        return picture
+        return np.asarray(picture, np.float32)
     wide = _across(picture, _bilinear_bands(picture.shape[2], width))
     return _down(wide, _bilinear_bands(picture.shape[1], height))
 
@@ -100,7 +100,7 @@ def resize(picture: np.ndarray, size: int, resize_filter: str) -> np.ndarray:
 
 
 def divide(picture: np.ndarray, divisor: float) -> np.ndarray:
-    return picture if divisor == 1 else picture / divisor
+    return picture if divisor == 1 else picture / np.float32(divisor)
 
 
 def flip(picture: np.ndarray, flipped: bool) -> np.ndarray:
@@ -123,7 +123,8 @@ def rotate(picture: np.ndarray, degrees: float) -> np.ndarray:
     dx, dy = np.arange(width) - (width - 1) / 2, np.arange(height) - (height - 1) / 2
     pad_x = 2 + max(0, ceil(dx[-1] * (abs(cosine) - 1) + dy[-1] * abs(sine)))
     pad_y = 2 + max(0, ceil(dy[-1] * (abs(cosine) - 1) + dx[-1] * abs(sine)))
-    padded = np.pad(picture, ((0, 0), (pad_y, pad_y), (pad_x, pad_x)), "symmetric")
+    margins = (0, 0), (pad_y, pad_y), (pad_x, pad_x)
+    padded = np.pad(np.asarray(picture, np.float32), margins, "symmetric")
     stride = padded.shape[2]
 
     x = np.float32(dx * cosine + dx[-1] + pad_x) - np.float32(dy * sine)[:, None]
@@ -148,6 +149,6 @@ def rotate(picture: np.ndarray, degrees: float) -> np.ndarray:
 
 def adjust_contrast(picture: np.ndarray, factor: float) -> np.ndarray:
     """Scale each value's distance from its channel's mean, staying within 0 to 255."""
-    adjusted = picture * factor
+    adjusted = picture * np.float32(factor)
     adjusted += picture.mean(axis=(1, 2), keepdims=True) * (1 - factor)
     return adjusted.clip(0, 255, out=adjusted)

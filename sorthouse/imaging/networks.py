@@ -1,10 +1,11 @@
-"""Frozen networks that turn a picture into a feature map of shape (y, x, channel)."""
+"""Frozen networks that turn each of some pictures into a feature map (y, x, channel)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import batched
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -13,7 +14,7 @@ import numpy as np
 class Network(Protocol):
     """Anything picklable with this method can serve as the frozen part of a picture model."""
 
-    def feature_map(self, picture: np.ndarray) -> np.ndarray: ...
+    def feature_maps(self, pictures: Sequence[np.ndarray]) -> Sequence[np.ndarray]: ...
 
 
 class PatchLayer(NamedTuple):
@@ -38,7 +39,10 @@ class PatchNetwork:
             for patch, weights, _ in self.layers
         ]
 
-    def feature_map(self, picture: np.ndarray) -> np.ndarray:
+    def feature_maps(self, pictures: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
+        return list(map(self._feature_map, pictures))
+
+    def _feature_map(self, picture: np.ndarray) -> np.ndarray:
         values = picture
         for (patch, _, bias), kernel in zip(self.layers, self._kernels):
             rows, columns = values.shape[1] // patch, values.shape[2] // patch
@@ -52,26 +56,34 @@ class PatchNetwork:
 
 @dataclass(frozen=True)
 class OnnxNetwork:
-    """A pretrained network in ONNX format, without its classification layers.
+    """A network in ONNX format, with its first input and output unless others are named.
 
-    It takes a batch of pictures with the channels first or last. Its first output is a feature map
-    in the same layout, or one already pooled vector per picture.
+    It takes a batch of pictures with the channels first or last. The output is a feature map in
+    the same layout, or one vector per picture, which counts as a map of a single point.
     """
 
     content: bytes
-
-    @cached_property
-    def _session(self):
-        return _onnx_session(self.content)
-
-    def feature_map(self, picture: np.ndarray) -> np.ndarray:
-        (entry,) = self._session.get_inputs()
-        channels_first = entry.shape[1] == len(picture)
-        batch = np.ascontiguousarray(picture if channels_first else picture.transpose(1, 2, 0))
-        (output,) = self._session.run(None, {entry.name: batch[None]})[0]
-        if output.ndim == 1:
-            return output[None, None]
-        return output.transpose(1, 2, 0) if channels_first else output
+    input_name: str | None = None
+    output_name: str | None = None
+
+    def feature_maps(self, pictures: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
+        session = _onnx_session(self.content)
+        shapes = {entry.name: entry.shape for entry in session.get_inputs()}
+        name = self.input_name or next(iter(shapes))
+        wanted = [self.output_name or session.get_outputs()[0].name]
+        fixed_size, second_axis, *_ = shapes[name]
+        channels_first = second_axis == len(pictures[0])
+
+        size = fixed_size if isinstance(fixed_size, int) else len(pictures)
+        outputs = []
+        for group in batched(pictures, size):
+            filled = [*group, *group[:1] * (size - len(group))]
+            laid_out = filled if channels_first else [one.transpose(1, 2, 0) for one in filled]
+            (results,) = session.run(wanted, {name: np.array(laid_out, np.float32)})
+            outputs.extend(results[: len(group)])
+        if outputs[0].ndim == 1:
+            return [vector[None, None] for vector in outputs]
+        return [output.transpose(1, 2, 0) for output in outputs] if channels_first else outputs
 
 
 @lru_cache(maxsize=2)
@@ -81,4 +93,6 @@ def _onnx_session(content: bytes):
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = options.inter_op_num_threads = 1
+    # Errors reach the caller as exceptions; logging them too would flood the executors' logs.
+    options.log_severity_level = 4
     return onnxruntime.InferenceSession(content, options, ["CPUExecutionProvider"])

@@ -46,8 +46,9 @@ def index_pictures(
     """List the dataset's pictures with their split, class and size, rejecting undecodable ones."""
     sized = pictures.map_pictures(spread(dataset_files(files), "file_path"), [], pictures.SIZE_ONLY)
     index = label_index("class_name", classes).alias("label_index")
-    rows = sized.select("file_path", "split_name", "class_name", index, "width", "height")
-    return write_screened(rows, output, pictures.is_decoded())
+    place = ["file_path", "split_name", "class_name", index]
+    rows = sized.select(*place, "width", "height", "problem")
+    return write_screened(rows, output, pictures.is_measured())
 
 
 def index_picture_folder(spark: SparkSession, root: str, output: str) -> Screened:
@@ -59,7 +60,7 @@ def index_picture_folder(spark: SparkSession, root: str, output: str) -> Screene
 def decode_pictures(files: DataFrame, output: str) -> Screened:
     """Store each picture as an RGB ``tensor`` of its own size, rejecting undecodable files."""
     decoded = pictures.map_pictures(spread(files, "file_path"), [], pictures.TENSOR)
-    return write_screened(decoded, output, pictures.is_decoded())
+    return write_screened(decoded, output, pictures.is_measured())
 
 
 def screen_requests(

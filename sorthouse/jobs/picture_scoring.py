@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.imaging.geometry import RESIZE_FILTERS
+from sorthouse.imaging.networks import Network
 from sorthouse.learning.picture_model import PictureModel
 from sorthouse.operators import metrics, pictures, ranking
 from sorthouse.operators.picture_dataset import dataset_files, grade_by_folder
 from sorthouse.operators.requests import OK
-from sorthouse.operators.sizing import deliveries_once, spread
+from sorthouse.operators.sizing import spread
 from sorthouse.operators.splits import TEST, VALIDATION
-from sorthouse.session import scratch_path
 from sorthouse.sources.batch_table import ScreenedTables
 from sorthouse.sources.file_tree import FileTree
-from sorthouse.sources.picture_models import load_onnx_network
+from sorthouse.sources.scratch import scratch_tables
 from sorthouse.sources.tables import Screened, write_screened, write_table
 
 PIXEL_DIVISORS = (1, 255)
@@ -40,9 +44,13 @@ def score_photos(photos: DataFrame, model: PictureModel, output: str, k: int = 3
 def answer_uploads(
     uploads: DataFrame, model: PictureModel, output: str, k: int = 3
 ) -> Screened:
-    """Write a ranked JSON ``response`` for each good upload, and the reason for each bad one."""
-    classified = model.classify_uploads(deliveries_once(uploads, "upload_id"))
-    answers = ranking.ranked_responses(classified, k)
+    """Write a ranked JSON ``response`` for each good upload, and the reason for each bad one.
+
+    An upload on which a step or the model fails is rejected with the text of that ``error``.
+    """
+    # Copies are dropped from the answers, which spares the pictures a shuffle.
+    classified = model.classify_uploads(spread(uploads, "upload_id"))
+    answers = ranking.ranked_responses(classified, k).dropDuplicates(["upload_id"])
     return write_screened(answers, output, F.col("outcome") == OK)
 
 
@@ -50,63 +58,67 @@ def evaluate_model(files: DataFrame, model: PictureModel, output: str) -> DataFr
     """Write graded predictions for validation and test; return the scores per split and class."""
     held_out = spread(dataset_files(files, VALIDATION, TEST), "file_path")
     graded = grade_by_folder(model.classify(held_out))
-    accepted = write_screened(graded, output, pictures.is_decoded()).accepted
+    accepted = write_screened(graded, output, pictures.is_measured()).accepted
     return metrics.class_scores(accepted, ["split_name"])
 
 
 def embed_pictures(
     files: DataFrame,
-    model_file: str,
+    network: Network,
     output: str,
-    *,
-    image_size: int = pictures.IMAGE_SIZE,
-    pixel_divisor: float = 1.0,
+    input_format: pictures.InputFormat = pictures.InputFormat(),
 ) -> Screened:
-    """Write each picture's pooled ``features`` under a pretrained network in an ONNX file."""
-    network = load_onnx_network(files.sparkSession, model_file)
-    steps = [pictures.resize(image_size), pictures.divide(pixel_divisor)]
-    pooled = pictures.map_pictures(spread(files), steps, pictures.pooled_features(network))
-    return write_screened(pooled, output, pictures.is_decoded())
+    """Write each picture's pooled ``features`` under a pretrained network."""
+    features = pictures.pooled_features(network)
+    pooled = pictures.map_pictures(spread(files), input_format.steps(), features)
+    return write_screened(pooled, output, pictures.is_measured())
 
 
 def update_pooled_features(files: DataFrame, model: PictureModel, folder: str) -> DataFrame:
     """Add the files that a feature table lacks for this model version, and return the table.
 
-    Undecodable files are recorded too, so a later run does not try them again.
+    Files with a ``problem`` are recorded too, so a later run does not try them again.
     """
-    spark = files.sparkSession
-    tables = ScreenedTables(spark, folder)
+    tables = ScreenedTables(files.sparkSession, folder)
     version = F.lit(model.model_version).cast("bigint")
-    batch_id = tables.accepted.next_batch_id()
-    if batch_id:
-        seen = tables.read_all().where(F.col("model_version") == version)
-        # Stored on their own, the few new paths have a known size and can be broadcast. The
-        # pictures then stay where they are.
-        missing = files.select("file_path").join(seen, "file_path", "left_anti")
-        new_paths = write_table(missing, scratch_path(spark, "new-paths"))
-        files = files.join(new_paths, "file_path", "left_semi")
+    is_own = F.col("model_version") == version
+    parts = [files]
+    if tables.accepted.next_batch_id():
+        parts = _unseen_files(files, tables.read_all().where(is_own))
     output = pictures.pooled_features(model.network)
-    pooled = pictures.map_pictures(spread(files, "file_path"), model.input_steps(), output)
-    rows = pooled.select("file_path", version.alias("model_version"), "features")
-    tables.write_batch(rows, F.isnotnull("features"), batch_id)
-    return tables.accepted.read().where(F.col("model_version") == version)
+    for part in parts:
+        pooled = pictures.map_pictures(spread(part, "file_path"), model.input_steps(), output)
+        rows = pooled.select("file_path", version.alias("model_version"), "features", "problem")
+        tables.write_batch(rows, pictures.is_measured(), tables.accepted.next_batch_id())
+    return tables.accepted.read().where(is_own).drop("problem")
+
+
+def _unseen_files(files: DataFrame, seen: DataFrame) -> Iterator[DataFrame]:
+    """The files with new paths, in parts whose paths can be broadcast, so no picture moves."""
+    spark = files.sparkSession
+    with scratch_tables(spark) as store:
+        new_paths = store(files.select("file_path").join(seen, "file_path", "left_anti"))
+        parts = math.ceil(new_paths.count() / limits.BROADCAST_KEYS.value(spark))
+        for part in range(parts):
+            paths = new_paths.where(F.pmod(F.xxhash64("file_path"), parts) == part)
+            yield files.join(F.broadcast(paths), "file_path", "left_semi")
 
 
 def preprocessing_gap(files: DataFrame, model: PictureModel) -> DataFrame:
     """Test accuracy for each way to resize and scale, and its agreement with the model's way."""
     ways = [(name, divisor) for name in RESIZE_FILTERS for divisor in PIXEL_DIVISORS]
-    own = ways.index((model.resize_filter, model.pixel_divisor))
+    own = ways.index((model.input_format.resize_filter, model.input_format.pixel_divisor))
     listed = ", ".join(f"{way}, '{name}', {divisor}" for way, (name, divisor) in enumerate(ways))
-    repeated = spread(dataset_files(files, TEST), "file_path").selectExpr(
+    repeated = pictures.decode(spread(dataset_files(files, TEST), "file_path")).selectExpr(
         "*", f"stack({len(ways)}, {listed}) AS (way, resize_filter, pixel_divisor)"
     )
     steps = [
-        pictures.resize(model.image_size, F.col("resize_filter")),
+        pictures.resize(model.input_format.image_size, F.col("resize_filter")),
         pictures.divide(F.col("pixel_divisor")),
     ]
     scored = pictures.map_pictures(repeated, steps, model.probabilities())
     by_file = (
-        grade_by_folder(model.with_class_names(scored.where(pictures.is_decoded())))
+        grade_by_folder(model.with_class_names(pictures.decodable(scored)))
         .groupBy("file_path", "label")
         .agg(F.expr("sort_array(collect_list(struct(way, prediction))).prediction AS by_way"))
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sorthouse.arrays import softmax, to_lists, to_matrix
 from sorthouse.functions.literals import nested_literal
-from sorthouse.imaging.geometry import BILINEAR
 from sorthouse.imaging.networks import Network
 from sorthouse.learning.models import LinearModel
 from sorthouse.operators import pictures
@@ -22,35 +21,36 @@ from sorthouse.session import ship_package
 
 @dataclass(frozen=True)
 class PictureModel:
-    """The model carries its own resizing and scaling, so serving cannot drift from training."""
+    """The model carries its own resizing and scaling, so serving cannot drift from training.
+
+    Without a ``head``, the network is a whole classifier and its output is the probabilities.
+    """
 
     model_version: int
     class_names: Sequence[str]
     network: Network
-    head: LinearModel
-    image_size: int = pictures.IMAGE_SIZE
-    resize_filter: str = BILINEAR
-    pixel_divisor: float = 1.0
+    head: LinearModel | None
+    input_format: pictures.InputFormat = pictures.InputFormat()
 
     def input_steps(self) -> list[pictures.Step]:
         """The steps from a decoded picture to the network's input."""
-        resize = pictures.resize(self.image_size, self.resize_filter)
-        return [resize, pictures.divide(self.pixel_divisor)]
+        return self.input_format.steps()
 
     def probabilities(self) -> pictures.Output:
         """The measure that gives a network input its ``probabilities``, by class index."""
+        head = self.head
 
-        def measure(picture: np.ndarray) -> tuple:
-            features = pictures.pool(self.network, picture)
-            return (softmax(self.head.scores(features[:, None])).ravel(),)
+        def measure(feature_map: np.ndarray) -> tuple:
+            pooled = pictures.pool(feature_map)
+            return (softmax(head.scores(pooled[:, None])).ravel() if head else pooled,)
 
-        return pictures.Output("probabilities array<double>", measure)
+        return pictures.from_feature_maps(self.network, "probabilities array<double>", measure)
 
     def with_class_names(self, frame: DataFrame) -> DataFrame:
         return frame.withColumn("class_names", nested_literal(self.class_names, "array<string>"))
 
     def classify(self, files: DataFrame) -> DataFrame:
-        """Add ``probabilities``, null for an undecodable file, and the ``class_names``."""
+        """Add ``probabilities``, null for a file with a ``problem``, and the ``class_names``."""
         scored = pictures.map_pictures(files, self.input_steps(), self.probabilities())
         return self.with_class_names(scored)
 

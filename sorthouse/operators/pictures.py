@@ -1,34 +1,47 @@
 """Transformations of picture tables.
 
-A 224x224 picture is 600 KB of floats. ``map_pictures`` therefore runs decoding, any number of
-steps and a final measure in one Arrow pass, so that only what is asked for returns to the JVM and
-pixels are never shuffled. The steps take their settings from Spark columns.
+Files are decoded in the JVM. A 224x224 picture is 600 KB of floats, so ``map_pictures`` then runs
+any number of steps and a final measure in one Arrow pass: only what is asked for returns to the
+JVM, and pixels are never shuffled. The steps take their settings from Spark columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sorthouse import limits
 from sorthouse.arrays import reuse_freed_memory
 from sorthouse.functions.draws import uniform
-from sorthouse.imaging import decoding, geometry
+from sorthouse.imaging import geometry
 from sorthouse.imaging.networks import Network
-from sorthouse.session import ship_package
+from sorthouse.jvm import java_steps
+from sorthouse.session import broadcast_object, ship_package
 
 IMAGE_SIZE = 224
 PICTURE_SEED = 42
+NETWORK_BATCH = 32
+
+UNDECODABLE, PREDICTION_FAILED = "undecodable", "prediction_failed"
+
+_STATUS_SCHEMA = "width int, height int, problem string, error string"
 
 # Results go back to the JVM whenever they reach this size.
 _BATCH_BYTES = 8 * 2**20
 
+# The signature of a PNG, and the length and name of the chunk that states its size.
+_PNG_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
+
 
 @dataclass(frozen=True)
 class Step:
@@ -40,10 +53,11 @@ class Step:
 
 @dataclass(frozen=True)
 class Output:
-    """``measure(picture)`` gives one value for each column of ``schema``."""
+    """``measure`` takes up to ``batch_size`` pictures and gives each a row of ``schema``."""
 
     schema: str
-    measure: Callable[[np.ndarray], tuple]
+    measure: Callable[[Sequence[np.ndarray]], Iterable[tuple]]
+    batch_size: int = 1
 
 
 def resize(size: int = IMAGE_SIZE, resize_filter: str | Column = geometry.BILINEAR) -> Step:
@@ -54,78 +68,139 @@ def divide(divisor: float | Column) -> Step:
     return Step(geometry.divide, [F.lit(divisor)])
 
 
+@dataclass(frozen=True)
+class InputFormat:
+    """How a network wants its pictures: stretched to a square with a filter, and then divided."""
+
+    image_size: int = IMAGE_SIZE
+    resize_filter: str = geometry.BILINEAR
+    pixel_divisor: float = 1.0
+
+    def __post_init__(self) -> None:
+        if self.resize_filter not in geometry.RESIZE_FILTERS:
+            raise ValueError(f"The resize filter must be one of {geometry.RESIZE_FILTERS}.")
+        if min(self.image_size, self.pixel_divisor) <= 0:
+            raise ValueError("The image size and the pixel divisor must be positive.")
+
+    def steps(self, *on_resized: Step) -> list[Step]:
+        """The steps from a decoded picture to the network's input, with any others in between."""
+        resized = resize(self.image_size, self.resize_filter)
+        return [resized, *on_resized, divide(self.pixel_divisor)]
+
+
+def _each(schema: str, measure: Callable[[np.ndarray], tuple]) -> Output:
+    return Output(schema, partial(map, measure))
+
+
 def _flat(picture: np.ndarray) -> np.ndarray:
-    return picture.transpose(1, 2, 0).ravel()
+    return picture.transpose(1, 2, 0).astype(np.float32, order="C").ravel()
 
 
 def _means(picture: np.ndarray) -> np.ndarray:
     return picture.mean(axis=(1, 2), dtype=np.float64)
 
 
-SIZE_ONLY = Output("", lambda picture: ())
+SIZE_ONLY = _each("", lambda picture: ())
 
 # All values in (y, x, channel) order. A table with this column can be mapped again.
-TENSOR = Output(
+TENSOR = _each(
     "tensor struct<height:int,width:int,pixels:array<float>>",
     lambda picture: ((*picture.shape[1:], _flat(picture)),),
 )
 
 # A compact fingerprint of a tensor: its mean colour and the colours along its diagonal.
-SUMMARY = Output(
+SUMMARY = _each(
     "channel_means array<double>, diagonal array<double>",
     lambda picture: (_means(picture), picture.diagonal(0, 1, 2).T.ravel().astype(np.float64)),
 )
 
-CHANNEL_MOMENTS = Output(
+CHANNEL_MOMENTS = _each(
     "channel_means array<double>, channel_stds array<double>",
-    lambda picture: (_means(picture), picture.std(axis=(1, 2), dtype=np.float64)),
+    lambda picture: (_means(picture), [plane.std(dtype=np.float64) for plane in picture]),
 )
 
 
-def feature_maps(network: Network) -> Output:
-    def measure(picture: np.ndarray) -> tuple:
-        values = network.feature_map(picture)
-        return *values.shape, values.astype(np.float32).ravel()
+def from_feature_maps(
+    network: Network, schema: str, measure: Callable[[np.ndarray], tuple]
+) -> Output:
+    """Run pictures through a network in batches, and measure each one's feature map."""
+    return Output(schema, lambda batch: map(measure, network.feature_maps(batch)), NETWORK_BATCH)
+
 
+def feature_maps(network: Network) -> Output:
     schema = "map_height int, map_width int, channel_count int, feature_map array<float>"
-    return Output(schema, measure)
+    return from_feature_maps(network, schema, lambda one: (*one.shape, np.float32(one).ravel()))
 
 
 def pooled_features(network: Network) -> Output:
-    return Output("features array<double>", lambda picture: (pool(network, picture),))
+    return from_feature_maps(network, "features array<double>", lambda one: (pool(one),))
+
 
+def pool(feature_map: np.ndarray) -> np.ndarray:
+    """The mean of each channel."""
+    return feature_map.mean(axis=(0, 1), dtype=np.float64)
 
-def pool(network: Network, picture: np.ndarray) -> np.ndarray:
-    """The mean of each channel of the feature map."""
-    return network.feature_map(picture).mean(axis=(0, 1), dtype=np.float64)
+
+def decode(files: DataFrame) -> DataFrame:
+    """Replace ``file_bytes`` by the decoded ``picture``.
+
+    ``map_pictures`` does this itself; calling it first spares repeated rows a second decoding.
+    """
+    spark = files.sparkSession
+    max_pixels = min(limits.PIXELS.value(spark), limits.PIXELS.default)
+    picture = java_steps(spark).decodePicture(F.col("file_bytes")._jc, max_pixels)
+    return files.withColumn("picture", Column(picture)).drop("file_bytes")
 
 
 def map_pictures(pictures: DataFrame, steps: Sequence[Step], output: Output) -> DataFrame:
-    """Replace ``file_bytes`` or ``tensor`` by the output's columns for the changed picture.
+    """Replace ``file_bytes``, ``picture`` or ``tensor`` by the output for the changed picture.
 
-    Also adds the ``width`` and ``height`` from before the steps. All the new columns are null for
-    a row that cannot be decoded, so a bad file never stops a job.
+    Also adds the ``width`` and ``height`` from before the steps, and a ``problem`` for each row
+    whose output is null: ``undecodable``, ``too_large``, or ``prediction_failed`` with the text of
+    the ``error`` in a step or the measure. So a bad file stops no job and spoils no other row.
     """
-    ship_package(pictures.sparkSession)
-    source = "tensor" if "tensor" in pictures.columns else "file_bytes"
-    added = StructType.fromDDL(", ".join(filter(None, ["width int, height int", output.schema])))
+    source = "tensor" if "tensor" in pictures.columns else "picture"
+    if source not in pictures.columns:
+        pictures = decode(pictures)
+    added = StructType.fromDDL(", ".join(filter(None, [_STATUS_SCHEMA, output.schema])))
     kept = pictures.drop(source, *added.names).schema
+    if source == "picture" and not steps and output is SIZE_ONLY:
+        status = ["picture.width", "picture.height", "picture.problem", "string(NULL) AS error"]
+        return pictures.select(*kept.names, *map(F.expr, status))
+
+    ship_package(pictures.sparkSession)
     settings = [
         F.struct(*(own.alias(f"_{i}") for i, own in enumerate(step.settings))).alias(f"_step{n}")
         for n, step in enumerate(steps)
     ]
-    mapper = _PictureMapper(source, [step.change for step in steps], output, to_arrow_schema(added))
+    shared = broadcast_object(pictures.sparkSession, output)
+    mapper = _PictureMapper([step.change for step in steps], shared, to_arrow_schema(added))
     inputs = pictures.select(source, *settings, *kept.names)
     return inputs.mapInArrow(mapper, StructType(kept.fields + added.fields))
 
 
+@dataclass
+class _Row:
+    """A row on its way: its picture so far, then what was measured, or why there is neither."""
+
+    picture: np.ndarray | None = None
+    size: tuple = (None, None)
+    failure: tuple = (None, None)
+    values: tuple = ()
+
+    def fail(self, error: Exception) -> None:
+        # Running out of memory says nothing about the picture, so Spark should try the task again.
+        if isinstance(error, MemoryError):
+            raise error
+        self.picture, self.failure = None, (PREDICTION_FAILED, f"{type(error).__name__}: {error}")
+
+
 @dataclass
 class _PictureMapper:
     """Maps batches whose columns are the picture, each step's settings, and then the rest."""
 
-    source: str
     changes: Sequence[Callable[..., np.ndarray]]
-    output: Output
+    output: Broadcast[Output]
     added: pa.Schema
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +208,7 @@ class _PictureMapper:
         for batch in batches:
             kept = batch.select(range(1 + len(self.changes), batch.num_columns))
             rows, size = [], 0
-            for end, row in enumerate(self._measure_rows(batch), start=1):
+            for end, row in enumerate(self._results(batch), start=1):
                 rows.append(row)
                 size += _array_bytes(row)
                 if size >= _BATCH_BYTES or end == batch.num_rows:
@@ -144,28 +219,64 @@ class _PictureMapper:
                     )
                     rows, size = [], 0
 
-    def _measure_rows(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+    def _results(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        for rows in batched(self._changed_rows(batch), self.output.value.batch_size):
+            if usable := [row for row in rows if row.picture is not None]:
+                self._measure(usable)
+            for row in rows:
+                result = (*row.size, *row.failure, *row.values)
+                yield result + (None,) * (len(self.added) - len(result))
+
+    def _changed_rows(self, batch: pa.RecordBatch) -> Iterator[_Row]:
         """Neighbouring rows of one picture, such as its epochs, share the steps they agree on."""
         settings = [batch.column(1 + depth).to_pylist() for depth in range(len(self.changes))]
-        stages: list[np.ndarray | None] = []
+        stages: list[np.ndarray] = []
         sources = batch.column(0)
         for index, source in enumerate(sources):
-            if index == 0 or not source.equals(sources[index - 1]):
-                stages = [self._load(source)]
-            if stages[0] is None:
-                yield (None,) * len(self.added)
+            if problem := _problem_of(source):
+                yield _Row(failure=(problem, None))
                 continue
-            for depth, (change, own) in enumerate(zip(self.changes, settings), start=1):
-                if depth == len(stages) or own[index] != own[index - 1]:
-                    stages[depth:] = [change(stages[depth - 1], *own[index].values())]
+            if index == 0 or not source.equals(sources[index - 1]):
+                stages = [_as_picture(source)]
             _, height, width = stages[0].shape
-            yield width, height, *self.output.measure(stages[-1])
-
-    def _load(self, source: pa.Scalar) -> np.ndarray | None:
-        if self.source == "file_bytes" or not source.is_valid:
-            return decoding.decode_rgb(source.as_py())
-        shape = source["height"].as_py(), source["width"].as_py(), 3
-        return source["pixels"].values.to_numpy().reshape(shape).transpose(2, 0, 1).copy()
+            row = _Row(size=(width, height))
+            try:
+                for depth, (change, own) in enumerate(zip(self.changes, settings), start=1):
+                    if depth == len(stages) or own[index] != own[index - 1]:
+                        del stages[depth:]
+                        stages.append(change(stages[-1], *own[index].values()))
+                row.picture = stages[-1]
+            except Exception as error:
+                row.fail(error)
+            yield row
+
+    def _measure(self, rows: Sequence[_Row]) -> None:
+        """If a batch fails, its pictures are tried alone, so that only the culprits fail."""
+        try:
+            results = list(self.output.value.measure([row.picture for row in rows]))
+        except Exception as error:
+            if len(rows) == 1:
+                rows[0].fail(error)
+            else:
+                for row in rows:
+                    self._measure([row])
+        else:
+            for row, values in zip(rows, results, strict=True):
+                row.values = values
+
+
+def _problem_of(source: pa.StructScalar) -> str | None:
+    if not source.is_valid:
+        return UNDECODABLE
+    return source["problem"].as_py() if "problem" in source else None
+
+
+def _as_picture(source: pa.StructScalar) -> np.ndarray:
+    size = source["height"].as_py(), source["width"].as_py()
+    if "pixels" in source:
+        return source["pixels"].values.to_numpy().reshape(*size, 3).transpose(2, 0, 1).copy()
+    planes = np.frombuffer(source["samples"].as_buffer(), np.uint8).reshape(-1, *size)
+    return np.broadcast_to(planes, (3, *size))
 
 
 def _array_bytes(value: object) -> int:
@@ -179,6 +290,21 @@ def is_decoded() -> Column:
     return F.isnotnull("width")
 
 
+def is_measured() -> Column:
+    """Whether ``map_pictures`` gave the row its output."""
+    return F.isnull("problem")
+
+
+def decodable(mapped: DataFrame) -> DataFrame:
+    """The result of ``map_pictures`` without the files that are no complete pictures.
+
+    This is for results that have no place to set rows aside, so any other problem is an error.
+    """
+    trouble = F.raise_error(F.concat_ws(": ", "problem", "error"))
+    stays = F.when(is_measured(), True).when(F.col("problem") == UNDECODABLE, False)
+    return mapped.where(stays.otherwise(trouble)).drop("problem", "error")
+
+
 # Each augmentation in the order it is applied, with the range that its setting is drawn from.
 AUGMENTATIONS = {
     "flipped": (geometry.flip, 0.0, 1.0),
@@ -212,14 +338,16 @@ def augment(names: Sequence[str] = tuple(AUGMENTATIONS)) -> list[Step]:
 
 def size_histogram(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count files by the ``width`` and ``height`` in their headers, without decoding them."""
-    ship_package(files.sparkSession)
-
-    @F.arrow_udf("struct<width:int,height:int>")
-    def stated_size(contents: pa.Array) -> pa.Array:
-        size_type = pa.struct([("width", pa.int32()), ("height", pa.int32())])
-        return pa.array(map(decoding.stated_size, contents.to_pylist()), size_type)
-
-    # A PNG states its size in its first 24 bytes; the rest need not leave the JVM.
-    header = F.expr("IF(startswith(file_bytes, X'89'), substr(file_bytes, 1, 24), file_bytes)")
-    sizes = files.select(*by, stated_size(header).alias("size"))
+    content = F.col("file_bytes")
+
+    def number_at(place: int) -> Column:
+        digits = F.hex(F.substring(content, place, 4))
+        return F.when(F.length(digits) == 8, F.conv(digits, 16, 10).try_cast("int"))
+
+    # A PNG states its size at a fixed place, while a JPEG's segments have to be walked.
+    width, height = (number_at(len(_PNG_START) + place) for place in (1, 5))
+    is_png = F.startswith(content, F.lit(_PNG_START)) & width.isNotNull() & height.isNotNull()
+    walked = Column(java_steps(files.sparkSession).statedSize(content._jc))
+    size = F.when(is_png, F.struct(width.alias("width"), height.alias("height"))).otherwise(walked)
+    sizes = files.select(*by, size.alias("size"))
     return sizes.groupBy(*by, "size.width", "size.height").agg(F.count("*").alias("file_count"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sorthouse.operators.pictures import Output, Step, is_decoded, map_pictures
+from sorthouse.operators.pictures import Output, Step, map_pictures
 from sorthouse.operators.requests import OK
 
 
@@ -15,7 +15,7 @@ def map_uploads(uploads: DataFrame, steps: Sequence[Step], output: Output) -> Da
     """``map_pictures`` for uploads, adding ``byte_count`` and an ``outcome``.
 
     The outcome is ``ok`` or the first reason to refuse the upload. The content decides, never the
-    ending of the name. The picture's columns are null unless the upload is accepted.
+    ending of the name. The output's columns are null unless the upload is accepted.
     """
     refusal = F.expr("""CASE
         WHEN file_bytes IS NULL THEN 'no_file'
@@ -28,5 +28,5 @@ def map_uploads(uploads: DataFrame, steps: Sequence[Step], output: Output) -> Da
             "file_bytes": F.when(refusal.isNull(), F.col("file_bytes")),
         }
     )
-    outcome = F.coalesce("outcome", F.when(is_decoded(), OK).otherwise("undecodable"))
-    return map_pictures(screened, steps, output).withColumn("outcome", outcome)
+    outcome = F.coalesce("outcome", "problem", F.lit(OK))
+    return map_pictures(screened, steps, output).withColumn("outcome", outcome).drop("problem")

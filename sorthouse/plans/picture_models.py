@@ -1,4 +1,4 @@
-"""Applying and extending the newest picture classifier in ``image_models``."""
+"""Applying and extending picture classifiers: those in ``image_models``, and supplied files."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from sorthouse.operators.picture_dataset import is_dataset_file, train_classes
 from sorthouse.operators.splits import TRAIN, VALIDATION
 from sorthouse.plans.pictures import picture_files
 from sorthouse.session import scratch_path
-from sorthouse.sources.picture_models import load_picture_model
+from sorthouse.sources.picture_models import as_exports, load_picture_model
 from sorthouse.sources.tables import load_table, small_table
 
 
@@ -22,12 +22,30 @@ def current_model(spark: SparkSession, data_dir: str) -> PictureModel:
     return load_picture_model(load_table(spark, data_dir, "image_models"))
 
 
+def supplied_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_exports(load_table(spark, data_dir, "pretrained_networks"), "network_version")
+
+
+def pretrained_network_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled features of all files and photos under the newest supplied ONNX network."""
+    model = load_picture_model(supplied_networks(spark, data_dir))
+    files, photos = (
+        load_table(spark, data_dir, table).selectExpr(
+            f"'{table}' AS source_table", f"string({key}) AS picture_key", "file_bytes"
+        )
+        for table, key in [("image_files", "file_path"), ("camera_photos", "photo_id")]
+    )
+    everything, output = files.union(photos), scratch_path(spark, "network-features")
+    embedded = picture_scoring.embed_pictures(everything, model.network, output, model.input_format)
+    return embedded.accepted.drop("problem", "error")
+
+
 def extract_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frozen network's feature map for every picture."""
     model = current_model(spark, data_dir)
     output = pictures.feature_maps(model.network)
     mapped = pictures.map_pictures(picture_files(spark, data_dir), model.input_steps(), output)
-    return mapped.where(pictures.is_decoded()).drop("width", "height")
+    return pictures.decodable(mapped).drop("width", "height")
 
 
 def pooled_image_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +67,25 @@ def evaluate_image_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumnsRenamed({"label": "class_name", "support": "image_count"})
 
 
-def score_camera_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most probable classes of every full-size photo."""
+def _score_photos(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     scored = picture_scoring.score_photos(
-        load_table(spark, data_dir, "camera_photos"),
+        load_table(spark, data_dir, table),
         current_model(spark, data_dir),
         scratch_path(spark, "scored-photos"),
     )
     return scored.select("photo_id", "decoded", "top_class", "classes", "probabilities")
 
 
+def score_camera_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most probable classes of every full-size photo."""
+    return _score_photos(spark, data_dir, "camera_photos")
+
+
+def score_field_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most probable classes of every photo from the field: large, grainy JPEG files."""
+    return _score_photos(spark, data_dir, "field_photos")
+
+
 def answer_image_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per upload: its three most probable classes, or why it was refused."""
     screened = picture_scoring.answer_uploads(
@@ -71,6 +98,18 @@ def answer_image_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def answer_uploads_with_model_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One answer per upload from the newest supplied ONNX classifier, even where that fails."""
+    served = as_exports(load_table(spark, data_dir, "served_classifiers"), "classifier_version")
+    screened = picture_scoring.answer_uploads(
+        load_table(spark, data_dir, "image_uploads"),
+        load_picture_model(served),
+        scratch_path(spark, "upload-responses"),
+    )
+    answers = screened.all_rows()
+    return answers.select("upload_id", "outcome", "top_class", "classes", "probabilities")
+
+
 def serving_preprocess_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What test accuracy is lost if serving resizes or scales pictures unlike training."""
     files = load_table(spark, data_dir, "image_files")

@@ -7,57 +7,70 @@ ordered class names as a JSON file. The greatest version is the current one.
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.arrays import to_matrix
 from sorthouse.imaging.networks import OnnxNetwork, PatchLayer, PatchNetwork
 from sorthouse.learning.models import LinearModel
 from sorthouse.learning.picture_model import PictureModel
+from sorthouse.operators.pictures import InputFormat
 from sorthouse.sources.class_names import CLASS_NAMES_FILE, parse_class_names, write_class_names
+from sorthouse.sources.file_tree import FileTree
 from sorthouse.sources.storage import Storage, join_path
 from sorthouse.sources.tables import TABLE_SCHEMAS, small_table
 
 EXPORT_SCHEMA = (
-    f"{TABLE_SCHEMAS['image_models']}, onnx_network binary,"
+    f"{TABLE_SCHEMAS['image_models']}, onnx_network binary, input_name string, output_name string,"
     " image_size int, resize_filter string, pixel_divisor double"
 )
 
-# A network travels to every task, so its size is checked before it is loaded.
-MAX_NETWORK_BYTES = 512 * 2**20
-
-_INPUT_SETTINGS = ("image_size", "resize_filter", "pixel_divisor")
 _VERSION_FOLDER = "model_version="
+_NETWORK_BYTES = {
+    "backbone": "aggregate(backbone, 0L, (total, own) -> total + 4L * size(flatten(own.weights)))",
+    "onnx_network": "length(onnx_network)",
+}
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).parquet(folder, pathGlobFilter="*.parquet")
 
 
+def as_exports(model_files: DataFrame, version: str) -> DataFrame:
+    """A table of ONNX files in ``model_bytes``, in the form that ``load_picture_model`` reads."""
+    return model_files.withColumnsRenamed({version: "model_version", "model_bytes": "onnx_network"})
+
+
 def load_picture_model(models: DataFrame, version: int | None = None) -> PictureModel:
-    """Load the given version from a table of models, or else the current one."""
+    """Load the given version from a table of models, or else the current one.
+
+    The table may lack any column of ``EXPORT_SCHEMA`` but the version and one kind of network.
+    """
+    size = " + ".join(f"coalesce({s}, 0)" for n, s in _NETWORK_BYTES.items() if n in models.columns)
+    offered = models if version is None else models.where(F.col("model_version") == version)
+    newest = offered.agg(F.max("model_version"), F.max_by(F.expr(size), "model_version"))
+    version, size = newest.first()
     if version is None:
-        version = models.agg(F.max("model_version")).first()[0]
-    size = "aggregate(backbone, 0L, (total, layer) -> total + 4L * size(flatten(layer.weights)))"
-    if "onnx_network" in models.columns:
-        size += " + coalesce(length(onnx_network), 0)"
-    too_large = F.raise_error(f"The network is larger than {MAX_NETWORK_BYTES:,} bytes.")
-    class_names = F.when(F.expr(size) > MAX_NETWORK_BYTES, too_large).otherwise(
-        parse_class_names("class_names_json")
-    )
-    chosen = models.where(F.col("model_version") == version)
-    table = chosen.withColumn("class_names", class_names).toArrow()
-    if not table.num_rows:
         raise LookupError("There is no such exported picture model.")
-    return _from_row({name: table[name][0] for name in table.column_names})
+    limits.NETWORK_BYTES.check(models.sparkSession, size)
+    chosen = models.where(F.col("model_version") == version)
+    if "class_names_json" in models.columns:
+        chosen = chosen.withColumn("class_names", parse_class_names("class_names_json"))
+    table = chosen.toArrow()
+    cells = {name: table[name][0] for name in table.column_names}
+    return _from_row({name: cell for name, cell in cells.items() if cell.is_valid})
 
 
 def _from_row(row: dict[str, pa.Scalar]) -> PictureModel:
-    stored = {name for name, value in row.items() if value.is_valid}
-    if "onnx_network" in stored:
-        network = OnnxNetwork(row["onnx_network"].as_py())
+    def given(*names: str) -> dict:
+        return {name: row[name].as_py() for name in names if name in row}
+
+    if "onnx_network" in row:
+        network = OnnxNetwork(row["onnx_network"].as_py(), **given("input_name", "output_name"))
     else:
         network = PatchNetwork(
             [
@@ -65,33 +78,35 @@ def _from_row(row: dict[str, pa.Scalar]) -> PictureModel:
                 for patch, weights, bias in (layer.values() for layer in row["backbone"])
             ]
         )
-    return PictureModel(
-        row["model_version"].as_py(),
-        row["class_names"].as_py() or [],
-        network,
-        LinearModel(row["head_bias"].values.to_numpy(), to_matrix(row["head_weights"].values)),
-        **{name: row[name].as_py() for name in _INPUT_SETTINGS if name in stored},
-    )
-
-
-def load_onnx_network(spark: SparkSession, path: str) -> OnnxNetwork:
-    """Load a pretrained network from an ONNX file."""
-    files = spark.read.load(path, "binaryFile").where(F.col("length") <= MAX_NETWORK_BYTES)
-    found = files.select("content").take(2)
-    if len(found) != 1:
-        raise ValueError(f"{path} must be one file of at most {MAX_NETWORK_BYTES:,} bytes.")
-    return OnnxNetwork(bytes(found[0].content))
+    head = None
+    if "head_weights" in row:
+        weights = to_matrix(row["head_weights"].values)
+        head = LinearModel(row["head_bias"].values.to_numpy(), weights)
+    class_names = row["class_names"].as_py() if "class_names" in row else []
+    input_format = InputFormat(**given(*asdict(InputFormat())))
+    return PictureModel(row["model_version"].as_py(), class_names, network, head, input_format)
+
+
+def load_onnx_network(
+    spark: SparkSession, path: str, input_name: str | None = None, output_name: str | None = None
+) -> OnnxNetwork:
+    """Load a pretrained network, or a whole classifier, from an ONNX file."""
+    storage = Storage(spark)
+    if not storage.exists(path) or not storage.is_file(path):
+        raise FileNotFoundError(f"There is no model file at {path}.")
+    limits.NETWORK_BYTES.check(spark, storage.size(path))
+    content = FileTree.walk(spark, path).read().toArrow()["file_bytes"][0]
+    return OnnxNetwork(content.as_py(), input_name, output_name)
 
 
 def export_picture_model(spark: SparkSession, model: PictureModel, folder: str) -> int:
     """Export a model under the next free version, whole or not at all, and return that version."""
-    row = {name: getattr(model, name) for name in _INPUT_SETTINGS} | {
-        "class_names_json": json.dumps(list(model.class_names)),
-        "head_weights": model.head.weights.tolist(),
-        "head_bias": model.head.intercepts.tolist(),
-    }
+    row = asdict(model.input_format) | {"class_names_json": json.dumps(list(model.class_names))}
+    if head := model.head:
+        row |= {"head_weights": head.weights.tolist(), "head_bias": head.intercepts.tolist()}
     if isinstance(model.network, OnnxNetwork):
-        row |= {"backbone": [], "onnx_network": model.network.content}
+        names = {"input_name": model.network.input_name, "output_name": model.network.output_name}
+        row |= {"backbone": [], "onnx_network": model.network.content, **names}
     elif isinstance(model.network, PatchNetwork):
         row["backbone"] = [(p, w.tolist(), b.tolist()) for p, w, b in model.network.layers]
     else:

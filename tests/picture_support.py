@@ -17,12 +17,19 @@ PASSES = ["16462646", "77777777", "56565656", "77777777"] * 2
 PASSES[4] = "36463646"
 
 
-def encode_png(samples, colour=2, depth=8, palette=None, interlaced=False) -> bytes:
-    """A PNG of samples (y, x, channel) that uses the five row filters in turn."""
+def chunk(name: bytes, content: bytes) -> bytes:
+    return len(content).to_bytes(4) + name + content + zlib.crc32(name + content).to_bytes(4)
+
 
-    def chunk(name: bytes, content: bytes) -> bytes:
-        return len(content).to_bytes(4) + name + content + zlib.crc32(name + content).to_bytes(4)
+def plain_png(width: int, height: int, grey: int) -> bytes:
+    """A PNG of one shade, which is quick to make at any size."""
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0))
+    pixels = chunk(b"IDAT", zlib.compress(bytes([0] + [grey] * width) * height, 1))
+    return b"\x89PNG\r\n\x1a\n" + header + pixels + chunk(b"IEND", b"")
 
+
+def encode_png(samples, colour=2, depth=8, palette=None, interlaced=False) -> bytes:
+    """A PNG of samples (y, x, channel) that uses the five row filters in turn."""
     height, width, channels = samples.shape
     passes = [list(samples)]
     if interlaced:

@@ -1,14 +1,17 @@
 """Decoding and geometry of single pictures."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sorthouse import limits
 from sorthouse.imaging import geometry
-from sorthouse.imaging.decoding import decode_rgb, stated_size
+from sorthouse.operators import pictures
 from tests import picture_support as plain
-from tests.picture_support import decode_with_spark, encode_jpeg, encode_png
+from tests.picture_support import decode_with_spark, encode_jpeg, encode_png, plain_png
+from tests.support import by_key, rows_of, table
 
 RANDOM = np.random.default_rng(0)
 SIDES = st.integers(1, 70)
@@ -21,19 +24,35 @@ def interleaved(picture):
     return picture.transpose(1, 2, 0)
 
 
-@pytest.mark.parametrize("interlaced", [False, True])
-@pytest.mark.parametrize("size", [(1, 1), (1, 9), (9, 1), (13, 11)])
+def as_photos(spark, contents):
+    return table(spark, "camera_photos", [(n, None, content) for n, content in enumerate(contents)])
+
+
+def decoded(spark, contents):
+    """Each file's RGB values (y, x, channel), or None."""
+    mapped = pictures.map_pictures(as_photos(spark, contents), [], pictures.TENSOR)
+    rows = by_key(mapped, "photo_id")
+    tensors = (rows[number]["tensor"] for number in range(len(rows)))
+    return [t and np.reshape(t["pixels"], (t["height"], t["width"], 3)) for t in tensors]
+
+
 @pytest.mark.parametrize(("colour", "channels", "depth"), PNG_FORMATS)
-def test_png_files_decode_to_their_samples(colour, channels, depth, size, interlaced):
-    samples = RANDOM.integers(0, 2**depth, (*size, channels))
-    palette = RANDOM.integers(0, 256, (256, 3), dtype=np.uint8)
-    content = encode_png(samples, colour, depth, colour == 3 and palette.tobytes(), interlaced)
-    if colour == 3:
-        expected = palette[samples[..., 0]]
-    else:
-        scaled = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
-        expected = scaled[..., [0, 1, 2] if channels > 2 else [0, 0, 0]]
-    assert (interleaved(decode_rgb(content)) == expected).all()
+def test_png_files_decode_to_their_samples(spark, colour, channels, depth):
+    palette = RANDOM.integers(0, 256, (min(2**depth, 256), 3), dtype=np.uint8)
+    cases = [
+        (RANDOM.integers(0, 2**depth, (*size, channels)), interlaced)
+        for size in [(1, 1), (1, 9), (9, 1), (13, 11)]
+        for interlaced in (False, True)
+    ]
+    colours = colour == 3 and palette.tobytes()
+    contents = [encode_png(samples, colour, depth, colours, how) for samples, how in cases]
+    for (samples, _), found in zip(cases, decoded(spark, contents), strict=True):
+        if colour == 3:
+            expected = palette[samples[..., 0]]
+        else:
+            scaled = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
+            expected = scaled[..., [0, 1, 2] if channels > 2 else [0, 0, 0]]
+        assert np.array_equal(found, expected)
 
 
 def textured(height, width, channels):
@@ -43,7 +62,7 @@ def textured(height, width, channels):
     return encode_png(samples, 2 if channels == 3 else 0)
 
 
-def test_jpeg_files_decode_as_in_the_jvm(spark, tmp_path):
+def test_jpeg_files_decode_as_in_the_image_source(spark, tmp_path):
     contents = [
         encode_jpeg(spark, textured(*shape), progressive, restart_interval)
         for shape in [(48, 64, 3), (37, 21, 3), (1, 1, 3), (30, 17, 1)]
@@ -51,8 +70,8 @@ def test_jpeg_files_decode_as_in_the_jvm(spark, tmp_path):
         for restart_interval in (0, 2)
     ]
     assert any(b"\xff\xc2" in content and b"\xff\xd1" in content for content in contents)
-    for content, expected in zip(contents, decode_with_spark(spark, contents, tmp_path)):
-        assert np.abs(interleaved(decode_rgb(content)) - expected).max() <= 3
+    expected = decode_with_spark(spark, contents, tmp_path)
+    assert all(map(np.array_equal, decoded(spark, contents), expected))
 
 
 @pytest.fixture(scope="module", params=["png", "jpeg", "progressive jpeg"])
@@ -61,18 +80,53 @@ def content(request, spark):
     return png if request.param == "png" else encode_jpeg(spark, png, request.param != "jpeg")
 
 
-def test_a_file_that_is_cut_off_anywhere_is_undecodable(content):
-    assert all(decode_rgb(content[:end]) is None for end in range(len(content)))
-    assert {stated_size(content[:end]) for end in range(len(content))} == {None, (12, 10)}
-    assert decode_rgb(content + b"trailing bytes") is not None
+def test_a_file_that_is_cut_off_anywhere_is_undecodable(spark, content):
+    beginnings = [content[:end] for end in range(len(content))]
+    *cut_off, padded = decoded(spark, [*beginnings, content + b"trailing bytes"])
+    assert all(picture is None for picture in cut_off) and padded.shape == (10, 12, 3)
+    sizes = by_key(pictures.size_histogram(as_photos(spark, beginnings)), "width", "height")
+    assert sizes.keys() == {(None, None), (12, 10)}
+
+
+@pytest.mark.parametrize("progressive", [False, True])
+def test_an_end_marker_does_not_make_up_for_missing_scan_data(spark, progressive):
+    # These files are corrupted on purpose.
+    content = encode_jpeg(spark, textured(40, 40, 3), progressive)
+    scan = content.index(b"\xff\xda")
+    ends = [scan, scan + 14, scan + 20, len(content) - 12]
+    assert decoded(spark, [content[:end] + b"\xff\xd9" for end in ends]) == [None] * len(ends)
 
 
-def test_damaged_files_never_raise(content):
+def test_damaged_files_never_raise(spark, content):
     # Each byte in turn is corrupted on purpose.
-    for position in range(len(content)):
-        for value in (0, 1, 0x10, 0xFF):
-            picture = decode_rgb(content[:position] + bytes([value]) + content[position + 1 :])
-            assert picture is None or len(picture) == 3
+    damaged = [
+        content[:position] + bytes([value]) + content[position + 1 :]
+        for position in range(len(content))
+        for value in (0, 1, 0x10, 0xFF)
+    ]
+    sized = pictures.map_pictures(as_photos(spark, damaged), [], pictures.SIZE_ONLY)
+    assert {row["problem"] for row in rows_of(sized)} <= {None, "undecodable"}
+
+
+def test_photos_of_real_size_decode_unless_they_are_incomplete(spark, large_data):
+    contents = pq.read_table(f"{large_data}/field_photos.parquet")["file_bytes"].to_pylist()
+    sized = pictures.map_pictures(as_photos(spark, contents), [], pictures.SIZE_ONLY)
+    for row in rows_of(sized):
+        content = contents[row["photo_id"]]
+        assert (row["problem"] is None) == (b"\xff\xda" in content and content[-2:] == b"\xff\xd9")
+
+
+def test_a_huge_picture_is_kept_unless_a_limit_is_set(spark, set_limit):
+    photos = as_photos(spark, [plain_png(12_000, 9_000, grey=51)])
+    (row,) = rows_of(pictures.map_pictures(photos, [pictures.resize(8)], pictures.SUMMARY))
+    assert (row["width"], row["height"]) == (12_000, 9_000)
+    assert row["channel_means"] == pytest.approx([51] * 3)
+
+    set_limit(limits.PIXELS, 100_000_000)
+    refused = pictures.map_pictures(photos, [], pictures.SIZE_ONLY)
+    assert refused.first().problem == "too_large"
+    with pytest.raises(Exception, match="too_large"):
+        pictures.decodable(refused).count()
 
 
 @EXAMPLES

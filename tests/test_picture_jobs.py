@@ -2,21 +2,28 @@
 
 import hashlib
 import json
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
+from sorthouse import limits
 from sorthouse.cli import main
 from sorthouse.jobs import ingestion, picture_scoring
 from sorthouse.jobs.picture_training import store_picture_features, train_picture_classifier
+from sorthouse.jvm import java_steps
+from sorthouse.operators.pictures import InputFormat
 from sorthouse.sources.file_tree import FileTree
 from sorthouse.sources.picture_models import export_picture_model, load_picture_model, read_exports
+from sorthouse.sources.tables import load_table
 from tests.picture_support import coloured_dataset, small_network, write_tree
 from tests.support import by_key, column, physical_plan, rows_of, table
 
 FILES = coloured_dataset()
 CLASSES = ["Absent", "Leek", "Red Bean", "plum"]
+SMALL = InputFormat(16)
 BROKEN = {"train/Absent/empty.png", "train/Leek/cut off.png"}
 
 
@@ -33,7 +40,7 @@ def root(folder):
 @pytest.fixture(scope="module")
 def run(spark, root, folder):
     paths = str(folder / "models"), str(folder / "run")
-    options = {"augment": True, "image_size": 16, "epochs": 4}
+    options = {"augment": True, "input_format": SMALL, "epochs": 4}
     return train_picture_classifier(spark, root, small_network(), *paths, **options)
 
 
@@ -45,6 +52,16 @@ def test_walking_finds_every_file_however_the_work_is_shared(spark, tmp_path, en
     assert sorted(map(tuple, tree.read().collect())) == sorted(files.items())
 
 
+def test_a_task_hands_on_what_a_large_folder_holds_beyond_its_budget(spark, tmp_path):
+    files = {f"hot/{n}": b"" for n in range(500)} | {f"hot/sub {n}/x": b"1" for n in range(100)}
+    tree = FileTree.walk(spark, write_tree(tmp_path, files), entries_per_task=50)
+    assert by_key(tree.listing, "file_path").keys() == files.keys()
+
+    folder = java_steps(spark).folder(spark._jsparkSession, tree.uri)
+    one_task = DataFrame(folder.list(spark.sql("SELECT 'hot'")._jdf, 50), spark)
+    assert Counter(row["byte_count"] for row in rows_of(one_task)) == {0: 500, None: 100}
+
+
 def test_a_single_file_is_a_tree_of_its_own(spark, root):
     path = "train/Leek/more/_DSC 1+2%20.JPG"
     found = FileTree.walk(spark, f"{root}/{path}").read().collect()
@@ -109,10 +126,10 @@ def test_the_whole_export_gives_the_reported_predictions(spark, run):
 def test_exports_are_versioned_and_keep_their_input_settings(spark, run, folder):
     models = folder / "models"
     assert json.loads((models / "model_version=1/class_names.json").read_text()) == CLASSES
-    changed = replace(run.model, resize_filter="bicubic", pixel_divisor=255.0)
+    changed = replace(run.model, input_format=InputFormat(16, "bicubic", 255))
     assert export_picture_model(spark, changed, str(models)) == 2
     newest = load_picture_model(read_exports(spark, str(models)))
-    assert (newest.image_size, newest.resize_filter, newest.pixel_divisor) == (16, "bicubic", 255)
+    assert newest.input_format == changed.input_format
     assert (newest.head.weights == run.model.head.weights).all()
     with pytest.raises(LookupError):
         load_picture_model(table(spark, "image_models", []))
@@ -120,8 +137,8 @@ def test_exports_are_versioned_and_keep_their_input_settings(spark, run, folder)
 
 def test_the_head_depends_only_on_the_train_pictures(spark, tmp_path):
     def weights(name, files):
-        output = str(tmp_path / name)
-        features = store_picture_features(files, CLASSES, small_network(), output, image_size=16)
+        network, output = small_network(), str(tmp_path / name)
+        features = store_picture_features(files, CLASSES, network, output, input_format=SMALL)
         return features.fit_head(augment=False, epochs=2)[-1].weights
 
     everything = table(spark, "image_files", list(FILES.items()))
@@ -138,14 +155,15 @@ def test_scoring_a_folder_from_the_command_line(spark, run, root, folder, tmp_pa
         picture_scoring.score_folder(spark, root, run.model, str(tmp_path / "none"), k=0)
 
 
-def test_a_later_run_pools_only_new_files_and_new_versions(spark, run, tmp_path):
+def test_a_later_run_pools_only_new_files_and_new_versions(spark, run, tmp_path, set_limit):
+    set_limit(limits.BROADCAST_KEYS, 20)
     files = table(spark, "image_files", list(FILES.items()))
     train = files.where("file_path LIKE 'train/%'")
     picture_scoring.update_pooled_features(train, run.model, str(tmp_path))
     stored = picture_scoring.update_pooled_features(files, run.model, str(tmp_path))
     assert set(by_key(stored, "file_path")) == set(FILES) - BROKEN
-    second_batch = spark.read.parquet(*map(str, tmp_path.glob("*/batch=1")))
-    assert second_batch.count() == len(FILES) - train.count()
+    later_batches = spark.read.parquet(*map(str, tmp_path.glob("*/batch=[12]")))
+    assert later_batches.count() == len(FILES) - train.count()
 
     newer = replace(run.model, model_version=7)
     stored = picture_scoring.update_pooled_features(train, newer, str(tmp_path))
@@ -156,3 +174,14 @@ def test_large_picture_tables_are_not_shuffled(spark, run, large_plans):
     files = table(spark, "image_files", list(FILES.items()))
     plan = physical_plan(picture_scoring.preprocessing_gap(files, run.model))
     assert "Exchange" not in plan.split("MapInArrow")[1]
+
+
+def test_repeated_uploads_are_dropped_without_shuffling_pictures(
+    spark, run, small_data, large_plans, monkeypatch
+):
+    monkeypatch.setattr(picture_scoring, "write_screened", lambda answers, *_: answers)
+    uploads = load_table(spark, small_data, "image_uploads")
+    plan = physical_plan(picture_scoring.answer_uploads(uploads, run.model, "unused"))
+    on_answers, on_pictures = plan.split("MapInArrow")
+    assert "Exchange" in on_answers and "Exchange" not in on_pictures
+    assert "file_bytes" not in on_answers

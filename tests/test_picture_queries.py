@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sorthouse.operators import pictures as steps
+from sorthouse.operators.picture_dataset import dataset_files
 from sorthouse.plans import picture_models, pictures, streams
 from sorthouse.sources.tables import load_table
 from tests import picture_support as plain
@@ -184,6 +185,26 @@ def test_evaluation_and_the_preprocessing_gap(spark, small_data, files, model):
         name: (sum(truth == name), sum(own == name), sum((truth == name) & (own != name)))
         for name in {*truth, *own}
     }
+    rankings = (ranked(model, plain.resized(pixels)) for pixels in test.values())
+    chances = [ranking.get(name, 0) for name, ranking in zip(truth, rankings)]
+    losses = -np.log(np.clip(chances, 1e-7, 1 - 1e-7))
+    for name, row in by_key(scores, "class_name").items():
+        support, predicted, wrong = counts[name]
+        hits = support - wrong
+        assert row["precision"] == hits / max(predicted, 1)
+        assert row["recall"] == hits / max(support, 1)
+        assert row["f1"] == 2 * hits / (support + predicted)
+        loss = pytest.approx(losses[truth == name].mean(), 1e-3, 1e-5) if support else None
+        assert row["log_loss"] == loss
+
+
+def test_the_returned_softmax_layer_classifies_unseen_pictures(spark, large_data):
+    head = by_key(picture_models.fit_softmax_head(spark, large_data), "class_name")
+    weights, bias = (np.array([row[part] for row in head.values()]) for part in ("weights", "bias"))
+    pooled = dataset_files(picture_models.pooled_image_features(spark, large_data))
+    unseen = rows_of(pooled.where((pooled.split_name != "train") & pooled.class_name.isin(*head)))
+    predicted = [list(head)[np.argmax(weights @ row["features"] + bias)] for row in unseen]
+    assert np.mean([name == row["class_name"] for name, row in zip(predicted, unseen)]) >= 0.9
 
 
 def test_batches_cover_the_pictures_of_the_train_classes(spark, small_data):

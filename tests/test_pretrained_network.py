@@ -1,16 +1,30 @@
 """A network in an ONNX file can take the place of the frozen network."""
 
+import json
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from sorthouse.jobs.picture_scoring import embed_pictures
+from sorthouse import limits
+from sorthouse.cli import main
+from sorthouse.jobs.picture_scoring import answer_uploads, embed_pictures
 from sorthouse.learning.models import LinearModel
 from sorthouse.learning.picture_model import PictureModel
+from sorthouse.operators import pictures
+from sorthouse.operators.pictures import InputFormat
+from sorthouse.plans.picture_models import (
+    answer_uploads_with_model_file,
+    pretrained_network_features,
+)
 from sorthouse.sources import picture_models
-from tests.picture_support import encode_png
-from tests.support import by_key, column, table
+from sorthouse.sources.tables import load_table
+from tests import picture_support as plain
+from tests.picture_support import coloured_dataset, encode_png, write_tree
+from tests.support import by_key, column, rows_of, table
 
-pytest.importorskip("onnxruntime")
+onnxruntime = pytest.importorskip("onnxruntime")
 
 
 def field(number: int, *content: bytes | int) -> bytes:
@@ -38,10 +52,10 @@ def files(spark):
     return table(spark, "image_files", [("orange", picture), ("text", b"not a picture")])
 
 
-def test_pictures_are_embedded_with_the_given_scale(files, mean_colour_network, tmp_path):
-    accepted, rejected = embed_pictures(
-        files, mean_colour_network, str(tmp_path / "out"), image_size=8, pixel_divisor=255
-    )
+def test_pictures_are_embedded_with_the_given_scale(spark, files, mean_colour_network, tmp_path):
+    network = picture_models.load_onnx_network(spark, mean_colour_network)
+    scaled = InputFormat(8, pixel_divisor=255)
+    accepted, rejected = embed_pictures(files, network, str(tmp_path / "out"), scaled)
     assert by_key(accepted, "file_path")["orange"]["features"] == pytest.approx([1, 0.2, 0])
     assert list(by_key(rejected, "file_path")) == ["text"]
 
@@ -50,13 +64,103 @@ def test_an_export_carries_the_network(spark, files, mean_colour_network, tmp_pa
     network = picture_models.load_onnx_network(spark, mean_colour_network)
     head = LinearModel(np.zeros(3), np.eye(3))
     folder = str(tmp_path / "models")
-    picture_models.export_picture_model(spark, PictureModel(0, [], network, head, 8), folder)
+    trained = PictureModel(0, [], network, head, InputFormat(8))
+    picture_models.export_picture_model(spark, trained, folder)
     model = picture_models.load_picture_model(picture_models.read_exports(spark, folder))
     found = column(model.classify(files), "probabilities", "file_path")
     assert found == [pytest.approx([1, 0, 0]), None]
 
 
-def test_a_network_too_large_to_send_to_tasks_is_refused(spark, mean_colour_network, monkeypatch):
-    monkeypatch.setattr(picture_models, "MAX_NETWORK_BYTES", 10)
-    with pytest.raises(ValueError, match="at most 10 bytes"):
+def test_a_network_too_large_to_send_to_tasks_is_refused(spark, mean_colour_network, set_limit):
+    set_limit(limits.NETWORK_BYTES, 10)
+    with pytest.raises(ValueError, match="more than 10 bytes"):
         picture_models.load_onnx_network(spark, mean_colour_network)
+
+
+def test_pictures_go_in_batches_and_a_failure_spoils_no_other(spark):
+    def measure(batch):
+        if any(picture[0, 0, 0] == 40 for picture in batch):
+            raise ValueError("too dull")
+        return [(len(batch),)] * len(batch)
+
+    rows = [(n, None, encode_png(np.full((1, 1, 3), n))) for n in range(70)]
+    step = pictures.resize(1, F.when(F.col("photo_id") == 69, "unknown").otherwise("bilinear"))
+    output = pictures.Output("batch_size int", measure, pictures.NETWORK_BATCH)
+    mapped = pictures.map_pictures(table(spark, "camera_photos", rows), [step], output)
+    sizes = column(mapped, "batch_size", "photo_id")
+    assert sizes == [32] * 32 + [1] * 8 + [None] + [1] * 23 + [5] * 5 + [None]
+    errors = column(mapped.where("problem = 'prediction_failed'"), "error", "photo_id")
+    assert errors[0] == "ValueError: too dull" and "resize filter" in errors[1]
+
+
+def newest(data_dir, name):
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    return max(rows, key=lambda row: next(iter(row.values())))
+
+
+def run_alone(model_file, pixels):
+    """A model file's output for one picture, straight from the runtime."""
+    resize = plain.resized if model_file["resize_filter"] == "bilinear" else plain.resized_bicubic
+    given = {model_file["input_name"]: np.float32([resize(pixels) / model_file["pixel_divisor"]])}
+    session = onnxruntime.InferenceSession(model_file["model_bytes"])
+    return session.run([model_file["output_name"]], given)[0][0]
+
+
+def test_features_are_those_of_the_newest_supplied_network(spark, small_data, tmp_path):
+    found = by_key(pretrained_network_features(spark, small_data), "picture_key")
+    rows = rows_of(load_table(spark, small_data, "image_files"))
+    decoded = plain.decode_with_spark(spark, [row["file_bytes"] for row in rows], tmp_path)
+    for row, pixels in zip(rows, decoded):
+        assert (row["file_path"] in found) == (pixels is not None)
+        if pixels is not None:
+            expected = run_alone(newest(small_data, "pretrained_networks"), pixels).mean((0, 1))
+            assert found[row["file_path"]]["features"] == pytest.approx(expected, 1e-3, 1e-4)
+
+
+def test_uploads_are_answered_by_the_newest_supplied_classifier(spark, medium_data, tmp_path):
+    found = by_key(answer_uploads_with_model_file(spark, medium_data), "upload_id")
+    uploads = load_table(spark, medium_data, "image_uploads")
+    rows = rows_of(uploads.where("file_name != '' AND length(file_bytes) > 0"))
+    decoded = plain.decode_with_spark(spark, [row["file_bytes"] for row in rows], tmp_path)
+    classifier = newest(medium_data, "served_classifiers")
+    for row, pixels in zip(rows, decoded):
+        answer = found[row["upload_id"]]
+        if pixels is None:
+            assert answer["outcome"] == "undecodable"
+        elif answer["outcome"] == "prediction_failed":
+            with pytest.raises(Exception, match="ONNXRuntimeError"):
+                run_alone(classifier, pixels)
+        else:
+            best = sorted(run_alone(classifier, pixels), reverse=True)[:3]
+            assert answer["probabilities"] == pytest.approx(best, 0.01, 1e-6)
+
+
+def test_a_classifier_that_fails_on_grey_rejects_only_that_upload(spark, small_data, tmp_path):
+    served = load_table(spark, small_data, "served_classifiers")
+    exports = picture_models.as_exports(served, "classifier_version")
+    contents = [encode_png(np.full((4, 4, 3), colour)) for colour in ([9, 9, 9], [200, 30, 0])]
+    rows = [(number, None, None, "a.png", contents[number > 0]) for number in range(9)]
+    uploads = table(spark, "image_uploads", rows)
+    model = picture_models.load_picture_model(exports)
+    accepted, rejected = answer_uploads(uploads, model, str(tmp_path))
+    (failed,) = rows_of(rejected)
+    assert (failed["upload_id"], failed["outcome"]) == (0, "prediction_failed") and failed["error"]
+    tops = [json.loads(row["response"])["top_prediction"]["class"] for row in rows_of(accepted)]
+    assert len(tops) == 8 and set(tops) <= set(model.class_names)
+
+
+def test_training_uses_and_exports_the_format_of_the_network(spark, small_data, tmp_path):
+    dataset, supplied = coloured_dataset(), newest(small_data, "pretrained_networks")
+    (tmp_path / "network.onnx").write_bytes(supplied["model_bytes"])
+    root = write_tree(tmp_path / "pictures", dataset)
+    paths = [str(tmp_path / name) for name in ("network.onnx", "models", "run")]
+    options = ["--resize-filter", "bicubic", "--pixel-divisor", "255", "--epochs", "3"]
+    main(["train-pictures", root, *paths, *options], spark)
+
+    metrics = by_key(spark.read.parquet(str(tmp_path / "run/metrics")), "split_name")
+    assert metrics["validation"]["accuracy"] == 1
+    model = picture_models.load_picture_model(picture_models.read_exports(spark, paths[1]))
+    assert model.input_format == InputFormat(224, "bicubic", 255)
+    served = by_key(model.classify(table(spark, "image_files", list(dataset.items()))), "file_path")
+    for row in rows_of(spark.read.parquet(str(tmp_path / "run/predictions"))):
+        assert row["probabilities"] == pytest.approx(served[row["file_path"]]["probabilities"])

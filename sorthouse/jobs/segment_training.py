@@ -1,11 +1,11 @@
-"""Training segment models from CSV exports and publishing them to a registry.
+"""Training segment models and publishing them to a registry.
 
-Both jobs split the labelled records, fit the features on train, search by cross-validation within
+The jobs split the labelled records, fit the features on train, search by cross-validation within
 train, and refit the winner on train and validation with the same features. The folds share the
 statistics of the whole train split. Test rows influence nothing and are only reported on.
 
-Under ``output`` they write ``records/accepted``, ``records/rejected``, ``search``,
-``predictions`` and ``metrics``.
+Under ``output`` they write ``search``, ``predictions`` and ``metrics``, and for CSV exports also
+``records/accepted`` and ``records/rejected``.
 """
 
 from __future__ import annotations
@@ -19,16 +19,15 @@ from pyspark.sql import functions as F
 
 from sorthouse.learning import search
 from sorthouse.learning.artifact import Artifact
-from sorthouse.learning.boosting import fit_boosted_trees
+from sorthouse.learning.boosting import BoostingParams, fit_boosted_trees
 from sorthouse.learning.examples import Examples, training_examples
+from sorthouse.learning.fold_scores import Metric, check_metric
 from sorthouse.learning.logistic import LogisticOptions, fit_logistic
 from sorthouse.learning.models import Forest, LinearModel
-from sorthouse.learning.tallies import check_metric
-from sorthouse.learning.trees import BoostingParams
 from sorthouse.operators import metrics, splits
 from sorthouse.operators.features import fit_features
 from sorthouse.operators.fields import CUSTOMER_HEADERS, TARGET, TARGET_HEADER
-from sorthouse.operators.labels import class_labels
+from sorthouse.operators.labels import class_labels, class_sizes, labelled
 from sorthouse.operators.scoring import score
 from sorthouse.sources import csv_exports, registry
 from sorthouse.sources.storage import join_path
@@ -68,21 +67,36 @@ def train_logistic_model(
     *,
     model_key: str = registry.LOGISTIC_KEY,
     settings: SplitSettings = SplitSettings(LOGISTIC_SEED),
-    metric: str = "balanced_accuracy",
+    metric: Metric = "balanced_accuracy",
     c_grid: Sequence[float] = search.C_GRID,
     options: LogisticOptions = LogisticOptions(),
 ) -> TrainingRun:
     """Choose the penalty strength of a logistic regression, refit it and publish it."""
-    check_metric(metric)
-    recipe = _Recipe(
-        standardize=True,
-        search=lambda examples: search.search_logistic(
-            examples, c_grid, metric=metric, options=options, refit=False
-        ),
-        refit=lambda examples, params: fit_logistic(examples, params["C"], options),
-        metadata={"algorithm": "logistic regression", **asdict(options)},
-    )
-    return _train(spark, csv_path, registry_folder, output, model_key, settings, recipe)
+    job = _Job(_logistic(metric, c_grid, options), settings, registry_folder, model_key, output)
+    return job.run(_labelled_records(spark, csv_path, join_path(output, "records")), _IDENTITY)
+
+
+def train_two_class_model(
+    customers: DataFrame,
+    positive: str,
+    registry_folder: str,
+    output: str,
+    *,
+    model_key: str = "two_class",
+    identity: Sequence[str] = ("row_id",),
+    settings: SplitSettings = SplitSettings(LOGISTIC_SEED),
+    metric: Metric = "roc_auc",
+    c_grid: Sequence[float] = search.C_GRID,
+    options: LogisticOptions = LogisticOptions(),
+) -> TrainingRun:
+    """Publish a logistic model that tells one segment, as class 1, from the rest, as class 0."""
+    recipe = _logistic(metric, c_grid, options, positive_segment=positive)
+    job = _Job(recipe, settings, registry_folder, model_key, output)
+    target = (F.col(TARGET) == positive).cast("int").cast("string")
+    rows = labelled(customers, TARGET).withColumn(TARGET, target)
+    if len(class_sizes(rows, TARGET)) < 2:
+        raise ValueError(f"Training needs rows of the segment {positive!r} and of other segments.")
+    return job.run(rows, identity)
 
 
 def train_boosted_model(
@@ -93,7 +107,7 @@ def train_boosted_model(
     *,
     model_key: str = registry.BOOSTED_KEY,
     settings: SplitSettings = SplitSettings(BOOSTED_SEED),
-    metric: str = "accuracy",
+    metric: Metric = "accuracy",
     grids: search.BoostingGrids = search.BoostingGrids(),
 ) -> TrainingRun:
     """Tune boosted trees in three stages, refit the winner and publish it."""
@@ -104,7 +118,8 @@ def train_boosted_model(
         refit=lambda examples, params: fit_boosted_trees(examples, BoostingParams(**params)),
         metadata={"algorithm": "gradient-boosted trees"},
     )
-    return _train(spark, csv_path, registry_folder, output, model_key, settings, recipe)
+    job = _Job(recipe, settings, registry_folder, model_key, output)
+    return job.run(_labelled_records(spark, csv_path, join_path(output, "records")), _IDENTITY)
 
 
 @dataclass(frozen=True)
@@ -117,35 +132,86 @@ class _Recipe:
     metadata: Mapping[str, object]
 
 
-def _train(
-    spark: SparkSession,
-    csv_path: str,
-    registry_folder: str,
-    output: str,
-    model_key: str,
-    settings: SplitSettings,
-    recipe: _Recipe,
-) -> TrainingRun:
-    registry.check_model_key(model_key)
-    split = splits.stratified_split(
-        _labelled_records(spark, csv_path, join_path(output, "records")),
-        TARGET,
-        _IDENTITY,
-        seed=settings.seed,
-        held_out_fraction=settings.held_out_fraction,
-        validation_fraction=settings.validation_fraction,
+def _logistic(
+    metric: Metric, c_grid: Sequence[float], options: LogisticOptions, **metadata: object
+) -> _Recipe:
+    check_metric(metric)
+    return _Recipe(
+        standardize=True,
+        search=lambda examples: search.search_logistic(
+            examples, c_grid, metric=metric, options=options, refit=False
+        ),
+        refit=lambda examples, params: fit_logistic(examples, params["C"], options),
+        metadata={"algorithm": "logistic regression", **asdict(options), **metadata},
     )
-    fitted, found = _search_and_refit(split, settings, recipe)
-    write_table(found.to_frame(spark), join_path(output, "search"))
 
-    name = registry.publish(spark, fitted, registry_folder, model_key)
-    (artifact,) = registry.load_artifacts(registry.read_registry(spark, registry_folder), [name])
-    scored = score(split, artifact).drop(*artifact.state.roles.fields)
-    predictions = write_table(scored, join_path(output, "predictions"))
-    by_split = metrics.summarize(metrics.grade_predictions(predictions, TARGET), ["split_name"])
-    report = write_table(by_split, join_path(output, "metrics"))
-    logger.info("Published %s with %s, CV score %.4f", name, artifact.cv_params, artifact.cv_score)
-    return TrainingRun(artifact, predictions, report)
+
+@dataclass(frozen=True)
+class _Job:
+    recipe: _Recipe
+    settings: SplitSettings
+    registry_folder: str
+    model_key: str
+    output: str
+
+    def __post_init__(self) -> None:
+        registry.check_model_key(self.model_key)
+
+    def run(self, rows: DataFrame, identity: Sequence[str]) -> TrainingRun:
+        spark = rows.sparkSession
+        split = self._split_and_fold(rows, identity)
+        fitted, found = self._search_and_refit(split)
+        write_table(found.to_frame(spark), join_path(self.output, "search"))
+
+        name = registry.publish(spark, fitted, self.registry_folder, self.model_key)
+        published = registry.read_registry(spark, self.registry_folder)
+        (artifact,) = registry.load_artifacts(published, [name])
+        scored = score(split, artifact).drop(*artifact.state.roles.fields)
+        predictions = write_table(scored, join_path(self.output, "predictions"))
+        report = _metrics_by_split(predictions, artifact.class_labels)
+        logger.info("Published %s with %s, CV score %.4f", name, fitted.cv_params, fitted.cv_score)
+        stored_report = write_table(report, join_path(self.output, "metrics"))
+        return TrainingRun(artifact, predictions, stored_report)
+
+    def _split_and_fold(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Add the ``split_name`` and, for train only, the ``fold``."""
+        settings = self.settings
+        split = splits.stratified_split(
+            rows,
+            TARGET,
+            identity,
+            seed=settings.seed,
+            held_out_fraction=settings.held_out_fraction,
+            validation_fraction=settings.validation_fraction,
+        )
+        is_train = F.col("split_name") == splits.TRAIN
+        train = split.where(is_train)
+        fold = splits.fold_of(train, TARGET, identity, seed=settings.seed, folds=settings.folds)
+        return split.withColumn("fold", F.when(is_train, fold))
+
+    def _search_and_refit(self, split: DataFrame) -> tuple[Artifact, search.Search]:
+        recipe, labels = self.recipe, class_labels(split, TARGET)
+        train = splits.rows_of(split, splits.TRAIN)
+        state = fit_features(train, standardize=recipe.standardize)
+        with training_examples(train, state, TARGET, labels, self.settings.folds) as examples:
+            found = recipe.search(examples)
+        with training_examples(splits.refit_rows(split), state, TARGET, labels) as examples:
+            found = replace(found, model=recipe.refit(examples, found.best.params))
+        metadata = {"target": TARGET, **asdict(self.settings), **recipe.metadata}
+        return found.to_artifact(examples, **metadata), found
+
+
+def _metrics_by_split(predictions: DataFrame, labels: Sequence[str]) -> DataFrame:
+    report = metrics.summarize(metrics.grade_predictions(predictions, TARGET), ["split_name"])
+    if len(labels) != 2:
+        return report
+    positives = (F.col(TARGET) == labels[1]).cast("int")
+    sides = {"positives": positives, "negatives": 1 - positives}
+    scored = predictions.withColumns({"score": F.col("probabilities")[labels[1]], **sides})
+    areas = metrics.ranked_pairs(scored, ["split_name"]).selectExpr(
+        "split_name", "try_divide(wins, double(positives) * negatives) AS roc_auc"
+    )
+    return report.join(areas, "split_name")
 
 
 def _labelled_records(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
@@ -167,19 +233,3 @@ def _labelled_records(spark: SparkSession, csv_path: str, output: str) -> DataFr
     if TARGET in absent:
         raise ValueError(f"No file at {csv_path} has the target column {TARGET_HEADER!r}.")
     return accepted.drop("reason", "record", *absent)
-
-
-def _search_and_refit(
-    split: DataFrame, settings: SplitSettings, recipe: _Recipe
-) -> tuple[Artifact, search.Search]:
-    labels = class_labels(split, TARGET)
-    train = splits.rows_of(split, splits.TRAIN)
-    state = fit_features(train, standardize=recipe.standardize)
-    folded = splits.stratified_folds(
-        train, TARGET, _IDENTITY, seed=settings.seed, folds=settings.folds
-    )
-    with training_examples(folded, state, TARGET, labels, settings.folds) as examples:
-        found = recipe.search(examples)
-    with training_examples(splits.refit_rows(split), state, TARGET, labels) as examples:
-        found = replace(found, model=recipe.refit(examples, found.best.params))
-    return found.to_artifact(examples, target=TARGET, **asdict(settings), **recipe.metadata), found

@@ -1,44 +1,50 @@
 """Multiclass gradient-boosted trees, for many parameter sets and folds at once.
 
-Spark bins the training profiles and packs them into blocks. What follows depends on their size:
-
-* Large: the blocks stay on the executors. All models grow in lockstep, and one Spark job per tree
-  level sums the gradient histograms of every model, class and node.
-* Small enough to broadcast: each model is fitted by a task of its own, which saves thousands of
-  short jobs.
-
-Both ways give the same trees.
+Spark bins the training profiles, which then stay on the executors at every table size. All models
+grow in lockstep, and one job per tree level sums the gradient histograms of every model, class and
+node. A search takes thousands of such jobs, so they run in the JVM; see ``jvm/Booster.java``.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass, field
-from itertools import accumulate
+import json
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sorthouse.arrays import reuse_freed_memory
+from sorthouse.jvm import java_steps
 from sorthouse.learning.binning import Cuts, find_cuts
 from sorthouse.learning.examples import Examples
-from sorthouse.learning.histograms import Block, BlockScores
-from sorthouse.learning.models import Forest
-from sorthouse.learning.partials import sum_partials
-from sorthouse.learning.trees import BoostingParams, Grower, Step
-from sorthouse.operators.sizing import persisted
-from sorthouse.session import shared_folder, ship_package
-from sorthouse.sources.storage import Storage, join_path
-from sorthouse.sources.tables import write_table
+from sorthouse.learning.models import LEAF, NODE, Forest
+from sorthouse.session import ship_package, use_shared_checkpoints
+
+# With fewer profiles than this, starting a task at every tree level outweighs its work.
+_MIN_PROFILES_PER_TASK = 4_000
+
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+@dataclass(frozen=True)
+class BoostingParams:
+    """``n_estimators`` steps each add one tree per class.
+
+    ``min_child_weight`` bounds a child's summed Hessian, not its row count. ``reg_alpha`` and
+    ``reg_lambda`` are the L1 and L2 penalties on leaf values.
+    """
 
-# Running scores are saved after this many steps; tasks replay the steps taken since.
-_STEPS_PER_SAVE = 8
+    max_depth: int = 3
+    min_child_weight: float = 1.0
+    learning_rate: float = 0.3
+    n_estimators: int = 100
+    reg_alpha: float = 0.0
+    reg_lambda: float = 1.0
+
+    def __post_init__(self) -> None:
+        if min(self.max_depth, self.n_estimators) < 1 or self.learning_rate <= 0:
+            raise ValueError("max_depth, n_estimators and learning_rate must be positive.")
+        if min(self.min_child_weight, self.reg_alpha, self.reg_lambda) < 0:
+            raise ValueError("min_child_weight, reg_alpha and reg_lambda must not be negative.")
 
 
 @dataclass(frozen=True)
@@ -60,34 +66,20 @@ class Fitted:
 
 
 class Booster:
-    """Binned examples, ready for any number of fits. Use it in a ``with`` block."""
+    """Examples with their cuts, ready for any number of fits.
+
+    The trees do not depend on ``partitions``, which by default follows the number of profiles.
+    """
 
-    def __init__(self, examples: Examples, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
-        self.folds = examples.folds
-        self._spark = examples.profiles.sparkSession
-        self._partitions = examples.partitions
-        self._classes = len(examples.labels)
+    def __init__(self, examples: Examples, partitions: int | None = None) -> None:
+        count = examples.profiles.count()
+        if not count:
+            raise ValueError("There are no rows to train on.")
+        self.examples = examples
         self._cuts = find_cuts(examples)
-        self._whole = None
-        with ExitStack() as resources:
-            self._blocks = resources.enter_context(persisted(_pack(examples, self._cuts)))
-            size = self._blocks.agg(F.sum(F.length("block"))).first()[0]
-            if size is None:
-                raise ValueError("There are no rows to train on.")
-            if size <= max_broadcast_bytes:
-                self._whole = self._spark.sparkContext.broadcast(self._merge_blocks())
-                resources.callback(self._whole.destroy)
-            self._resources = resources.pop_all()
-
-    def __enter__(self) -> Booster:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._resources.close()
-
-    def _merge_blocks(self) -> Block:
-        bins, counts, _ = zip(*map(pickle.loads, self._blocks.toArrow()["block"].to_pylist()))
-        return Block.build(np.concatenate(bins, -1), np.concatenate(counts, -1), self._cuts)
+        binned = _binned(examples, self._cuts)
+        by_size = binned.coalesce(max(2, count // _MIN_PROFILES_PER_TASK))
+        self._profiles = binned.repartition(partitions, "bins") if partitions else by_size
 
     def fit(self, params: BoostingParams) -> Forest:
         """Fit one model on all the examples."""
@@ -96,174 +88,49 @@ class Booster:
     def fit_all(self, fits: Sequence[Fit]) -> list[Fitted]:
         if not fits:
             return []
-        if self._whole is not None:
-            return self._fit_side_by_side(fits)
-        rows = _ClusterRows(self._blocks, self._partitions, self._cuts, self._classes, fits)
-        try:
-            return _boost(fits, rows, self._cuts, self._classes)
-        finally:
-            rows.close()
-
-    def _fit_side_by_side(self, fits: Sequence[Fit]) -> list[Fitted]:
-        whole, cuts, classes = self._whole, self._cuts, self._classes
-
-        def fit_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reuse_freed_memory()
-            for batch in batches:
-                for index in batch["id"].to_pylist():
-                    rows = _TaskRows(BlockScores(whole.value, cuts, fits[index].held_out))
-                    (fitted,) = _boost([fits[index]], rows, cuts, classes)
-                    yield pa.record_batch({"id": [index], "fitted": [pickle.dumps(fitted)]})
-
-        tasks = self._spark.range(0, len(fits), 1, len(fits))
-        results = dict(tasks.mapInArrow(fit_own, "id bigint, fitted binary").collect())
-        return [pickle.loads(results[index]) for index in range(len(fits))]
+        spark, folds = self._profiles.sparkSession, self.examples.folds
+        use_shared_checkpoints(spark)
+        cuts = {"feature": self._cuts.feature.tolist(), "bin": self._cuts.bin.tolist()}
+        asked = [replace(fit, held_out=folds) if fit.held_out is None else fit for fit in fits]
+        results = java_steps(spark).boost(
+            self._profiles._jdf,
+            len(self.examples.labels),
+            folds,
+            json.dumps(cuts),
+            json.dumps(list(map(asdict, asked)), default=np.generic.item),
+        )
+        return [self._fitted(**result) for result in json.loads(results)]
+
+    def _fitted(self, trees: list[dict], tallies: dict[str, list[float]]) -> Fitted:
+        classes = len(self.examples.labels)
+        nodes = [self._nodes(**tree) for tree in trees]
+        forest = Forest(np.zeros(classes), [index % classes for index in range(len(nodes))], nodes)
+        by_steps = {int(at): np.reshape(sums, (2, classes, -1)) for at, sums in tallies.items()}
+        return Fitted(forest if nodes else None, by_steps)
+
+    def _nodes(self, cut: list[int], below: list[int], leaf: list[float]) -> np.ndarray:
+        def node(cut: int, below: int, leaf: float) -> tuple:
+            if cut == LEAF:
+                return LEAF, 0.0, LEAF, LEAF, leaf
+            return self._cuts.feature[cut], self._cuts.threshold[cut], below, below + 1, 0.0
+
+        return np.array(list(map(node, cut, below, leaf)), dtype=NODE)
 
 
 def fit_boosted_trees(examples: Examples, params: BoostingParams = BoostingParams()) -> Forest:
     """Fit one model on all the examples."""
-    with Booster(examples) as booster:
-        return booster.fit(params)
+    return Booster(examples).fit(params)
 
 
-def _pack(examples: Examples, cuts: Cuts) -> DataFrame:
-    unpack = examples.unpacker()
+def _binned(examples: Examples, cuts: Cuts) -> DataFrame:
+    """Each profile's ``bins``, a byte per feature, and its ``counts``."""
+    state = examples.state
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, counts = unpack(batch)
-            block = Block.build(cuts.to_bins(features), counts, cuts)
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+            bins = [row.tobytes() for row in cuts.to_bins(state.feature_matrix(batch)).T]
+            yield pa.record_batch({"bins": pa.array(bins, pa.binary()), "counts": batch["counts"]})
 
     ship_package(examples.profiles.sparkSession)
-    return examples.profiles.mapInArrow(to_blocks, "block binary")
-
-
-def _boost(
-    fits: Sequence[Fit], rows: _TaskRows | _ClusterRows, cuts: Cuts, classes: int
-) -> list[Fitted]:
-    """Grow all the fits step by step, asking ``rows`` for whatever depends on the data."""
-    results = [Fitted() for _ in fits]
-    trees = [[] for _ in fits]
-    for count in range(1, max(fit.params.n_estimators for fit in fits) + 1):
-        running = {i: fit for i, fit in enumerate(fits) if count <= fit.params.n_estimators}
-        growers = {i: Grower(fit.params, classes) for i, fit in running.items()}
-        while growing := {i: g.step for i, g in growers.items() if g.step.leaves is None}:
-            for index, sums in zip(growing, rows.sums(growing)):
-                growers[index].grow(sums)
-        rows.add({index: grower.step for index, grower in growers.items()})
-
-        for index, fit in running.items():
-            if fit.keep_trees:
-                trees[index] += growers[index].step.to_trees(classes, cuts)
-        if due := [index for index, fit in running.items() if count in fit.tally_at]:
-            for index, tallies in zip(due, rows.tallies(due)):
-                results[index].tallies[count] = tallies
-
-    for fit, result, own in zip(fits, results, trees):
-        if fit.keep_trees:
-            tree_classes = list(range(classes)) * fit.params.n_estimators
-            result.forest = Forest(np.zeros(classes), tree_classes, own)
-    return results
-
-
-class _TaskRows:
-    """The broadcast block, as the single fit of a task sees it."""
-
-    def __init__(self, scores: BlockScores) -> None:
-        self._scores = scores
-
-    def sums(self, growing: Mapping[int, Step]) -> list[np.ndarray]:
-        return [self._scores.sums(growing[0])]
-
-    def add(self, finished: Mapping[int, Step]) -> None:
-        self._scores.add(finished[0])
-
-    def tallies(self, due: Sequence[int]) -> list[np.ndarray]:
-        return [self._scores.tally() for _ in due]
-
-
-class _ClusterRows:
-    """Blocks spread over the executors, each beside the scores that every fit gives it.
-
-    The scores are saved to the shared folder every few steps, so a lost executor costs only a
-    re-read of its blocks.
-    """
-
-    def __init__(
-        self, blocks: DataFrame, partitions: int, cuts: Cuts, classes: int, fits: Sequence[Fit]
-    ) -> None:
-        self._frame = blocks.withColumn("scores", F.lit(None).cast("binary"))
-        self._partitions, self._cuts, self._classes = partitions, cuts, classes
-        self._held_out = [fit.held_out for fit in fits]
-        self._unsaved: list[Mapping[int, Step]] = []
-        self._saved = ExitStack()
-
-    def close(self) -> None:
-        self._saved.close()
-
-    def _restorer(self, wanted: Sequence[int]) -> Callable[[dict], Iterator[BlockScores]]:
-        """A function for tasks that yields the wanted fits' current scores on a stored block."""
-        cuts, held_out, unsaved = self._cuts, self._held_out, list(self._unsaved)
-
-        def restore(stored: dict) -> Iterator[BlockScores]:
-            block = pickle.loads(stored["block"])
-            saved = pickle.loads(stored["scores"]) if stored["scores"] else {}
-            for index in wanted:
-                scores = BlockScores(block, cuts, held_out[index], saved.get(index))
-                for steps in unsaved:
-                    scores.add(steps[index])
-                yield scores
-
-        return restore
-
-    def _sum(
-        self,
-        wanted: Sequence[int],
-        shapes: Sequence[tuple[int, ...]],
-        measure: Callable[[int, BlockScores], np.ndarray],
-    ) -> list[np.ndarray]:
-        """Sum a measure of each wanted fit over all blocks, in one job."""
-        restore = self._restorer(wanted)
-
-        def compute(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(
-                np.concatenate(list(map(measure, wanted, restore(stored))), axis=None)
-                for stored in batch.to_pylist()
-            )
-
-        ends = list(accumulate(int(np.prod(shape)) for shape in shapes))
-        total = sum_partials(self._frame, self._partitions, (ends[-1],), compute)
-        return [part.reshape(shape) for part, shape in zip(np.split(total, ends), shapes)]
-
-    def sums(self, growing: Mapping[int, Step]) -> list[np.ndarray]:
-        slots = [len(own.levels[-1]) if own.levels else self._classes for own in growing.values()]
-        shapes = [(2, count, len(self._cuts.feature) + 1) for count in slots]
-        return self._sum(list(growing), shapes, lambda index, scores: scores.sums(growing[index]))
-
-    def tallies(self, due: Sequence[int]) -> list[np.ndarray]:
-        shapes = [(2, self._classes, self._classes + 1)] * len(due)
-        return self._sum(due, shapes, lambda _, scores: scores.tally())
-
-    def add(self, finished: Mapping[int, Step]) -> None:
-        self._unsaved.append(finished)
-        if len(self._unsaved) == _STEPS_PER_SAVE:
-            self._save(list(finished))
-
-    def _save(self, running: Sequence[int]) -> None:
-        restore = self._restorer(running)
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for stored in batch.to_pylist():
-                    scores = {index: own.scores for index, own in zip(running, restore(stored))}
-                    yield pa.RecordBatch.from_pylist([{**stored, "scores": pickle.dumps(scores)}])
-
-        spark = self._frame.sparkSession
-        previous, self._saved = self._saved, ExitStack()
-        with previous:
-            folder = self._saved.enter_context(Storage(spark).staging(shared_folder(spark)))
-            updated = self._frame.mapInArrow(update, self._frame.schema)
-            table = write_table(updated, join_path(folder, "scores")).coalesce(self._partitions)
-        self._frame = self._saved.enter_context(persisted(table))
-        self._unsaved = []
+    schema = examples.profiles.selectExpr("binary(NULL) AS bins", "counts").schema
+    return examples.profiles.mapInArrow(to_bins, schema)

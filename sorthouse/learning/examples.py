@@ -20,10 +20,7 @@ from sorthouse.learning.partials import sum_partials
 from sorthouse.operators.features import FeatureState
 from sorthouse.operators.fields import parse_fields
 from sorthouse.operators.labels import label_index
-from sorthouse.operators.sizing import input_bytes, persisted
-
-_INPUT_BYTES_PER_PARTITION = 64 * 2**20
-_MAX_PARTITIONS_PER_CORE = 8
+from sorthouse.operators.sizing import partitions_for, persisted
 
 Unpacked = tuple[np.ndarray, np.ndarray]
 
@@ -73,11 +70,7 @@ def training_examples(
     """Count and cache the profiles of labelled rows. With several folds, rows need a ``fold``."""
     if len(labels) < 2:
         raise ValueError(f"Training needs at least two classes; found {list(labels)}.")
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    by_size = input_bytes(frame) / _INPUT_BYTES_PER_PARTITION
-    partitions = int(np.clip(by_size, cores, _MAX_PARTITIONS_PER_CORE * cores))
-
-    fields = state.roles.fields
+    partitions, fields = partitions_for(frame), state.roles.fields
     fold = F.col("fold") if folds > 1 else F.lit(0)
     counted = (
         parse_fields(frame, state.roles)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import inheritable_thread_target
@@ -21,6 +21,7 @@ from sorthouse.learning.examples import Examples
 from sorthouse.learning.models import LinearModel
 
 PENALTIES = ("l2", "l1", "none")
+SOLVERS = ("auto", "newton", "mllib")
 
 _CONCURRENT_FITS = 8
 
@@ -30,15 +31,35 @@ _MIN_ROWS_PER_TASK = 20_000
 
 @dataclass(frozen=True)
 class LogisticOptions:
-    """What all the fits of one search have in common."""
+    """What all the fits of one search have in common.
+
+    Two classes get the binomial model, whose first class has no coefficients of its own, unless
+    ``multinomial`` is set. Both solvers reach the same optimum. MLlib scans the data some hundred
+    times per model; Newton's method fits all the models in about ten shared scans, but cannot
+    handle ``l1`` and its sums grow with the square of the coefficients. ``auto`` takes it for up to
+    ``max_newton_coefficients``.
+    """
 
     penalty: str = "l2"
     one_vs_rest: bool = False
+    multinomial: bool = False
     max_iterations: int = 1000
+    solver: str = "auto"
+    max_newton_coefficients: int = 600
 
     def __post_init__(self) -> None:
         if self.penalty not in PENALTIES:
             raise ValueError(f"Unknown penalty {self.penalty!r}; choose one of {PENALTIES}.")
+        if self.solver not in SOLVERS or (self.solver, self.penalty) == ("newton", "l1"):
+            raise ValueError(f"The solver must be one of {SOLVERS}, and not newton for l1.")
+        if self.one_vs_rest and self.multinomial:
+            raise ValueError("A model cannot be both one_vs_rest and multinomial.")
+
+    def uses_newton(self, examples: Examples) -> bool:
+        if self.solver != "auto":
+            return self.solver == "newton"
+        coefficients = len(examples.labels) * (len(examples.state.feature_columns) + 1)
+        return self.penalty != "l1" and coefficients <= self.max_newton_coefficients
 
     def strength(self, c: float) -> float:
         """The weight of the penalty against the summed loss."""
@@ -57,13 +78,15 @@ def fit_logistic(
 def fit_logistic_models(
     examples: Examples, fits: Sequence[tuple[float, int | None]], options: LogisticOptions
 ) -> list[LinearModel]:
-    """Fit a model for each pair of ``c`` and fold to leave out.
+    """Fit a model for each pair of ``c`` and fold to leave out."""
+    if len(examples.labels) == 2 and not (options.multinomial or options.one_vs_rest):
+        # The binomial model is the second class against the rest, beside a first that scores 0.
+        second = np.array([0.0, 1.0])
+        both = fit_logistic_models(examples, fits, replace(options, one_vs_rest=True))
+        return [LinearModel(m.intercepts * second, m.weights * second[:, None]) for m in both]
 
-    MLlib scans the data some hundred times per model. Where the penalty is smooth and the model
-    narrow, Newton's method fits all the models in about ten shared scans instead.
-    """
     fits = [(options.strength(c), held_out) for c, held_out in fits]
-    if options.penalty != "l1" and newton.is_narrow(examples):
+    if options.uses_newton(examples):
         return newton.fit_together(examples, fits, options.one_vs_rest, options.max_iterations)
 
     @inheritable_thread_target(examples.profiles.sparkSession)

@@ -49,6 +49,11 @@ class Forest:
     tree_classes: Sequence[int]
     trees: Sequence[np.ndarray]
 
+    def first_steps(self, steps: int) -> Forest:
+        """The forest as it was after some steps of one tree per class."""
+        count = steps * len(self.intercepts)
+        return Forest(self.intercepts, self.tree_classes[:count], self.trees[:count])
+
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Evaluate each node on all rows at once, which is far faster than walking row by row."""
         index_type = np.min_scalar_type(max(map(len, self.trees), default=0)).type

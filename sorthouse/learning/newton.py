@@ -13,9 +13,6 @@ import numpy as np
 from sorthouse.learning.examples import Examples, split_counts
 from sorthouse.learning.models import LinearModel
 
-# The Hessian grows with the square of this; beyond it, first-order steps are cheaper.
-MAX_COEFFICIENTS = 600
-
 # A fit ends when the next step promises less than this share of the objective.
 _TOLERANCE = 1e-9
 
@@ -23,10 +20,6 @@ _TOLERANCE = 1e-9
 _SLICE_ENTRIES = 2**20
 
 
-def is_narrow(examples: Examples) -> bool:
-    return len(examples.labels) * (len(examples.state.feature_columns) + 1) <= MAX_COEFFICIENTS
-
-
 def fit_together(
     examples: Examples,
     fits: Sequence[tuple[float, int | None]],

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import count, product
+from itertools import batched, count, product
 from statistics import fmean
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from sorthouse.learning import tallies
 from sorthouse.learning.artifact import Artifact
-from sorthouse.learning.boosting import Booster, Fit
-from sorthouse.learning.examples import Examples, split_counts
+from sorthouse.learning.boosting import Booster, BoostingParams, Fit, Fitted
+from sorthouse.learning.examples import Examples
+from sorthouse.learning.fold_scores import (
+    FoldScore,
+    Metric,
+    check_metric,
+    is_tallied,
+    metric_name,
+    score_models,
+)
 from sorthouse.learning.logistic import LogisticOptions, fit_logistic_models
 from sorthouse.learning.models import Forest, LinearModel
-from sorthouse.learning.trees import BoostingParams
 from sorthouse.sources.tables import small_table
 
 # Twelve values from 0.001 to 100, evenly spaced in their logarithms.
@@ -57,15 +63,8 @@ class Candidate:
     held_out_counts: Sequence[int]
 
     @classmethod
-    def from_tallies(
-        cls, params: Mapping[str, float], by_fold: Sequence[np.ndarray], metric: str
-    ) -> Candidate:
-        return cls(
-            params,
-            [tallies.score(train, metric) for train, _ in by_fold],
-            [tallies.score(held_out, metric) for _, held_out in by_fold],
-            [tallies.tallied_rows(held_out) for _, held_out in by_fold],
-        )
+    def of(cls, params: Mapping[str, float], by_fold: Sequence[FoldScore]) -> Candidate:
+        return cls(params, *map(list, zip(*by_fold)))
 
     @property
     def mean_score(self) -> float:
@@ -122,60 +121,46 @@ def search_logistic(
     examples: Examples,
     c_grid: Sequence[float] = C_GRID,
     *,
-    metric: str = "balanced_accuracy",
+    metric: Metric = "balanced_accuracy",
     options: LogisticOptions = LogisticOptions(),
     refit: bool = True,
 ) -> Search:
     """Cross-validate each penalty strength on the examples' folds."""
-    tallies.check_metric(metric)
+    check_metric(metric)
     fits = list(product(c_grid, range(examples.folds)))
     models = fit_logistic_models(examples, fits, options)
-
-    def tally_all(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.stack(
-            [
-                tallies.tally(model.scores(features), split_counts(counts, fold))
-                for model, (_, fold) in zip(models, fits)
-            ]
-        )
-
-    classes = len(examples.labels)
-    totals = examples.sum((len(fits), 2, classes, classes + 1), tally_all)
-    candidates = [
-        Candidate.from_tallies({"C": float(c)}, by_fold, metric)
-        for c, by_fold in zip(c_grid, np.split(totals, len(c_grid)))
-    ]
+    scores = score_models(examples, models, [fold for _, fold in fits], metric)
+    by_c = zip(c_grid, batched(scores, examples.folds))
+    candidates = [Candidate.of({"C": float(c)}, by_fold) for c, by_fold in by_c]
     final = [(winner(candidates).params["C"], None)]
     model = fit_logistic_models(examples, final, options)[0] if refit else None
-    return Search([candidates], metric, model)
+    return Search([candidates], metric_name(metric), model)
 
 
 def search_boosted(
     examples: Examples,
     grids: BoostingGrids = BoostingGrids(),
     *,
-    metric: str = "accuracy",
+    metric: Metric = "accuracy",
     start: BoostingParams = BoostingParams(),
     refit: bool = True,
 ) -> Search:
     """Tune two parameters per stage, keeping earlier winners and ``start`` for the rest."""
-    tallies.check_metric(metric)
-    known: dict[BoostingParams, list[np.ndarray]] = {}
-    stages, best = [], start
-    with Booster(examples) as booster:
-        for names in BOOSTING_STAGES:
-            settings = product(*(getattr(grids, name) for name in names))
-            grid = [replace(best, **dict(zip(names, values))) for values in settings]
-            known |= _tally_folds(booster, [params for params in grid if params not in known])
-            stages.append([Candidate.from_tallies(asdict(p), known[p], metric) for p in grid])
-            best = BoostingParams(**winner(stages[-1]).params)
-        return Search(stages, metric, booster.fit(best) if refit else None)
-
-
-def _tally_folds(
-    booster: Booster, grid: Sequence[BoostingParams]
-) -> dict[BoostingParams, list[np.ndarray]]:
-    """Tally each parameter set on each fold.
+    check_metric(metric)
+    booster, known, stages, best = Booster(examples), {}, [], start
+    for names in BOOSTING_STAGES:
+        settings = product(*(getattr(grids, name) for name in names))
+        grid = [replace(best, **dict(zip(names, values))) for values in settings]
+        known |= _cross_validate(booster, [own for own in grid if own not in known], metric)
+        stages.append([Candidate.of(asdict(params), known[params]) for params in grid])
+        best = BoostingParams(**winner(stages[-1]).params)
+    return Search(stages, metric_name(metric), booster.fit(best) if refit else None)
+
+
+def _cross_validate(
+    booster: Booster, grid: Sequence[BoostingParams], metric: Metric
+) -> dict[BoostingParams, list[FoldScore]]:
+    """Score each parameter set on each fold.
 
     A model with fewer steps is the beginning of one with more, so such sets share their fits.
     """
@@ -183,28 +168,37 @@ def _tally_folds(
     for params in grid:
         step_counts.setdefault(replace(params, n_estimators=1), set()).add(params.n_estimators)
     fits = [
-        Fit(replace(params, n_estimators=max(counts)), fold, sorted(counts), keep_trees=False)
-        # Deep trees take longest, so they start first.
-        for params, counts in sorted(step_counts.items(), key=lambda item: -item[0].max_depth)
-        for fold in range(booster.folds)
+        Fit(replace(params, n_estimators=max(counts)), fold, sorted(counts), not is_tallied(metric))
+        for params, counts in step_counts.items()
+        for fold in range(booster.examples.folds)
     ]
-    by_params = {params: [] for params in grid}
-    for fit, fitted in zip(fits, booster.fit_all(fits)):
-        for steps, pair in fitted.tallies.items():
-            by_params[replace(fit.params, n_estimators=steps)].append(pair)
+    return _score_fits(booster.examples, fits, booster.fit_all(fits), metric)
+
+
+def _score_fits(
+    examples: Examples, fits: Sequence[Fit], results: Sequence[Fitted], metric: Metric
+) -> dict[BoostingParams, list[FoldScore]]:
+    stops = [(fit, fitted, steps) for fit, fitted in zip(fits, results) for steps in fit.tally_at]
+    if is_tallied(metric):
+        scores = [FoldScore.from_tallies(own.tallies[steps], metric) for _, own, steps in stops]
+    else:
+        models = [fitted.forest.first_steps(steps) for _, fitted, steps in stops]
+        scores = score_models(examples, models, [fit.held_out for fit, _, _ in stops], metric)
+    by_params = {}
+    for (fit, _, steps), score in zip(stops, scores):
+        by_params.setdefault(replace(fit.params, n_estimators=steps), []).append(score)
     return by_params
 
 
 def cross_validate_boosted(
-    examples: Examples, params: BoostingParams = BoostingParams(), *, metric: str = "accuracy"
+    examples: Examples, params: BoostingParams = BoostingParams(), *, metric: Metric = "accuracy"
 ) -> tuple[Candidate, list[Forest]]:
     """Score one parameter set, and return for each fold the model that never saw it."""
-    tallies.check_metric(metric)
-    steps = params.n_estimators
-    with Booster(examples) as booster:
-        fitted = booster.fit_all([Fit(params, fold, [steps]) for fold in range(examples.folds)])
-    scores = Candidate.from_tallies(asdict(params), [fit.tallies[steps] for fit in fitted], metric)
-    return scores, [fit.forest for fit in fitted]
+    check_metric(metric)
+    fits = [Fit(params, fold, [params.n_estimators]) for fold in range(examples.folds)]
+    results = Booster(examples).fit_all(fits)
+    scores = _score_fits(examples, fits, results, metric)[params]
+    return Candidate.of(asdict(params), scores), [fitted.forest for fitted in results]
 
 
 def boosting_curve(
@@ -212,11 +206,10 @@ def boosting_curve(
     step_counts: Sequence[int],
     params: BoostingParams = BoostingParams(),
     *,
-    metric: str = "accuracy",
+    metric: Metric = "accuracy",
 ) -> list[Candidate]:
     """Cross-validate one parameter set at several numbers of steps, with one fit per fold."""
-    tallies.check_metric(metric)
+    check_metric(metric)
     grid = [replace(params, n_estimators=steps) for steps in step_counts]
-    with Booster(examples) as booster:
-        by_params = _tally_folds(booster, grid)
-    return [Candidate.from_tallies(asdict(own), by_params[own], metric) for own in grid]
+    by_params = _cross_validate(Booster(examples), grid, metric)
+    return [Candidate.of(asdict(own), by_params[own]) for own in grid]

@@ -18,19 +18,17 @@ METRICS = (
     "balanced_accuracy",
     "neg_log_loss",
     "precision_macro",
+    "precision_micro",
     "precision_weighted",
     "recall_macro",
+    "recall_micro",
     "recall_weighted",
     "f1_macro",
+    "f1_micro",
     "f1_weighted",
 )
 
 
-def check_metric(metric: str) -> None:
-    if metric not in METRICS:
-        raise ValueError(f"Unknown metric {metric!r}; choose one of {METRICS}.")
-
-
 def tally(scores: np.ndarray, row_sets: Sequence[np.ndarray]) -> np.ndarray:
     """One tally per set of rows; the scores and each set's counts have shape (class, profile)."""
     predicted = np.eye(len(scores))[scores.argmax(axis=0)]
@@ -45,13 +43,13 @@ def tallied_rows(counts: np.ndarray) -> int:
 
 
 def score(counts: np.ndarray, metric: str) -> float:
-    """A metric from a tally; higher is better."""
-    check_metric(metric)
+    """One of ``METRICS`` from a tally; higher is better."""
     confusion, loss = counts[:, :-1], counts[:, -1]
     correct, support, predicted = confusion.diagonal(), confusion.sum(axis=1), confusion.sum(axis=0)
     if not support.any():
         raise ValueError("A fold has no rows; use fewer folds or more data.")
-    if metric == "accuracy":
+    # With one label per row, every micro average is the accuracy.
+    if metric == "accuracy" or metric.endswith("_micro"):
         return float(correct.sum() / support.sum())
     if metric == "neg_log_loss":
         return float(-loss.sum() / support.sum())

@@ -18,9 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sorthouse.learning.artifact import Artifact
-from sorthouse.learning.boosting import fit_boosted_trees
+from sorthouse.learning.boosting import BoostingParams, fit_boosted_trees
 from sorthouse.learning.examples import training_examples
-from sorthouse.learning.trees import BoostingParams
 from sorthouse.operators import metrics
 from sorthouse.operators.features import FeatureState, fit_features
 from sorthouse.operators.fields import CUSTOMER_ROLES, FieldRoles

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sorthouse.functions.probabilities import first_maximum, is_valid, log_loss
+from sorthouse.operators.ordering import running_totals
 
 
 def grade_outputs(outputs: DataFrame, keep_skipped: bool = False) -> DataFrame:
@@ -134,6 +135,60 @@ def classification_report(graded: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def ranked_pairs(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: its ``positives``, its ``negatives``, and the ``wins`` among all their pairs.
+
+    Rows have a ``score`` and say how many ``positives`` and ``negatives`` got it. A positive wins
+    against each lower negative and half wins against an equal one. Pairs are counted by running
+    totals over the distinct scores, so none is formed and no group is sorted by a single task.
+    """
+    counts = [F.sum(name).alias(name) for name in ("positives", "negatives")]
+    ranked = running_totals(scored.groupBy(*by, "score").agg(*counts), by, ["score"], ["negatives"])
+    wins = F.expr("sum(positives * (negatives_before + negatives / 2)) AS wins")
+    return ranked.groupBy(*by).agg(*counts, wins)
+
+
+def roc_auc_report(graded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact area under the ROC curve per true class, and its macro, weighted and micro means.
+
+    Rows need their array of ``probabilities``; one that is too short gives a class the score 0.
+    The area is null where there is no pair of a positive and a negative.
+    """
+    # Each entry counts for its class and, with a null class, for the micro average.
+    entries = graded.select(*by, "label", F.posexplode("probabilities").alias("index", "score"))
+    scored = entries.selectExpr(
+        *by,
+        "explode(array(index, NULL)) AS class",
+        "score",
+        "int(index = label) AS positives",
+        "int(index != label) AS negatives",
+    )
+    # Against a row without an entry, a positive wins unless its own score is 0 too.
+    per_class = graded.groupBy(*by, F.col("label").alias("class")).agg(
+        F.expr("sum(IF(probabilities[label] > 0, 1D, 0.5D)) AS wins_against_zero")
+    )
+    rows = F.sum(F.when(F.isnotnull("class"), F.col("positives"))).over(Window.partitionBy(*by))
+    lacking = "IF(class IS NULL, 0, row_count - positives - negatives)"
+    area = f"""try_divide(wins + {lacking} * coalesce(wins_against_zero, 0),
+        double(positives) * (negatives + {lacking}))"""
+    lines = F.expr("""inline(IF(class IS NULL,
+        array(('micro avg' AS entry, 1L AS weight)),
+        array((string(class) AS entry, 1L AS weight), ('macro avg' AS entry, 1L AS weight),
+            ('weighted avg' AS entry, positives AS weight))))""")
+    return (
+        ranked_pairs(scored, [*by, "class"])
+        .where("positives > 0")
+        .join(per_class, [*by, "class"], "left")
+        .withColumn("row_count", rows)
+        .select(*by, "positives", F.expr(area).alias("auc"), lines)
+        .groupBy(*by, "entry")
+        .agg(
+            F.sum("positives").alias("support"),
+            F.expr("try_divide(sum(weight * auc), sum(IF(auc IS NULL, 0, weight))) AS auc"),
+        )
+    )
+
+
 def example_predictions(
     graded: DataFrame, by: Sequence[str], order: str, count: int = 5
 ) -> DataFrame:

@@ -71,6 +71,14 @@ def stratified_folds(
     frame: DataFrame, label: str, identity: Sequence[str], *, seed: int, folds: int = 5
 ) -> DataFrame:
     """The labelled rows with a ``fold``; sizes differ by at most 1, per class and overall."""
+    rows = labelled(frame, label)
+    return rows.withColumn("fold", fold_of(rows, label, identity, seed=seed, folds=folds))
+
+
+def fold_of(
+    rows: DataFrame, label: str, identity: Sequence[str], *, seed: int, folds: int
+) -> Column:
+    """The fold that ``stratified_folds`` gives each of these labelled rows."""
     if folds < 2:
         raise ValueError("Cross-validation needs at least 2 folds.")
 
@@ -82,8 +90,7 @@ def stratified_folds(
             for (name, size), start in zip(sizes.items(), starts)
         }
 
-    rows = labelled(frame, label)
-    return rows.withColumn("fold", _deal(rows, label, draw(seed, "fold", identity), folds, quotas))
+    return _deal(rows, label, draw(seed, "fold", identity), folds, quotas)
 
 
 def rows_of(split: DataFrame, *names: str) -> DataFrame:

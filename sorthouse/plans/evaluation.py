@@ -44,6 +44,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(rows_of(_graded(spark, data_dir), TEST), ["run_id"])
 
 
+def roc_auc_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each class's probability ranks its rows above the others, per run and split."""
+    return metrics.roc_auc_report(_graded(spark, data_dir), _RUN_AND_SPLIT)
+
+
 def class_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows and mistakes per true class of each run, including classes it never met."""
     run = ["run_id", "model_version"]

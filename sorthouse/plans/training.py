@@ -9,6 +9,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sorthouse.jobs import segment_training
 from sorthouse.jobs.segment_training import BOOSTED_SEED, LOGISTIC_SEED
 from sorthouse.learning import boosting, logistic, search
 from sorthouse.learning.artifact import Artifact
@@ -94,6 +95,23 @@ def search_logistic(
     )
 
 
+def train_two_class_model(spark: SparkSession, data_dir: str, positive: str = "A") -> DataFrame:
+    """Each customer's chance of being in one segment, from a model tuned by ROC AUC."""
+    paths = scratch_path(spark, "registry"), scratch_path(spark, "run")
+    run = segment_training.train_two_class_model(training_rows(spark, data_dir), positive, *paths)
+    probability = F.col("probabilities")["1"]
+    return run.predictions.select(
+        "row_id",
+        F.col(TARGET).cast("int").alias("target"),
+        "split_name",
+        "fold",
+        probability.alias("probability"),
+        (probability > 0.5).cast("int").alias("prediction"),
+        F.lit(run.artifact.cv_params["C"]).alias("best_c"),
+        F.lit(run.artifact.cv_score).alias("cv_score"),
+    )
+
+
 def boosted_root_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best first cut that each feature offers each segment: a quick ranking of features."""
     rows = training_rows(spark, data_dir)

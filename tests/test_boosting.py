@@ -1,5 +1,6 @@
 """Boosted trees match a naive implementation, however the work is distributed."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -7,10 +8,9 @@ import pytest
 
 from sorthouse.arrays import softmax
 from sorthouse.learning.binning import MAX_BINS, find_cuts
-from sorthouse.learning.boosting import Booster, Fit, fit_boosted_trees
+from sorthouse.learning.boosting import Booster, BoostingParams, Fit, fit_boosted_trees
 from sorthouse.learning.examples import training_examples
 from sorthouse.learning.search import BoostingGrids, cross_validate_boosted, search_boosted
-from sorthouse.learning.trees import BoostingParams
 from sorthouse.operators.features import fit_features
 from sorthouse.plans import training
 from tests.support import customers, rows_of
@@ -59,15 +59,13 @@ def test_trees_match_the_naive_search(training_data, params):
     assert forest.scores(training_data.features) == pytest.approx(expected, abs=1e-5)
 
 
-def test_distributed_and_broadcast_fits_give_identical_trees(training_data):
+def test_trees_do_not_depend_on_how_the_profiles_are_partitioned(training_data):
     fits = [
-        Fit(BoostingParams(max_depth=2, n_estimators=18), held_out=0, tally_at=[3, 8, 18]),
+        Fit(BoostingParams(max_depth=2, n_estimators=8), held_out=0, tally_at=[3, 8]),
         Fit(BoostingParams(max_depth=4, n_estimators=3, reg_alpha=0.5), tally_at=[3]),
     ]
-    with Booster(training_data.examples) as small:
-        expected = small.fit_all(fits)
-    with Booster(training_data.examples, max_broadcast_bytes=0) as large:
-        found = large.fit_all(fits)
+    expected = Booster(training_data.examples).fit_all(fits)
+    found = Booster(training_data.examples, partitions=20).fit_all(fits)
     for fit, got, wanted in zip(fits, found, expected):
         assert [t.tolist() for t in got.forest.trees] == [t.tolist() for t in wanted.forest.trees]
         for steps in fit.tally_at:
@@ -124,14 +122,16 @@ def test_the_fitted_trees_predict_unseen_customers(spark, medium_data):
     assert np.mean([-np.log(row["probabilities"][row["segmentation"]]) for row in rows]) < 1.05
 
 
-def test_fold_scores_are_the_accuracy_of_the_returned_predictions(spark, small_data):
-    rows = rows_of(training.cross_validate_boosted(spark, small_data))
+def test_fold_scores_are_the_accuracy_of_the_returned_predictions(spark, medium_data):
+    rows = rows_of(training.cross_validate_boosted(spark, medium_data))
     by_fold = [[row for row in rows if row["fold"] == fold] for fold in range(5)]
     hits = [[row["prediction"] == row["segmentation"] for row in own] for own in by_fold]
     accuracies = [np.mean(own) for own in hits]
     assert all(row["fold_score"] == accuracies[row["fold"]] for row in rows)
     assert rows[0]["cv_score"] == pytest.approx(np.mean(accuracies))
+    largest = max(Counter(row["segmentation"] for row in rows).values()) / len(rows)
+    assert rows[0]["cv_score"] >= largest + 0.24
 
-    curve = rows_of(training.boosting_curve(spark, small_data))
+    curve = rows_of(training.boosting_curve(spark, medium_data))
     assert (curve[-1]["n_estimators"], curve[-1]["accuracy"]) == (100, rows[0]["cv_score"])
     assert curve[-1]["gap"] > curve[0]["gap"] > 0

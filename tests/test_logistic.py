@@ -2,19 +2,25 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from sorthouse.arrays import softmax
-from sorthouse.learning import newton, partials, tallies
+from sorthouse.jobs.segment_training import train_two_class_model
+from sorthouse.learning import partials, tallies
+from sorthouse.learning.boosting import BoostingParams
+from sorthouse.learning.examples import training_examples
 from sorthouse.learning.logistic import (
     LogisticOptions,
     fit_logistic,
     fit_logistic_models,
     objectives,
 )
-from sorthouse.learning.search import search_logistic
+from sorthouse.learning.search import boosting_curve, cross_validate_boosted, search_logistic
+from sorthouse.operators.features import fit_features
 from sorthouse.plans import training
+from sorthouse.plans.features import training_rows
 from sorthouse.sources import registry
-from tests.support import rows_of
+from tests.support import by_key, pairwise_auc, random_customers, rows_of
 
 
 def loss_gradient(model, data, rows=slice(None)):
@@ -26,10 +32,8 @@ def loss_gradient(model, data, rows=slice(None)):
 
 @pytest.mark.parametrize("one_vs_rest", [False, True])
 @pytest.mark.parametrize("solver", ["newton", "mllib"])
-def test_the_l2_gradient_vanishes(training_data, monkeypatch, solver, one_vs_rest):
-    if solver == "mllib":
-        monkeypatch.setattr(newton, "MAX_COEFFICIENTS", 0)
-    options = LogisticOptions(one_vs_rest=one_vs_rest)
+def test_the_l2_gradient_vanishes(training_data, solver, one_vs_rest):
+    options = LogisticOptions(one_vs_rest=one_vs_rest, solver=solver)
     (model,) = fit_logistic_models(training_data.examples, [(0.5, 1)], options)
     by_weight, by_intercept = loss_gradient(model, training_data, training_data.folds != 1)
     assert np.abs(0.5 * by_weight + model.weights).max() < 0.01
@@ -81,6 +85,7 @@ def test_metrics_from_a_tally():
             "accuracy": 4 / 6,
             "balanced_accuracy": (3 / 4 + 1 / 2) / 2,
             "neg_log_loss": -0.5,
+            **dict.fromkeys(["precision_micro", "recall_micro", "f1_micro"], 4 / 6),
             "precision_macro": (3 / 4 + 1) / 3,
             "precision_weighted": (3 + 2) / 6,
             "recall_macro": (3 / 4 + 1 / 2) / 3,
@@ -99,13 +104,94 @@ def test_unknown_settings_are_refused(training_data):
 
 
 @pytest.mark.parametrize(
-    "query", [training.fit_logistic, training.fit_logistic_l1, training.fit_logistic_one_vs_rest]
+    ("query", "c"),
+    [
+        (training.fit_logistic, 1),
+        (training.fit_logistic_l1, 0.01),
+        (training.fit_logistic_one_vs_rest, 1),
+    ],
 )
-def test_coefficient_tables_list_every_feature_for_every_class(spark, small_data, query):
-    rows = rows_of(query(spark, small_data))
-    names = {row["feature_name"] for row in rows}
-    assert {"(intercept)", "age_z", "profession_Missing"} <= names
-    assert len(rows) == len(names) * len({row["class_label"] for row in rows})
+def test_the_listed_coefficients_are_optimal_for_their_penalty(spark, medium_data, query, c):
+    rows = training_rows(spark, medium_data)
+    state = fit_features(rows, standardize=True)
+    plain = rows_of(state.transform(rows))
+    inputs = np.array([[*row["features"], 1] for row in plain]).T
+    truth = np.array([[row["segmentation"] == label for row in plain] for label in "ABCD"])
+
+    found = by_key(query(spark, medium_data), "class_label", "feature_name")
+    names = [*state.feature_columns, "(intercept)"]
+    assert len(found) == 4 * len(names)
+    listed = np.array([[found[label, name]["coefficient"] for name in names] for label in "ABCD"])
+    margins, weights = listed @ inputs, listed[:, :-1]
+    if query is training.fit_logistic_one_vs_rest:
+        chances = 1 / (1 + np.exp(-margins))
+        objective = -np.log(abs(~truth - chances))[0].sum() + (weights[0] ** 2).sum() / 2
+    else:
+        chances = softmax(margins)
+        penalty = abs(weights) if query is training.fit_logistic_l1 else weights**2 / 2
+        objective = -c * np.log(chances[truth]).sum() + penalty.sum()
+    assert found["A", "(intercept)"]["objective"] == pytest.approx(objective)
+
+    pull = c * (truth - chances) @ inputs[:-1].T
+    if query is training.fit_logistic_l1:
+        assert pull[weights != 0] == pytest.approx(np.sign(weights[weights != 0]), abs=0.02)
+        assert abs(pull).max() <= 1.02
+    else:
+        assert pull == pytest.approx(weights, abs=0.02)
+
+
+@pytest.mark.parametrize("solver", ["newton", "mllib"])
+def test_two_classes_get_the_binomial_model_unless_asked_otherwise(spark, solver):
+    rows = random_customers(spark, 400).where("segmentation != 'C'")
+    state = fit_features(rows, standardize=True)
+    with training_examples(rows, state, "segmentation", ["A", "B"]) as examples:
+        binomial = fit_logistic(examples, 0.5, LogisticOptions(solver=solver))
+        # Two mirrored halves of the weights pay half the penalty.
+        mirrored = fit_logistic(examples, 0.25, LogisticOptions(multinomial=True))
+    plain = rows_of(state.transform(rows))
+    features = np.array([row["features"] for row in plain]).T
+    errors = [row["segmentation"] == "B" for row in plain] - softmax(binomial.scores(features))[1]
+    assert not binomial.weights[0].any()
+    assert 0.5 * features @ errors == pytest.approx(binomial.weights[1], abs=0.01)
+    assert 2 * mirrored.weights[1] == pytest.approx(binomial.weights[1], abs=0.01)
+
+
+def test_searches_can_rank_by_the_area_under_the_curve(training_data):
+    def area(model, rows):
+        chances, labels = softmax(model.scores(training_data.features)), training_data.labels
+        return np.mean([pairwise_auc(chances[k, rows], labels[rows] == k) for k in range(3)])
+
+    examples, held_out = training_data.examples, training_data.folds == 1
+    logistic = search_logistic(examples, [1.0], metric="roc_auc", refit=False).best
+    (model,) = fit_logistic_models(examples, [(1.0, 1)], LogisticOptions())
+    assert logistic.scores[1] == pytest.approx(area(model, held_out), abs=1e-4)
+    assert logistic.train_scores[1] == pytest.approx(area(model, ~held_out), abs=1e-4)
+
+    boosted, _ = boosting_curve(examples, [2, 5], metric="roc_auc")
+    _, forests = cross_validate_boosted(examples, BoostingParams(n_estimators=2))
+    assert boosted.scores[1] == pytest.approx(area(forests[1], held_out))
+
+
+def test_an_evaluator_can_be_the_metric(training_data):
+    by_name, by_evaluator = (
+        search_logistic(training_data.examples, [0.1], metric=metric, refit=False).best
+        for metric in ("neg_log_loss", MulticlassClassificationEvaluator(metricName="logLoss"))
+    )
+    assert by_evaluator.scores == pytest.approx(by_name.scores)
+
+
+def test_one_segment_against_the_rest(spark, medium_data, tmp_path):
+    rows = rows_of(training.train_two_class_model(spark, medium_data))
+    segments = by_key(training_rows(spark, medium_data), "row_id")
+    assert len(rows) == len(segments)
+    for row in rows:
+        assert row["target"] == (segments[row["row_id"]]["segmentation"] == "A")
+        assert row["prediction"] == (row["probability"] > 0.5)
+        assert (row["fold"] in range(5)) == (row["split_name"] == "train")
+    test = [(row["probability"], row["target"]) for row in rows if row["split_name"] == "test"]
+    assert min(pairwise_auc(*zip(*test)), rows[0]["cv_score"]) >= 0.7
+    with pytest.raises(ValueError, match="segment 'Z'"):
+        train_two_class_model(training_rows(spark, medium_data), "Z", *[str(tmp_path)] * 2)
 
 
 def test_the_search_query_finds_a_useful_model(spark, medium_data, tmp_path):

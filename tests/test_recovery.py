@@ -1,14 +1,16 @@
 """Results do not change when tasks fail or executors lose what they had cached."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
-import pytest
+import numpy as np
 from pyspark import TaskContext
 
 from sorthouse.imaging.networks import Network
 from sorthouse.jobs.picture_training import store_picture_features
 from sorthouse.learning import boosting
-from sorthouse.learning.trees import BoostingParams
+from sorthouse.operators.pictures import InputFormat
+from sorthouse.sources.storage import Storage
 from tests.picture_support import coloured_dataset, small_network
 from tests.support import by_key, table
 
@@ -19,16 +21,16 @@ def test_augmented_features_are_the_same_after_every_task_fails_once(spark, tmp_
         network: Network
         calls: int = 0
 
-        def feature_map(self, picture):
+        def feature_maps(self, pictures):
             self.calls += 1
-            if self.calls > 5 and TaskContext.get().attemptNumber() == 0:
+            if self.calls > 1 and TaskContext.get().attemptNumber() == 0:
                 (tmp_path / "failed").touch()
-                raise RuntimeError("executor lost")
-            return self.network.feature_map(picture)
+                raise MemoryError("executor lost")
+            return self.network.feature_maps(pictures)
 
     def features(name, network):
         files = table(spark, "image_files", list(coloured_dataset().items()))
-        options = {"augmented_epochs": 2, "image_size": 16}
+        options = {"augmented_epochs": 2, "input_format": InputFormat(16)}
         stored = store_picture_features(files, ["Leek"], network, str(tmp_path / name), **options)
         return by_key(stored.rows, "file_path", "epoch")
 
@@ -36,19 +38,18 @@ def test_augmented_features_are_the_same_after_every_task_fails_once(spark, tmp_
     assert (tmp_path / "failed").exists()
 
 
-def test_distributed_boosting_survives_losing_all_cached_blocks(spark, training_data, monkeypatch):
-    params = BoostingParams(max_depth=1, n_estimators=18)
-    expected = boosting.fit_boosted_trees(training_data.examples, params)
-    sum_partials = boosting.sum_partials
+def test_boosting_survives_losing_its_cached_blocks_and_leaves_no_checkpoint(spark, training_data):
+    booster = boosting.Booster(training_data.examples)
+    params = boosting.BoostingParams(max_depth=1, n_estimators=230)
+    expected = booster.fit(params)
+    context = spark.sparkContext
+    checkpoints = set(Storage(spark).child_names(context.getCheckpointDir()))
 
-    def after_losing_the_cache(*arguments):
-        context = spark.sparkContext._jsc
-        for identifier in context.getPersistentRDDs():
-            context.env().blockManager().master().removeRdd(identifier, True)
-        return sum_partials(*arguments)
-
-    monkeypatch.setattr(boosting, "sum_partials", after_losing_the_cache)
-    with boosting.Booster(training_data.examples, max_broadcast_bytes=0) as booster:
-        found = booster.fit(params)
+    with ThreadPoolExecutor(1) as pool:
+        fitting = pool.submit(booster.fit, params)
+        while wait([fitting], timeout=0.2).not_done:
+            for identifier in context._jsc.getPersistentRDDs():
+                context._jsc.env().blockManager().master().removeRdd(identifier, True)
     features = training_data.features
-    assert found.scores(features) == pytest.approx(expected.scores(features), rel=0, abs=0)
+    assert np.array_equal(fitting.result().scores(features), expected.scores(features))
+    assert set(Storage(spark).child_names(context.getCheckpointDir())) <= checkpoints

@@ -68,28 +68,45 @@ def numeric_stats(
     given; a sketch then finds it to within one part in ``median_accuracy`` of the rows.
     """
     if median_accuracy is None:
-        values, medians = _exact_medians(frame, roles.numerics)
+        moments = _filled_moments(_with_exact_medians(frame, roles.numerics))
     else:
-        values, medians = _sketched_medians(frame, roles.numerics, median_accuracy)
-    # One row per field is broadcast. A null-safe join adds no filter, so both sides share a scan.
-    medians = medians.toDF("median_of", "median")
-    same_field = F.col("field").eqNullSafe(F.col("median_of"))
-    return _filled_moments(values.join(F.broadcast(medians), same_field))
+        moments = _sketched_moments(frame, roles.numerics, median_accuracy)
+    return moments.selectExpr(
+        "field",
+        "missing_count",
+        "median",
+        "coalesce(mean, 0D) AS mean",
+        "IF(spread > 0 AND spread < double('inf'), spread, 1D) AS std",
+    )
 
 
-def _exact_medians(frame: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _with_exact_medians(frame: DataFrame, fields: Sequence[str]) -> DataFrame:
     values = _counts_with_null(frame, fields).withColumn("value", number(F.col("raw_value")))
     numbers = values.drop("raw_value").selectExpr("*", "IF(value IS NULL, 0, row_count) AS numbers")
     ranked = running_totals(numbers, ["field"], ["value"], ["numbers"])
-    return ranked, ranked.groupBy("field").agg(quantile("value", "numbers", 0.5))
+    medians = ranked.groupBy("field").agg(quantile("value", "numbers", 0.5))
+    # One row per field is broadcast. A null-safe join adds no filter, so both sides share a scan.
+    same_field = F.col("field").eqNullSafe(F.col("median_of"))
+    return ranked.join(F.broadcast(medians.toDF("median_of", "median")), same_field)
 
 
-def _sketched_medians(
-    frame: DataFrame, fields: Sequence[str], accuracy: int
-) -> tuple[DataFrame, DataFrame]:
+def _sketched_moments(frame: DataFrame, fields: Sequence[str], accuracy: int) -> DataFrame:
+    """One scan gives the median and the numbers' moments; filling the gaps is then arithmetic."""
     cells = field_values(frame, fields).select("field", number(F.col("raw_value")).alias("value"))
-    values = _with_every_field(cells.withColumn("row_count", F.lit(1)), fields)
-    return values, values.groupBy("field").agg(F.percentile_approx("value", 0.5, accuracy))
+    numbers = _with_every_field(cells.withColumn("row_count", F.lit(1)), fields).groupBy("field")
+    return numbers.agg(
+        F.expr("sum(row_count) - count(value) AS missing_count"),
+        F.coalesce(F.percentile_approx("value", 0.5, accuracy), F.lit(0.0)).alias("median"),
+        F.expr("try_divide(count(value), sum(row_count)) AS share"),
+        F.avg("value").alias("average"),
+        F.var_pop("value").alias("variance"),
+    ).selectExpr(
+        "*",
+        "IF(share = 1, average, share * average + (1 - share) * median) AS mean",
+        # Equal numbers are their own median, whatever rounding does to their average.
+        "IF(variance = 0, 0, average - median) AS gap",
+        "sqrt(share * variance + share * (1 - share) * gap * gap) AS spread",
+    )
 
 
 def _filled_moments(values: DataFrame) -> DataFrame:
@@ -108,10 +125,4 @@ def _filled_moments(values: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(row_count * (filled - median)), sum(row_count)) AS offset"),
         F.expr("try_divide(sum(row_count * pow(filled - median, 2)), sum(row_count)) AS square"),
     )
-    return moments.withColumn("spread", F.expr("sqrt(square - offset * offset)")).selectExpr(
-        "field",
-        "missing_count",
-        "median",
-        "coalesce(mean, 0D) AS mean",
-        "IF(spread > 0 AND spread < double('inf'), spread, 1D) AS std",
-    )
+    return moments.withColumn("spread", F.expr("sqrt(square - offset * offset)"))

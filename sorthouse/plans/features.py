@@ -7,7 +7,6 @@ Statistics come from the labelled rows of ``segment_customers``. They are applie
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from sorthouse.jobs.feature_tables import build_split_tables
 from sorthouse.jobs.segment_training import LOGISTIC_SEED
 from sorthouse.operators import field_stats, labels, splits
 from sorthouse.operators.features import FeatureState, fit_features
-from sorthouse.operators.fields import CUSTOMER_ROLES, TARGET, parse_fields
+from sorthouse.operators.fields import CUSTOMER_ROLES, TARGET, FieldRoles, parse_fields
 from sorthouse.session import scratch_path
 from sorthouse.sources import registry
 from sorthouse.sources.tables import load_table, small_table
@@ -106,13 +105,16 @@ def saved_state_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that each of the two served models would see for each prospect."""
     versions = registry.versions(load_table(spark, data_dir, "model_artifacts"))
     served = versions.where(F.col("model_key").isin(registry.LOGISTIC_KEY, registry.BOOSTED_KEY))
-    prospects = load_table(spark, data_dir, "prospects")
+    states = {key: artifact.state for key, artifact in registry.load_current(served).items()}
+    if not states:
+        return small_table(spark, [], "row_id bigint, model_key string, features array<double>")
+    roles = FieldRoles.union([state.roles for state in states.values()])
+    parsed = parse_fields(load_table(spark, data_dir, "prospects"), roles)
     vectors = [
-        artifact.state.transform(prospects).select("row_id", F.lit(key), "features")
-        for key, artifact in registry.load_current(served).items()
+        F.struct(F.lit(key).alias("model_key"), state.vector(parsed.columns).alias("features"))
+        for key, state in states.items()
     ]
-    nothing = small_table(spark, [], "row_id bigint, model_key string, features array<double>")
-    return reduce(DataFrame.union, vectors, nothing)
+    return parsed.select("row_id", F.inline(F.array(*vectors)))
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:

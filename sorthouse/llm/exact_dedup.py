@@ -101,11 +101,12 @@ def _combine(texts: DataFrame, salted_digests: DataFrame, salts: int) -> DataFra
         .groupBy("digest", "salt", "content")
         .agg(*_winner_and_size())
     )
+    # A winner without rivals leaves its text behind, under a key that a retried task repeats.
     has_rivals = F.col("salt").isNotNull()
     finalists = salt_winners.withColumns(
         {
             "content": F.when(has_rivals, F.col("content")),
-            "sole_winner": F.when(~has_rivals, F.monotonically_increasing_id()),
+            "sole_winner": F.when(~has_rivals, F.xxhash64("keep_id", "content")),
         }
     )
     return (

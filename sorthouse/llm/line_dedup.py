@@ -13,35 +13,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sorthouse.llm.documents import WORD, indexes, let, lookup, row_key, whole_text
+from sorthouse.llm.documents import indexes, let, lookup, row_key, whole_text
 from sorthouse.sources.scratch import scratch_tables, stored
 
 _PADDING = " \t\x0b\x0c\r"
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_run: int = 3, gram: int = 2, paragraph_chars: int = 200
+) -> DataFrame:
     """One row per input row: doc_id, the remaining text, n_lines and ``removed_lines``, from 0.
 
     A line goes if it lies in a run of ``min_run`` lines that also starts at an earlier place: in a
     document with a smaller id (null ids last, ties by a hash of the text) or further up in its
-    own. Lines are compared by a 64-bit hash, without outer white space. Blank lines do not count
-    and go only from inside a run. A null text gives an empty one. Rows with the same id and text
-    are one document and get the same result. ``gram`` changes the cost, not the result.
+    own. A line of ``paragraph_chars`` or more counts ``min_run`` times, and so is a run by itself.
+    Blank lines do not count and go only from inside a run. Lines are compared by a 64-bit hash,
+    without outer white space. A null text gives an empty one. Rows with the same id and text are
+    one document and get the same result. ``gram`` changes the cost, not the result.
     """
     if not 1 <= gram <= min_run:
         raise ValueError("A gram must have from 1 to min_run lines.")
+
+    def counted(lines: Column) -> Column:
+        def entries(line: Column, number: Column) -> Column:
+            times = F.when(F.length(line) >= paragraph_chars, min_run).when(line != "", 1)
+            entry = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
+            return F.array_repeat(entry, times.otherwise(0))
+
+        trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_PADDING)))
+        return F.flatten(F.transform(trimmed, entries))
+
     texts = docs.select(row_key(whole_text()).alias("key"), whole_text().alias("text"))
+    lines = F.split("text", "\n")
     with scratch_tables(docs.sparkSession) as store:
-        matches = store(_extend(_with_earliest(store(_fingerprints(texts, min_run, gram)))))
+        winnowed = _fingerprints(counted(lines)["hash"], min_run, gram)
+        matches = store(_extend(_with_earliest(store(texts.select(F.inline(winnowed))))))
         runs = _matched_runs(matches, min_run, gram).union(_diverging_runs(matches, min_run, gram))
         all_runs = F.collect_set(F.struct("first", "last")).alias("runs")
         cuts = stored(runs.groupBy("key").agg(all_runs), "repeated-runs")
-    cleaned = let(F.split("text", "\n"), lambda lines: _without_runs(lines, F.col("runs")))
+    cleaned = let(lines, lambda own: _without_runs(own, counted(own)["number"], F.col("runs")))
     return texts.join(cuts, "key", "left").select("key.doc_id", F.inline(F.array(cleaned)))
 
 
-def _fingerprints(texts: DataFrame, min_run: int, gram: int) -> DataFrame:
-    """Rows (place, fingerprint, before, after); the neighbours' hashes come nearest first."""
+def _fingerprints(line_hashes: Column, min_run: int, gram: int) -> Column:
+    """Structs (place, fingerprint, before, after); the neighbours' hashes come nearest first."""
     reach = min_run - gram
 
     def winnow(hashes: Column) -> Column:
@@ -66,9 +81,7 @@ def _fingerprints(texts: DataFrame, min_run: int, gram: int) -> DataFrame:
         grams = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at + 1, gram)))
         return let(grams, select)
 
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.btrim(line, F.lit(_PADDING))))
-    return texts.select(F.inline(let(hashes, winnow)))
+    return let(line_hashes, winnow)
 
 
 def _with_earliest(positions: DataFrame) -> DataFrame:
@@ -123,13 +136,13 @@ def _diverging_runs(matches: DataFrame, min_run: int, gram: int) -> DataFrame:
     return _with_earliest(windows).select(_run(gram))
 
 
-def _without_runs(lines: Column, runs: Column) -> Column:
-    """Cut runs, which are numbered by the lines that are not blank, out of a text's lines."""
+def _without_runs(lines: Column, counted: Column, runs: Column) -> Column:
+    """Cut runs out of a text; ``counted`` gives the line number of each place that they name."""
     numbers = indexes(F.size(lines))
 
-    def inside_runs(filled: Column) -> Column:
+    def inside_runs(line_at: Column) -> Column:
         spans = F.transform(
-            runs, lambda run: F.sequence(F.get(filled, run["first"]), F.get(filled, run["last"]))
+            runs, lambda run: F.sequence(F.get(line_at, run["first"]), F.get(line_at, run["last"]))
         )
         return F.sort_array(F.array_distinct(F.flatten(spans)))
 
@@ -141,5 +154,4 @@ def _without_runs(lines: Column, runs: Column) -> Column:
             removed.alias("removed_lines"),
         )
 
-    filled = F.filter(numbers, lambda at: F.get(lines, at).rlike(WORD))
-    return let(F.when(runs.isNotNull(), let(filled, inside_runs)).otherwise(F.array()), result)
+    return let(F.when(runs.isNotNull(), let(counted, inside_runs)).otherwise(F.array()), result)

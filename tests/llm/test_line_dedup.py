@@ -4,7 +4,7 @@ import pytest
 
 from sorthouse.llm import queries
 from sorthouse.llm.line_dedup import remove_repeated_runs
-from tests.llm.support import bag, documents, stored_documents, with_clashing_columns, words_of
+from tests.llm.support import bag, documents, stored_documents, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -13,11 +13,13 @@ def brute_clean(texts, min_run):
     seen, cleaned = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines = (text or "").split("\n")
-        filled = [number for number, line in enumerate(lines) if words_of(line)]
+        trimmed = [line.strip(" \t\r\v\f") for line in lines]
+        times = [min_run if len(line) >= 200 else int(line != "") for line in trimmed]
+        filled = [number for number, count in enumerate(times) for _ in range(count)]
         removed = set()
         for start in range(len(filled) - min_run + 1):
             numbers = filled[start : start + min_run]
-            window = tuple(lines[number].strip(" \t\r\v\f") for number in numbers)
+            window = tuple(trimmed[number] for number in numbers)
             if window in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(window)
@@ -32,7 +34,7 @@ def texts_of(frame):
 @pytest.mark.parametrize(("min_run", "gram"), [(3, 2), (5, 1), (1, 1)])
 def test_every_repeated_run_is_found(spark, min_run, gram):
     draw = random.Random(min_run)
-    lines = ["a", " a\r", "b", "c", "d", "e", "f", "", " "]
+    lines = ["a", " a\r", "b", "c", "d", "e", "f" * 199, "g" * 200, "", " "]
     texts = [None, "", "\n\n", "x\n" * 9]
     texts += ["\n".join(draw.choices(lines, k=draw.randint(1, 30))) for _ in range(80)]
     cleaned = remove_repeated_runs(documents(spark, enumerate(texts)), min_run, gram)

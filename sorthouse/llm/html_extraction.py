@@ -66,8 +66,9 @@ _COMMA = re.compile("[,،、，]")
 
 # The share of a block's points that its container and the next ancestors get.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_ARTICLE_BONUS = 25
-_MIN_SENTENCE_CHARS = 25
+# What a container gains by lying in an element that is named as content, or in an article.
+_NAMED_BONUS, _ARTICLE_BONUS = 10, 25
+_MIN_SENTENCE_CHARS, _MIN_PARAGRAPH_CHARS = 25, 80
 _MIN_SIBLING_POINTS, _MIN_SIBLING_SHARE = 10, 0.2
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.8
 
@@ -95,6 +96,9 @@ class _Element:
     parent: _Element | None = None
     names: frozenset[str] = frozenset()
     is_furniture: bool = False
+    bonus: int = 0
+    headline_chars: int = 0
+    ends_sentence: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -111,8 +115,7 @@ class _Element:
 
     @property
     def score(self) -> float:
-        is_named = self.tag in _ARTICLES or not self.names.isdisjoint(_ARTICLE_NAMES)
-        return (self.points + _ARTICLE_BONUS * is_named) * (1 - self.link_density)
+        return (self.points + self.bonus) * (1 - self.link_density)
 
 
 @dataclass(slots=True)
@@ -209,6 +212,9 @@ def article_text(html: str) -> str:
     reader.end_block()
     elements = reader.elements
     for element in elements[1:]:
+        is_named = element.tag == "main" or not element.names.isdisjoint(_ARTICLE_NAMES)
+        own_bonus = _ARTICLE_BONUS if element.tag == "article" else _NAMED_BONUS * is_named
+        element.bonus = max(own_bonus, element.parent.bonus)
         element.is_furniture |= element.parent.is_furniture
     blocks = [block for block in reader.blocks if not block.element.is_furniture]
     if not blocks:
@@ -230,6 +236,8 @@ def _award_points(elements: list[_Element], blocks: list[_Block]) -> None:
         element, length = block.element, len(block.text)
         element.chars += length
         element.link_chars += block.link_chars
+        element.headline_chars += length * (element.tag == "h1")
+        element.ends_sentence = block.text.endswith((".", "!", "?", "。"))
         points = min(length / 100, 3)
         if length >= _MIN_SENTENCE_CHARS:
             points += 1 + len(_COMMA.findall(block.text))
@@ -239,6 +247,7 @@ def _award_points(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
+        element.parent.headline_chars += element.headline_chars
 
 
 def _whole_article(best: _Element) -> _Element:
@@ -252,9 +261,14 @@ def _whole_article(best: _Element) -> _Element:
 
 
 def _continues(sibling: _Element, best: _Element) -> bool:
-    if sibling.tag in _PARAGRAPHS:
-        return best.tag not in _ARTICLES and sibling.link_density < _PROSE_LINK_DENSITY
+    """Whether a sibling is the headline, a stray paragraph or another part of the article."""
+    is_headline = sibling.bonus > 0 and sibling.headline_chars > sibling.chars / 2
+    if is_headline or sibling.tag in _PARTS_OF_TEXT:
+        is_prose = sibling.ends_sentence or sibling.chars >= _MIN_PARAGRAPH_CHARS
+        belongs = is_prose or is_headline or sibling.tag in _HEADINGS
+        return belongs and best.tag not in _ARTICLES and sibling.link_density < _PROSE_LINK_DENSITY
     is_alike = (sibling.tag, sibling.names) == (best.tag, best.names)
     if is_alike and (best.names or best.tag == "section"):
         return True
-    return sibling.score >= max(_MIN_SIBLING_POINTS, _MIN_SIBLING_SHARE * best.score)
+    needed = max(_MIN_SIBLING_POINTS, _MIN_SIBLING_SHARE * best.points)
+    return sibling.bonus >= best.bonus and sibling.points * (1 - sibling.link_density) >= needed

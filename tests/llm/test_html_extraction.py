@@ -19,13 +19,16 @@ FIRST = "The harvest came early, and the barns, already half full, could not hol
 SECOND = "Prices fell, as they always do, before the first frost had touched the fields."
 CHATTER = "<p>Well, I think, and always have, that this is, frankly, quite wrong.</p>" * 8
 STORY = f"<h1>Harvest</h1><p>{FIRST}</p><p>{SECOND}</p>"
-LINKS = "".join(f'<li><a href="/{n}">A rather long link, number {n}, elsewhere</a>' for n in range(9))
+LINKS = "".join(f'<li><a href="/{n}">A long link, number {n}, elsewhere</a>' for n in range(9))
 
 
 @pytest.mark.parametrize(
     "page",
     [
         STORY,
+        f"<main><div>{STORY}</div><div>This site, like most, remembers you.</div></main>",
+        f"<article>{STORY}</article><div>{CHATTER[:216]}</div><p>Printed on recycled paper.</p>",
+        f"<div class=post><div><h1>Harvest</h1></div><div><p>{FIRST}<p>{SECOND}</div><p>Top</div>",
         f"<header>{CHATTER}</header><main>{STORY}</main><aside>{CHATTER}</aside>",
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>All rights reserved.</div>",
         f'<div id="x">{STORY}</div><div class="readerComments">{CHATTER}</div>',
@@ -44,11 +47,11 @@ def test_the_story_is_found_in_any_layout(page):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> Fish &amp;\n<b>chi</b>ps&nbsp;&#x263A; &lt;p&gt; <a href=x>here</a><br>1 < 2<!-- x -->"
+    page = "<p> Fish &amp;\n<b>chi</b>ps&nbsp;&#x263A; &lt;p&gt; <a>here</a><br>1 < 2<!-- x -->"
     assert article_text(page) == "Fish & chips ☺ <p> here\n1 < 2"
 
 
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>|.", "<p><li><td></p></div><div><a><h1>x&<![-"))))
+@given(st.lists(st.sampled_from("<p> <li> <td> </p> </div> <div> <a> <h1> x & < ! [ - >".split())))
 def test_broken_markup_gives_trimmed_lines(parts):
     assert all(line == line.strip() != "" for line in article_text("".join(parts)).splitlines())
 

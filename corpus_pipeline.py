@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sorthouse.llm.exact_dedup import drop_copies
 from sorthouse.llm.mixing import mix_sources
 from sorthouse.llm.near_dedup import drop_near_copies
+from sorthouse.llm.packing import pack_pieces
 from sorthouse.llm.quality import drop_low_quality
-from sorthouse.llm.queries import SOURCE_MIX, packing_manifest, read_documents
+from sorthouse.llm.queries import SEQUENCE_TOKENS, SOURCE_MIX, checksummed_pieces, read_documents
 from sorthouse.sources.scratch import scratch_tables, stored
 
 
@@ -38,8 +39,12 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeated ones too, in sequences of at most 2,048 tokens."""
-    return packing_manifest(docs)
+    """Place the pieces of every row, repeated ones too, in sequences of at most 2,048 tokens.
+
+    The pieces keep their token ``ids``, which ``assemble_sequences`` can join for a trainer.
+    """
+    packed = pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

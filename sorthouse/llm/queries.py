@@ -39,15 +39,16 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, "pages.parquet"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document is packed, with a checksum in place of its tokens."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces to pack, each with its token ``ids`` and their checksum."""
     pieces = cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of at most 2,048 tokens."""
-    return packing_manifest(read_documents(spark, data_dir))
+    pieces = checksummed_pieces(read_documents(spark, data_dir))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

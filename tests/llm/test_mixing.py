@@ -42,7 +42,7 @@ def test_targets_are_reshared_and_met(spark, either_size):
 
 def test_copies_follow_the_plan_however_rows_are_partitioned(spark):
     rows = [(n, "w " * (1 + n % 7), "en", "ab"[n % 5 == 0]) for n in range(200)]
-    rows += [(None, "no id", None, None), (1, "w w ", "en", "a"), (300, "long " * 50_000, "en", "c")]
+    rows += [(None, "no id", None, None), (1, "w w ", "en", "a"), (300, "w " * 50_000, "en", "c")]
     docs = with_clashing_columns(documents(spark, rows))
     mix = Mix(named_weights({"a": 1, "b": 1, None: 1}), budget=0.02, seed=5)
     mixed = mix_sources(docs, mix)

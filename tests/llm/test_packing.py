@@ -20,7 +20,8 @@ from sorthouse.sources.tables import small_table
 from tests.llm.support import documents, prose, stored_documents, with_clashing_columns
 from tests.support import rows_of
 
-ODD_TEXTS = ["", " \n", "It's ΣΑΣ İ e \u0301 e\u0301\xa0x\x1cy", "a<|endoftext|>b 😀 12", "b" * 9000]
+ODD_TEXTS = ["x ^ y^2 ^^", "b" * 9000]
+ODD_TEXTS += ["", " \n", "It's ΣΑΣ İ e \u0301 e\u0301\xa0x\x1cy", "a<|endoftext|>b 😀 12"]
 
 
 def as_bytes(ids):
@@ -93,7 +94,7 @@ def test_documents_come_back_from_their_sequences(spark):
         sequence: b"".join(piece["ids"] for piece in parts)
         for sequence, parts in gapless_sequences(placed, 64).items()
     }
-    assert queries.packing_manifest(docs.limit(0)).count() == 0
+    assert pack_pieces(queries.checksummed_pieces(docs.limit(0)), 64).count() == 0
 
 
 def test_pieces_that_cannot_be_packed_are_an_error(spark):

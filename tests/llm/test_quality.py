@@ -46,7 +46,8 @@ def test_thresholds_follow_the_source_and_small_sources_their_language(spark):
 
     rows = [(n, prose(n, 80), "en", None) for n in range(300)]
     rows += [(n, code(n), "en", "code") for n in range(300, 360)]
-    rows += [(400, code(400), "en", None), (401, code(401), "en", "tiny"), (402, code(2), None, "x")]
+    rows += [(400, code(400), "en", None), (401, code(401), "en", "tiny")]
+    rows += [(402, code(402), None, "tiny")]
     verdicts = rows_of(quality.judge_quality(documents(spark, rows)))
     rejected = {row["doc_id"]: row["failed_rules"] for row in verdicts if not row["kept"]}
     assert rejected.keys() == {400, 401}
@@ -56,10 +57,8 @@ def test_thresholds_follow_the_source_and_small_sources_their_language(spark):
 def test_sketches_merge_and_give_quartiles_within_their_error(spark):
     sizes = np.random.default_rng(0).integers(10, 5000, 1001)
     settings = quality.QualitySettings(rules=())
-    halves = [
-        small_table(spark, [("en", "web", n) for n in part], "lang string, source string, n_words long")
-        for part in (sizes[:300], sizes[300:])
-    ]
+    schema, parts = "lang string, source string, n_words long", np.split(sizes, [300])
+    halves = [small_table(spark, [("en", "web", size) for size in part], schema) for part in parts]
     first, second = (quality.quantile_sketches(half, settings) for half in halves)
     found = quality.group_quartiles(first.union(second), 1).first()["quartiles"]["words"]
     assert list(found) == pytest.approx(np.quantile(sizes, [0.25, 0.5, 0.75]), rel=0.01)

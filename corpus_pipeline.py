@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
 result is written as Parquet in ``spark.checkpoint.dir`` and read back, so a lost executor costs
-only the tasks of the stage in progress.
+only tasks of the stage in progress. A result is removed once the next one is complete.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from sorthouse.llm.near_dedup import drop_near_copies
 from sorthouse.llm.packing import pack_pieces
 from sorthouse.llm.quality import drop_low_quality
 from sorthouse.llm.queries import SEQUENCE_TOKENS, SOURCE_MIX, checksummed_pieces, read_documents
-from sorthouse.sources.scratch import scratch_tables, stored
+from sorthouse.session import scratch_path
+from sorthouse.sources.storage import Storage
+from sorthouse.sources.tables import write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +60,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in a folder and return the packed pieces."""
-    *earlier, last = (stage for _, stage in STAGES)
-    docs = read_documents(spark, sf_dir)
-    with scratch_tables(spark) as store:
-        for stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir), "packed-corpus")
+    docs, previous_path = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        docs = write_table(stage(spark, docs, sf_dir), path)
+        if previous_path:
+            Storage(spark).remove(previous_path)
+        previous_path = path
+    return docs

@@ -19,11 +19,13 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, clean + rare + rare + unwanted))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
+    folder = shared_folder(spark)
+    before = set(Storage(spark).child_names(folder))
     copies = Counter(row["doc_id"] for row in rows_of(corpus_pipeline.run(spark, str(tmp_path))))
     assert copies.pop(100) == copies.pop(None) == 3
     assert copies.keys() <= set(range(60)) and set(copies.values()) == {1} and len(copies) >= 50
-    leftovers = Storage(spark).child_names(shared_folder(spark))
-    assert not [name for name in leftovers if name.startswith(".staging")]
+    left = {name.partition("-")[0] for name in set(Storage(spark).child_names(folder)) - before}
+    assert left & dict(corpus_pipeline.STAGES).keys() == {"packing"}
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

@@ -7,15 +7,11 @@ sources lie in this folder and are compiled once per application, by the JDK tha
 
 from __future__ import annotations
 
-import io
-import tempfile
 import threading
 import weakref
-import zipfile
-from importlib.resources import as_file, files
-from pathlib import Path
+from importlib.resources import files
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -32,35 +28,24 @@ def java_steps(spark: SparkSession) -> JavaObject:
         if context not in _loaded:
             uri = publish_archive(spark, _compile(context), "jar")
             context._jsc.addJar(uri)
-            java = context._jvm.java
-            urls = _array(context, java.net.URL, [java.net.URI(uri).toURL()])
-            loader = java.net.URLClassLoader(urls, context._jsc.getClass().getClassLoader())
+            net = context._jvm.java.net
+            urls = context._gateway.new_array(net.URL, 1)
+            urls[0] = net.URI(uri).toURL()
+            loader = net.URLClassLoader(urls, context._jsc.getClass().getClassLoader())
             _loaded[context] = loader.loadClass(f"{__name__}.Steps").newInstance()
         return _loaded[context]
 
 
-def _array(context: SparkContext, kind: JavaClass, values: list) -> JavaObject:
-    array = context._gateway.new_array(kind, len(values))
-    array[:] = values
-    return array
-
-
 def _compile(context: SparkContext) -> bytes:
-    jvm = context._jvm
-    compiler = jvm.javax.tools.ToolProvider.getSystemJavaCompiler()
+    compiler = context._jvm.javax.tools.ToolProvider.getSystemJavaCompiler()
     if compiler is None:
         raise RuntimeError("This job must be submitted with a JDK; a JRE has no Java compiler.")
-    # The compiler's own class is not exported, so it has to be called through its interface.
-    tool_methods = jvm.Class.forName("javax.tools.Tool").getMethods()
-    run = next(method for method in tool_methods if method.getName() == "run")
-    with as_file(files(__name__)) as sources, tempfile.TemporaryDirectory() as classes:
-        words = ["-proc:none", "-d", classes, *map(str, sources.glob("*.java"))]
-        messages = jvm.java.io.ByteArrayOutputStream()
-        arguments = [None, messages, messages, _array(context, jvm.String, words)]
-        if run.invoke(compiler, _array(context, jvm.Object, arguments)):
-            raise RuntimeError(f"The Java steps do not compile:\n{messages.toString()}")
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as jar:
-            for compiled in Path(classes).rglob("*.class"):
-                jar.write(compiled, compiled.relative_to(classes))
-    return content.getvalue()
+    java_files = (file for file in files(__name__).iterdir() if file.name.endswith(".java"))
+    sources = {file.name: file.read_text() for file in java_files}
+
+    janino = context._jvm.org.codehaus.janino.SimpleCompiler()
+    janino.cook(sources.pop("JarBuilder.java"))
+    builder = janino.getClassLoader().loadClass(f"{__name__}.JarBuilder").newInstance()
+    for name, text in sources.items():
+        builder.add(name, text)
+    return bytes(builder.build(compiler))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import sys
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ _FIRST_LETTER = 5
 _UTF8_STARTS = (0, 0x80, 0x800, 0x10000)
 # A prime, so that pairs of pieces spread evenly over the slots.
 _REMEMBERED_PAIRS = 4_194_301
+# With fewer segments left than this, a plain loop over each is faster than array steps.
+_MIN_SEGMENTS_PER_STEP = 16
 
 
 class PrefixCounter:
@@ -110,8 +113,24 @@ class PrefixCounter:
             counts[place[fits]] = (counts[before] * is_inner)[fits] + 1
             unfinished = places + 1 < ends
             places, ends = places[unfinished] + 1, ends[unfinished]
+            if depth >= self._longest and len(places) < _MIN_SEGMENTS_PER_STEP:
+                break
+        for place, end in zip(places, ends):
+            tail = slice(place - self._longest, end)
+            counts[tail] = self._count_tail(endings[tail], last_piece[tail], counts[tail])
         return (counts - np.roll(counts, 1) * (depths > 0)).astype(np.int16)
 
+    def _count_tail(self, endings: np.ndarray, pieces: np.ndarray, counts: np.ndarray) -> list[int]:
+        """Finish one long segment, given the results for as many places as a piece can span."""
+        pieces, counts = pieces.tolist(), counts.tolist()
+        can_follow = cache(lambda *pair: self._can_follow(*np.array(pair)[:, None])[0])
+        for place in range(self._longest, len(counts)):
+            for length, piece in enumerate(endings[place].tolist(), start=1):
+                if piece and can_follow(pieces[place - length], piece):
+                    pieces[place], counts[place] = piece, counts[place - length] + 1
+                    break
+        return counts
+
     def _pieces_ending(self, symbols: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """Entry (place, n) is the piece of n + 1 symbols that ends at the place, or 0."""
         endings = np.zeros((len(symbols), self._longest), self._piece_at.dtype)

@@ -46,6 +46,11 @@ def test_the_story_is_found_in_any_layout(page):
     assert article_text(page) == f"Harvest\n{FIRST}\n{SECOND}"
 
 
+def test_the_first_of_equally_good_articles_wins():
+    pages = (f"<div><article><p>{FIRST} {n}</article></div>" for n in (1, 2))
+    assert article_text("".join(pages)) == f"{FIRST} 1"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> Fish &amp;\n<b>chi</b>ps&nbsp;&#x263A; &lt;p&gt; <a>here</a><br>1 < 2<!-- x -->"
     assert article_text(page) == "Fish & chips ☺ <p> here\n1 < 2"

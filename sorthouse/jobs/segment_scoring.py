@@ -16,7 +16,7 @@ from sorthouse.learning.artifact import Artifact
 from sorthouse.operators import metrics
 from sorthouse.operators.labels import labelled
 from sorthouse.operators.monitoring import grade_artifacts
-from sorthouse.operators.requests import OK, build_responses, score_records
+from sorthouse.operators.requests import OK, build_responses, score_records, validate_requests
 from sorthouse.operators.scoring import score
 from sorthouse.operators.sizing import spread
 from sorthouse.session import checkpoint
@@ -40,12 +40,23 @@ def answer_requests(
     requests: DataFrame, artifacts: DataFrame, output: str
 ) -> Screened:
     """Write a JSON ``response`` for each good request, and the body and reason for each bad one."""
-    models = registry.load_current(artifacts)
     deliveries = spread(requests.select("request_id", "body"))
-    answers = build_responses(score_records(deliveries, models))
+    answers = build_responses(score_records(deliveries, _models_for(deliveries, artifacts)))
     return write_screened(answers, output, F.col("outcome") == OK)
 
 
+def _models_for(requests: DataFrame, artifacts: DataFrame) -> dict[str, Artifact]:
+    """The current models; if they are too large together, an extra scan finds those in use."""
+    names = registry.current_names(artifacts)
+    limit = limits.MODEL_PARAMETERS.value(requests.sparkSession)
+    if registry.parameter_count(artifacts, names.values()) > limit:
+        in_use = validate_requests(requests, names).select("model_key").dropna().distinct()
+        # With no model at all, requests would be told that the registry is empty.
+        keys = [key for (key,) in limits.MODELS.collect(in_use)] or [min(names)]
+        names = {key: names[key] for key in keys}
+    return dict(zip(names, registry.load_artifacts(artifacts, list(names.values()))))
+
+
 def refresh_predictions(
     customers: DataFrame, artifact: Artifact, table_path: str, key: str = "row_id"
 ) -> DataFrame:

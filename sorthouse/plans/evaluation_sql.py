@@ -118,3 +118,29 @@ FROM (
     FROM {_RANKED})
 GROUP BY output_id
 """
+
+ROC_AUC_REPORT = f"""
+WITH graded AS {GRADED_OUTPUTS}, scored AS (
+    SELECT run_id, split_name, CAST(class AS VARCHAR) AS entry,
+        coalesce(probabilities[class + 1], 0) AS score, class = label_index AS positive
+    FROM graded JOIN (SELECT DISTINCT run_id, split_name, label_index AS class FROM graded)
+        USING (run_id, split_name)
+    UNION ALL
+    SELECT run_id, split_name, 'micro avg', unnest(probabilities),
+        generate_subscripts(probabilities, 1) = label_index + 1
+    FROM graded
+), ranked AS (
+    SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS middle_rank
+    FROM scored WINDOW by_score AS (PARTITION BY run_id, split_name, entry ORDER BY score)
+), areas AS (
+    SELECT run_id, split_name, entry, count(*) FILTER (positive) AS support,
+        (sum(middle_rank) FILTER (positive) - support * (support + 1) / 2)
+            / nullif(support * (count(*) - support), 0) AS auc
+    FROM ranked GROUP BY run_id, split_name, entry
+)
+FROM areas
+UNION ALL
+SELECT run_id, split_name, unnest(['macro avg', 'weighted avg']), CAST(sum(support) AS BIGINT),
+    unnest([avg(auc), sum(auc * support) / sum(support) FILTER (auc IS NOT NULL)])
+FROM areas WHERE entry != 'micro avg' GROUP BY run_id, split_name
+"""

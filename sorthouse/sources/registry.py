@@ -8,7 +8,7 @@ a version is never replaced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
@@ -82,14 +82,18 @@ def current_names(artifacts: DataFrame, keys: Sequence[str] | None = None) -> di
     return names
 
 
+def parameter_count(artifacts: DataFrame, file_names: Collection[str]) -> int:
+    """The weights and tree nodes of the named artifacts together."""
+    chosen = artifacts.where(F.col("file_name").isin(list(file_names)))
+    return chosen.selectExpr(f"coalesce(sum({_WEIGHT_COUNT} + {_NODE_COUNT}), 0)").first()[0]
+
+
 def load_artifacts(artifacts: DataFrame, file_names: Sequence[str]) -> list[Artifact]:
     """Load the named artifacts, in that order, once their total size has been checked."""
     if not file_names:
         return []
-    chosen = artifacts.where(F.col("file_name").isin(list(file_names)))
-    (total,) = chosen.selectExpr(f"coalesce(sum({_WEIGHT_COUNT} + {_NODE_COUNT}), 0)").first()
-    limits.MODEL_PARAMETERS.check(artifacts.sparkSession, total)
-    table = chosen.toArrow()
+    limits.MODEL_PARAMETERS.check(artifacts.sparkSession, parameter_count(artifacts, file_names))
+    table = artifacts.where(F.col("file_name").isin(list(file_names))).toArrow()
     rows = {name: index for index, name in enumerate(table["file_name"].to_pylist())}
     if absent := [name for name in file_names if name not in rows]:
         raise LookupError(f"The registry has no artifacts named {absent}.")

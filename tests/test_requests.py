@@ -5,6 +5,9 @@ import math
 import random
 from datetime import datetime
 
+import pytest
+
+from sorthouse import limits
 from sorthouse.jobs.ingestion import screen_requests
 from sorthouse.jobs.segment_scoring import answer_requests
 from sorthouse.operators import monitoring
@@ -219,6 +222,15 @@ def test_answers_keep_the_order_of_records_and_count_copies_once(spark, small_da
     assert [(r["outcome"], r["body"]) for r in rows_of(rejected)] == [("invalid_json", "oops")]
 
 
+def test_unused_models_do_not_count_against_the_limit(spark, small_data, tmp_path, set_limit):
+    set_limit(limits.MODEL_PARAMETERS, 1000)
+    requests = requests_with(spark, ['{"model": "logreg", "data": {}}'])
+    artifacts = load_table(spark, small_data, "model_artifacts")
+    assert answer_requests(requests, artifacts, str(tmp_path / "small")).accepted.count() == 1
+    with pytest.raises(ValueError, match="maxModelParameters"):
+        answer_requests(requests_with(spark, ['{"data": {}}']), artifacts, str(tmp_path / "large"))
+
+
 def test_an_empty_registry_rejects_requests_without_stopping(spark, tmp_path):
     requests = requests_with(spark, ["{}", '{"data": 3}'])
     nothing = table(spark, "model_artifacts", [])

@@ -83,6 +83,19 @@ def test_every_upload_is_answered_exactly_once(spark, medium_data, tmp_path):
     assert by_key(accepted.union(rejected), "upload_id").keys() == by_key(sent, "upload_id").keys()
 
 
+def test_payloads_are_gone_before_repeats_are_dropped(spark, small_data, artifacts, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(jobs, "first_deliveries", lambda rows, *_: shuffled.append(rows) or rows)
+    monkeypatch.setattr(jobs, "start_query", lambda *_: None)
+    jobs.score_requests(load_table(spark, small_data, "score_requests"), artifacts, "unused")
+    uploads = load_table(spark, small_data, "image_uploads")
+    jobs.score_uploads(uploads, current_model(spark, small_data), "unused")
+
+    records, answers = shuffled
+    assert {row.body for row in records.where("outcome = 'ok'").collect()} == {None}
+    assert not {"file_bytes", "picture"} & set(answers.columns)
+
+
 def test_a_running_stream_ignores_an_older_profile_that_comes_late(spark, tmp_path, artifacts):
     def deliver(*profiles):
         rows = [dict(zip(("row_id", "customer_id", "updated_at"), p)) for p in profiles]

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from sorthouse.llm.batches import offsets_of
-
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 64
+_MARKER = "^"
 _PROBE = " It's 12  o'clock,\n\tnot (quite) noon . \r\n"
 
 
@@ -44,14 +45,16 @@ class TextEncoder:
         word_ids = pa.array(list(map(self._known.get, distinct)), pa.binary()).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids), b"").to_pylist()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _encode(self, texts: Iterable[str]) -> list[bytes]:
+        # A batch of one stays on the task's own thread; Spark supplies the parallelism.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [np.array(encode([text])[0].ids, ID_TYPE).tobytes() for text in texts]
 
     def _learn(self, new_words: list[str]) -> None:
+        """Encode many words per call, parted by a marker, unless one of them holds its token."""
+        (marker,) = self._encode([_MARKER])
         for words in itertools.batched(new_words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-            bounds = itertools.pairwise((offsets_of(counts) * ID_TYPE.itemsize).tolist())
-            self._known.update(zip(words, [ids[start:end] for start, end in bounds]))
+            parts = self._encode([f" {_MARKER} ".join(words)])[0].split(marker)
+            if len(parts) != len(words) or any(len(part) % ID_TYPE.itemsize for part in parts):
+                parts = self._encode(words)
+            self._known.update(zip(words, parts))

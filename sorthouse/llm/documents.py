@@ -28,9 +28,11 @@ def indexes(count: Column) -> Column:
 
 def row_key(text: Column) -> Column:
     """Tells documents apart even if ids repeat or are null, and sorts them by id, nulls last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnumbered"), "doc_id", F.xxhash64(text).alias("text_hash")
-    )
+    # A stored key has only nullable fields. Were this one to differ, a join of the two would cast
+    # it, and shuffle texts again that are already partitioned by it.
+    unnumbered = F.nullif(F.isnull("doc_id"), F.lit(None))
+    text_hash = F.nullif(F.xxhash64(text), F.lit(None))
+    return F.struct(unnumbered.alias("unnumbered"), "doc_id", text_hash.alias("text_hash"))
 
 
 def private_name() -> str:

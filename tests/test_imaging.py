@@ -97,6 +97,15 @@ def test_an_end_marker_does_not_make_up_for_missing_scan_data(spark, progressive
     assert decoded(spark, [content[:end] + b"\xff\xd9" for end in ends]) == [None] * len(ends)
 
 
+def test_a_colour_profile_is_ignored_but_stays_in_the_stored_file(spark):
+    # The profile is made up for the test.
+    content = encode_jpeg(spark, textured(16, 16, 3))
+    profiled = content[:20] + b"\xff\xe2\x00\x14ICC_PROFILE\x00\x01\x01junk" + content[20:]
+    assert np.array_equal(*decoded(spark, [content, profiled]))
+    photos = as_photos(spark, [profiled]).repartition(2).selectExpr("*", "file_bytes AS kept")
+    assert pictures.map_pictures(photos, [], pictures.SUMMARY).first().kept == profiled
+
+
 def test_damaged_files_never_raise(spark, content):
     # Each byte in turn is corrupted on purpose.
     damaged = [

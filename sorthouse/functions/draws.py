@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 _DOUBLE_BITS = 53
 
 
-def draw(seed: int, purpose: str, identity: Sequence[str]) -> Column:
+def draw(seed: int, purpose: str, identity: Sequence[Column | str]) -> Column:
     """A pseudo-random 64-bit integer."""
     return F.xxhash64(F.lit(f"{seed}:{purpose}"), *identity)
 
 
-def uniform(seed: int, purpose: str, identity: Sequence[str], low: float, high: float) -> Column:
+def uniform(
+    seed: int, purpose: str, identity: Sequence[Column | str], low: float, high: float
+) -> Column:
     """A pseudo-random double from ``low`` up to, but not including, ``high``."""
     bits = F.shiftrightunsigned(draw(seed, purpose, identity), 64 - _DOUBLE_BITS)
     return bits * ((high - low) / 2.0**_DOUBLE_BITS) + low

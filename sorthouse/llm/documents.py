@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Together these bound what ``split_lookup`` broadcasts, at about 10 MB.
+_HOT_KEYS = 10_000
+_HOT_ENTRY_BYTES = 1024
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text and broken UTF-8 mended."""
@@ -52,6 +56,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn(name, packed).join(entries, name, how).drop(name)
 
 
+def split_lookup(
+    rows: DataFrame, table: DataFrame, key: str, count: str, hot_keys: int = _HOT_KEYS
+) -> DataFrame:
+    """Inner join with a table that has one row per key and, in ``count``, how many rows have it.
+
+    Fewer than ``hot_keys`` keys can each hold more than one ``hot_keys``-th of the rows. Their
+    entries are broadcast, unless oddly wide, and their rows stay where they are. Only the others
+    are shuffled, so no key floods a task even without adaptive execution. Null keys match nothing.
+    Both sides are read more than once and should be stored tables.
+    """
+    (total,) = table.agg(F.zeroifnull(F.sum(count))).first()
+    is_narrow = F.octet_length(F.struct("*").cast("string")) <= _HOT_ENTRY_BYTES
+    hot = table.filter((F.col(count) > max(total // hot_keys, 1)) & is_narrow)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(table, key))
+
+
 def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each value of ``key`` in the one-column table ``wanted``.
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sorthouse.llm.documents import lookup, one_row_per_key, row_key, whole_text
+from sorthouse.llm.documents import lookup, one_row_per_key, row_key, split_lookup, whole_text
 from sorthouse.sources.scratch import stored
 
 # Every run of ASCII white space that is not a single space already.
@@ -30,9 +30,10 @@ def sha256(content: Column) -> Column:
 
 @dataclass(frozen=True)
 class CombineSettings:
-    """The ``salted_digests`` most frequent digests are broadcast and get ``salts`` salts each.
+    """A digest gets ``salts`` salts if it has over one ``salted_digests``-th of the rows.
 
-    No setting changes which rows are equal, not even a digest that collides.
+    There are fewer than ``salted_digests`` of those, and they are broadcast. No setting changes
+    which rows are equal, not even a digest that collides.
     """
 
     salts: int = 64
@@ -67,7 +68,7 @@ def _memberships(docs: DataFrame, settings: CombineSettings) -> DataFrame:
     )
     digests = stored(texts.drop("content"), "digests")
     groups = stored(_combine(texts, _most_frequent(digests, settings), settings.salts), "copies")
-    members = digests.join(groups, "digest")
+    members = split_lookup(digests, groups, "digest", "group_size")
 
     # Only where different texts share a digest does a row need its text to find its group.
     collided = groups.groupBy("digest").count().filter("count > 1").select("digest")
@@ -86,9 +87,9 @@ def _winner_and_size() -> list[Column]:
 
 
 def _most_frequent(digests: DataFrame, settings: CombineSettings) -> DataFrame:
-    repeated = digests.groupBy("digest").count().filter("count > 1")
-    top = repeated.orderBy(F.desc("count"), "digest").limit(settings.salted_digests)
-    return top.select("digest", F.lit(True).alias("salted"))
+    fair_share = max(digests.count() // settings.salted_digests, 1)
+    frequent = digests.groupBy("digest").count().filter(F.col("count") > fair_share)
+    return frequent.select("digest", F.lit(True).alias("salted"))
 
 
 def _combine(texts: DataFrame, salted_digests: DataFrame, salts: int) -> DataFrame:

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sorthouse.llm.documents import indexes, let, lookup, row_key, whole_text
-from sorthouse.sources.scratch import scratch_tables, stored
+from sorthouse.llm.documents import indexes, let, row_key, split_lookup, whole_text
+from sorthouse.sources.scratch import Store, scratch_tables, stored
 
 _PADDING = " \t\x0b\x0c\r"
 
@@ -27,9 +27,9 @@ def remove_repeated_runs(
     A line goes if it lies in a run of ``min_run`` lines that also starts at an earlier place: in a
     document with a smaller id (null ids last, ties by a hash of the text) or further up in its
     own. A line of ``paragraph_chars`` or more counts ``min_run`` times, and so is a run by itself.
-    Blank lines do not count and go only from inside a run. Lines are compared by a 64-bit hash,
-    without outer white space. A null text gives an empty one. Rows with the same id and text are
-    one document and get the same result. ``gram`` changes the cost, not the result.
+    Blank lines do not count and go only from inside a run. Lines are compared without outer white
+    space, by a 64-bit hash for each time that they count. A null text gives an empty one. Rows with
+    the same id and text are one document and get the same result. ``gram`` changes only the cost.
     """
     if not 1 <= gram <= min_run:
         raise ValueError("A gram must have from 1 to min_run lines.")
@@ -37,9 +37,12 @@ def remove_repeated_runs(
     def counted(lines: Column) -> Column:
         def entries(line: Column, number: Column) -> Column:
             times = F.when(F.length(line) >= paragraph_chars, min_run).when(line != "", 1)
-            entry = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
-            return F.array_repeat(entry, times.otherwise(0))
+            return F.transform(
+                F.slice(turns, 1, times.otherwise(0)),
+                lambda turn: F.struct(number.alias("number"), F.xxhash64(turn, line).alias("hash")),
+            )
 
+        turns = F.lit(list(range(min_run)))
         trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_PADDING)))
         return F.flatten(F.transform(trimmed, entries))
 
@@ -47,8 +50,9 @@ def remove_repeated_runs(
     lines = F.split("text", "\n")
     with scratch_tables(docs.sparkSession) as store:
         winnowed = _fingerprints(counted(lines)["hash"], min_run, gram)
-        matches = store(_extend(_with_earliest(store(texts.select(F.inline(winnowed))))))
-        runs = _matched_runs(matches, min_run, gram).union(_diverging_runs(matches, min_run, gram))
+        matches = store(_extend(_with_earliest(store(texts.select(F.inline(winnowed))), store)))
+        diverging = _diverging_runs(matches, min_run, gram, store)
+        runs = _matched_runs(matches, min_run, gram).union(diverging)
         all_runs = F.collect_set(F.struct("first", "last")).alias("runs")
         cuts = stored(runs.groupBy("key").agg(all_runs), "repeated-runs")
     cleaned = let(lines, lambda own: _without_runs(own, counted(own)["number"], F.col("runs")))
@@ -84,14 +88,14 @@ def _fingerprints(line_hashes: Column, min_run: int, gram: int) -> Column:
     return let(line_hashes, winnow)
 
 
-def _with_earliest(positions: DataFrame) -> DataFrame:
+def _with_earliest(positions: DataFrame, store: Store) -> DataFrame:
     """The later positions of each fingerprint, with the row of its ``earliest``."""
     row = F.struct("place", *positions.drop("place", "fingerprint").columns)
     firsts = positions.groupBy("fingerprint").agg(
         F.min(row).alias("earliest"), F.count("*").alias("count")
     )
-    joined = lookup(positions, firsts.filter("count > 1").drop("count"), ["fingerprint"], "inner")
-    return joined.filter(F.col("place") != F.col("earliest.place"))
+    joined = split_lookup(positions, store(firsts.filter("count > 1")), "fingerprint", "count")
+    return joined.filter(F.col("place") != F.col("earliest.place")).drop("count")
 
 
 def _extend(pairs: DataFrame) -> DataFrame:
@@ -116,7 +120,7 @@ def _matched_runs(matches: DataFrame, min_run: int, gram: int) -> DataFrame:
     return matches.filter(length >= min_run).select(_run(gram))
 
 
-def _diverging_runs(matches: DataFrame, min_run: int, gram: int) -> DataFrame:
+def _diverging_runs(matches: DataFrame, min_run: int, gram: int, store: Store) -> DataFrame:
     """The runs that later positions share with each other but not with the earliest one.
 
     Each window around a fingerprint that its match did not cover extends the fingerprint by its
@@ -126,14 +130,15 @@ def _diverging_runs(matches: DataFrame, min_run: int, gram: int) -> DataFrame:
     ahead = reach - back
     exists = (back <= F.size("before")) & (ahead <= F.size("after"))
     covered = (back <= F.col("backwards")) & (ahead <= F.col("forwards"))
-    lines = [F.slice("before", 1, back), F.col("fingerprint"), F.slice("after", 1, ahead)]
+    neighbours = F.xxhash64(back, F.slice("before", 1, back), F.slice("after", 1, ahead))
+    extended = F.struct("fingerprint", neighbours.alias("neighbours"))
     windows = (
         matches.withColumn("back", F.explode(F.lit(list(range(reach + 1)))))
         .filter(exists & ~covered)
-        .select("place", F.xxhash64(back, *lines), back, ahead)
+        .select("place", extended, back, ahead)
         .toDF("place", "fingerprint", "backwards", "forwards")
     )
-    return _with_earliest(windows).select(_run(gram))
+    return _with_earliest(windows, store).select(_run(gram))
 
 
 def _without_runs(lines: Column, counted: Column, runs: Column) -> Column:

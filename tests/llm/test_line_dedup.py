@@ -15,11 +15,11 @@ def brute_clean(texts, min_run):
         lines = (text or "").split("\n")
         trimmed = [line.strip(" \t\r\v\f") for line in lines]
         times = [min_run if len(line) >= 200 else int(line != "") for line in trimmed]
-        filled = [number for number, count in enumerate(times) for _ in range(count)]
+        filled = [(number, turn) for number, count in enumerate(times) for turn in range(count)]
         removed = set()
         for start in range(len(filled) - min_run + 1):
-            numbers = filled[start : start + min_run]
-            window = tuple(trimmed[number] for number in numbers)
+            numbers, turns = zip(*filled[start : start + min_run])
+            window = tuple(trimmed[number] for number in numbers), turns
             if window in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(window)
@@ -41,6 +41,12 @@ def test_every_repeated_run_is_found(spark, min_run, gram):
     assert texts_of(cleaned) == brute_clean(dict(enumerate(texts)), min_run)
 
 
+def test_a_paragraph_that_is_repeated_at_once_stays_once(spark):
+    paragraph = "word " * 50 + "end"
+    docs = documents(spark, [(1, f"a\n{paragraph}\n{paragraph}\n{paragraph}\nb"), (2, paragraph)])
+    assert texts_of(remove_repeated_runs(docs)) == {1: f"a\n{paragraph}\nb", 2: ""}
+
+
 def test_long_runs_null_ids_and_repeated_rows(spark):
     passage = "\n".join(f"line {n}" for n in range(20_000))
     rows = [(2, passage), (2, passage), (None, f"own\n{passage}\nend"), (3, "line 5\nline 6\nnew")]
@@ -50,6 +56,11 @@ def test_long_runs_null_ids_and_repeated_rows(spark):
     assert remove_repeated_runs(docs.limit(0)).count() == 0
 
 
-def test_query_matches_brute_force(spark, medium_data):
+def test_query_matches_brute_force_and_keeps_every_line_somewhere(spark, medium_data):
+    def distinct_lines(texts):
+        return {line.strip() for text in texts.values() for line in (text or "").split("\n")} - {""}
+
     texts = {doc["doc_id"]: doc["text"] for doc in stored_documents(medium_data)}
-    assert texts_of(queries.deduplicated_lines(spark, medium_data)) == brute_clean(texts, 3)
+    cleaned = texts_of(queries.deduplicated_lines(spark, medium_data))
+    assert cleaned == brute_clean(texts, 3)
+    assert distinct_lines(cleaned) == distinct_lines(texts)

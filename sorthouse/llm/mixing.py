@@ -2,6 +2,9 @@
 
 Words are summed per source, and each source gets a target and so a repetition rate. A document is
 then emitted floor(rate) times, and once more if its hash falls below the rate's fraction.
+
+One unlucky draw of a long document can throw a source far off its target. So each source tries
+several seeds for the hash, on the sizes alone, and takes the seed that comes closest.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sorthouse.functions.draws import uniform
+from sorthouse.functions.draws import draw, uniform
 from sorthouse.llm.documents import WORD, indexes, lookup, private_name, whole_text
 from sorthouse.operators.ordering import number_rows
 from sorthouse.sources.scratch import scratch_tables, stored
@@ -27,13 +30,19 @@ class Mix:
 
     ``weighting`` adds a ``weight`` to a table of ``source`` and ``source_size``. The sources share
     ``budget`` times the corpus's words by weight. None gets over ``max_rate`` times its own size;
-    the excess is shared among the others, again by weight.
+    the excess is shared among the others, again by weight. A source chooses among ``trials`` seeds
+    that derive from ``seed``; with one trial, a document's hash does not depend on the others.
     """
 
     weighting: Weighting
     budget: float = 1.0
     max_rate: float = 3.0
     seed: int = 0
+    trials: int = 32
+
+    def __post_init__(self) -> None:
+        if min(self.budget, self.max_rate) < 0 or self.trials < 1:
+            raise ValueError("A mix needs a trial, and a budget and max_rate that are not negative.")
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
@@ -65,34 +74,69 @@ def cyclic_weights(*cycle: float) -> Weighting:
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mixed corpus: each row, with all its columns, as often as ``plan_mix`` says."""
     plan, copy = private_name(), private_name()
-    planned = _with_plan(docs, mix, plan)
-    return planned.withColumn(copy, F.explode(indexes(F.col(plan)["copies"]))).drop(plan, copy)
+    with scratch_tables(docs.sparkSession) as store:
+        rates = _source_rates(store(_measure(docs, mix)), mix)
+    plans = rates.select("source", F.struct("rate", "trial").alias(plan))
+    copies = _copies(_ticket(mix), F.col(plan)["rate"], F.col(plan)["trial"])
+    planned = lookup(docs, plans, ["source"], "inner")
+    return planned.withColumn(copy, F.explode(indexes(copies))).drop(plan, copy)
 
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """Per input row: doc_id, size, source, source_size, weight, target, rate and ``copies``.
 
     Sizes are in words, so a null or empty text has size 0. Documents without a source form one
-    source. A source without words has rate 0. The draw depends only on the seed, the id (which may
-    be null) and the text, so reruns agree, and repeated rows each count and get the same copies.
+    source. A source without words has rate 0. The draw depends only on the source's seed, the id
+    (which may be null) and the text, so reruns agree, and repeated rows each count and get the same
+    copies. Of seeds that come equally close to the target, the first is taken.
     """
-    planned = _with_plan(docs.select("doc_id", "text", "source"), mix, "plan")
-    return planned.select("doc_id", _size().alias("size"), "plan.*")
+    measured = stored(_measure(docs, mix), "sizes")
+    copies = _copies(F.col("ticket"), F.col("rate"), F.col("trial")).alias("copies")
+    planned = lookup(measured, _source_rates(measured, mix), ["source"], "inner")
+    figures = "source_size", "weight", "target", "rate"
+    return planned.select("doc_id", "size", "source", *figures, copies)
 
 
-def source_rates(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Per source: ``source_size``, ``weight``, ``target`` and the repetition ``rate``."""
-    with scratch_tables(docs.sparkSession) as store:
-        sizes = store(docs.groupBy("source").agg(F.sum(_size()).alias("source_size")))
+def _measure(docs: DataFrame, mix: Mix) -> DataFrame:
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    return docs.select("doc_id", "source", size.alias("size"), _ticket(mix).alias("ticket"))
+
+
+def _ticket(mix: Mix) -> Column:
+    return draw(mix.seed, "mix", ["doc_id", "text"])
+
+
+def _copies(ticket: Column, rate: Column, trial: Column) -> Column:
+    is_drawn = uniform(0, "extra copy", [ticket, trial], 0.0, 1.0) < rate % 1
+    return F.floor(rate).cast("int") + is_drawn.cast("int")
+
+
+def _source_rates(measured: DataFrame, mix: Mix) -> DataFrame:
+    """Per source: ``source_size``, ``weight``, ``target``, the ``rate`` and the chosen ``trial``.
+
+    This is a stored table: Spark broadcasts it if it measures small, and otherwise splits a hot
+    source over tasks.
+    """
+    with scratch_tables(measured.sparkSession) as store:
+        sizes = store(measured.groupBy("source").agg(F.sum("size").alias("source_size")))
         sources = store(mix.weighting(sizes))
         ceiling = F.col("source_size") * float(mix.max_rate)
         target = F.least(ceiling, F.col("weight") * _words_per_weight(sources, ceiling, mix.budget))
         rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-        return stored(sources.withColumns({"target": target, "rate": rate}), "source-rates")
+        rates = sources.withColumns({"target": target, "rate": rate})
+        return stored(_with_closest_trial(rates, measured, mix.trials), "source-rates")
 
 
-def _size() -> Column:
-    return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+def _with_closest_trial(rates: DataFrame, measured: DataFrame, trials: int) -> DataFrame:
+    taken = F.sum(F.col("size") * _copies(F.col("ticket"), F.col("rate"), F.col("trial")))
+    return (
+        lookup(measured, rates, ["source"], "inner")
+        .withColumn("trial", F.explode(indexes(F.lit(trials))))
+        .groupBy(*rates.columns, "trial")
+        .agg(F.abs(taken - F.col("target")).alias("miss"))
+        .groupBy(*rates.columns)
+        .agg(F.min(F.struct("miss", "trial"))["trial"].alias("trial"))
+    )
 
 
 def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> float:
@@ -109,17 +153,3 @@ def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> flo
         if capped <= capped_before or not open_weight:
             return level
         level, capped_before = (budget * words - capped_words) / open_weight, capped
-
-
-def _with_plan(docs: DataFrame, mix: Mix, name: str) -> DataFrame:
-    """Add a struct column with the figures of the row's source and the row's ``copies``.
-
-    The rates are a stored table: Spark broadcasts it if it measures small, and otherwise splits
-    a hot source over tasks.
-    """
-    plan = F.col(name)
-    rates = source_rates(docs, mix).select(F.struct("*").alias(name))
-    draw = uniform(mix.seed, "mix", ["doc_id", "text"], 0.0, 1.0)
-    copies = F.floor(plan["rate"]).cast("int") + (draw < plan["rate"] % 1).cast("int")
-    joined = docs.join(rates, F.col("source").eqNullSafe(plan["source"]))
-    return joined.withColumn(name, plan.withField("copies", copies))

@@ -17,7 +17,7 @@ SCHEMA = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "key content digest kept size rate plan weight copies node first runs row count a.b"
+    "key content digest kept size rate plan weight copies node first runs row count trial a.b"
 ).split()
 
 

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -54,6 +55,29 @@ def test_copies_follow_the_plan_however_rows_are_partitioned(spark):
     assert planned[(None,)] == 3 and planned[(300,)] == 0 and planned[(1,)] % 2 == 0
 
 
+def test_trying_several_seeds_brings_uneven_sources_closer_to_their_targets(spark):
+    rows = [(n, "w " * (10 + 400 * (n % 23 == 0)), "en", f"s{n % 6}") for n in range(900)]
+
+    def misses(mix):
+        taken, targets = Counter(), {}
+        for row in rows_of(plan_mix(documents(spark, rows), mix)):
+            taken[row["source"]] += row["copies"] * row["size"]
+            targets[row["source"]] = row["target"]
+        return {source: abs(taken[source] - target) for source, target in targets.items()}
+
+    single, chosen = misses(replace(CYCLIC, trials=1)), misses(CYCLIC)
+    assert all(chosen[source] <= single[source] for source in single)
+    # Whole documents are taken, so rounding alone can miss by half a long one.
+    assert max(chosen.values()) < 410 / 2 < max(single.values())
+
+
+def test_short_and_long_documents_get_the_extra_copy_equally_often(spark):
+    rows = [(n, "w " * (1 + 30 * (n % 2))) for n in range(6000)]
+    plan = plan_mix(documents(spark, rows), Mix(named_weights({"web": 1}), budget=1.3))
+    counts = bag(plan, "size", "copies")
+    assert [counts[size, 2] / 3000 for size in (1, 31)] == pytest.approx([0.3, 0.3], abs=0.03)
+
+
 def test_empty_and_wordless_corpora_give_nothing(spark):
     assert mix_sources(documents(spark, []), CYCLIC).count() == 0
     assert mix_sources(documents(spark, [(1, None), (2, " ")]), CYCLIC).count() == 0

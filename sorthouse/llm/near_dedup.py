@@ -4,9 +4,11 @@
 2. Nodes that agree in a band of their signatures share a bucket.
 3. Each node is verified against the nodes that have the same smallest bucket mate. This takes
    linear time and connects most of any group of near copies, however large.
-4. Bucket mates that are still unconnected are all compared: first by their signatures, which sets
-   aside those that merely share a passage, and then by their texts. No bucket is capped.
-5. The classes are the connected components of the verified links.
+4. A frequent passage crowds buckets with texts that are otherwise unrelated. Counting the shingles
+   of those texts proves, in linear time, which have too much of their own to be linked there.
+5. The other bucket mates that are still unconnected are all compared: first by their signatures
+   and then by their texts. No bucket is capped.
+6. The classes are the connected components of the verified links.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from sorthouse.arrays import reuse_freed_memory
 from sorthouse.llm import probminhash
 from sorthouse.llm.batches import text_chunks
 from sorthouse.llm.components import connected_components
-from sorthouse.llm.documents import lookup, one_row_per_key, row_key, whole_text
+from sorthouse.llm.documents import lookup, one_row_per_key, row_key, split_lookup, whole_text
 from sorthouse.llm.tiles import covering_tiles, exhaustive_tiles, link_tiles, spanning_roots
 from sorthouse.operators.sizing import spread
 from sorthouse.session import ship_package
@@ -100,8 +102,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         classes = placed.groupBy("root").agg(
             F.min("key").alias("first"), F.sum("rows").alias("class_size")
         )
-        by_digest = lookup(placed.select("digest", "root"), classes, ["root"])
-        rows = signed.join(by_digest, "digest")
+        by_digest = store(lookup(placed.select("digest", "rows", "root"), classes, ["root"]))
+        rows = split_lookup(signed, by_digest, "digest", "rows")
         return stored(rows.select("key", "first", "class_size"), "near-copies")
 
 
@@ -122,7 +124,7 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_mates(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Rows (bucket, node, smallest) for the buckets that hold more than one node."""
+    """Rows (bucket, node, smallest, n) for the buckets that hold n > 1 nodes."""
     width = similarity.band_slots
     buckets = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
@@ -130,7 +132,7 @@ def _bucket_mates(nodes: DataFrame, similarity: Similarity, store: Store) -> Dat
     ]
     entries = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.min("node").alias("smallest"), F.count("*").alias("n"))
-    return store(entries.join(store(sizes.filter("n > 1").drop("n")), "bucket"))
+    return store(split_lookup(entries, store(sizes.filter("n > 1")), "bucket", "n"))
 
 
 def _verified_links(
@@ -157,7 +159,7 @@ def _verified_links(
         .agg(F.coalesce(F.min("root"), "node").alias("label"))
     )
 
-    in_buckets = mates.join(labels, "node").select(
+    in_buckets = _thin_crowds(mates.join(labels, "node"), suspects, similarity, store).select(
         F.col("bucket").alias("group"), "node", "label", F.lit(1).alias("load")
     )
     likely_links = link_tiles(
@@ -170,6 +172,55 @@ def _verified_links(
     return first_links.union(verify(exhaustive_tiles(members, similarity.tile_bytes)))
 
 
+def _thin_crowds(
+    mates: DataFrame, suspects: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Take out of the buckets that outgrow a tile the nodes that can gain no link in them."""
+    crowded = store(
+        mates.filter(F.col("n") > similarity.tile_rows)
+        .groupBy("bucket")
+        .agg(F.count_distinct("label").alias("labels"))
+        .filter(F.col("labels") > similarity.tile_rows)
+    )
+    if crowded.isEmpty():
+        return mates
+    in_crowds = lookup(mates, crowded, ["bucket"], "left_semi")
+    crowd = store(in_crowds.select("node", "label").distinct())
+    loners = store(_loners(crowd, suspects.select("node", "text"), similarity))
+    hopeful = lookup(in_crowds, loners, ["label"], "left_anti")
+    return store(lookup(mates, crowded, ["bucket"], "left_anti").unionByName(hopeful))
+
+
+def _loners(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The labels whose texts are all too far from every text of another label in the crowd.
+
+    A text's similarity to another is at most the share of its weight that both have. So it is
+    enough that the shingles which all texts of a label have, and no other text, outweigh what the
+    threshold leaves over.
+    """
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, max_bytes=2**20):
+            shingles = probminhash.weighted_shingles(chunk["text"], similarity.shingle_words)
+            labels, hashes = chunk["label"].take(shingles.owners()), shingles.hashes.view(np.int64)
+            yield pa.record_batch({"label": labels, "shingle": hashes, "share": shingles.shares()})
+
+    holders = F.count("*").alias("holders")
+    is_private = (F.min("label") == F.max("label")).alias("is_private")
+    return (
+        crowd.join(texts, "node")
+        .mapInArrow(weigh, "label long, shingle long, share double")
+        .groupBy("shingle")
+        .agg(F.min("label").alias("label"), F.min("share").alias("share"), holders, is_private)
+        .filter("is_private")
+        .groupBy("label", "holders")
+        .agg(F.sum("share").alias("share"))
+        .filter(F.col("share") > 1 - similarity.threshold + _BOUND_SLACK)
+        .join(crowd.groupBy("label").agg(holders), ["label", "holders"])
+        .select("label")
+    )
+
+
 def _link_signatures(
     similarity: Similarity, nodes: np.ndarray, labels: np.ndarray, payloads: tuple[bytes, ...]
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -46,6 +46,11 @@ class Shingles(NamedTuple):
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(self.text_count), np.diff(self.offsets))
 
+    def shares(self) -> np.ndarray:
+        """Each shingle's part of the weight of its text."""
+        owners = self.owners()
+        return self.weights / np.bincount(owners, self.weights)[owners]
+
     def of(self, text: int) -> tuple[np.ndarray, np.ndarray]:
         part = slice(self.offsets[text], self.offsets[text + 1])
         return self.hashes[part], self.weights[part]
@@ -133,8 +138,7 @@ def similarity_bounds(shingles: Shingles) -> np.ndarray:
     If their common shingles hold the shares a and b of their weights, it is 1 / (1/a + 1/b - 1),
     and exact when all weights are equal.
     """
-    owners, count = shingles.owners(), shingles.text_count
-    shares = shingles.weights / np.bincount(owners, shingles.weights)[owners]
+    owners, count, shares = shingles.owners(), shingles.text_count, shingles.shares()
     order = np.argsort(shingles.hashes)
     _, holders = np.unique(shingles.hashes[order], return_counts=True)
     entries = order[np.repeat(holders > 1, holders)]

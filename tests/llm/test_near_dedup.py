@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from sorthouse.llm import probminhash, queries
 from sorthouse.llm.components import connected_components
-from sorthouse.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
+from sorthouse.llm.near_dedup import Similarity, _loners, drop_near_copies, find_near_copies
 from sorthouse.llm.tiles import exhaustive_tiles
 from sorthouse.sources.scratch import scratch_tables
 from sorthouse.sources.tables import small_table
@@ -113,7 +113,19 @@ def test_tiles_are_bounded_and_bring_all_unconnected_members_together(spark):
     assert max(map(len, tiles.values())) <= 40 and len(tiles) < 100
 
 
-def test_classes_match_all_pairs_even_with_tiny_tiles(spark):
+def test_texts_that_only_share_a_passage_leave_a_crowd(spark):
+    passage = prose(0, 100)
+    texts = {n: f"{passage} {prose(n, 40)}" for n in range(1, 30)}
+    texts |= {30: f"{texts[1]} too", 31: f"{texts[2]} too", 32: f"{passage} {prose(32, 24)}"}
+    # Of the two near copies, only the first is connected to its original already.
+    rows = [(node, 1 if node == 30 else node, text) for node, text in texts.items()]
+    crowd = small_table(spark, rows, "node long, label long, text string")
+    loners = _loners(crowd.drop("text"), crowd.drop("label"), Similarity())
+    assert sorted(row["label"] for row in rows_of(loners)) == [1, *range(3, 30)]
+
+
+@pytest.mark.parametrize("tile_rows", [6, 24])
+def test_classes_match_all_pairs_even_with_tiny_tiles(spark, tile_rows):
     draw = random.Random(3)
     base, passage, chain = prose(1, 150), prose(2, 100), [prose(3, 150)]
     for _ in range(25):
@@ -123,7 +135,8 @@ def test_classes_match_all_pairs_even_with_tiny_tiles(spark):
     # These two share 80 of 100 shingles.
     texts += [prose(4, 84), prose(4, 104), *(prose(n, 30) for n in range(100, 130))]
     draw.shuffle(texts)
-    found = find_near_copies(documents(spark, enumerate(texts)), Similarity(tile_rows=24))
+    similarity = Similarity(tile_rows=tile_rows)
+    found = find_near_copies(documents(spark, enumerate(texts)), similarity)
     assert classes_of(found) == brute_classes(dict(enumerate(texts)))
 
 

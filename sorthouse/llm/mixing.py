@@ -42,7 +42,7 @@ class Mix:
 
     def __post_init__(self) -> None:
         if min(self.budget, self.max_rate) < 0 or self.trials < 1:
-            raise ValueError("A mix needs a trial, and a budget and max_rate that are not negative.")
+            raise ValueError("trials must be positive, and budget and max_rate not negative.")
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:

@@ -2,14 +2,18 @@
 
 Runs are found by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003). A few consecutive line
 hashes make a gram, and the smallest gram of each window is a fingerprint, so two copies of a run
-as long as a window are sure to share one. Each position of a fingerprint is joined with the
-earliest, never with all others, and the match is extended backwards and forwards over the
-neighbouring lines that both carry along. The matches of successive fingerprints overlap, so
-together they cover a run of any length.
+as long as a window are sure to share one. A window is the shortest run from its line that is large
+enough to delete, so windows and grams have fewer lines where the lines are long. Each position of a
+fingerprint is joined with the earliest, never with all others, and the match is extended backwards
+and forwards over the neighbouring lines that both carry along, and then judged by its total size.
+The matches of successive fingerprints overlap, so together they cover a run of any length.
 """
 
 from __future__ import annotations
 
+import itertools
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,80 +23,109 @@ from sorthouse.sources.scratch import Store, scratch_tables, stored
 _PADDING = " \t\x0b\x0c\r"
 
 
+class _Size(NamedTuple):
+    """A run reaches this size with so many ``lines``, or with so many ``chars`` in fewer."""
+
+    lines: int
+    chars: int
+
+    def lines_from(self, start: Column, lengths: Column) -> Column:
+        """How many lines from ``start`` reach the size; null if the text ends first."""
+        totals = itertools.accumulate(F.get(lengths, start + step) for step in range(self.lines))
+        needed = [self.chars] * (self.lines - 1) + [0]
+        return F.coalesce(*(F.when(total >= needed[n], n + 1) for n, total in enumerate(totals)))
+
+    def reached_by_run(self) -> Column:
+        """Whether a gram reaches the size with its lines ``backwards`` and ``forwards``."""
+        count = F.col("backwards") + F.col("width") + F.col("forwards")
+        lengths = F.slice("lengths", F.size("before") - F.col("backwards") + 1, count)
+        chars = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
+        return (count >= self.lines) | (chars >= self.chars)
+
+
 def remove_repeated_runs(
     docs: DataFrame, min_run: int = 3, gram: int = 2, paragraph_chars: int = 200
 ) -> DataFrame:
     """One row per input row: doc_id, the remaining text, n_lines and ``removed_lines``, from 0.
 
-    A line goes if it lies in a run of ``min_run`` lines that also starts at an earlier place: in a
-    document with a smaller id (null ids last, ties by a hash of the text) or further up in its
-    own. A line of ``paragraph_chars`` or more counts ``min_run`` times, and so is a run by itself.
-    Blank lines do not count and go only from inside a run. Lines are compared without outer white
-    space, by a 64-bit hash for each time that they count. A null text gives an empty one. Rows with
-    the same id and text are one document and get the same result. ``gram`` changes only the cost.
+    A line goes if it lies in a run that also starts at an earlier place: in a document with a
+    smaller id (null ids last, ties by a hash of the text) or further up in its own. The run must
+    have ``min_run`` lines, or ``paragraph_chars`` characters summed over its lines, however few.
+    Blank lines do not count and go only from inside a run. Lines are measured and compared without
+    outer white space, by a 64-bit hash. A null text gives an empty one. Rows with the same id and
+    text are one document and get the same result. ``gram`` changes only the cost.
     """
     if not 1 <= gram <= min_run:
         raise ValueError("A gram must have from 1 to min_run lines.")
 
     def counted(lines: Column) -> Column:
-        def entries(line: Column, number: Column) -> Column:
-            times = F.when(F.length(line) >= paragraph_chars, min_run).when(line != "", 1)
-            return F.transform(
-                F.slice(turns, 1, times.otherwise(0)),
-                lambda turn: F.struct(number.alias("number"), F.xxhash64(turn, line).alias("hash")),
-            )
-
-        turns = F.lit(list(range(min_run)))
+        def entry(line: Column, number: Column) -> Column:
+            fields = {"number": number, "hash": F.xxhash64(line), "length": F.length(line)}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
         trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_PADDING)))
-        return F.flatten(F.transform(trimmed, entries))
+        return F.filter(F.transform(trimmed, entry), lambda line: line["length"] > 0)
 
+    run_size, gram_size = _Size(min_run, paragraph_chars), _Size(gram, paragraph_chars)
     texts = docs.select(row_key(whole_text()).alias("key"), whole_text().alias("text"))
     lines = F.split("text", "\n")
     with scratch_tables(docs.sparkSession) as store:
-        winnowed = _fingerprints(counted(lines)["hash"], min_run, gram)
-        matches = store(_extend(_with_earliest(store(texts.select(F.inline(winnowed))), store)))
-        diverging = _diverging_runs(matches, min_run, gram, store)
-        runs = _matched_runs(matches, min_run, gram).union(diverging)
+        winnowed = _fingerprints(counted(lines), run_size, gram_size)
+        positions = store(texts.select(F.inline(winnowed)))
+        matches = store(_extend(_with_earliest(positions, store, "before", "after")))
+        matched = matches.filter(run_size.reached_by_run()).select(_run())
+        runs = matched.union(_diverging_runs(matches, run_size, store))
         all_runs = F.collect_set(F.struct("first", "last")).alias("runs")
         cuts = stored(runs.groupBy("key").agg(all_runs), "repeated-runs")
     cleaned = let(lines, lambda own: _without_runs(own, counted(own)["number"], F.col("runs")))
     return texts.join(cuts, "key", "left").select("key.doc_id", F.inline(F.array(cleaned)))
 
 
-def _fingerprints(line_hashes: Column, min_run: int, gram: int) -> Column:
-    """Structs (place, fingerprint, before, after); the neighbours' hashes come nearest first."""
-    reach = min_run - gram
+def _fingerprints(lines: Column, run_size: _Size, gram_size: _Size) -> Column:
+    """Structs (place, fingerprint, width, before, after, lengths) for grams of ``width`` lines.
+
+    The neighbours' hashes come nearest first. ``lengths`` covers them and the gram, in text order.
+    """
+
+    def winnow(hashes: Column, lengths: Column) -> Column:
+        def gram_from(at: Column) -> Column:
+            width = gram_size.lines_from(at, lengths)
+            digest = F.xxhash64(F.slice(hashes, at + 1, width))
+            return F.struct(digest.alias("hash"), at.alias("at"), (at + width).alias("end"))
 
-    def winnow(hashes: Column) -> Column:
         def select(grams: Column) -> Column:
-            def minimum_from(start: Column) -> Column:
-                window = F.slice(grams, start + 1, reach + 1)
-                return start + F.array_position(window, F.array_min(window)).cast("int") - 1
+            def minimum_from(width: Column, start: Column) -> Column:
+                begun = F.slice(grams, start + 1, width)
+                return F.array_min(F.filter(begun, lambda gram: gram["end"] <= start + width))["at"]
 
             def describe(at: Column) -> Column:
-                back = F.least(at, F.lit(reach))
+                gram = F.get(grams, at)
+                width = gram["end"] - at
+                reach = run_size.lines - width
+                back = F.least(at, reach)
                 return F.struct(
                     F.struct("key", at.alias("line")).alias("place"),
-                    F.get(grams, at).alias("fingerprint"),
+                    gram["hash"].alias("fingerprint"),
+                    width.alias("width"),
                     F.reverse(F.slice(hashes, at - back + 1, back)).alias("before"),
-                    F.slice(hashes, at + gram + 1, reach).alias("after"),
+                    F.slice(hashes, gram["end"] + 1, reach).alias("after"),
+                    F.slice(lengths, at - back + 1, back + run_size.lines).alias("lengths"),
                 )
 
-            minima = F.transform(indexes(F.size(grams) - reach), minimum_from)
-            return F.transform(F.array_distinct(minima), describe)
+            windows = F.transform(starts, lambda start: run_size.lines_from(start, lengths))
+            minima = F.array_distinct(F.transform(windows, minimum_from))
+            return F.transform(F.filter(minima, lambda at: at.isNotNull()), describe)
 
-        starts = indexes(F.size(hashes) - gram + 1)
-        grams = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at + 1, gram)))
-        return let(grams, select)
+        starts = indexes(F.size(hashes))
+        return let(F.transform(starts, gram_from), select)
 
-    return let(line_hashes, winnow)
+    return let(lines, lambda own: F.zip_with(F.array(own.hash), F.array(own.length), winnow)[0])
 
 
-def _with_earliest(positions: DataFrame, store: Store) -> DataFrame:
-    """The later positions of each fingerprint, with the row of its ``earliest``."""
-    row = F.struct("place", *positions.drop("place", "fingerprint").columns)
+def _with_earliest(positions: DataFrame, store: Store, *carried: str) -> DataFrame:
+    """The later positions of each fingerprint, with the ``carried`` columns of its ``earliest``."""
     firsts = positions.groupBy("fingerprint").agg(
-        F.min(row).alias("earliest"), F.count("*").alias("count")
+        F.min(F.struct("place", *carried)).alias("earliest"), F.count("*").alias("count")
     )
     joined = split_lookup(positions, store(firsts.filter("count > 1")), "fingerprint", "count")
     return joined.filter(F.col("place") != F.col("earliest.place")).drop("count")
@@ -109,36 +142,32 @@ def _extend(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(extent).drop("earliest")
 
 
-def _run(gram: int) -> list[Column]:
+def _run() -> list[Column]:
     line = F.col("place.line")
-    first, last = line - F.col("backwards"), line + (gram - 1) + F.col("forwards")
+    first, last = line - F.col("backwards"), line + F.col("width") - 1 + F.col("forwards")
     return [F.col("place.key"), first.alias("first"), last.alias("last")]
 
 
-def _matched_runs(matches: DataFrame, min_run: int, gram: int) -> DataFrame:
-    length = F.col("backwards") + gram + F.col("forwards")
-    return matches.filter(length >= min_run).select(_run(gram))
-
-
-def _diverging_runs(matches: DataFrame, min_run: int, gram: int, store: Store) -> DataFrame:
+def _diverging_runs(matches: DataFrame, run_size: _Size, store: Store) -> DataFrame:
     """The runs that later positions share with each other but not with the earliest one.
 
-    Each window around a fingerprint that its match did not cover extends the fingerprint by its
-    own lines, and is joined with the earliest window that extends it in the same way.
+    Each large enough run around a fingerprint that its match did not cover extends the fingerprint
+    by its own lines, and is joined with the earliest run that extends it in the same way.
     """
-    reach, back = min_run - gram, F.col("back")
-    ahead = reach - back
-    exists = (back <= F.size("before")) & (ahead <= F.size("after"))
+    back, ahead = F.col("back"), F.col("ahead")
+    most_ahead = F.least(F.size("after"), run_size.lines - F.col("width") - back)
     covered = (back <= F.col("backwards")) & (ahead <= F.col("forwards"))
     neighbours = F.xxhash64(back, F.slice("before", 1, back), F.slice("after", 1, ahead))
     extended = F.struct("fingerprint", neighbours.alias("neighbours"))
     windows = (
-        matches.withColumn("back", F.explode(F.lit(list(range(reach + 1)))))
-        .filter(exists & ~covered)
-        .select("place", extended, back, ahead)
-        .toDF("place", "fingerprint", "backwards", "forwards")
+        matches.withColumn("back", F.explode(indexes(F.size("before") + 1)))
+        .withColumn("ahead", F.explode(indexes(most_ahead + 1)))
+        .filter(~covered)
+        .withColumns({"fingerprint": extended, "backwards": back, "forwards": ahead})
+        .filter(run_size.reached_by_run())
+        .select("place", "fingerprint", "width", "backwards", "forwards")
     )
-    return _with_earliest(windows, store).select(_run(gram))
+    return _with_earliest(windows, store).select(_run())
 
 
 def _without_runs(lines: Column, counted: Column, runs: Column) -> Column:

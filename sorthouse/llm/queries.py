@@ -100,7 +100,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred earlier."""
+    """Each document without the runs of at least three lines or 200 characters seen earlier."""
     cleaned = remove_repeated_runs(read_documents(spark, data_dir))
     return cleaned.withColumn("n_removed_lines", F.size("removed_lines").cast("long"))
 

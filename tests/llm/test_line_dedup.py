@@ -14,15 +14,15 @@ def brute_clean(texts, min_run):
     for doc_id, text in sorted(texts.items()):
         lines = (text or "").split("\n")
         trimmed = [line.strip(" \t\r\v\f") for line in lines]
-        times = [min_run if len(line) >= 200 else int(line != "") for line in trimmed]
-        filled = [(number, turn) for number, count in enumerate(times) for turn in range(count)]
+        filled = [number for number, line in enumerate(trimmed) if line]
         removed = set()
-        for start in range(len(filled) - min_run + 1):
-            numbers, turns = zip(*filled[start : start + min_run])
-            window = tuple(trimmed[number] for number in numbers), turns
-            if window in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(window)
+        for count in range(1, min_run + 1):
+            for start in range(len(filled) - count + 1):
+                numbers = filled[start : start + count]
+                window = tuple(trimmed[number] for number in numbers)
+                if window in seen and (count == min_run or sum(map(len, window)) >= 200):
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(window)
         cleaned[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in removed)
     return cleaned
 
@@ -41,6 +41,24 @@ def test_every_repeated_run_is_found(spark, min_run, gram):
     assert texts_of(cleaned) == brute_clean(dict(enumerate(texts)), min_run)
 
 
+def test_a_passage_of_sixty_words_on_two_lines_goes(spark):
+    passage = "\n".join(" ".join(f"{letter}{n:03}" for n in range(30)) for letter in "ab")
+    enough, too_short = "c" * 100 + "\n" + "d" * 100, "e" * 100 + "\n" + "f" * 99
+    texts = [passage, passage, f"own\n{passage}\nend", enough, enough, too_short, too_short]
+    expected = [passage, "", "own\nend", enough, "", too_short, too_short]
+    cleaned = remove_repeated_runs(documents(spark, enumerate(texts)))
+    assert texts_of(cleaned) == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize(("min_run", "gram"), [(3, 2), (5, 4)])
+def test_runs_of_few_lines_are_judged_by_their_total_size(spark, min_run, gram):
+    draw = random.Random(gram)
+    lines = [letter * size for letter in "ab" for size in (1, 40, 60, 99, 100, 140, 200)] + [""]
+    texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 12))) for _ in range(150)]
+    cleaned = remove_repeated_runs(documents(spark, enumerate(texts)), min_run, gram)
+    assert texts_of(cleaned) == brute_clean(dict(enumerate(texts)), min_run)
+
+
 def test_a_paragraph_that_is_repeated_at_once_stays_once(spark):
     paragraph = "word " * 50 + "end"
     docs = documents(spark, [(1, f"a\n{paragraph}\n{paragraph}\n{paragraph}\nb"), (2, paragraph)])

@@ -10,6 +10,7 @@ never shuffled.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -82,7 +83,7 @@ _FORMS = _SEED_FORMS | {_UNKNOWN: _IDENTIFIER}
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted, and for how many ``steps`` trust spreads.
+    """When a pattern is trusted. Trust spreads until it settles, unless ``steps`` limits it.
 
     A pattern's confidence in a kind is the summed confidence of its distinct values of that kind,
     divided by the number of all its distinct values plus ``doubt``. So neither a pattern with few
@@ -91,7 +92,7 @@ class Bootstrap:
 
     min_confidence: float = 0.6
     doubt: float = 2.0
-    steps: int = 3
+    steps: int | None = None
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -190,11 +191,17 @@ def _believed(rows: DataFrame, discovered: DataFrame | None) -> DataFrame:
 
 
 def _discover(edges: DataFrame, bootstrap: Bootstrap, store: Store) -> DataFrame | None:
-    """Rows (value, kind, confidence); a value takes the confidence of its best pattern."""
+    """Rows (value, kind, confidence); a value takes the confidence of its best pattern.
+
+    Steps go on until the values, their kinds and their confidences all repeat an earlier result,
+    after which nothing new can follow. Sums have nine decimals, so there are finitely many results,
+    and the search ends even if two kinds should keep taking a value from each other.
+    """
     # Decimals add up to the same in any order.
     support = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
-    discovered, count = None, 0
-    for _ in range(bootstrap.steps):
+    digest = F.bit_xor(F.xxhash64("value", "kind", "confidence"))
+    discovered, seen = None, {(0, None)}
+    for _ in itertools.islice(itertools.count(), bootstrap.steps):
         trusted = (
             _believed(edges, discovered)
             .groupBy("pattern", "degree", "kind")
@@ -208,9 +215,10 @@ def _discover(edges: DataFrame, bootstrap: Bootstrap, store: Store) -> DataFrame
             .agg(F.max(F.struct("confidence", "kind")).alias("best"))
             .select("value", "best.*")
         )
-        count, count_before = discovered.count(), count
-        if count == count_before:
+        result = tuple(discovered.agg(F.count("*"), digest).first())
+        if result in seen:
             break
+        seen.add(result)
     return discovered
 
 

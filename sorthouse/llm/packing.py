@@ -3,31 +3,36 @@
 Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations Improve Language
 Modeling", 2024). The lengths of the pieces, without their tokens, are dealt by hash into shards of
 bounded size, so every shard gets the same blend of lengths whatever the sources or copies are. One
-task packs each shard by best fit and swap-based local search.
+task packs each shard by best fit and swap-based local search. The search gathers a shard's slack in
+its emptiest bins, so those of several shards are pooled and searched again, until one pool is left.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sorthouse.llm.batches import broadcast_file, places_in_runs, text_chunks
-from sorthouse.llm.bin_search import best_fit_decreasing, improve_by_swaps
+from sorthouse.llm.bin_search import Bin, best_fit_decreasing, improve_by_swaps
 from sorthouse.llm.documents import private_name, whole_text
 from sorthouse.llm.token_ids import ID_TYPE, TextEncoder
 from sorthouse.operators.sizing import spread
 from sorthouse.session import ship_package
 from sorthouse.sources.scratch import stored
 
-_PLACE_SCHEMA = "item long, first long, offset long"
+_PLACE_SCHEMA = "shard long, first long, pooled boolean, item long, length long, offset long"
+
+# Each hands on an equal share of a shard's size, so a pool is no larger than a shard.
+_SHARDS_PER_POOL = 8
 
 
 def cut_into_pieces(
@@ -81,8 +86,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 10_000
 
     Other columns pass through, except earlier ones of those two names. Repeated rows are packed
     separately, and equal lengths in the order in which they were read. A length that is null, or
-    not from 1 to ``capacity``, is an error. A shard wastes about half a sequence more than one
-    packing of everything would.
+    not from 1 to ``capacity``, is an error. ``pieces_per_shard`` sets how much one task searches.
     """
     name, length = private_name(), F.col("length")
     unplaced = pieces.drop("sequence_id", "offset")
@@ -93,27 +97,59 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 10_000
     if fitting < total:
         raise ValueError(f"{total - fitting:,} pieces do not have from 1 to {capacity:,} tokens.")
 
-    shard = F.pmod(F.xxhash64("item"), F.lit(max(1, math.ceil(short / pieces_per_shard))))
-    places = (
-        items.filter(length < capacity)
-        .select(F.col(name).alias("item"), "length")
-        .groupBy(shard)
-        .applyInArrow(lambda rows: _pack_shard(rows, capacity), _PLACE_SCHEMA)
-        .toDF(name, "sequence_id", "offset")
-    )
+    lengths = items.filter(length < capacity).select(F.col(name).alias("item"), "length")
+    places = _place(lengths, short, capacity, pieces_per_shard).toDF(name, "sequence_id", "offset")
     # A sequence is named after its first item, and a full piece is a sequence of its own.
     alone = {"sequence_id": F.coalesce("sequence_id", name), "offset": F.zeroifnull("offset")}
     return items.join(places, name, "left").withColumns(alone).drop(name)
 
 
-def _pack_shard(rows: pa.Table, capacity: int) -> pa.Table:
+def _place(lengths: DataFrame, count: int, capacity: int, pieces_per_shard: int) -> DataFrame:
+    """Rows (item, first, offset), from ever fewer shards until the last bins have met in one."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        return _pack_shard(rows, capacity, pieces_per_shard // _SHARDS_PER_POOL)
+
+    def pack_shards(rows: DataFrame, key: Column, shards: int) -> DataFrame:
+        dealt = rows.withColumn("shard", F.pmod(key, F.lit(shards)))
+        return dealt.groupBy("shard").applyInArrow(pack, _PLACE_SCHEMA)
+
+    shards = max(1, math.ceil(count / pieces_per_shard))
+    placed, settled = pack_shards(lengths, F.xxhash64("item"), shards), []
+    while shards > 1:
+        placed, shards = stored(placed, "places"), math.ceil(shards / _SHARDS_PER_POOL)
+        settled.append(placed.filter("NOT pooled"))
+        placed = pack_shards(placed.filter("pooled"), F.col("shard"), shards)
+    return reduce(DataFrame.union, settled, placed).select("item", "first", "offset")
+
+
+def _pack_shard(rows: pa.Table, capacity: int, pooled_pieces: int) -> pa.Table:
+    """Pack new pieces, or improve the bins that pooled ones are in, which never adds a bin.
+
+    The emptiest underfull bins are marked as ``pooled`` until they hold ``pooled_pieces`` pieces,
+    and the emptiest of all in any case.
+    """
     rows = rows.sort_by("item")
     items, lengths = rows["item"].to_pylist(), rows["length"].to_pylist()
-    places = []
-    for members in improve_by_swaps(best_fit_decreasing(lengths, capacity), lengths, capacity):
-        offset = 0
+    if "first" in rows.column_names:
+        by_first = defaultdict(list)
+        for member, first in enumerate(rows["first"].to_pylist()):
+            by_first[first].append(member)
+        bins = list(by_first.values())
+    else:
+        bins = best_fit_decreasing(lengths, capacity)
+
+    def fill(members: Bin) -> int:
+        return sum(map(lengths.__getitem__, members))
+
+    shard, places = rows["shard"][0].as_py(), []
+    for members in sorted(improve_by_swaps(bins, lengths, capacity), key=fill):
+        has_room = not places or len(places) + len(members) <= pooled_pieces
+        pooled = has_room and fill(members) < capacity
+        common, offset = {"shard": shard, "first": items[members[0]], "pooled": pooled}, 0
         for member in members:
-            places.append({"item": items[member], "first": items[members[0]], "offset": offset})
+            own = {"item": items[member], "length": lengths[member], "offset": offset}
+            places.append(common | own)
             offset += lengths[member]
     return pa.Table.from_pylist(places)
 

@@ -97,6 +97,14 @@ def test_documents_come_back_from_their_sequences(spark):
     assert pack_pieces(queries.checksummed_pieces(docs.limit(0)), 64).count() == 0
 
 
+@pytest.mark.parametrize("count", [200, 1200])
+def test_underfull_sequences_of_different_shards_are_merged(spark, count):
+    pieces = spark.range(count, numPartitions=3).withColumn("length", F.lit(16))
+    rows = rows_of(pack_pieces(pieces, 64, pieces_per_shard=40))
+    assert sorted(row["id"] for row in rows) == list(range(count))
+    assert len(gapless_sequences(rows, 64)) == count // 4
+
+
 def test_pieces_that_cannot_be_packed_are_an_error(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(small_table(spark, [(None,), (0,), (5,), (9,)], "length long"), 8)

@@ -13,7 +13,7 @@ from sorthouse.learning.examples import training_examples
 from sorthouse.learning.search import BoostingGrids, cross_validate_boosted, search_boosted
 from sorthouse.operators.features import fit_features
 from sorthouse.plans import training
-from tests.support import customers, rows_of
+from tests.support import column, customers, rows_of
 
 
 def naive_scores(features, labels, params):
@@ -59,6 +59,21 @@ def test_trees_match_the_naive_search(training_data, params):
     assert forest.scores(training_data.features) == pytest.approx(expected, abs=1e-5)
 
 
+def test_many_profiles_with_many_bins_match_the_naive_search(spark):
+    random = np.random.default_rng(5)
+    age, work, family, job = (random.integers(0, top, 6000) for top in (200, 30, 9, 6))
+    labels = np.where(random.random(6000) < 0.3, job % 3, (age // 80 + work // 20) % 3)
+    fields = {"age": age, "work_experience": work, "family_size": family, "profession": job}
+    texts = {name: list(map(str, values)) for name, values in fields.items()}
+    rows = customers(spark, **texts, segmentation=["ABC"[label] for label in labels])
+    state, params = fit_features(rows, standardize=False), BoostingParams(n_estimators=2)
+    features = np.array(column(state.transform(rows), "features")).T
+    with training_examples(rows, state, "segmentation", ["A", "B", "C"]) as examples:
+        forest = fit_boosted_trees(examples, params)
+    expected = naive_scores(features, labels, params)
+    assert forest.scores(features) == pytest.approx(expected, abs=1e-5)
+
+
 def test_trees_do_not_depend_on_how_the_profiles_are_partitioned(training_data):
     fits = [
         Fit(BoostingParams(max_depth=2, n_estimators=8), held_out=0, tally_at=[3, 8]),

@@ -8,13 +8,16 @@ node. A search takes thousands of such jobs, so they run in the JVM; see ``jvm/B
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sorthouse import limits
 from sorthouse.jvm import java_steps
 from sorthouse.learning.binning import Cuts, find_cuts
 from sorthouse.learning.examples import Examples
@@ -24,6 +27,9 @@ from sorthouse.session import ship_package, use_shared_checkpoints
 # With fewer profiles than this, starting a task at every tree level outweighs its work.
 _MIN_PROFILES_PER_TASK = 4_000
 
+# A running fit caches a score and a probability for each profile and class.
+_BYTES_PER_SCORE = 12
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -79,15 +85,26 @@ class Booster:
         self._cuts = find_cuts(examples)
         binned = _binned(examples, self._cuts)
         by_size = binned.coalesce(max(2, count // _MIN_PROFILES_PER_TASK))
-        self._profiles = binned.repartition(partitions, "bins") if partitions else by_size
+        dealt = binned.repartition(partitions, "bins") if partitions else by_size
+        # Similar profiles end in the same leaves, so as neighbours they are read together.
+        self._profiles = dealt.sortWithinPartitions("bins")
+        self._bytes_per_fit = count * len(examples.labels) * _BYTES_PER_SCORE
 
     def fit(self, params: BoostingParams) -> Forest:
         """Fit one model on all the examples."""
         return self.fit_all([Fit(params)])[0].forest
 
     def fit_all(self, fits: Sequence[Fit]) -> list[Fitted]:
+        """Fit the models, as many at a time as can keep their scores in memory."""
         if not fits:
             return []
+        spark = self._profiles.sparkSession
+        room = limits.SCORE_BYTES.value(spark) * spark.sparkContext.defaultParallelism
+        turns = math.ceil(len(fits) / max(1, room // self._bytes_per_fit))
+        groups = batched(fits, math.ceil(len(fits) / turns))
+        return [fitted for group in groups for fitted in self._fit_together(group)]
+
+    def _fit_together(self, fits: Sequence[Fit]) -> list[Fitted]:
         spark, folds = self._profiles.sparkSession, self.examples.folds
         use_shared_checkpoints(spark)
         cuts = {"feature": self._cuts.feature.tolist(), "bin": self._cuts.bin.tolist()}

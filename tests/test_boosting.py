@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from sorthouse import limits
 from sorthouse.arrays import softmax
 from sorthouse.learning.binning import MAX_BINS, find_cuts
 from sorthouse.learning.boosting import Booster, BoostingParams, Fit, fit_boosted_trees
@@ -87,6 +88,17 @@ def test_trees_do_not_depend_on_how_the_profiles_are_partitioned(training_data):
             assert got.tallies[steps] == pytest.approx(wanted.tallies[steps])
 
 
+def test_fits_whose_scores_outgrow_the_memory_take_turns(training_data, set_limit, monkeypatch):
+    fits = [Fit(BoostingParams(n_estimators=2), held_out=fold) for fold in range(3)]
+    booster, turns = Booster(training_data.examples), []
+    expected, together = booster.fit_all(fits), booster._fit_together
+    monkeypatch.setattr(booster, "_fit_together", lambda own: turns.append(own) or together(own))
+    set_limit(limits.SCORE_BYTES, 1)
+    for got, wanted in zip(booster.fit_all(fits), expected, strict=True):
+        assert [t.tolist() for t in got.forest.trees] == [t.tolist() for t in wanted.forest.trees]
+    assert turns == [(fit,) for fit in fits]
+
+
 def test_very_deep_trees_are_tallied_as_they_score(training_data):
     params = BoostingParams(max_depth=14, min_child_weight=0.0, n_estimators=2, reg_lambda=0.0)
     result, forests = cross_validate_boosted(training_data.examples, params)

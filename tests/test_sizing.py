@@ -8,6 +8,7 @@ import pytest
 from sorthouse import limits
 from sorthouse.operators import sizing
 from sorthouse.session import checkpoint
+from sorthouse.sources import file_tree
 from sorthouse.sources.tables import load_table, stream_table
 from tests.support import by_key, physical_plan, rows_of, table
 
@@ -51,3 +52,12 @@ def test_collecting_fails_rather_than_dropping_rows(spark):
     assert len(limits.Limit("maxRows", 3, "rows").collect(spark.range(3))) == 3
     with pytest.raises(ValueError, match="more than 2 rows"):
         limits.Limit("maxRows", 2, "rows").collect(spark.range(3))
+
+
+def test_a_folder_is_read_in_whole_waves_of_tasks(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(cores + 1):
+        (tmp_path / str(number)).write_bytes(b"x")
+    monkeypatch.setattr(file_tree, "_BYTES_PER_TASK", 1)
+    files = file_tree.FileTree.walk(spark, str(tmp_path)).read()
+    assert (files.rdd.getNumPartitions(), files.count()) == (2 * cores, cores + 1)

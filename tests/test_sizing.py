@@ -3,13 +3,16 @@
 import math
 import os
 
+import numpy as np
 import pytest
 
 from sorthouse import limits
 from sorthouse.operators import sizing
+from sorthouse.plans.pictures import augment_images
 from sorthouse.session import checkpoint
 from sorthouse.sources import file_tree
 from sorthouse.sources.tables import load_table, stream_table
+from tests.picture_support import encode_png
 from tests.support import by_key, physical_plan, rows_of, table
 
 
@@ -61,3 +64,19 @@ def test_a_folder_is_read_in_whole_waves_of_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(file_tree, "_BYTES_PER_TASK", 1)
     files = file_tree.FileTree.walk(spark, str(tmp_path)).read()
     assert (files.rdd.getNumPartitions(), files.count()) == (2 * cores, cores + 1)
+
+
+@pytest.fixture
+def one_row_group(spark, tmp_path, monkeypatch):
+    """A folder whose ``image_files`` is a single row group that counts as a fairly large table."""
+    rows = [(f"train/Leek/{n}.png", encode_png(np.full((2, 2, 3), n))) for n in range(24)]
+    table(spark, "image_files", rows).write.parquet(str(tmp_path / "image_files.parquet"))
+    size = sizing.input_bytes(load_table(spark, str(tmp_path), "image_files"))
+    monkeypatch.setattr(sizing, "SMALL_BYTES", size // spark.sparkContext.defaultParallelism)
+    return str(tmp_path)
+
+
+def test_the_pictures_of_one_row_group_are_augmented_on_all_cores(spark, one_row_group):
+    tasks = augment_images(spark, one_row_group).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 240
+    assert len(set(tasks)) >= spark.sparkContext.defaultParallelism

@@ -5,8 +5,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from sorthouse import limits
+from sorthouse.jobs.picture_training import store_picture_features
 from sorthouse.operators import sizing
 from sorthouse.plans.pictures import augment_images
 from sorthouse.session import checkpoint
@@ -80,3 +82,15 @@ def test_the_pictures_of_one_row_group_are_augmented_on_all_cores(spark, one_row
     tasks = augment_images(spark, one_row_group).selectExpr("spark_partition_id()").collect()
     assert len(tasks) == 240
     assert len(set(tasks)) >= spark.sparkContext.defaultParallelism
+
+
+def test_the_features_of_one_row_group_are_computed_on_all_cores(spark, one_row_group):
+    class NamesItsTask:
+        def feature_maps(self, pictures):
+            return [np.full((1, 1, 1), TaskContext.get().partitionId())] * len(pictures)
+
+    files = load_table(spark, one_row_group, "image_files")
+    stored = store_picture_features(files, ["Leek"], NamesItsTask(), f"{one_row_group}/features")
+    tasks = [row["features"][0] for row in rows_of(stored.rows)]
+    assert len(tasks) == 24
+    assert len(set(tasks)) >= spark.sparkContext.defaultParallelism

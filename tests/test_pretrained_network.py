@@ -1,6 +1,7 @@
 """A network in an ONNX file can take the place of the frozen network."""
 
 import json
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sorthouse import limits
 from sorthouse.cli import main
+from sorthouse.imaging import networks
 from sorthouse.jobs.picture_scoring import answer_uploads, embed_pictures
 from sorthouse.learning.models import LinearModel
 from sorthouse.learning.picture_model import PictureModel
@@ -93,6 +95,20 @@ def test_pictures_go_in_batches_and_a_failure_spoils_no_other(spark):
     assert errors[0] == "ValueError: too dull" and "resize filter" in errors[1]
 
 
+def test_a_network_of_any_batch_size_gets_a_few_large_pictures_per_run(monkeypatch):
+    ends, sizes = [SimpleNamespace(name="x", shape=["batch", 224, 224, 3])], []
+    echo = SimpleNamespace(
+        get_inputs=lambda: ends,
+        get_outputs=lambda: ends,
+        run=lambda wanted, given: sizes.append(len(given["x"])) or [given["x"]],
+    )
+    monkeypatch.setattr(networks, "_onnx_session", lambda content: echo)
+    batch = np.random.default_rng(0).random((7, 3, 224, 224), np.float32)
+    maps = networks.OnnxNetwork(b"").feature_maps(list(batch))
+    assert np.array_equal(maps, batch.transpose(0, 2, 3, 1))
+    assert sizes == [3, 3, 1]
+
+
 def newest(data_dir, name):
     rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
     return max(rows, key=lambda row: next(iter(row.values())))

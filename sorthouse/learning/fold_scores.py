@@ -8,6 +8,7 @@ score all models in one scan; an evaluator takes two scans per model.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from sorthouse.functions.probabilities import first_maximum
 from sorthouse.learning import tallies
 from sorthouse.learning.examples import Examples, split_counts
 from sorthouse.learning.models import Forest, LinearModel
-from sorthouse.operators.metrics import ranked_pairs
+from sorthouse.operators.metrics import ranked_pairs, ranking_tasks
 from sorthouse.session import ship_package
 
 # The mean area under the ROC curve of each class against the rest, and how classes are weighed.
@@ -78,7 +79,12 @@ def score_models(
         one_each = (_predictions(examples, [m], [fold]) for m, fold in zip(models, held_out))
         scores = [_evaluated(predictions, metric) for predictions in one_each]
     else:
-        scores = _areas(_predictions(examples, models, held_out), len(models), classes, metric)
+        (entries,) = examples.profiles.selectExpr("zeroifnull(sum(size(counts)))").first()
+        ranked = entries * len(models) * (1 if classes == 2 else classes)
+        tasks = ranking_tasks(examples.profiles.sparkSession, ranked)
+        dealt = examples.profiles.repartition(tasks) if tasks else examples.profiles
+        predictions = _predictions(replace(examples, profiles=dealt), models, held_out)
+        scores = _areas(predictions, len(models), classes, metric, tasks)
     return [FoldScore(*own, tallies.tallied_rows(pair[1])) for own, pair in zip(scores, pairs)]
 
 
@@ -106,7 +112,9 @@ def _predictions(examples: Examples, models: Models, held_out: Sequence[int]) ->
     return examples.profiles.mapInArrow(predict, schema)
 
 
-def _areas(predictions: DataFrame, models: int, classes: int, metric: str) -> list[tuple]:
+def _areas(
+    predictions: DataFrame, models: int, classes: int, metric: str, tasks: int | None
+) -> list[tuple]:
     part = ["model", "is_held_out"]
     scored = (
         predictions.select("*", F.posexplode("chances").alias("class", "score"))
@@ -117,7 +125,7 @@ def _areas(predictions: DataFrame, models: int, classes: int, metric: str) -> li
     )
     weight = AUC_METRICS[metric]
     means = (
-        ranked_pairs(scored, [*part, "class"])
+        ranked_pairs(scored, [*part, "class"], tasks)
         .where("positives > 0 AND negatives > 0")
         .groupBy(*part)
         .agg(F.expr(f"sum({weight} * wins / positives / negatives) / sum({weight})"))

@@ -12,28 +12,31 @@ from sorthouse.session import checkpoint
 
 
 def running_totals(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str]
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    weights: Sequence[str],
+    ranges: int | None = None,
 ) -> DataFrame:
     """For each weight column W, add ``W_before`` (a group's earlier rows) and ``W_total``.
 
     A plain window sorts each group in one task, so only small frames get one. A large frame is
     cut into ranges of similar size; each range is summed on its own and shifted by the weight of
-    the ranges before it.
+    the ranges before it. ``ranges`` sets their number, for a frame far larger than its input.
     """
-    if is_small(frame):
+    if ranges is None and is_small(frame):
         return _window_totals(frame, group, order, weights)
 
     # Range bounds come from a sample, so the range numbers are saved before they are used twice.
-    ranged = checkpoint(
-        frame.repartitionByRange(*group, *order).withColumns(
-            {"_group": F.struct(*group), "_range": F.spark_partition_id()}
-        )
-    )
+    cut = frame.repartitionByRange(*([ranges] if ranges else []), *group, *order)
+    numbered = checkpoint(cut.withColumn("_range", F.spark_partition_id()))
+    ranged = numbered.withColumn("_group", F.struct(*group))
     piece = ["_group", "_range"]
     piece_weights = ranged.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in weights))
     offsets = _window_totals(piece_weights, ["_group"], ["_range"], weights).drop(*weights)
     before = {f"{w}_before": F.col(f"{w}_before") + _sum_before(piece, order, w) for w in weights}
-    return ranged.join(offsets, piece).withColumns(before).drop(*piece)
+    dealt = ranged.repartition(ranges, *piece) if ranges else ranged
+    return dealt.join(offsets, piece).withColumns(before).drop(*piece)
 
 
 def _sum_before(group: Sequence[str], order: Sequence[str], weight: str) -> Column:

@@ -5,10 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.operators import metrics, profiling, ranking, trials
 from sorthouse.operators.fields import CUSTOMER_ROLES
 from sorthouse.sources import class_names
-from tests.support import by_key, column, customers, physical_plan, rows_of, table
+from tests.support import by_key, column, customers, pairwise_auc, physical_plan, rows_of, table
 
 
 def outputs(spark, *rows):
@@ -149,3 +150,18 @@ def test_the_profile_estimates_distinct_values(spark):
     assert profile["id"]["distinct_estimate"] == pytest.approx(200_000, rel=0.03)
     assert tuple(profile["text"].values()) == ("text", 200_000, 50_000, 3)
     assert tuple(profile["nothing"].values()) == ("nothing", 200_000, 200_000, 0)
+
+
+def test_areas_stay_exact_when_equal_scores_span_several_tasks(spark, set_limit):
+    chances = [0.5 if n % 4 else n % 7 / 8 for n in range(120)]
+    labels = [int(n % 3 == 0 or chance > 0.5) for n, chance in enumerate(chances)]
+    vectors = [[1 - chance, chance] for chance in chances]
+    set_limit(limits.RANKED_SCORES, 40)
+    graded = metrics.grade_outputs(outputs(spark, *zip(labels, vectors)))
+    report = metrics.roc_auc_report(graded, ["run_id"])
+    assert ", 12), REPARTITION_BY_NUM" in physical_plan(report)
+    found = by_key(report, "entry")
+    assert found["1"]["auc"] == pytest.approx(pairwise_auc(chances, labels), abs=1e-12)
+    is_own = [index == label for label in labels for index in range(2)]
+    micro = pairwise_auc([score for vector in vectors for score in vector], is_own)
+    assert found["micro avg"]["auc"] == pytest.approx(micro, abs=1e-12)

@@ -94,3 +94,10 @@ def test_the_features_of_one_row_group_are_computed_on_all_cores(spark, one_row_
     tasks = [row["features"][0] for row in rows_of(stored.rows)]
     assert len(tasks) == 24
     assert len(set(tasks)) >= spark.sparkContext.defaultParallelism
+
+
+def test_a_task_reads_a_bounded_number_of_small_files(spark, tmp_path):
+    count = 4_000 * spark.sparkContext.defaultParallelism + 1
+    for number in range(count):
+        (tmp_path / str(number)).touch()
+    assert count / file_tree.FileTree.walk(spark, str(tmp_path)).read_tasks <= 4_000

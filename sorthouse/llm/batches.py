@@ -12,19 +12,28 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from sorthouse.arrays import release_freed_memory
+
 
 def text_chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 4 * 2**20, max_rows: int = 4096
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds a bounded amount of ``text``; a longer text goes alone."""
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            fitting = np.searchsorted(ends, ends[start] + max_bytes, side="right") - 1 - start
-            rows = int(np.clip(fitting, 1, max_rows))
-            yield batch.slice(start, rows)
-            start += rows
+        for rows in text_slices(batch["text"], max_bytes, max_rows):
+            yield batch[rows]
+        release_freed_memory()
+
+
+def text_slices(texts: pa.Array, max_bytes: int, max_rows: int) -> Iterator[slice]:
+    """Consecutive runs of texts within both bounds; a longer text goes alone."""
+    ends = offsets_of(pc.binary_length(texts).to_numpy())
+    start = 0
+    while start < len(texts):
+        fitting = np.searchsorted(ends, ends[start] + max_bytes, side="right") - 1 - start
+        end = start + int(np.clip(fitting, 1, max_rows))
+        yield slice(start, end)
+        start = end
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -13,12 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from sorthouse.llm.batches import offsets_of, places_in_runs
+from sorthouse.llm.batches import offsets_of, places_in_runs, text_slices
 
 # A text's number and a shingle's hash share one 64-bit sort key.
 _HASH_BITS = 52
 MAX_TEXTS = 2 ** (64 - _HASH_BITS)
 
+# Counting shingles takes about twenty times the size of the texts in working arrays.
+_BYTES_PER_COUNT = 2**20
+
 # The constants of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -61,8 +64,8 @@ def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
 
     A shorter text, even one without words, is a single shingle.
     """
-    starts = range(0, len(texts), MAX_TEXTS)
-    parts = [_count_shingles(texts[start : start + MAX_TEXTS], width) for start in starts]
+    slices = text_slices(texts, _BYTES_PER_COUNT, MAX_TEXTS)
+    parts = [_count_shingles(texts[rows], width) for rows in slices]
     hashes, counts, sizes = map(np.concatenate, zip(*parts))
     return Shingles(hashes, 1 + np.log(counts), offsets_of(sizes))
 

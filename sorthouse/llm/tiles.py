@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sorthouse.arrays import release_freed_memory
 from sorthouse.llm.documents import lookup
 
 # From the nodes, labels and payloads of a tile to the two ends of each link.
@@ -23,6 +24,7 @@ Linker = Callable[[np.ndarray, np.ndarray, tuple], tuple[np.ndarray, np.ndarray]
 
 # About so many members of a large group visit all its tiles.
 _ENVOYS = 16
+_ROWS_PER_READ = 256
 _TILES_PER_BATCH = 1000
 
 
@@ -90,11 +92,11 @@ def link_tiles(tiles: DataFrame, payloads: DataFrame, linker: Linker) -> DataFra
     """Bring each tile's payloads, given as rows (node, payload), together; return (node, root)."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        columns = (zip(*tile) for _, tile in itertools.groupby(rows, itemgetter(0)))
+        columns = (zip(*tile) for _, tile in itertools.groupby(_rows(batches), itemgetter(0)))
         found = (linker(np.array(ids), np.array(labels), data) for _, ids, labels, data in columns)
         for links in itertools.batched(found, _TILES_PER_BATCH):
             yield pa.record_batch(list(map(np.concatenate, zip(*links))), ["node", "root"])
+        release_freed_memory()
 
     return (
         tiles.join(payloads.toDF("node", "payload"), "node")
@@ -105,6 +107,13 @@ def link_tiles(tiles: DataFrame, payloads: DataFrame, linker: Linker) -> DataFra
     )
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as Python values, a few at a time, so that no batch is held twice."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_PER_READ):
+            yield from zip(*batch.slice(start, _ROWS_PER_READ).to_pydict().values())
+
+
 def spanning_roots(
     labels: np.ndarray,
     candidates: Callable[[int, np.ndarray], Iterable[int]],

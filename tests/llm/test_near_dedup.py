@@ -159,3 +159,16 @@ def test_query_matches_all_pairs(spark, small_data):
     assert bag(found, *found.columns) == Counter(
         (doc_id, root, sizes[root], doc_id == root) for doc_id, root in expected.items()
     )
+
+
+def test_shingles_are_counted_on_a_bounded_amount_of_text_at_a_time(monkeypatch):
+    texts = pa.array([f"{prose(seed, 200)} " * 300 for seed in range(6)])
+    count, sizes = probminhash._count_shingles, []
+
+    def watched(part, width):
+        sizes.append(sum(len(text.encode()) for text in part.to_pylist()))
+        return count(part, width)
+
+    monkeypatch.setattr(probminhash, "_count_shingles", watched)
+    assert np.array_equal(probminhash.weighted_shingles(texts, 5).hashes, count(texts, 5)[0])
+    assert max(sizes) <= 2**20 < sum(sizes)

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sorthouse import limits
 from sorthouse.llm.documents import indexes, let, row_key, split_lookup, whole_text
 from sorthouse.sources.scratch import Store, scratch_tables, stored
 
@@ -78,7 +79,22 @@ def remove_repeated_runs(
         all_runs = F.collect_set(F.struct("first", "last")).alias("runs")
         cuts = stored(runs.groupBy("key").agg(all_runs), "repeated-runs")
     cleaned = let(lines, lambda own: _without_runs(own, counted(own)["number"], F.col("runs")))
-    return texts.join(cuts, "key", "left").select("key.doc_id", F.inline(F.array(cleaned)))
+    return _with_cuts(texts, cuts).select("key.doc_id", F.inline(F.array(cleaned)))
+
+
+def _with_cuts(texts: DataFrame, cuts: DataFrame) -> DataFrame:
+    """A left join by ``key`` that shuffles only the texts that may have something to cut.
+
+    The keys are hashed to a bounded number of slots, and the slots with cuts are broadcast.
+    """
+    slot = F.pmod(F.xxhash64("key"), F.lit(limits.BROADCAST_KEYS.value(texts.sparkSession)))
+    marked = F.broadcast(cuts.select(slot.alias("slot")).distinct())
+    touched, untouched = (
+        texts.join(marked, slot == F.col("slot"), how) for how in ("left_semi", "left_anti")
+    )
+    # Lists of runs are far larger in memory than on disk, so they are never broadcast.
+    joined = touched.join(cuts.hint("merge"), "key", "left")
+    return joined.unionByName(untouched, allowMissingColumns=True)
 
 
 def _fingerprints(lines: Column, run_size: _Size, gram_size: _Size) -> Column:

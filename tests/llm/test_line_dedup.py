@@ -5,7 +5,7 @@ import pytest
 from sorthouse.llm import queries
 from sorthouse.llm.line_dedup import remove_repeated_runs
 from tests.llm.support import bag, documents, stored_documents, with_clashing_columns
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def brute_clean(texts, min_run):
@@ -82,3 +82,11 @@ def test_query_matches_brute_force_and_keeps_every_line_somewhere(spark, medium_
     cleaned = texts_of(queries.deduplicated_lines(spark, medium_data))
     assert cleaned == brute_clean(texts, 3)
     assert distinct_lines(cleaned) == distinct_lines(texts)
+
+
+def test_texts_without_cuts_pass_by_the_shuffle(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (None, "e")]
+    cleaned = remove_repeated_runs(documents(spark, rows))
+    plan = physical_plan(cleaned)
+    assert "LeftAnti" in plan and "LeftSemi" in plan and plan.count("SortMergeJoin") == 1
+    assert bag(cleaned, "doc_id", "text") == {(1, "a\nb\nc"): 1, (2, "d"): 1, (None, "e"): 1}

@@ -16,6 +16,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sorthouse import limits
 from sorthouse.jvm import java_steps
@@ -27,6 +28,13 @@ from sorthouse.session import ship_package, use_shared_checkpoints
 # With fewer profiles than this, starting a task at every tree level outweighs its work.
 _MIN_PROFILES_PER_TASK = 4_000
 
+# A tree level may need only some ranges of the profiles, so each task gets several from all over.
+_RANGES_PER_TASK = 16
+
+# Fits are dealt into lanes whose jobs overlap, if each lane still gives a task this many scores.
+_MIN_SCORES_PER_TASK = 1_000_000
+_MAX_LANES = 2
+
 # A running fit caches a score and a probability for each profile and class.
 _BYTES_PER_SCORE = 12
 
@@ -83,11 +91,9 @@ class Booster:
             raise ValueError("There are no rows to train on.")
         self.examples = examples
         self._cuts = find_cuts(examples)
-        binned = _binned(examples, self._cuts)
-        by_size = binned.coalesce(max(2, count // _MIN_PROFILES_PER_TASK))
-        dealt = binned.repartition(partitions, "bins") if partitions else by_size
-        # Similar profiles end in the same leaves, so as neighbours they are read together.
-        self._profiles = dealt.sortWithinPartitions("bins")
+        tasks = partitions or min(examples.partitions, max(2, count // _MIN_PROFILES_PER_TASK))
+        self._profiles = _dealt(_binned(examples, self._cuts), tasks)
+        self._scores_per_task = count * len(examples.labels) // tasks
         self._bytes_per_fit = count * len(examples.labels) * _BYTES_PER_SCORE
 
     def fit(self, params: BoostingParams) -> Forest:
@@ -109,12 +115,14 @@ class Booster:
         use_shared_checkpoints(spark)
         cuts = {"feature": self._cuts.feature.tolist(), "bin": self._cuts.bin.tolist()}
         asked = [replace(fit, held_out=folds) if fit.held_out is None else fit for fit in fits]
+        busy_lanes = len(fits) * self._scores_per_task // _MIN_SCORES_PER_TASK
         results = java_steps(spark).boost(
             self._profiles._jdf,
             len(self.examples.labels),
             folds,
             json.dumps(cuts),
             json.dumps(list(map(asdict, asked)), default=np.generic.item),
+            max(1, min(_MAX_LANES, len(fits), busy_lanes)),
         )
         return [self._fitted(**result) for result in json.loads(results)]
 
@@ -140,14 +148,35 @@ def fit_boosted_trees(examples: Examples, params: BoostingParams = BoostingParam
 
 
 def _binned(examples: Examples, cuts: Cuts) -> DataFrame:
-    """Each profile's ``bins``, a byte per feature, and its ``counts``."""
+    """Each profile's ``bins``, a byte per feature, its ``counts``, and a ``key`` to order it by.
+
+    The key has the two-valued features first, and then the others by falling number of bins.
+    """
     state = examples.state
+    cut_counts = np.bincount(cuts.feature, minlength=len(state.feature_columns))
+    order = np.lexsort((-cut_counts, cut_counts > 1))
+
+    def as_bytes(bins: np.ndarray) -> pa.Array:
+        return pa.array([row.tobytes() for row in np.ascontiguousarray(bins.T)], pa.binary())
 
     def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins = [row.tobytes() for row in cuts.to_bins(state.feature_matrix(batch)).T]
-            yield pa.record_batch({"bins": pa.array(bins, pa.binary()), "counts": batch["counts"]})
+            bins = cuts.to_bins(state.feature_matrix(batch))
+            yield pa.record_batch(
+                {"bins": as_bytes(bins), "counts": batch["counts"], "key": as_bytes(bins[order])}
+            )
 
     ship_package(examples.profiles.sparkSession)
-    schema = examples.profiles.selectExpr("binary(NULL) AS bins", "counts").schema
-    return examples.profiles.mapInArrow(to_bins, schema)
+    columns = examples.profiles.selectExpr("binary(NULL) AS bins", "counts", "binary(NULL) AS key")
+    return examples.profiles.mapInArrow(to_bins, columns.schema)
+
+
+def _dealt(binned: DataFrame, tasks: int) -> DataFrame:
+    """Deal ranges of similar profiles to the tasks in turn.
+
+    Similar profiles end in the same leaves, so as neighbours they are read or skipped together.
+    """
+    ranges = binned.repartitionByRange(tasks * _RANGES_PER_TASK, "key")
+    numbered = ranges.withColumn("task", F.spark_partition_id() % tasks)
+    dealt = numbered.repartitionById(tasks, "task")
+    return dealt.sortWithinPartitions("key").select("bins", "counts")

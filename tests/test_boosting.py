@@ -1,6 +1,7 @@
 """Boosted trees match a naive implementation, however the work is distributed."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 
 import numpy as np
@@ -88,6 +89,40 @@ def test_trees_do_not_depend_on_how_the_profiles_are_partitioned(training_data):
             assert got.tallies[steps] == pytest.approx(wanted.tallies[steps])
 
 
+def test_the_jobs_of_a_large_search_overlap_and_give_the_same_trees(spark):
+    rows = spark.range(7_000).selectExpr(
+        "string(id % 100) AS age",
+        "string(id DIV 100) AS work_experience",
+        "string((id % 100 DIV 30 + id % 7 DIV 5) % 4) AS segmentation",
+    )
+    state, jobs = fit_features(rows, standardize=False), spark.sparkContext.statusTracker()
+    fits = [Fit(BoostingParams(1, learning_rate=n / 200, n_estimators=20)) for n in range(1, 151)]
+    with training_examples(rows, state, "segmentation", list("0123")) as examples:
+        booster, running = Booster(examples), []
+        expected = booster.fit_all(fits[:2])
+        with ThreadPoolExecutor(1) as pool:
+            fitting = pool.submit(booster.fit_all, fits)
+            while wait([fitting], timeout=0.01).not_done:
+                running.append(len(jobs.getActiveJobsIds()))
+    assert max(running) == 2
+    for got, wanted in zip(fitting.result(), expected):
+        assert [t.tolist() for t in got.forest.trees] == [t.tolist() for t in wanted.forest.trees]
+
+
+@pytest.mark.parametrize("learning_rate", [0.3, 2000.0])
+def test_profiles_with_very_many_rows_match_the_naive_search(spark, learning_rate):
+    sizes = [1500, 511, 3, 512, 2100, 40, 1, 700, 1300]
+    age, labels = np.divmod(np.repeat(np.arange(9), sizes), 3)
+    rows = customers(spark, age=list(map(str, age)), segmentation=["ABC"[own] for own in labels])
+    state = fit_features(rows, standardize=False)
+    params = BoostingParams(2, 0.0, learning_rate, n_estimators=2)
+    features = np.array(column(state.transform(rows), "features")).T
+    with training_examples(rows, state, "segmentation", ["A", "B", "C"]) as examples:
+        forest = fit_boosted_trees(examples, params)
+    expected = naive_scores(features, labels, params)
+    assert forest.scores(features) == pytest.approx(expected, rel=1e-5, abs=1e-5)
+
+
 def test_fits_whose_scores_outgrow_the_memory_take_turns(training_data, set_limit, monkeypatch):
     fits = [Fit(BoostingParams(n_estimators=2), held_out=fold) for fold in range(3)]
     booster, turns = Booster(training_data.examples), []

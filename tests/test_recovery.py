@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 import numpy as np
+import pytest
 from pyspark import TaskContext
 
 from sorthouse.imaging.networks import Network
@@ -53,3 +54,23 @@ def test_boosting_survives_losing_its_cached_blocks_and_leaves_no_checkpoint(spa
     features = training_data.features
     assert np.array_equal(fitting.result().scores(features), expected.scores(features))
     assert set(Storage(spark).child_names(context.getCheckpointDir())) <= checkpoints
+
+
+def test_lanes_of_unequal_length_survive_losing_their_blocks(spark, training_data, monkeypatch):
+    fits = [
+        boosting.Fit(boosting.BoostingParams(max_depth=1, n_estimators=steps), fold, [steps])
+        for fold, steps in enumerate([120, 60, 5])
+    ]
+    booster, context = boosting.Booster(training_data.examples), spark.sparkContext
+    expected = booster.fit_all(fits)
+
+    monkeypatch.setattr(boosting, "_MIN_SCORES_PER_TASK", 1)
+    with ThreadPoolExecutor(1) as pool:
+        fitting = pool.submit(booster.fit_all, fits)
+        while wait([fitting], timeout=0.2).not_done:
+            for identifier in context._jsc.getPersistentRDDs():
+                context._jsc.env().blockManager().master().removeRdd(identifier, True)
+    for fit, got, wanted in zip(fits, fitting.result(), expected, strict=True):
+        assert [t.tolist() for t in got.forest.trees] == [t.tolist() for t in wanted.forest.trees]
+        steps = fit.params.n_estimators
+        assert got.tallies[steps] == pytest.approx(wanted.tallies[steps])
